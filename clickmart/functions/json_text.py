@@ -45,7 +45,7 @@ def read_value(text: Column, schema: DataType) -> Column:
 
 def keep_number_spelling(text: Column) -> Column:
     """The JSON text with its numbers quoted, if it may hold one that `from_json` would respell."""
-    at_risk = text.rlike(rf"\.[0-9]++{_VALUE_END}") | text.rlike(rf"-0{_VALUE_END}")
+    at_risk = text.rlike(rf"[.-][0-9]++{_VALUE_END}")
     return F.when(at_risk, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
 
 

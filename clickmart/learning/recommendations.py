@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmart import kinds
 from clickmart.functions.columns import has_text
-from clickmart.functions.times import WEEK, epoch_seconds
+from clickmart.functions.times import epoch_seconds
 from clickmart.operators.journeys import device_events
 from clickmart.operators.skew import lookup, repeat_rows, with_position
 from clickmart.sources.scratch import Scratch, materialize
@@ -24,7 +24,10 @@ log = logging.getLogger(__name__)
 _PAIR = ["device_id", "product_id"]
 
 # Imagined moves that lead nowhere. They keep a rarely viewed product from being sure of its links.
-_PRIOR_MOVES = 5
+_PRIOR_WEIGHT = 2
+
+# A longer history is dealt into parts of about this many products, which are ordered separately.
+_HISTORY_PART_SIZE = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class HitRates:
 class Recommender:
     """An item-to-item model trained on the product views before `cutoff`.
 
-    `span` is how many products ahead in a device's week count as a move from a product, and
+    `span` is how many products ahead in a device's history count as a move from a product, and
     `links` how many of each product's strongest moves the model keeps. Together they make the work
     linear in the views, also for a robot that views the whole catalog.
     """
@@ -61,14 +64,15 @@ class Recommender:
             (F.col("count") / max(seen_count, 1)).alias("share"),
         )
         shares = self._popular.select("product_id", "share")
-        self._links = lookup(_strongest_moves(self._seen, span, links), shares, "product_id")
+        self._sizes = self._seen.groupBy("device_id").agg(F.count("*").alias("size"))
+        self._histories = lookup(self._seen, self._sizes, "device_id")
+        self._links = lookup(_strongest_moves(self._histories, span, links), shares, "product_id")
 
     def recommend(self, count: int = 10) -> DataFrame:
         """Each device's best products among those that only other devices have viewed."""
-        sizes = self._seen.groupBy("device_id").count()
-        sources = self._seen.select("device_id", F.col("product_id").alias("source"))
-        linked = lookup(lookup(sources, sizes, "device_id"), self._links, "source", how="inner")
-        pulls = linked.select(*_PAIR, "share", (F.col("chance") / F.col("count")).alias("pull"))
+        sources = self._histories.withColumnRenamed("product_id", "source")
+        linked = lookup(sources, self._links, "source", how="inner")
+        pulls = linked.select(*_PAIR, "share", (F.col("chance") / F.col("size")).alias("pull"))
         return materialize(self._best_unseen(self._fillers(count).unionByName(pulls), count))
 
     def hit_rates(self, recommended: DataFrame, count: int = 10) -> HitRates:
@@ -86,7 +90,7 @@ class Recommender:
 
     def _fillers(self, count: int) -> DataFrame:
         """For each device, enough of the most viewed products that `count` of them are unseen."""
-        depths = self._seen.groupBy("device_id").agg((F.count("*") + count).alias("depth"))
+        depths = self._sizes.withColumn("depth", F.col("size") + count)
         ranks = repeat_rows(depths, times="depth", index="rank")
         fillers = lookup(ranks, self._popular, "rank", how="inner")
         return fillers.select(*_PAIR, "share", F.lit(0.0).alias("pull"))
@@ -102,21 +106,26 @@ class Recommender:
         )
 
 
-def _strongest_moves(seen: DataFrame, span: int, links: int) -> DataFrame:
-    """`source`, `product_id` and the `chance` of that move, counted in both directions."""
-    browsing = Window.partitionBy("device_id", F.floor(F.col("seen_at") / WEEK))
-    in_order = browsing.orderBy("seen_at", "product_id")
+def _strongest_moves(histories: DataFrame, span: int, links: int) -> DataFrame:
+    """`source`, `product_id` and the `chance` of that move, counted in both directions.
+
+    The more products a device has viewed, the less each of its moves says, and weighs.
+    """
+    part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / _HISTORY_PART_SIZE))
+    in_order = Window.partitionBy("device_id", part).orderBy("seen_at", "product_id")
     ahead = F.array(*[F.lead("product_id", step).over(in_order) for step in range(1, span + 1)])
     both_ways = F.create_map("product_id", "next_id", "next_id", "product_id")
+    # Decimals add up the same in any order, so ties between moves fall the same way in every run.
+    weight = (1 / F.sqrt("size")).cast("decimal(7, 6)").alias("weight")
     moves = materialize(
-        seen.withColumn("ahead", ahead)
-        .select("product_id", F.explode(F.array_compact("ahead")).alias("next_id"))
-        .select(F.explode(both_ways).alias("source", "product_id"))
+        histories.withColumn("ahead", ahead)
+        .select("product_id", weight, F.explode(F.array_compact("ahead")).alias("next_id"))
+        .select("weight", F.explode(both_ways).alias("source", "product_id"))
         .groupBy("source", "product_id")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
     )
-    totals = moves.groupBy("source").agg(F.sum("count").alias("total"))
-    ranking = Window.partitionBy("source").orderBy(F.desc("count"), "product_id")
+    totals = moves.groupBy("source").agg(F.sum("weight").cast("double").alias("total"))
+    ranking = Window.partitionBy("source").orderBy(F.desc("weight"), "product_id")
     strongest = moves.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= links)
-    chance = F.col("count") / (F.col("total") + _PRIOR_MOVES)
+    chance = F.col("weight") / (F.col("total") + _PRIOR_WEIGHT)
     return strongest.join(totals, "source").select("source", "product_id", chance.alias("chance"))

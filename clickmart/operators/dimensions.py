@@ -107,7 +107,7 @@ def unique_locations(ip_locations: DataFrame) -> DataFrame:
 
 
 def unique_products(products: DataFrame) -> DataFrame:
-    """One row per product id, kept as text. A row with a SKU, then one with a name, is preferred."""
+    """One row per product id, kept as text. A row with a SKU wins, then one with a name."""
     preference = [*_PRODUCT_COLUMNS[:2], *sorted(_PRODUCT_COLUMNS[2:])]
     best = (
         products.where(has_text("product_id"))

@@ -57,7 +57,7 @@ def _place() -> Column:
 
 
 def contested_ids(inspected: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
-    """The event ids that several lines carry, or that are stored already, with their first place."""
+    """The event ids that several lines carry or that are stored already, with their first place."""
     claims = inspected.dropna(subset="event_id").select("event_id", _place().alias("place"))
     if stored_ids is not None:
         earlier = F.struct(F.lit(False).alias("is_new")).alias("place")

@@ -1,6 +1,6 @@
 """First questions about a collection of schemaless documents, as `parse_documents` gives them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions import json_text
@@ -87,10 +87,16 @@ def ranked_counts(rows: DataFrame, column: str, count_name: str) -> DataFrame:
 
 def option_shapes(documents: DataFrame) -> DataFrame:
     """Documents counted by the JSON type of their `option`, or 'missing' without the key."""
-    shape = F.when(document_value("option").isNull(), "missing").otherwise(
-        bind(field_node("option"), json_text.node_type)
-    )
-    shapes = documents.select(F.replace(shape, F.lit("objectId"), F.lit("object")).alias("shape"))
+
+    def shape(option: Column) -> Column:
+        return (
+            F.when(option.isNull(), "missing")
+            .when(option.startswith("["), "array")
+            .when(option.startswith("{"), "object")
+            .otherwise(bind(field_node("option"), json_text.node_type))
+        )
+
+    shapes = documents.select(bind(F.to_json(document_value("option")), shape).alias("shape"))
     return ranked_counts(shapes, "shape", "document_count")
 
 

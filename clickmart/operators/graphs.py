@@ -1,18 +1,20 @@
 """Graphs in the clickstream: devices joined by logins, and products joined by recommendations.
 
-Both algorithms iterate. Each step is written to the shared scratch folder, which keeps plans short
-and means that a lost executor costs at most the step in progress.
+Both algorithms iterate. Their progress is written to the shared scratch folder, which keeps plans
+short and means that a lost executor costs only the last few steps.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart import kinds
-from clickmart.functions.columns import has_text, sum_or_zero
+from clickmart.functions.columns import has_text
 from clickmart.operators.skew import lookup
 from clickmart.operators.staging import each_event_once
 from clickmart.sources.scratch import Scratch, materialize
 
+_STEPS_PER_SAVE = 3
+
 
 def _both_ends(one: str, other: str) -> Column:
     """Generator: the edge seen from each of its ends, as `node` and `neighbour`."""
@@ -93,45 +95,61 @@ def visitor_identities(events: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over distinct `source`, `target` and `weight` rows.
 
-    Returns `node`, `weight_in`, `weight_out` and `score`. A node without outgoing edges shares its
-    score evenly among all nodes, so the scores sum to 1.
+    Returns `node`, `weight_in`, `weight_out` and `score`. A dead end, which has no outgoing edge,
+    shares its score evenly among all nodes, so the scores sum to 1.
+
+    What every node gets regardless of its edges is held by one extra node, the pool, whose key is
+    NULL. A step is then a single join and sum, and no total has to be fetched between steps.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save(edges)
         ends = edges.select("target", "weight", F.lit(0)).union(
             edges.select("source", F.lit(0), "weight")
         )
-        nodes, node_count = scratch.save_counted(
+        nodes, (node_count, dead_ends) = scratch.save_measured(
             ends.toDF("node", "weight_in", "weight_out")
             .groupBy("node")
-            .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+            .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out")),
+            F.array(F.count("*"), F.count_if(F.col("weight_out") == 0)),
         )
-        even_share = 1 / max(node_count, 1)
-        stranded = sum_or_zero(F.when(F.col("weight_out") == 0, F.col("score")))
-        scores = nodes.withColumn("score", F.lit(even_share))
-        for _ in range(steps):
-            scores, stranded_score = scratch.save_measured(scores, stranded)
-            base = (1 - damping + damping * stranded_score) * even_share
-            scores = _pass_scores_on(scores, edges, base, damping)
-        return materialize(scores)
-
-
-def _pass_scores_on(scores: DataFrame, edges: DataFrame, base: float, damping: float) -> DataFrame:
-    senders = scores.select(
-        F.col("node").alias("source"), F.try_divide("score", "weight_out").alias("per_weight")
+        even = 1 / max(node_count, 1)
+        flows = scratch.save(_flows(edges, nodes, damping, even))
+        restart = F.when(F.isnull("node"), (1 - damping) * even).otherwise(0.0)
+
+        pool = (1 - damping + damping * dead_ends * even) * even
+        scores = nodes.select("node", F.lit(even).alias("score")).union(
+            edges.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(pool))
+        )
+        for step in range(1, steps + 1):
+            scores = (
+                lookup(flows, scores, "node")
+                .select(F.col("target").alias("node"), "factor", "score")
+                .groupBy("node")
+                .agg((F.sum(F.col("factor") * F.col("score")) + restart).alias("score"))
+            )
+            if step % _STEPS_PER_SAVE == 0:
+                scores = scratch.save(scores)
+        return materialize(nodes.join(scores, "node"))
+
+
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float, even: float) -> DataFrame:
+    """The `factor` of each `node`'s score that reaches each `target` in one step."""
+    pool = F.lit(None)
+    along_edges = lookup(edges.withColumnRenamed("source", "node"), nodes, "node").select(
+        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("factor")
     )
-    sent = lookup(edges, senders, "source").select(
-        F.col("target").alias("node"), (F.col("weight") * F.col("per_weight")).alias("received")
+    to_nodes = along_edges.union(nodes.select(pool, "node", F.lit(1.0)))
+    # Whatever reaches a dead end is due to all nodes in the next step.
+    spills = nodes.select(
+        F.col("node").alias("target"),
+        F.when(F.col("weight_out") == 0, damping * even).otherwise(0.0).alias("spill"),
     )
-    return (
-        scores.unionByName(sent, allowMissingColumns=True)
+    to_pool = (
+        lookup(to_nodes, spills, "target")
         .groupBy("node")
-        .agg(
-            F.max("weight_in").alias("weight_in"),
-            F.max("weight_out").alias("weight_out"),
-            (base + damping * sum_or_zero("received")).alias("score"),
-        )
+        .agg(pool, F.sum(F.col("factor") * F.col("spill")))
     )
+    return to_nodes.union(to_pool)
 
 
 def recommendation_rank(events: DataFrame, steps: int = 20) -> DataFrame:

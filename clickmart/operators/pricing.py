@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart import kinds
-from clickmart.functions.columns import whole_number
+from clickmart.functions.columns import has_text, whole_number
 from clickmart.functions.prices import parse_price, price_format
 from clickmart.operators.staging import DISTINCT_CART
 
@@ -33,7 +33,8 @@ def price_readings(lines: DataFrame) -> DataFrame:
 def with_dollar_price(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Replace `price` and `currency` by `price_usd`. Without a rate, a price counts as dollars."""
     dollars = parse_price("price") * F.coalesce("rate_to_usd", F.lit(1.0))
-    priced = lines.join(rates.select("currency", "rate_to_usd"), "currency", "left")
+    listed = rates.where(has_text("currency")).select("currency", "rate_to_usd")
+    priced = lines.join(listed, "currency", "left")
     return priced.withColumn("price_usd", dollars).drop("price", "currency", "rate_to_usd")
 
 

@@ -160,7 +160,7 @@ def bought_together(events: DataFrame, block_size: int = 256) -> DataFrame:
 
 
 def _basket_pairs(baskets: DataFrame, block_size: int) -> DataFrame:
-    """The pairs of each sorted basket. A long one is cut into blocks that are paired in parallel."""
+    """The pairs of each sorted basket. A long one is cut into blocks that go to separate tasks."""
 
     def block_starts(first: Column) -> Column:
         return F.explode(F.sequence(first, F.size("products"), F.lit(block_size)))

@@ -62,14 +62,14 @@ def with_position(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: str, index: str, piece_size: int = 10_000) -> DataFrame:
     """Repeat each row as often as its column `times` says, numbering the copies in `index`.
 
-    A large count is first cut into pieces that are dealt out over the cluster.
+    A count above `piece_size` is first cut into pieces that are dealt out over the cluster.
     """
     count, first = F.col(times), F.col("first_copy")
-    pieces = rows.where(count > 0).withColumn(
-        "first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(piece_size)))
-    )
+    starts = F.explode(F.sequence(F.lit(1), count, F.lit(piece_size)))
+    small = rows.where(count.between(1, piece_size)).withColumn("first_copy", F.lit(1))
+    large = rows.where(count > piece_size).withColumn("first_copy", starts).hint("rebalance")
     copies = F.sequence(first, F.least(count, first + (piece_size - 1)))
-    return pieces.hint("rebalance").withColumn(index, F.explode(copies)).drop("first_copy")
+    return small.union(large).withColumn(index, F.explode(copies)).drop("first_copy")
 
 
 def with_latest(rows: DataFrame, marks: DataFrame, key: str, within: int) -> DataFrame:

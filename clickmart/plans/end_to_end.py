@@ -6,15 +6,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart import schemas
 from clickmart.operators.crawl import MENTION_FIELDS
 from clickmart.operators.documents import field_columns, parse_lines
 from clickmart.operators.landing import EVENTS_TABLE, Routing
 from clickmart.operators.monitoring import kind_count_differences
 from clickmart.plans.enrichment import AddressBook, ProductCatalog
 from clickmart.plans.export import ExportOptions, ExportReport, export_events, export_lookup
-from clickmart.plans.loading import RawLoader
-from clickmart.plans.star import RawTables, build_star
+from clickmart.plans.loading import RawLoader, publish_sources
+from clickmart.plans.star import build_star
 from clickmart.session import run_together
 from clickmart.sources import jsonl
 from clickmart.sources.inputs import read_input
@@ -79,13 +78,7 @@ def run(warehouse: Warehouse, sources: Sources, options: ExportOptions = ExportO
         reports = dict(zip(exports, run_together(spark, exports.values())))
         loader.load_all()
         _verify(loader, reports, documents)
-
-    raw = RawTables(
-        loader.publish_source(EVENTS_TABLE, schemas.RAW_EVENTS.names),
-        loader.publish_source("ip_locations", schemas.IP_LOCATIONS.names),
-        loader.publish_source("product_details", schemas.PRODUCT_DETAILS.names),
-    )
-    build_star(warehouse, raw, sources.exchange_rates)
+    build_star(warehouse, publish_sources(warehouse), sources.exchange_rates)
 
 
 def _screen(warehouse: Warehouse, lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -94,7 +87,8 @@ def _screen(warehouse: Warehouse, lines: DataFrame, scratch: Scratch) -> DataFra
     Keeping these few fields saves the enrichments and the check from parsing the dump again.
     """
     rejected = F.when(F.isnull("parsed"), F.struct("line_no", "doc")).alias("rejected")
-    fields = scratch.save(parse_lines(lines).select(rejected, *field_columns("ip", *MENTION_FIELDS)))
+    needed = field_columns("ip", *MENTION_FIELDS)
+    fields = scratch.save(parse_lines(lines).select(rejected, *needed))
     quarantined = fields.where(F.isnotnull("rejected")).select("rejected.*")
     Table(warehouse.ingest, "rejected_lines").replace(quarantined)
     return fields.where(F.isnull("rejected"))
@@ -102,9 +96,10 @@ def _screen(warehouse: Warehouse, lines: DataFrame, scratch: Scratch) -> DataFra
 
 def _verify(loader: RawLoader, reports: dict[str, ExportReport], documents: DataFrame) -> None:
     for name, report in reports.items():
+        exported = report.rows_found + report.rows_written
         loaded = loader.tables[name].read().count()
-        if loaded != report.rows_offered:
-            raise LoadMismatchError(f"{name}: {report.rows_offered} rows exported, {loaded} loaded")
+        if loaded != exported:
+            raise LoadMismatchError(f"{name}: {exported} rows exported, {loaded} loaded")
     odd_kind = kind_count_differences(documents, loader.tables[EVENTS_TABLE].read()).first()
     if odd_kind:
         raise LoadMismatchError(f"event kind counts differ before and after the load: {odd_kind}")

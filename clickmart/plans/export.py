@@ -5,7 +5,8 @@ not by offset, so neither the scan order nor the point where an earlier run stop
 """
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -32,74 +33,99 @@ class ExportOptions:
     instalments: int = 1
     stop_after: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.rows_per_file < 1 or self.instalments < 1:
+            raise ValueError("rows_per_file and instalments must be at least 1")
+
 
 @dataclass(frozen=True)
 class ExportReport:
-    """What one run did. `rows_left` is 0 once the export is complete."""
+    """What one run wrote, and how many rows earlier runs had written.
+
+    `lines_skipped` counts the input rows that are not in the folder. It is None after an early
+    stop, and otherwise the number of lines that are not documents.
+    """
 
-    rows_offered: int
+    rows_found: int
     rows_written: int
     files_written: int
-    rows_left: int = 0
-    lines_skipped: int = 0
+    lines_skipped: int | None
 
 
 def export_events(
     lines: DataFrame, folder: str, options: ExportOptions = ExportOptions()
 ) -> ExportReport:
     """Export the documents among the lines of a dump in the raw event schema."""
-    report = _export(normalize_events(parse_documents(lines)), folder, options)
-    report = replace(report, lines_skipped=lines.count() - report.rows_offered)
-    log.info("%s: %s", folder, report)
-    return report
+    return _export(lines, lambda part: normalize_events(parse_documents(part)), folder, options)
 
 
 def export_lookup(
     rows: DataFrame, folder: str, options: ExportOptions = ExportOptions()
 ) -> ExportReport:
     """Export a flat table with every value as text. Repeated rows stay repeated."""
-    report = _export(normalize_lookup(rows), folder, options)
+    return _export(rows, normalize_lookup, folder, options)
+
+
+def _export(
+    source: DataFrame,
+    to_records: Callable[[DataFrame], DataFrame],
+    folder: str,
+    options: ExportOptions,
+) -> ExportReport:
+    spark = source.sparkSession
+    if jsonl.list_files(spark, folder):
+        with Scratch(spark) as scratch:
+            due, found = _save_due(to_records(source), jsonl.read_lines(spark, folder), scratch)
+            written, files = _write(due, _each_due_copy, folder, options)
+    else:
+        found, (written, files) = 0, _write(source, to_records, folder, options)
+
+    stopped_early = options.stop_after is not None and options.stop_after < options.instalments
+    skipped = None if stopped_early else source.count() - found - written
+    report = ExportReport(found, written, files, skipped)
     log.info("%s: %s", folder, report)
     return report
 
 
-def _export(records: DataFrame, folder: str, options: ExportOptions) -> ExportReport:
-    spark = records.sparkSession
-    is_fresh = not jsonl.list_files(spark, folder)
-    if is_fresh and options.instalments == 1 and options.stop_after is None:
-        rows, files = jsonl.write_parts(records, folder, options.rows_per_file)
-        return ExportReport(rows, rows, files)
-
-    written = files = 0
-    with Scratch(spark) as scratch:
-        tally = _tally(records, None if is_fresh else jsonl.read_lines(spark, folder))
-        totals = Observation()
-        tally = tally.observe(
-            totals, sum_or_zero("offered").alias("offered"), sum_or_zero("due").alias("due")
-        )
-        due = scratch.save(tally.where(F.col("due") > 0))
-        instalment = F.pmod(F.xxhash64("digest"), F.lit(options.instalments))
-        for number in range(options.instalments)[: options.stop_after]:
-            share = due.where(instalment == number)
-            if written < totals.get["due"] and not share.isEmpty():
-                copies = repeat_rows(share, times="due", index="copy").select("record.*")
-                new_rows, new_files = jsonl.write_parts(copies, folder, options.rows_per_file)
-                written, files = written + new_rows, files + new_files
-    return ExportReport(totals.get["offered"], written, files, totals.get["due"] - written)
-
-
-def _tally(records: DataFrame, exported: DataFrame | None) -> DataFrame:
-    """Each distinct `record` with how often it is `offered` and how often it is still `due`.
+def _write(
+    rows: DataFrame,
+    to_records: Callable[[DataFrame], DataFrame],
+    folder: str,
+    options: ExportOptions,
+) -> tuple[int, int]:
+    """Write instalment by instalment, and return the rows and files written."""
+    shares = [rows]
+    if options.instalments > 1:
+        instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(options.instalments))
+        shares = [rows.where(instalment == number) for number in range(options.instalments)]
+    written = [
+        jsonl.write_parts(to_records(share), folder, options.rows_per_file)
+        for share in shares[: options.stop_after]
+        if not share.isEmpty()
+    ]
+    return sum(count for count, _ in written), sum(files for _, files in written)
+
+
+def _save_due(records: DataFrame, exported: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Each `record` with the copies still `due`, and the number of copies exported already.
 
     Records are compared by the digest of their line, so the exported side shuffles only digests.
     """
     record = F.struct(*records.columns)
     line = F.to_json(record, {"ignoreNullFields": "true"})
-    tally = records.groupBy(F.sha2(line, 256).alias("digest")).agg(
-        F.first(record).alias("record"), F.count("*").alias("offered")
+    wanted = records.groupBy(F.sha2(line, 256).alias("digest")).agg(
+        F.first(record).alias("record"), F.count("*").alias("wanted")
     )
-    if exported is None:
-        return tally.withColumn("due", F.col("offered"))
     done = exported.groupBy(F.sha2("value", 256).alias("digest")).count()
-    due = F.greatest(F.col("offered") - F.coalesce("count", F.lit(0)), F.lit(0))
-    return tally.join(done, "digest", "left").withColumn("due", due).drop("count")
+    found, totals = F.least("wanted", F.coalesce("count", F.lit(0))), Observation()
+    due = (
+        wanted.join(done, "digest", "left")
+        .observe(totals, sum_or_zero(found).alias("found"))
+        .select("record", (F.col("wanted") - found).alias("due"))
+        .where(F.col("due") > 0)
+    )
+    return scratch.save(due), totals.get["found"]
+
+
+def _each_due_copy(due: DataFrame) -> DataFrame:
+    return repeat_rows(due, times="due", index="copy").select("record.*")

@@ -41,7 +41,8 @@ class DocumentStore:
 
     def import_folder(self, folder: str) -> ImportReport:
         """Import the JSON Lines files below a folder."""
-        return self.import_lines(jsonl.read_dump(self._spark, folder))
+        with Scratch(self._spark) as scratch:
+            return self.import_lines(jsonl.read_dump(self._spark, folder, scratch))
 
     def import_lines(self, lines: DataFrame) -> ImportReport:
         """Import rows of `line_no`, `doc` and, if there are several dumps, `source_file`."""

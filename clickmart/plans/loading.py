@@ -2,14 +2,16 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clickmart import schemas
 from clickmart.operators import detection, landing
 from clickmart.operators.landing import EVENTS_TABLE, FAILED, LOADED, Routing
+from clickmart.plans.star import RawTables
 from clickmart.session import run_together
 from clickmart.sources.landing import LandingZone
 from clickmart.sources.rates import read_rates
@@ -79,18 +81,6 @@ class RawLoader:
         results = self.load_log.read().join(stored, "name", "left")
         return results.select("name", "table_name", "status", rows_loaded)
 
-    def publish_source(self, name: str, keys: Sequence[str]) -> str:
-        """Publish `raw.<name>_source`, the view that models read, and return its full name.
-
-        It shows the given keys as they were written, so models do not depend on detected types.
-        """
-        table = self.tables[name]
-        table.publish()
-        columns = keys if name == EVENTS_TABLE else [f"record['{key}'] AS {key}" for key in keys]
-        query = f"SELECT {', '.join(columns)} FROM {table.name}"
-        table.namespace.publish_view(f"{name}_source", query)
-        return f"{table.name}_source"
-
     def _no_lines(self) -> DataFrame:
         return self._spark.range(0).select(F.lit("").alias("name"), F.lit("").alias("line"))
 
@@ -139,6 +129,29 @@ def _append_detected(table: BatchTable, records: DataFrame, batch: int) -> None:
         table.replace(detection.with_typed_columns(everything, columns), batch)
 
 
+def publish_sources(warehouse: Warehouse) -> RawTables:
+    """Publish a view `raw.<table>_source` on each loaded table, for the models to read.
+
+    The views show the values as they were written, so models do not depend on detected types.
+    """
+
+    def view(name: str, columns: list[str]) -> str:
+        table = BatchTable(warehouse.raw, name)
+        table.publish()
+        query = f"SELECT {', '.join(columns)} FROM {table.name}"
+        warehouse.raw.publish_view(f"{name}_source", query)
+        return f"{table.name}_source"
+
+    def as_written(schema: StructType) -> list[str]:
+        return [f"record['{key}'] AS {key}" for key in schema.names]
+
+    return RawTables(
+        view(EVENTS_TABLE, schemas.RAW_EVENTS.names),
+        view("ip_locations", as_written(schemas.IP_LOCATIONS)),
+        view("product_details", as_written(schemas.PRODUCT_DETAILS)),
+    )
+
+
 def load_exchange_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:
     """Replace `raw.exchange_rates` with a CSV file's rates. A refused file changes nothing."""
     return Table(warehouse.raw, "exchange_rates").store(read_rates(warehouse.spark, csv_path))

@@ -8,7 +8,8 @@ TRAFFIC_BY_COUNTRY = f"""
            count(DISTINCT nullif(device_id, '')) AS devices,
            {count_where("collection = 'checkout_success'")} AS purchases
     FROM {EVENTS}
-    LEFT JOIN (SELECT ip, min(country_code) AS country_code FROM ip_locations GROUP BY ip) USING (ip)
+    LEFT JOIN (SELECT ip, min(country_code) AS country_code FROM ip_locations GROUP BY ip)
+        USING (ip)
     WHERE t IS NOT NULL GROUP BY ALL
 """
 

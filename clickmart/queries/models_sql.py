@@ -53,7 +53,7 @@ PRICE_READINGS = f"""
 PRICED_CART_LINES = f"""
     SELECT event_id, store_id, order_id, product_id, amount,
            {PRICE_NUMBER} * coalesce(rate_to_usd, 1) AS price_usd
-    FROM ({CART_LINES}) LEFT JOIN exchange_rates USING (currency)
+    FROM ({CART_LINES}) LEFT JOIN (FROM exchange_rates WHERE currency <> '') USING (currency)
 """
 
 PURCHASED_LINES = f"""

@@ -59,7 +59,9 @@ def _failures(model: str, column: str, test: str, offenders: str) -> str:
 
 KEY_TESTS = " UNION ALL ".join(
     [
-        _failures(model, key, "unique", f"SELECT 1 FROM ({rows}) GROUP BY {key} HAVING count({key}) > 1")
+        _failures(
+            model, key, "unique", f"SELECT 1 FROM ({rows}) GROUP BY {key} HAVING count({key}) > 1"
+        )
         for model, key, rows in _PRIMARY_KEYS
     ]
     + [
@@ -83,7 +85,8 @@ FANOUT = f"""
     SELECT *, fact_rows - greatest(line_count, 1) AS extra_rows
     FROM (
         SELECT _id AS event_id, event_copies,
-               (SELECT count(*) FROM ({models.CART_LINES}) x WHERE x.event_id = e._id) AS line_count,
+               (SELECT count(*) FROM ({models.CART_LINES}) x
+                WHERE x.event_id = e._id) AS line_count,
                (SELECT count(*) FROM ({models.DIM_CUSTOMERS}) x
                 WHERE x.customer_id = e.user_id_db) AS customer_matches,
                (SELECT count(*) FROM ({models.DIM_LOCATIONS}) x

@@ -30,18 +30,9 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema.
-
-    A text table that is too small to give every core a split is dealt out to all cores. Larger
-    tables are not shuffled.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    if name in _TEXT_TABLE_KEYS:
-        cores = spark.sparkContext.defaultParallelism
-        if Folder(spark, path).size() < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores, _TEXT_TABLE_KEYS[name])
-    return rows
+    """An input table with its declared schema."""
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread_if_small(rows, data_dir, name)
 
 
 def stream_input(
@@ -49,11 +40,23 @@ def stream_input(
 ) -> DataFrame:
     """An input table as a stream that follows the files added to it."""
     # A file stream takes a folder or a pattern. The braces make a pattern of a single file too.
-    return (
+    rows = (
         spark.readStream.schema(INPUT_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
     )
+    return _spread_if_small(rows, data_dir, name)
+
+
+def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a text table that is too small to give every core a split. Others stay as read."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if name not in _TEXT_TABLE_KEYS:
+        return rows
+    if Folder(spark, f"{data_dir}/{name}.parquet").size() >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, _TEXT_TABLE_KEYS[name])
 
 
 def attach_input(namespace: Namespace, data_dir: str, name: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmart.sources.files import Folder, escape_glob
-from clickmart.sources.scratch import materialize
+from clickmart.sources.scratch import Scratch
 
 # The suffix that Spark gives the JSON Lines files it writes.
 PART_SUFFIX = ".json"
@@ -41,14 +41,16 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The folder's records. Unknown keys are ignored, and a broken line fails the read."""
+    if not Folder(spark, folder).exists():
+        return spark.createDataFrame([], schema)
     return _reader(spark).json(escape_glob(folder), schema, mode="FAILFAST")
 
 
-def read_dump(spark: SparkSession, folder: str) -> DataFrame:
+def read_dump(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
     """The folder's lines as `source_file`, `line_no` (from 1 in each file) and `doc`.
 
-    A large file is still read in parallel splits. A first pass counts the lines of each split,
-    and the second numbers them on from the splits before.
+    A large file is still read in parallel splits. The lines of each split are numbered on from
+    the splits before. They are saved first, as a second read might split the files differently.
     """
     split = ["source_file", "split_start"]
     lines = read_lines(spark, folder).select(
@@ -57,10 +59,11 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("doc"),
     )
+    lines = scratch.save(lines)
     splits = lines.groupBy(split).agg(F.max("row_id").alias("last_id"), F.count("*").alias("size"))
     last_line_no = F.sum("size").over(Window.partitionBy("source_file").orderBy("split_start"))
     shifts = splits.select(*split, (last_line_no - F.col("last_id")).alias("shift"))
-    return lines.join(materialize(shifts), split).select(
+    return lines.join(scratch.save(shifts), split).select(
         "source_file", (F.col("row_id") + F.col("shift")).alias("line_no"), "doc"
     )
 
@@ -71,8 +74,6 @@ def write_parts(records: DataFrame, folder: str, rows_per_file: int) -> tuple[in
     NULL fields are left out. Each call writes a subfolder of its own, so it neither touches
     finished files nor picks up what an interrupted call left half-written.
     """
-    if rows_per_file < 1:
-        raise ValueError("rows_per_file must be at least 1")
     target = f"{folder}/parts-{uuid.uuid4().hex}"
     written = Observation()
     (

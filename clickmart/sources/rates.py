@@ -29,12 +29,10 @@ def read_rates(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType(list(schemas.EXCHANGE_RATES)).add("unreadable", "string")
     rates = spark.read.csv(
         path, schema, columnNameOfCorruptRecord="unreadable", enforceSchema=False, **CSV_DIALECT
-    )
-    not_finite = F.abs("rate_to_usd") >= float("inf")
-    problem = (
-        F.when(F.bool_or(F.col("unreadable").isNotNull() | not_finite), "has no numeric rate")
-        .when(F.count("*") > 1, "is listed more than once")
-        .when(F.col("currency").isNull(), "has no code")
+    ).fillna("", "currency")
+    not_numeric = F.isnotnull("unreadable") | (F.abs("rate_to_usd") >= float("inf"))
+    problem = F.when(F.bool_or(not_numeric), "has no numeric rate").when(
+        F.count("*") > 1, "is listed more than once"
     )
     first = rates.groupBy("currency").agg(problem.alias("problem")).dropna(subset="problem").first()
     if first:

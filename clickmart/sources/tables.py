@@ -7,8 +7,9 @@ session without a metastore. Each table has one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,10 @@ def _counting_writer(rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
     return counted.write.format("parquet").mode("overwrite"), written
 
 
+def _partition_literal(folder_value: str) -> str:
+    return "NULL" if folder_value == "__HIVE_DEFAULT_PARTITION__" else repr(unquote(folder_value))
+
+
 class Table:
     """A derived table that every run rebuilds in full."""
 
@@ -151,7 +156,17 @@ class BatchTable:
                 f"PARTITIONED BY ({', '.join(['batch', *self._partition_by])}) LOCATION :path",
                 {"path": f"{self.path}/generation-{batches[0]}"},
             )
-        spark.catalog.recoverPartitions(self.name)
+        if partitions := " ".join(self._partition_clauses(batches)):
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+    def _partition_clauses(self, batches: list[int]) -> Iterator[str]:
+        """The stored batches' partitions. Recovering them would also expose an unfinished batch."""
+        levels = [f"{name}=*" for name in ("batch", *self._partition_by)]
+        for folder in self._folder.find("/".join([f"generation-{batches[0]}", *levels])):
+            values = dict(level.split("=", 1) for level in folder.split("/")[1:])
+            if int(values["batch"]) in batches:
+                spec = [f"{name} = {_partition_literal(value)}" for name, value in values.items()]
+                yield f"PARTITION ({', '.join(spec)})"
 
     @staticmethod
     def _batch_folder(generation: int, batch: int) -> str:
@@ -206,6 +221,10 @@ class UpsertTable:
         """Whether any batch has been stored."""
         return self._changes.exists()
 
+    def holds(self, batch: int) -> bool:
+        """Whether this batch has been stored."""
+        return batch <= max(self._changes.batches(), default=-1)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._latest(self._changes.read(with_batch=True))

@@ -10,7 +10,7 @@ from clickmart.operators.documents import parse_documents
 from clickmart.plans.loading import RawLoader
 from clickmart.sources.tables import BatchTable, UpsertTable
 from clickmart.sources.warehouse import Warehouse
-from clickmart.streaming.runner import start
+from clickmart.streaming.runner import start, start_upserts
 
 
 def load_arrivals(
@@ -58,8 +58,8 @@ def field_types_table(warehouse: Warehouse) -> UpsertTable:
 def watch_schema_drift(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Count arriving documents by field and type. The export drops fields that are not `declared`."""
+    """Count arriving documents by field and type. Exports keep only `declared` fields."""
     table = field_types_table(warehouse)
     seen = exploration.field_types(parse_documents(lines))
     flagged = seen.withColumn("declared", F.col("field").isin(schemas.RAW_EVENTS.names))
-    return start(flagged, table.path, table.upsert, every)
+    return start_upserts(flagged, table, every)

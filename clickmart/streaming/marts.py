@@ -1,8 +1,7 @@
 """Keeping marts current from a stream of staged events.
 
 Events come days late and several times over, so no job has a watermark: the tables end up the
-same as the batch jobs', whatever the order and the batching. Where a job must remember event ids,
-it keeps only those in its state, and the size of a micro-batch bounds what one task can receive.
+same as the batch jobs', whatever the order and the batching.
 """
 
 from pyspark.sql import DataFrame
@@ -11,16 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.times import hour_start
 from clickmart.operators import dimensions, journeys, pricing
+from clickmart.operators.skew import lookup
 from clickmart.plans.sales_fact import SalesFact
 from clickmart.sources.scratch import Scratch
 from clickmart.sources.tables import UpsertTable
 from clickmart.sources.warehouse import Warehouse
-from clickmart.streaming.runner import start
+from clickmart.streaming.runner import start, start_upserts
+
+_HOUR_KEY = ["hour_start", "collection"]
 
 # With the end in the key, a search by time can skip rows before their versions are compared.
 _SESSION_KEY = ["device_id", "session_start", "session_end"]
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregation merges the copies
+    before the shuffle, and its state remembers the time of the batch that brought the first.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(rows.columns).agg(F.min("batch_time").alias("batch_time"))
+    return seen.where(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
+
+
 def append_sales(events: DataFrame, fact: SalesFact, every: str | None = None) -> StreamingQuery:
     """Merge each batch's purchases into the sales fact, which itself tells what is new."""
     purchases = pricing.purchase_rows(events)
@@ -29,7 +42,7 @@ def append_sales(events: DataFrame, fact: SalesFact, every: str | None = None) -
 
 def hourly_activity_table(warehouse: Warehouse) -> UpsertTable:
     """The table that `count_hourly_activity` keeps current."""
-    return UpsertTable(warehouse.marts, "hourly_activity", key=["hour_start", "collection"])
+    return UpsertTable(warehouse.marts, "hourly_activity", key=_HOUR_KEY)
 
 
 def count_hourly_activity(
@@ -37,13 +50,17 @@ def count_hourly_activity(
 ) -> StreamingQuery:
     """Count distinct events per UTC hour and kind. Events without a time count under NULL."""
     table = hourly_activity_table(warehouse)
-    counts = (
-        events.select("event_id", hour_start("event_at").alias("hour_start"), "collection")
-        .dropDuplicates(["event_id"])
-        .groupBy("hour_start", "collection")
-        .agg(F.count("*").alias("event_count"))
-    )
-    return start(counts, table.path, table.upsert, every)
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            counts = scratch.save(batch.groupBy(_HOUR_KEY).agg(F.count("*").alias("event_count")))
+            if table.exists():
+                counts = counts.union(lookup(table.read(), counts, *_HOUR_KEY, how="left_semi"))
+            totals = counts.groupBy(_HOUR_KEY).agg(F.sum("event_count").alias("event_count"))
+            table.upsert(totals, number)
+
+    hours = events.select("event_id", hour_start("event_at").alias("hour_start"), "collection")
+    return start(first_arrivals(hours), table.path, add_batch, every)
 
 
 def customers_table(warehouse: Warehouse) -> UpsertTable:
@@ -56,7 +73,7 @@ def upsert_customers(
 ) -> StreamingQuery:
     """Upsert the customers that each batch touches. Event time, not arrival, picks the email."""
     table = customers_table(warehouse)
-    return start(dimensions.current_customers(events), table.path, table.upsert, every)
+    return start_upserts(dimensions.current_customers(events), table, every)
 
 
 def sessions_table(warehouse: Warehouse) -> UpsertTable:
@@ -79,19 +96,14 @@ def track_sessions(
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            # Saving runs the batch exactly once, which also commits the state of seen ids.
             pieces = scratch.save(journeys.session_pieces(batch, gap))
             if table.exists():
                 table.upsert(_session_changes(table.read(), pieces, gap, scratch), number)
             else:
                 table.upsert(journeys.stitch_sessions(pieces, gap), number)
 
-    unseen = (
-        journeys.device_events(events)
-        .select("event_id", "device_id", "event_at", "collection")
-        .dropDuplicates(["event_id"])
-    )
-    return start(unseen, table.path, merge_batch, every)
+    steps = journeys.device_events(events).select("event_id", "device_id", "event_at", "collection")
+    return start(first_arrivals(steps), table.path, merge_batch, every)
 
 
 def _session_changes(stored: DataFrame, pieces: DataFrame, gap: int, scratch: Scratch) -> DataFrame:

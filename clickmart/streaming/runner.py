@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmart.sources.tables import UpsertTable
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,3 +41,15 @@ def start(
         return writer.start()
     finally:
         settings.unset(_STATE_STORE)
+
+
+def start_upserts(aggregation: DataFrame, table: UpsertTable, every: str | None) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregation as they change."""
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        if table.holds(number):
+            # A replay has nothing to write, but must still run for Spark to commit its state.
+            batch.write.format("noop").mode("append").save()
+        table.upsert(batch, number)
+
+    return start(aggregation, table.path, write_batch, every)

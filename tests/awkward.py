@@ -111,6 +111,7 @@ def tables(seed=7):
             {"currency": "EUR", "rate_to_usd": 1.25},
             {"currency": "USD", "rate_to_usd": 1.0},
             {"currency": "NZD", "rate_to_usd": None},
+            {"currency": "", "rate_to_usd": 9.0},
         ],
     }
 
@@ -241,7 +242,8 @@ def _uploads(dice):
     spoilers = [[line] for line in [*NOT_OBJECTS, *unfit, *REPEATED_KEYS]] + [[]] * 30
     files = []
     for number, spoiler in enumerate(spoilers):
-        for table, record in [("summary", event), (pick(["ip_locations", "product_details"]), lookup)]:
+        lookup_table = pick(["ip_locations", "product_details"])
+        for table, record in [("summary", event), (lookup_table, lookup)]:
             lines = [record() for _ in range(pick([0, 1, 3]))] + spoiler + pick([[], ["", " \t"]])
             dice.shuffle(lines)
             stem = pick(["part_", "part.", "by hand/100% a+b [", "é/{"]) + str(number % 45)

@@ -85,7 +85,7 @@ def _is_close(one, other):
 
 
 def assert_same_rows(actual, expected):
-    """Compare a DataFrame with dicts, tuples or another DataFrame, in any order, repeats counted."""
+    """Compare a DataFrame with dicts, tuples or a DataFrame, in any order. Repeats count."""
     expected = dicts(expected) if isinstance(expected, DataFrame) else list(expected)
     if expected and isinstance(expected[0], dict):
         assert actual.columns == list(expected[0])
@@ -134,15 +134,25 @@ class PowerCut(Exception):
 
 
 @contextmanager
-def dying_before_commit(monkeypatch, table):
-    """Make writes to a batch table die when their files are in place but do not count yet."""
+def _dying(monkeypatch, table, commits):
     write_text = Folder.write_text
 
     def cut(folder, name, text):
+        if commits or folder.path != table.path:
+            write_text(folder, name, text)
         if folder.path == table.path:
             raise PowerCut
-        write_text(folder, name, text)
 
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "write_text", cut)
         yield
+
+
+def dying_before_commit(monkeypatch, table):
+    """Make writes to a batch table die when their files are in place but do not count yet."""
+    return _dying(monkeypatch, table, commits=False)
+
+
+def dying_after_commit(monkeypatch, table):
+    """Make writes to a batch table die when they count, but before anyone has learned of it."""
+    return _dying(monkeypatch, table, commits=True)

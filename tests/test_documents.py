@@ -74,7 +74,7 @@ def test_import_keeps_types_and_tells_null_from_absent(spark, warehouse):
     )
 
 
-def test_import_survives_a_stop_and_a_rerun_adds_nothing(spark, warehouse, awkward_dir, monkeypatch):
+def test_import_survives_a_stop_and_a_rerun(spark, warehouse, awkward_dir, monkeypatch):
     store, lines = DocumentStore(warehouse), read_input(spark, awkward_dir, "event_docs")
     with dying_before_commit(monkeypatch, store.quarantine), pytest.raises(PowerCut):
         store.import_lines(lines)

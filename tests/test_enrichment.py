@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from clickmart.plans.enrichment import AddressBook, CrawlReport, LocationReport, ProductCatalog
 from clickmart.operators.crawl import MENTION_FIELDS
+from clickmart.plans.enrichment import AddressBook, CrawlReport, LocationReport, ProductCatalog
 from clickmart.queries import enrichment as queries
 from clickmart.queries.common import read_document_fields
 from clickmart.queries.models_sql import UNIQUE_LOCATIONS
@@ -55,7 +55,8 @@ def test_locating_reports_rejected_addresses_and_replaces_the_table(spark, wareh
 
 
 def test_upsert_overlays_the_stored_places(spark, data_dir, locations):
-    old = {row["ip_address"]: list(row.values())[1:6] for row in sql_rows(data_dir, UNIQUE_LOCATIONS)}
+    stored = sql_rows(data_dir, UNIQUE_LOCATIONS)
+    old = {row["ip_address"]: list(row.values())[1:6] for row in stored}
     new = {row["ip"]: list(row.values()) for row in locations}
     expected = [(*row, "kept") for address, row in old.items() if address not in new]
     for address, row in new.items():
@@ -147,9 +148,10 @@ def test_run_totals(spark, data_dir, fetches):
 
 def test_failure_log_gives_a_reason_for_each_attempt_without_a_name(spark, data_dir, fetches):
     def reason(fetch):
-        if fetch["status"] is None:
+        status = fetch["status"]
+        if status is None:
             return "no response" + (f": {fetch['error']}" if fetch["error"] else "")
-        return "page without a product name" if fetch["status"] == 200 else f"HTTP {fetch['status']}"
+        return "page without a product name" if status == 200 else f"HTTP {status}"
 
     expected = [
         (fetch["fetch_id"], fetch["product_id"], fetch["round"], fetch["url"], reason(fetch))

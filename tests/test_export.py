@@ -57,14 +57,14 @@ def test_files_are_bounded_and_leave_absent_keys_out(spark, awkward_dir, tmp_pat
     files = records_per_file(tmp_path)
     assert max(map(len, files)) == 25
     skipped = lines.count() - len(events)
-    assert report == ExportReport(len(events), len(events), len(files), 0, skipped)
+    assert report == ExportReport(0, len(events), len(files), skipped)
     assert_folder_holds(tmp_path, events)
 
 
 def test_restart_keeps_finished_files_and_ignores_torn_ones(spark, awkward_dir, tmp_path):
     lines, events = read_input(spark, awkward_dir, "event_docs"), expected_events(awkward_dir)
     first = export_events(lines, str(tmp_path), ExportOptions(40, instalments=3, stop_after=2))
-    assert 0 < first.rows_written == len(events) - first.rows_left < len(events)
+    assert 0 < first.rows_written < len(events) and first.lines_skipped is None
     # Made up for the test: what a killed write leaves behind.
     torn = tmp_path / "parts-killed/_temporary/0/task_0/part-00000.json"
     torn.parent.mkdir(parents=True)
@@ -72,7 +72,8 @@ def test_restart_keeps_finished_files_and_ignores_torn_ones(spark, awkward_dir,
     finished = data_files(str(tmp_path))
 
     second = export_events(lines.orderBy(F.desc("doc")), str(tmp_path))
-    assert (second.rows_written, second.rows_left) == (first.rows_left, 0)
+    assert second.rows_found == first.rows_written == len(events) - second.rows_written
+    assert second.lines_skipped == lines.count() - len(events)
     complete = data_files(str(tmp_path))
     assert finished.items() < complete.items()
     assert_folder_holds(tmp_path, events)

@@ -63,7 +63,8 @@ def test_reconciliation_explains_every_line(spark, data_dir, uploads, announced)
     for upload in sorted(uploads, key=lambda upload: upload["upload_id"]):
         name, content = upload["name"], upload["content"]
         if plain.route(name):
-            fates = [name in seen, name not in announced, plain.records(name, content) is None, True]
+            fails = plain.records(name, content) is None
+            fates = [name in seen, name not in announced, fails, True]
             counts[plain.route(name)][fates.index(True)] += len(plain.lines(content))
         seen.add(name)
     expected = [(table, sum(parts), *parts, True) for table, parts in counts.items()]
@@ -150,7 +151,7 @@ def test_rates_keep_their_text_and_replace_the_table(warehouse, tmp_path):
         ("EUR,NaN", "no numeric rate"),
         ("EUR,1,25", "no numeric rate"),
         ("EUR,1.25\nEUR,1.25", "more than once"),
-        (",1.25", "no code"),
+        (',1.25\n"",1.5', "more than once"),
     ],
 )
 def test_bad_rates_are_refused_and_change_nothing(spark, warehouse, tmp_path, lines, complaint):
