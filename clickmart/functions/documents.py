@@ -56,11 +56,9 @@ def field_node(key: str) -> Column:
 
 def field_text(key: str) -> Column:
     """The field as text, or NULL if it is null or absent."""
-    value = document_value(key)
-    has_value = value.isNotNull() & ~F.is_variant_null(value)
-    return F.coalesce(
-        _value_of_type("STRING", key),
-        F.when(has_value, bind(field_node(key), json_text.node_text)),
+    is_other_type = ~F.schema_of_variant(document_value(key)).isin("STRING", "VOID")
+    return F.when(is_other_type, bind(field_node(key), json_text.node_text)).otherwise(
+        document_value(key, as_type="string")
     )
 
 

@@ -11,6 +11,9 @@ from clickmart.functions.columns import bind
 from clickmart.functions.documents import document_id, field_text, parse_document
 from clickmart.operators.skew import lookup
 
+# What identifies a line, and orders the lines of all dumps.
+LINE_KEY = ["source_file", "line_no"]
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `parsed` to the lines in `doc`. It is NULL where a line is not a document."""
@@ -40,45 +43,30 @@ def _is_object_with_id(line: Column) -> Column:
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
-    """Add `event_id`, `field_count` and a `defect`: 'malformed', 'repeated_key' or NULL."""
-    identified = parse_lines(lines).withColumn("event_id", document_id()).drop("parsed")
-    intact = F.col("event_id").isNotNull()
+    """Each line's `LINE_KEY` with its `event_id` or its `defect`: 'malformed' or 'repeated_key'."""
     defect = F.when(_is_object_with_id(F.col("doc")), "repeated_key").otherwise("malformed")
-    return identified.withColumns(
-        {
-            "field_count": F.when(intact, F.size(F.json_object_keys("doc"))),
-            "defect": F.when(~intact, defect),
-        }
+    return (
+        parse_lines(lines)
+        .withColumn("event_id", document_id())
+        .select(*LINE_KEY, "event_id", F.when(F.isnull("event_id"), defect).alias("defect"))
     )
 
 
-def _place() -> Column:
-    return F.struct(F.lit(True).alias("is_new"), "source_file", "line_no")
-
+def rejected_lines(inspected: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The inspected lines that cannot be imported, with their `status`.
 
-def contested_ids(inspected: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
-    """The event ids that several lines carry or that are stored already, with their first place."""
-    claims = inspected.dropna(subset="event_id").select("event_id", _place().alias("place"))
-    if stored_ids is not None:
-        earlier = F.struct(F.lit(False).alias("is_new")).alias("place")
-        claims = claims.unionByName(stored_ids.select("event_id", earlier), True)
-    return (
+    That is their defect, or 'repeated_id' if an earlier line or a `stored` document has their id.
+    """
+    place = F.struct(F.lit(True).alias("is_new"), *LINE_KEY)
+    claims = inspected.dropna(subset="event_id").select("event_id", place.alias("place"))
+    if stored is not None:
+        before_all = F.struct(F.lit(False).alias("is_new")).alias("place")
+        claims = claims.unionByName(stored.select("event_id", before_all), allowMissingColumns=True)
+    contested = (
         claims.groupBy("event_id")
         .agg(F.min("place").alias("first_place"), F.count("*").alias("claims"))
         .where(F.col("claims") > 1)
-        .drop("claims")
-    )
-
-
-def with_import_status(inspected: DataFrame, contested: DataFrame) -> DataFrame:
-    """Turn the `defect` of `inspect_lines` into a `status`.
-
-    Of the intact lines with one event id, the first by `source_file` and `line_no` is 'imported'
-    and the others are 'repeated_id'. Only the `contested_ids` are joined, so the lines are not
-    shuffled while those are few.
-    """
-    status = F.coalesce(
-        "defect", F.when(F.col("first_place") != _place(), "repeated_id").otherwise("imported")
     )
-    judged = lookup(inspected, contested, "event_id").withColumn("status", status)
-    return judged.drop("defect", "first_place")
+    status = F.coalesce("defect", F.when(F.col("first_place") != place, "repeated_id"))
+    judged = lookup(inspected, contested, "event_id")
+    return judged.select(*LINE_KEY, "event_id", status.alias("status")).dropna(subset="status")

@@ -18,6 +18,7 @@ LOOKUP_TABLES = ("ip_locations", "product_details")
 
 LOADED = "loaded"
 FAILED = "failed"
+MISSING = "missing"
 
 _EVENT_ARRAYS = ("option", "cart_products")
 
@@ -53,22 +54,18 @@ def route_uploads(uploads: DataFrame, routing: Routing = Routing()) -> DataFrame
     return routed.drop("first_id")
 
 
-def _line_problem() -> Column:
-    line = F.col("line")
-    is_object = json_text.read_value(line, StructType().add("_id", "string")).isNotNull()
-    # Any JSON value fits a text column, so only the two arrays can break the declared schema.
-    arrays = StructType([schemas.RAW_EVENTS[name] for name in _EVENT_ARRAYS])
+def _is_object(line: Column) -> Column:
+    return json_text.read_value(line, StructType().add("_id", "string")).isNotNull()
+
 
+def _fits_event_schema(line: Column) -> Column:
     def holds_only_objects(event: Column) -> Column:
         has_null = [F.exists(event[name], F.isnull).eqNullSafe(True) for name in _EVENT_ARRAYS]
         return event.isNotNull() & ~F.greatest(*has_null)
 
-    declared = F.col("table_name") == EVENTS_TABLE
-    return (
-        F.when(declared & bind(json_text.read_value(line, arrays), holds_only_objects), None)
-        .when(~is_object, "a line is not one JSON object")
-        .when(declared, "option or cart_products is not an array of objects")
-    )
+    # Any JSON value fits a text column, so only the two arrays can break the declared schema.
+    arrays = StructType([schemas.RAW_EVENTS[name] for name in _EVENT_ARRAYS])
+    return bind(json_text.read_value(line, arrays), holds_only_objects)
 
 
 def check_files(lines: DataFrame, routing: Routing = Routing()) -> DataFrame:
@@ -77,14 +74,22 @@ def check_files(lines: DataFrame, routing: Routing = Routing()) -> DataFrame:
     Lines are checked where they are read and only per-file totals are shuffled, so a file may be
     of any size.
     """
+    line, is_event = F.col("line"), routing.table_name() == EVENTS_TABLE
+    # NULL for a good line. For a bad one, whether it is at least a JSON object.
+    is_misfit = (
+        F.when(is_event & _fits_event_schema(line), None)
+        .when(~_is_object(line), False)
+        .when(is_event, True)
+    )
+    only_misfits = F.bool_and("is_misfit")
+    reason = F.when(only_misfits, "option or cart_products is not an array of objects").when(
+        ~only_misfits, "a line is not one JSON object"
+    )
     return (
-        lines.where(_has_content(F.col("line")))
-        .withColumn("table_name", routing.table_name())
-        .select("name", _line_problem().alias("reason"))
-        .groupBy("name", "reason")
-        .count()
+        lines.where(_has_content(line))
+        .select("name", is_misfit.alias("is_misfit"))
         .groupBy("name")
-        .agg(F.sum("count").alias("line_count"), F.min("reason").alias("reason"))
+        .agg(F.count("*").alias("line_count"), reason.alias("reason"))
     )
 
 
@@ -92,7 +97,7 @@ def file_verdicts(files: DataFrame, checks: DataFrame) -> DataFrame:
     """Load log entries: each file as 'ignored' (no table), 'missing', 'failed' or 'loaded'."""
     status = (
         F.when(F.col("table_name").isNull(), "ignored")
-        .when(F.col("upload_id").isNull(), "missing")
+        .when(F.col("upload_id").isNull(), MISSING)
         .when(F.col("reason").isNotNull(), FAILED)
         .otherwise(LOADED)
     )
@@ -136,7 +141,7 @@ def _or_fail(parsed: Column) -> Column:
 
 def reconcile(
     uploads: DataFrame,
-    load_log: DataFrame,
+    verdicts: DataFrame,
     raw_tables: Mapping[str, DataFrame],
     routing: Routing = Routing(),
 ) -> DataFrame:
@@ -154,7 +159,7 @@ def reconcile(
         .when(F.col("status").isNull(), "unannounced")
         .otherwise(F.col("status"))
     )
-    uploaded = lookup(route_uploads(sizes, routing), load_log.select("name", "status"), "name")
+    uploaded = lookup(route_uploads(sizes, routing), verdicts.select("name", "status"), "name")
     tallies = [uploaded.select("table_name", fate.alias("fate"), "rows")] + [
         rows.select(F.lit(name), F.lit("actual"), F.count("*")) for name, rows in raw_tables.items()
     ]

@@ -33,11 +33,7 @@ def daily_reach_sketches(events: DataFrame) -> DataFrame:
 
 def reach(daily_sketches: DataFrame) -> DataFrame:
     """Estimated distinct devices and addresses per day, per week and overall."""
-    periods = F.create_map(
-        *(F.lit("day"), F.col("event_date")),
-        *(F.lit("week"), week_start("event_date")),
-        *(F.lit("all"), F.lit(None)),
-    )
+    periods = F.create_map(F.lit("day"), "event_date", F.lit("week"), week_start("event_date"))
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
         for name in ("devices", "addresses")
@@ -46,6 +42,7 @@ def reach(daily_sketches: DataFrame) -> DataFrame:
         daily_sketches.select("*", F.explode(periods).alias("period", "period_start"))
         .groupBy("period", "period_start")
         .agg(*estimates)
+        .union(daily_sketches.select(F.lit("all"), F.lit(None), *estimates))
     )
 
 

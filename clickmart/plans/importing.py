@@ -2,11 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators.documents import contested_ids, inspect_lines, with_import_status
+from clickmart.functions.documents import document_id, document_value
+from clickmart.operators.documents import LINE_KEY, inspect_lines, parse_lines, rejected_lines
 from clickmart.session import run_together
 from clickmart.sources import jsonl
 from clickmart.sources.scratch import Scratch
@@ -15,8 +17,6 @@ from clickmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_LINE_KEY = ["source_file", "line_no"]
-
 
 @dataclass(frozen=True)
 class ImportReport:
@@ -48,20 +48,21 @@ class DocumentStore:
         """Import rows of `line_no`, `doc` and, if there are several dumps, `source_file`."""
         if "source_file" not in lines.columns:
             lines = lines.select(F.lit("").alias("source_file"), "*")
-        stored = [table.read() for table in (self.documents, self.quarantine) if table.exists()]
-        for rows in stored:
-            lines = lines.join(rows, _LINE_KEY, "left_anti")
-        stored_ids = stored[0] if self.documents.exists() else None
-
+        stored = self.documents.read() if self.documents.exists() else None
         with Scratch(self._spark) as scratch:
-            inspected = scratch.save(inspect_lines(lines))
-            contested = scratch.save(contested_ids(inspected, stored_ids))
-            judged = with_import_status(inspected, contested)
-            is_imported = F.col("status") == "imported"
-            documents = judged.where(is_imported).withColumn("document", F.parse_json("doc"))
+            lines = self._new_lines(lines, scratch)
+            # Only keys and ids are shuffled to find the rejects. While those are few enough to
+            # broadcast, the text goes straight from the scan to its table.
+            rejected = scratch.save(rejected_lines(scratch.save(inspect_lines(lines)), stored))
+            accepted = parse_lines(lines.join(rejected, LINE_KEY, "left_anti")).select(
+                *LINE_KEY,
+                document_id().alias("event_id"),
+                "doc",
+                document_value().alias("document"),
+            )
             writes = [
-                lambda: self.documents.append(documents.drop("status")),
-                lambda: self.quarantine.append(judged.where(~is_imported)),
+                partial(self.documents.append, _with_field_count(accepted)),
+                partial(self.quarantine.append, _with_field_count(rejected.join(lines, LINE_KEY))),
             ]
             report = ImportReport(*run_together(self._spark, writes))
         log.info("%s", report)
@@ -71,4 +72,15 @@ class DocumentStore:
         """What became of every line that was ever offered."""
         imported = self.documents.read().drop("document").withColumn("status", F.lit("imported"))
         lines = imported.unionByName(self.quarantine.read())
-        return lines.select(*_LINE_KEY, "status", "event_id", "field_count")
+        return lines.select(*LINE_KEY, "status", "event_id", "field_count")
+
+    def _new_lines(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        tables = [table for table in (self.documents, self.quarantine) if table.exists()]
+        for table in tables:
+            lines = lines.join(table.read(), LINE_KEY, "left_anti")
+        return scratch.save(lines) if tables else lines
+
+
+def _with_field_count(lines: DataFrame) -> DataFrame:
+    count = F.when(F.isnotnull("event_id"), F.size(F.json_object_keys("doc")))
+    return lines.withColumn("field_count", count)

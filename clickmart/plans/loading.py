@@ -4,13 +4,13 @@ import logging
 from collections import Counter
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmart import schemas
 from clickmart.operators import detection, landing
-from clickmart.operators.landing import EVENTS_TABLE, FAILED, LOADED, Routing
+from clickmart.operators.landing import EVENTS_TABLE, FAILED, LOADED, MISSING, Routing
 from clickmart.plans.star import RawTables
 from clickmart.session import run_together
 from clickmart.sources.landing import LandingZone
@@ -42,12 +42,16 @@ class RawLoader:
         return self.load(self._zone.files().where(self._routing.table_name().isNotNull()))
 
     def load(self, announced: DataFrame) -> Counter[str]:
-        """Load the files in the column `name` that the log lacks. Returns their count by status."""
-        names = announced.select("name").distinct()
+        """Load the files in the column `name` that the log lacks. Returns their count by status.
+
+        A file that was missing when it was announced gets another chance once it is there.
+        """
+        files = announced.select("name").distinct().join(self._zone.files(), "name", "left")
         if self.load_log.exists():
             self._complete_last_load()
-            names = names.join(self.load_log.read(), "name", "left_anti")
-        files = names.join(self._zone.files(), "name", "left")
+            logged = self.load_log.read().select(F.col("name").alias("logged_name"), "status")
+            is_settled = (F.col("status") != MISSING) | F.isnull("upload_id")
+            files = files.join(logged, [files.name == logged.logged_name, is_settled], "left_anti")
 
         with Scratch(self._spark) as scratch:
             readable = F.isnotnull("table_name") & F.isnotnull("upload_id")
@@ -67,9 +71,16 @@ class RawLoader:
             log.warning("%d files failed, see %s", statuses[FAILED], self.load_log.name)
         return statuses
 
+    def verdicts(self) -> DataFrame:
+        """The latest log entry of each file."""
+        entries = self.load_log.read(with_batch=True)
+        latest = F.max("batch").over(Window.partitionBy("name"))
+        return entries.withColumn("latest", latest).where("batch = latest").drop("batch", "latest")
+
     def failed_files(self) -> DataFrame:
         """The files that loaded nothing because of a bad line, with the reason."""
-        return self.load_log.read().where(F.col("status") == FAILED).select("name", "reason")
+        failed = self.load_log.read().where(F.col("status") == FAILED)
+        return failed.select("name", "table_name", "line_count", "reason")
 
     def file_results(self) -> DataFrame:
         """Each logged file with its status and the rows that the raw tables hold from it."""
@@ -78,7 +89,7 @@ class RawLoader:
         )
         stored = rows.groupBy(F.col("file_name").alias("name")).count()
         rows_loaded = F.coalesce("count", F.lit(0)).alias("rows_loaded")
-        results = self.load_log.read().join(stored, "name", "left")
+        results = self.verdicts().join(stored, "name", "left")
         return results.select("name", "table_name", "status", rows_loaded)
 
     def _no_lines(self) -> DataFrame:

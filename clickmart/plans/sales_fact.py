@@ -45,7 +45,7 @@ class SalesFact:
                 self._lines(purchases), F.collect_set("event_date")
             )
             date = F.col("event_date")
-            stored = self.table.read().where(date.isin(dates) | date.isNull())
+            stored = self.table.publish().where(date.isin(dates) | date.isNull())
             new_lines = lines.join(stored.select("event_id"), "event_id", "left_anti")
             return self.table.append(_clustered(new_lines))
 

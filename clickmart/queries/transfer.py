@@ -85,7 +85,7 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = RawLoader(Warehouse.scratch(spark), UploadTable(uploads))
     loader.load(read_input(spark, data_dir, "file_notices"))
     stored = {name: table.read() for name, table in loader.tables.items()}
-    return landing.reconcile(uploads, loader.load_log.read(), stored)
+    return landing.reconcile(uploads, loader.verdicts(), stored)
 
 
 def notice_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

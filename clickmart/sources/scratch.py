@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file://{_process_folder().name}"
 
@@ -39,6 +39,7 @@ class Scratch(Folder):
     """
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self.name = f"run_{uuid.uuid4().hex}"
         super().__init__(spark, f"{shared_folder(spark)}/{self.name}")
 
@@ -52,7 +53,7 @@ class Scratch(Folder):
         """Compute the rows once and return them as a table scan."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like `save`, and also return an aggregate that is taken while writing."""

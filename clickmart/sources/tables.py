@@ -44,7 +44,7 @@ class Namespace:
         return self.spark.table(f"{self.name}.{name}")
 
     def attach(self, name: str, path: str, schema: StructType) -> str:
-        """Register Parquet files that lie elsewhere as a table, and return its full name."""
+        """Register Parquet files that lie elsewhere as a table, once, and return its name."""
         self.create()
         full_name = f"{self.name}.{name}"
         if not self.spark.catalog.tableExists(full_name):
@@ -112,6 +112,8 @@ class BatchTable:
         self.path = f"{namespace.path}/{name}"
         self._partition_by = list(partition_by)
         self._folder = Folder(namespace.spark, self.path)
+        self._definition: tuple[str, str] | None = None
+        self._published: set[int] = set()
 
     def batches(self) -> list[int]:
         """The numbers of the batches that make up the table. The first names their generation."""
@@ -125,9 +127,7 @@ class BatchTable:
 
     def read(self, with_batch: bool = False) -> DataFrame:
         """The rows stored so far, optionally with their `batch`. Later writes do not show."""
-        batches = self.batches()
-        if not batches:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        batches = self._require_batches()
         schema = self._schema(batches)
         rows = (
             self.namespace.spark.read.schema(StructType([*schema, _BATCH]))
@@ -144,29 +144,41 @@ class BatchTable:
         """Make the rows, which may derive from the table itself, its whole content."""
         return self._write(rows, batch, extend=False)
 
-    def publish(self, recreate: bool = False) -> None:
-        """Bring the catalog entry in line with the stored batches."""
-        spark, batches = self.namespace.spark, self.batches()
-        self.namespace.create()
-        if recreate or not spark.catalog.tableExists(self.name):
-            columns = StructType([*self._schema(batches), _BATCH]).toNullable().toDDL()
+    def publish(self) -> DataFrame:
+        """Bring the catalog entry in line with the stored batches, and return its rows.
+
+        Unlike those of `read`, their files are listed only for the partitions that a query needs.
+        """
+        spark, batches = self.namespace.spark, self._require_batches()
+        location = f"{self.path}/generation-{batches[0]}"
+        columns = StructType([*self._schema(batches), _BATCH]).toNullable().toDDL()
+        if self._definition != (location, columns):
+            self.namespace.create()
             spark.sql(f"DROP TABLE IF EXISTS {self.name}")
             spark.sql(
                 f"CREATE TABLE {self.name} ({columns}) USING parquet "
                 f"PARTITIONED BY ({', '.join(['batch', *self._partition_by])}) LOCATION :path",
-                {"path": f"{self.path}/generation-{batches[0]}"},
+                {"path": location},
             )
-        if partitions := " ".join(self._partition_clauses(batches)):
-            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
-
-    def _partition_clauses(self, batches: list[int]) -> Iterator[str]:
-        """The stored batches' partitions. Recovering them would also expose an unfinished batch."""
-        levels = [f"{name}=*" for name in ("batch", *self._partition_by)]
-        for folder in self._folder.find("/".join([f"generation-{batches[0]}", *levels])):
-            values = dict(level.split("=", 1) for level in folder.split("/")[1:])
-            if int(values["batch"]) in batches:
-                spec = [f"{name} = {_partition_literal(value)}" for name, value in values.items()]
-                yield f"PARTITION ({', '.join(spec)})"
+            self._definition, self._published = (location, columns), set()
+        # Recovering the partitions from the folders would also expose an unfinished batch.
+        new = [batch for batch in batches if batch not in self._published]
+        if clauses := [clause for n in new for clause in self._partition_clauses(batches[0], n)]:
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        self._published.update(new)
+        return spark.table(self.name)
+
+    def _partition_clauses(self, generation: int, batch: int) -> Iterator[str]:
+        levels = "".join(f"/{name}=*" for name in self._partition_by)
+        for folder in self._folder.find(self._batch_folder(generation, batch) + levels):
+            values = (level.split("=", 1) for level in folder.split("/")[1:])
+            spec = [f"{name} = {_partition_literal(value)}" for name, value in values]
+            yield f"PARTITION ({', '.join(spec)})"
+
+    def _require_batches(self) -> list[int]:
+        if batches := self.batches():
+            return batches
+        raise FileNotFoundError(f"nothing has been written to {self.path}")
 
     @staticmethod
     def _batch_folder(generation: int, batch: int) -> str:
@@ -183,7 +195,7 @@ class BatchTable:
         following = batches[-1] + 1 if batches else 0
         number = following if batch is None else batch
         if number < following:
-            self.publish(recreate=True)
+            self.publish()
             return 0
         extend = extend and bool(batches)
         folder = self._batch_folder(batches[0] if extend else number, number)
@@ -194,7 +206,7 @@ class BatchTable:
         count = written.get["rows"]
         if count or not extend or batch is not None:
             self._folder.write_text(f"{folder}/{self._SCHEMA_FILE}", rows.schema.json())
-        self.publish(recreate=not extend or rows.columns != self._schema(batches).names)
+        self.publish()
         return count
 
 

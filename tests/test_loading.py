@@ -92,7 +92,7 @@ def test_reconciliation_notices_lost_rows(spark, warehouse, awkward_dir):
     loader = RawLoader(warehouse, UploadTable(uploads), routing)
     loader.load_all()
     damaged = {"summary": loader.tables["summary"].read().where("_id IS NOT NULL")}
-    assert reconcile(uploads, loader.load_log.read(), damaged, routing).first().balanced is False
+    assert reconcile(uploads, loader.verdicts(), damaged, routing).first().balanced is False
 
 
 def test_folder_loads_like_a_table_of_uploads(spark, warehouse, awkward_dir, tmp_path):
@@ -129,6 +129,18 @@ def test_later_files_add_columns_and_widen_types_without_losing_text(spark, ware
     assert_same_rows(widened, [("007", None), ("", 2.0), ("x", 2.5)])
 
 
+def test_a_missing_file_loads_when_it_is_announced_again(spark, warehouse, tmp_path):
+    loader = RawLoader(warehouse, LandingFolder(spark, str(tmp_path)), Routing(("summary",)))
+    name = "processed/summary/slow.jsonl"
+    notice = spark.sql("SELECT :name AS name", {"name": name})
+    assert loader.load(notice) == Counter(missing=1)
+    assert loader.load(notice) == Counter()
+    land(tmp_path, name, '{"_id": "a"}')
+    assert loader.load(notice) == Counter(loaded=1)
+    assert loader.load(notice) == Counter()
+    assert_same_rows(loader.file_results(), [(name, "summary", "loaded", 1)])
+
+
 def test_too_many_keys_are_refused(spark, monkeypatch):
     monkeypatch.setattr(detection, "MAX_COLUMNS", 3)
     with pytest.raises(ValueError, match="more than 3 distinct keys"):
