@@ -11,8 +11,10 @@ from clickmart.functions.documents import (
     document_value,
     field_integer,
     field_node,
+    field_text,
 )
-from clickmart.operators.skew import with_position
+from clickmart.operators.skew import lookup, with_position
+from clickmart.sources.scratch import materialize
 
 _LAST_EPOCH_SECOND = 9_999_999_999
 
@@ -67,6 +69,28 @@ def field_profile(documents: DataFrame) -> DataFrame:
     )
 
 
+def field_presence(documents: DataFrame) -> DataFrame:
+    """Which event kinds send which fields, and in what share of their documents.
+
+    This is the skeleton of a data dictionary: it tells a field that does not apply to a kind from
+    one that is sometimes lost.
+    """
+    keys = documents.select(
+        field_text("collection").alias("collection"),
+        F.posexplode(F.json_object_keys("doc")).alias("place", "field"),
+    )
+    # Every document has one first key, so first keys count the documents in the same pass.
+    counts = materialize(
+        keys.groupBy("collection", "field").agg(
+            F.count("*").alias("document_count"), F.count_if(F.col("place") == 0).alias("firsts")
+        )
+    )
+    totals = counts.groupBy("collection").agg(F.sum("firsts").alias("total"))
+    share = (F.col("document_count") / F.col("total")).alias("share")
+    with_totals = lookup(counts, totals, "collection")
+    return with_totals.select("collection", "field", "document_count", share)
+
+
 def time_range(documents: DataFrame) -> DataFrame:
     """One row: the period covered by documents whose `time_stamp` is integer epoch seconds."""
     second = F.col("second")

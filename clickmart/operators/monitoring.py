@@ -143,3 +143,27 @@ def text_totals(rows: DataFrame) -> DataFrame:
             sum_or_zero(F.length("value") * count).alias("total_length"),
         )
     )
+
+
+def duplicate_orders(purchased_lines: DataFrame) -> DataFrame:
+    """Orders that a store reported under several purchase events, and the revenue this overstates.
+
+    A reloaded confirmation page sends its order again with a new event id, and sometimes as '12.0'
+    instead of '12'. The earliest event is taken as the real purchase.
+    """
+    order = F.regexp_replace("order_id", r"(?<=[0-9])\.0\z", "").alias("order_id")
+    purchases = (
+        purchased_lines.where(has_text("order_id"))
+        .groupBy("store_id", order, "event_at", "event_id")
+        .agg(sum_or_zero("revenue_usd").alias("revenue_usd"))
+    )
+    first = F.min(F.struct(F.isnull("event_at"), "event_at", "event_id", "revenue_usd"))
+    return (
+        purchases.groupBy("store_id", "order_id")
+        .agg(
+            F.count("*").alias("purchase_events"),
+            first["event_id"].alias("first_event_id"),
+            (F.sum("revenue_usd") - first["revenue_usd"]).alias("excess_revenue_usd"),
+        )
+        .where(F.col("purchase_events") > 1)
+    )

@@ -1,7 +1,7 @@
-"""Building blocks that stay balanced when one key holds a large share of the rows.
+"""Building blocks that stay balanced when the data is not.
 
-Guests, robots and best sellers make such keys the rule in clickstream data. Aggregates cope by
-themselves, as Spark combines them before the shuffle. Joins and ordered scans need the help here.
+Guests, robots and best sellers each hold a large share of a clickstream. Aggregates cope with such
+keys, as Spark combines them before the shuffle. Joins and ordered scans need the help here.
 """
 
 from itertools import accumulate
@@ -27,6 +27,16 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return rows.join(table.withColumnsRenamed(matched), condition, how).drop(*matched.values())
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of a saved increment whose key a much larger table lacks.
+
+    An anti join cannot broadcast its left side and would shuffle the whole table. Cutting the table
+    down to the increment's keys first needs no such shuffle while the increment is small.
+    """
+    present = stored.select(key).join(rows.select(key), key, "left_semi").distinct()
+    return rows.join(present, key, "left_anti")
+
+
 def ordered_chunks(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Cut the sorted rows into stretches of similar size, numbered in the column `chunk`.
 

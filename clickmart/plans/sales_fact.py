@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmart.operators.facts import sales_line_fact
 from clickmart.operators.pricing import price_carts
+from clickmart.operators.skew import not_stored
 from clickmart.sources.scratch import Scratch
 from clickmart.sources.tables import BatchTable
 from clickmart.sources.warehouse import Warehouse
@@ -46,8 +47,7 @@ class SalesFact:
             )
             date = F.col("event_date")
             stored = self.table.publish().where(date.isin(dates) | date.isNull())
-            new_lines = lines.join(stored.select("event_id"), "event_id", "left_anti")
-            return self.table.append(_clustered(new_lines))
+            return self.table.append(_clustered(not_stored(lines, stored, "event_id")))
 
     def _lines(self, purchases: DataFrame) -> DataFrame:
         lines = price_carts(purchases.distinct(), self._rates)

@@ -26,6 +26,11 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.field_profile(read_documents(spark, data_dir))
 
 
+def field_presence_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each event kind, the fields that its documents have and how reliably."""
+    return exploration.field_presence(read_documents(spark, data_dir))
+
+
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different values each field takes."""
     return sketches.field_cardinality(read_documents(spark, data_dir))

@@ -11,6 +11,7 @@ from clickmart.queries.common import (
     read_events,
     read_locations,
     read_products,
+    read_purchased_lines,
     read_rates,
 )
 from clickmart.sources.inputs import read_input
@@ -52,6 +53,11 @@ def fact_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that count as several purchases because they were sent more than once."""
+    return monitoring.duplicate_orders(read_purchased_lines(spark, data_dir))
+
+
 def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where dollar prices cannot be trusted, by store and currency."""
     lines = staging.cart_lines(read_events(spark, data_dir))

@@ -100,6 +100,21 @@ FANOUT = f"""
     )
 """
 
+DUPLICATE_ORDERS = rf"""
+    WITH lines AS (
+        SELECT * REPLACE (regexp_replace(order_id, '(\d)\.0$', '\1') AS order_id)
+        FROM ({models.PURCHASED_LINES}) WHERE order_id <> ''
+    ), marked AS (
+        SELECT *, first(event_id) OVER (
+            PARTITION BY store_id, order_id ORDER BY event_at NULLS LAST, event_id
+        ) AS first_event_id
+        FROM lines
+    )
+    SELECT store_id, order_id, count(DISTINCT event_id) AS purchase_events, first_event_id,
+           coalesce(sum(revenue_usd) FILTER (event_id <> first_event_id), 0) AS excess_revenue_usd
+    FROM marked GROUP BY store_id, order_id, first_event_id HAVING purchase_events > 1
+"""
+
 PRICE_QUALITY = f"""
     SELECT store_id, currency, count(*) AS line_count,
            {count_where("format = 'missing'")} AS missing_prices,

@@ -61,6 +61,13 @@ def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.route_uploads(uploads.select("upload_id", "name"))
 
 
+def unloadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: the files that would fail, the lines lost with them, and why."""
+    zone = UploadTable(read_input(spark, data_dir, "landing_files"))
+    routed = zone.files().where(Routing().table_name().isNotNull())
+    return landing.check_files(zone.lines(routed)).dropna(subset="reason")
+
+
 def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed event files and read the raw event table back."""
     zone = UploadTable(read_input(spark, data_dir, "landing_files"))

@@ -23,17 +23,25 @@ class LandingZone(Protocol):
 class UploadTable:
     """Uploads kept as rows of `upload_id`, `name` and `content`. A name's first upload counts."""
 
-    def __init__(self, uploads: DataFrame):
+    def __init__(self, uploads: DataFrame, large_bytes: int = 4 << 20):
         self._uploads = uploads
+        self._large_bytes = large_bytes
 
     def files(self) -> DataFrame:
         """The first upload of each name."""
         return self._uploads.groupBy("name").agg(F.min("upload_id").alias("upload_id"))
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """The content of these uploads, split at line feeds."""
+        """The content of these uploads, split at line feeds.
+
+        An upload is one row and so is read by one task. The lines of a large one are dealt out
+        before anything parses them.
+        """
         wanted = self._uploads.join(files.select("upload_id"), "upload_id", "left_semi")
-        return wanted.select("name", F.explode(F.split("content", "\n")).alias("line"))
+        line = F.explode(F.split("content", "\n")).alias("line")
+        is_large = F.octet_length("content") > self._large_bytes
+        spread = wanted.where(is_large).select("name", line).hint("rebalance")
+        return wanted.where(~is_large).select("name", line).union(spread)
 
 
 class LandingFolder:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -239,8 +239,17 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        if len(self._changes.batches()) == 1:
+            return self._changes.read().where("NOT deleted").drop("deleted")
         return self._latest(self._changes.read(with_batch=True))
 
+    def read_matching(self, other: DataFrame, on: list[Column]) -> DataFrame:
+        """The current rows that join to `other`, by conditions on key columns only.
+
+        The other rows are dropped in the scan, before the shuffle that compares versions.
+        """
+        return self._latest(self._changes.read(with_batch=True).join(other, on, "left_semi"))
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store one batch of rows with distinct keys. Repeating a batch changes nothing.
 

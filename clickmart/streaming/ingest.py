@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmart import schemas
 from clickmart.operators import exploration, geolocation
 from clickmart.operators.documents import parse_documents
+from clickmart.operators.skew import not_stored
 from clickmart.plans.loading import RawLoader
+from clickmart.sources.scratch import Scratch
 from clickmart.sources.tables import BatchTable, UpsertTable
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming.runner import start, start_upserts
@@ -44,8 +46,9 @@ def locate_new_addresses(
         done = known.select("ip")
         if table.exists():
             done = done.union(table.read().select("ip"))
-        new = geolocation.unique_addresses(batch).join(done.distinct(), "ip", "left_anti")
-        table.append(geolocation.locate(new, ranges))
+        with Scratch(warehouse.spark) as scratch:
+            seen = scratch.save(geolocation.unique_addresses(batch))
+            table.append(geolocation.locate(not_stored(seen, done, "ip"), ranges))
 
     return start(raw_events.select("ip"), table.path, append_new, every)
 

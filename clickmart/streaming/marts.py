@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.functions.times import hour_start
 from clickmart.operators import dimensions, journeys, pricing
-from clickmart.operators.skew import lookup
 from clickmart.plans.sales_fact import SalesFact
 from clickmart.sources.scratch import Scratch
 from clickmart.sources.tables import UpsertTable
@@ -55,7 +54,9 @@ def count_hourly_activity(
         with Scratch(warehouse.spark) as scratch:
             counts = scratch.save(batch.groupBy(_HOUR_KEY).agg(F.count("*").alias("event_count")))
             if table.exists():
-                counts = counts.union(lookup(table.read(), counts, *_HOUR_KEY, how="left_semi"))
+                touched = counts.select(F.struct(*_HOUR_KEY).alias("key"))
+                stored = table.read_matching(touched, [F.struct(*_HOUR_KEY) == F.col("key")])
+                counts = counts.union(stored)
             totals = counts.groupBy(_HOUR_KEY).agg(F.sum("event_count").alias("event_count"))
             table.upsert(totals, number)
 
@@ -98,7 +99,7 @@ def track_sessions(
         with Scratch(warehouse.spark) as scratch:
             pieces = scratch.save(journeys.session_pieces(batch, gap))
             if table.exists():
-                table.upsert(_session_changes(table.read(), pieces, gap, scratch), number)
+                table.upsert(_session_changes(table, pieces, gap, scratch), number)
             else:
                 table.upsert(journeys.stitch_sessions(pieces, gap), number)
 
@@ -106,7 +107,9 @@ def track_sessions(
     return start(first_arrivals(steps), table.path, merge_batch, every)
 
 
-def _session_changes(stored: DataFrame, pieces: DataFrame, gap: int, scratch: Scratch) -> DataFrame:
+def _session_changes(
+    table: UpsertTable, pieces: DataFrame, gap: int, scratch: Scratch
+) -> DataFrame:
     """The visits that the new pieces create or alter, and as `deleted` those they absorb."""
     pause = F.make_dt_interval(secs=F.lit(gap))
     reach = pieces.groupBy(F.col("device_id").alias("device")).agg(
@@ -118,7 +121,7 @@ def _session_changes(stored: DataFrame, pieces: DataFrame, gap: int, scratch: Sc
         F.col("session_end") >= F.col("earliest"),
         F.col("session_start") <= F.col("latest"),
     ]
-    touched = scratch.save(stored.join(reach, in_reach, "left_semi"))
+    touched = scratch.save(table.read_matching(reach, in_reach))
     merged = journeys.stitch_sessions(pieces.unionByName(touched), gap)
     before = touched.select(*_SESSION_KEY, F.col("event_count").alias("count_before"))
     return (

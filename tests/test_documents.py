@@ -119,6 +119,14 @@ def test_schema_drift_lists_every_field_and_type(spark, data_dir, documents):
     assert_same_rows(streams.stream_schema_drift(spark, data_dir), expected)
 
 
+def test_field_presence_by_kind(spark, data_dir, documents):
+    kinds = [(plain.field(document, "collection"), document) for document in documents.values()]
+    totals = Counter(kind for kind, _ in kinds)
+    counts = Counter((kind, key) for kind, document in kinds for key in document)
+    expected = [(kind, key, count, count / totals[kind]) for (kind, key), count in counts.items()]
+    assert_same_rows(queries.field_presence_by_kind(spark, data_dir), expected)
+
+
 def test_field_cardinality_is_close(spark, data_dir, documents):
     values = defaultdict(list)
     for document in documents.values():

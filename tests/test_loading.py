@@ -44,6 +44,16 @@ def test_event_files_load_whole_or_not_at_all(spark, data_dir, uploads):
     assert_same_rows(transfer.load_raw_events(spark, data_dir), expected)
 
 
+def test_dry_run_names_the_files_that_would_fail(spark, data_dir, uploads):
+    expected = [
+        (name, len(plain.lines(content)), plain.records("any other file", content) is None)
+        for name, content in plain.first_contents(uploads).items()
+        if plain.route(name) and plain.records(name, content) is None
+    ]
+    report = transfer.unloadable_files(spark, data_dir)
+    assert_same_rows(report.selectExpr("name", "line_count", "reason LIKE '%JSON%'"), expected)
+
+
 def test_lookup_columns_are_detected(spark, data_dir, uploads):
     expected = [
         (table, *column)
@@ -74,7 +84,7 @@ def test_reconciliation_explains_every_line(spark, data_dir, uploads, announced)
 @pytest.mark.parametrize("dying_table", ["load_log", "summary", "product_details"])
 def test_load_survives_a_stop(spark, warehouse, awkward_dir, monkeypatch, dying_table):
     uploads = read_input(spark, awkward_dir, "landing_files")
-    loader = RawLoader(warehouse, UploadTable(uploads))
+    loader = RawLoader(warehouse, UploadTable(uploads, large_bytes=300))
     table = loader.tables.get(dying_table, loader.load_log)
     with dying_before_commit(monkeypatch, table), pytest.raises(PowerCut):
         loader.load(uploads.where("upload_id > 70"))

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB returns for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickmart.queries import (
@@ -52,6 +54,7 @@ STATED_IN_SQL = {
     quality.star_data_tests: quality_sql.KEY_TESTS,
     quality.source_freshness: quality_sql.FRESHNESS,
     quality.fact_fanout_audit: quality_sql.FANOUT,
+    quality.duplicate_orders: quality_sql.DUPLICATE_ORDERS,
     quality.price_quality_audit: quality_sql.PRICE_QUALITY,
     sales.daily_store_revenue: sales_sql.DAILY_STORE_REVENUE,
     sales.revenue_by_geography: sales_sql.REVENUE_BY_GEOGRAPHY,
@@ -76,8 +79,21 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side: one small query keeps only one core busy."""
+
+    def compare(query):
+        expected = sql_rows(data_dir, STATED_IN_SQL[query])
+        assert expected
+        assert_same_rows(query(spark, data_dir), expected)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, query):
-    expected = sql_rows(data_dir, STATED_IN_SQL[query])
-    assert expected
-    assert_same_rows(query(spark, data_dir), expected)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
