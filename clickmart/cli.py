@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart import schemas
-from clickmart.operators import monitoring
+from clickmart.functions.documents import field_columns
+from clickmart.operators import crawl, exploration, monitoring
 from clickmart.operators.landing import Routing
 from clickmart.plans import end_to_end, loading, star
-from clickmart.plans.export import ExportOptions, export_events
+from clickmart.plans.enrichment import AddressBook, ProductCatalog
+from clickmart.plans.export import ExportOptions, export_events, export_lookup
 from clickmart.plans.importing import DocumentStore
 from clickmart.queries import (
     behaviour,
@@ -26,7 +28,9 @@ from clickmart.queries import (
 )
 from clickmart.session import build_session
 from clickmart.sources import jsonl
+from clickmart.sources.files import Folder
 from clickmart.sources.landing import LandingFolder
+from clickmart.sources.scratch import removing_scratch
 from clickmart.sources.tables import Table
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming.ingest import load_arrivals
@@ -67,11 +71,13 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    rows = named_queries()[args.name](build_session(), args.data)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(args.rows)
+    spark = build_session()
+    with removing_scratch(spark):
+        rows = named_queries()[args.name](spark, args.data)
+        if args.output:
+            rows.write.parquet(args.output)
+        else:
+            rows.show(args.rows)
 
 
 def _import(args: argparse.Namespace) -> None:
@@ -79,6 +85,46 @@ def _import(args: argparse.Namespace) -> None:
     DocumentStore(_warehouse(args)).import_folder(args.dump)
 
 
+def _explore(args: argparse.Namespace) -> None:
+    """Describe the imported documents: count, fields, period, event kinds and options."""
+    warehouse = _warehouse(args)
+    imported = DocumentStore(warehouse).read()
+    kinds = imported.select(field_columns("collection"))
+    with removing_scratch(warehouse.spark):
+        for report in (
+            exploration.overview(imported),
+            exploration.field_profile(imported),
+            exploration.time_range(imported),
+            exploration.ranked_counts(kinds, "collection", "event_count"),
+            exploration.option_shapes(imported),
+            exploration.option_label_counts(imported),
+        ):
+            report.show(_REPORT_ROWS, truncate=False)
+
+
+def _locate(args: argparse.Namespace) -> None:
+    """Look up the addresses of the imported documents in the range database."""
+    warehouse = _warehouse(args)
+    book, ranges = AddressBook(warehouse), warehouse.spark.read.parquet(args.ranges)
+    addresses = DocumentStore(warehouse).read().select(field_columns("ip"))
+    if args.upsert:
+        book.refresh(addresses, ranges)
+    else:
+        book.locate(addresses, ranges)
+    if args.export:
+        export_lookup(book.locations.read().select(schemas.IP_LOCATIONS.names), args.export)
+
+
+def _crawl(args: argparse.Namespace) -> None:
+    """Add the products that the imported documents mention, from a log of fetched pages."""
+    warehouse = _warehouse(args)
+    catalog = ProductCatalog(warehouse, args.catalog_prefix)
+    mentions = DocumentStore(warehouse).read().select(field_columns(*crawl.MENTION_FIELDS))
+    catalog.crawl(mentions, warehouse.spark.read.parquet(args.fetches))
+    if args.export:
+        export_lookup(catalog.details.read(), args.export)
+
+
 def _export(args: argparse.Namespace) -> None:
     """Normalize a JSON Lines dump into all-text files, or finish an interrupted export."""
     lines = jsonl.read_lines(build_session(), args.dump).toDF("doc")
@@ -88,6 +134,8 @@ def _export(args: argparse.Namespace) -> None:
 def _load(args: argparse.Namespace) -> None:
     """Load the new files of a landing folder, or those that a stream of notices announces."""
     warehouse = _warehouse(args)
+    if not Folder(warehouse.spark, args.landing).exists():
+        raise SystemExit(f"no such landing folder: {args.landing}")
     zone = LandingFolder(warehouse.spark, args.landing)
     loader = loading.RawLoader(warehouse, zone, Routing(suffix=args.suffix))
     if args.notices:
@@ -150,6 +198,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
 
     command("import", _import).add_argument("dump", help="folder of JSON Lines files")
+    command("explore", _explore)
+
+    options = command("locate", _locate)
+    options.add_argument("ranges", help="Parquet table of address ranges")
+    options.add_argument("--upsert", action="store_true", help="keep the other stored addresses")
+    options.add_argument("--export", help="folder to export the locations to")
+
+    options = command("crawl", _crawl)
+    options.add_argument("fetches", help="Parquet table of fetched pages")
+    options.add_argument("--catalog-prefix", default=crawl.CATALOG_PREFIX, help="URL before an id")
+    options.add_argument("--export", help="folder to export the products to")
 
     options = command("export", _export, in_warehouse=False)
     options.add_argument("dump", help="folder of JSON Lines files")

@@ -54,14 +54,19 @@ def field_node(key: str) -> Column:
     return json_text.pick(json_text.to_node(F.col("doc")), key)
 
 
-def field_text(key: str) -> Column:
-    """The field as text, or NULL if it is null or absent."""
-    is_other_type = ~F.schema_of_variant(document_value(key)).isin("STRING", "VOID")
-    return F.when(is_other_type, bind(field_node(key), json_text.node_text)).otherwise(
-        document_value(key, as_type="string")
-    )
-
-
 def document_members() -> Column:
     """All top-level fields, as `json_text.members` gives them."""
     return json_text.members(json_text.to_node(F.col("doc")))
+
+
+def field_columns(*keys: str) -> list[Column]:
+    """Top-level fields as text columns, NULL where a field is null or absent."""
+    as_written = json_text.member_texts(document_members())
+
+    def text(key: str) -> Column:
+        is_other_type = ~F.schema_of_variant(document_value(key)).isin("STRING", "VOID")
+        return F.when(is_other_type, as_written[json_text.key_node(key)]).otherwise(
+            document_value(key, as_type="string")
+        )
+
+    return [(document_id() if key == "_id" else text(key)).alias(key) for key in keys]

@@ -3,9 +3,9 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +53,7 @@ def purchase_propensity(events: DataFrame, cutoff: datetime, horizon_days: int =
     else:
         # With a single outcome there is nothing to tell apart: all get its smoothed frequency.
         chance = F.lit((buyers + 1) / (examples + 2))
-    # Rounding hides the order in which tasks happened to add up the gradients.
+    # Rounding hides the order in which tasks happened to add up their sums.
     score = F.round(chance, 6).alias("score")
     return devices.select("device_id", "now.*").select("device_id", "past_events", "bought", score)
 
@@ -64,7 +64,8 @@ def _fit(examples: DataFrame) -> Column:
     training = examples.select(
         array_to_vector(features).alias("features"), F.col("bought").cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=0.01, maxIter=30).fit(training)
+    # With this few features, reweighted least squares needs far fewer passes than gradient steps.
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.05, tol=1e-3).fit(training)
     terms = [features[i] * float(weight) for i, weight in enumerate(model.coefficients.toArray())]
     return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
 

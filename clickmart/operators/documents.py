@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import json_text
 from clickmart.functions.columns import bind
-from clickmart.functions.documents import document_id, field_text, parse_document
+from clickmart.functions.documents import document_id, parse_document
 from clickmart.operators.skew import lookup
 
 # What identifies a line, and orders the lines of all dumps.
@@ -26,11 +26,6 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("parsed").isNotNull())
 
 
-def field_columns(*keys: str) -> list[Column]:
-    """Top-level fields of parsed lines as text columns, NULL where null or absent."""
-    return [(document_id() if key == "_id" else field_text(key)).alias(key) for key in keys]
-
-
 def _is_object_with_id(line: Column) -> Column:
     """The test that `parse_document` and `document_id` make, but tolerating repeated keys."""
 

@@ -9,9 +9,9 @@ from clickmart.functions.documents import (
     document_id,
     document_members,
     document_value,
+    field_columns,
     field_integer,
     field_node,
-    field_text,
 )
 from clickmart.operators.skew import lookup, with_position
 from clickmart.sources.scratch import materialize
@@ -76,13 +76,12 @@ def field_presence(documents: DataFrame) -> DataFrame:
     one that is sometimes lost.
     """
     keys = documents.select(
-        field_text("collection").alias("collection"),
-        F.posexplode(F.json_object_keys("doc")).alias("place", "field"),
+        *field_columns("collection"), F.posexplode(F.json_object_keys("doc")).alias("at", "field")
     )
     # Every document has one first key, so first keys count the documents in the same pass.
     counts = materialize(
         keys.groupBy("collection", "field").agg(
-            F.count("*").alias("document_count"), F.count_if(F.col("place") == 0).alias("firsts")
+            F.count("*").alias("document_count"), F.count_if(F.col("at") == 0).alias("firsts")
         )
     )
     totals = counts.groupBy("collection").agg(F.sum("firsts").alias("total"))

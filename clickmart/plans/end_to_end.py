@@ -6,8 +6,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.functions.documents import field_columns
 from clickmart.operators.crawl import MENTION_FIELDS
-from clickmart.operators.documents import field_columns, parse_lines
+from clickmart.operators.documents import parse_lines
 from clickmart.operators.landing import EVENTS_TABLE, Routing
 from clickmart.operators.monitoring import kind_count_differences
 from clickmart.plans.enrichment import AddressBook, ProductCatalog

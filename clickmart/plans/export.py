@@ -73,12 +73,14 @@ def _export(
     options: ExportOptions,
 ) -> ExportReport:
     spark = source.sparkSession
+    found = written = files = 0
     if jsonl.list_files(spark, folder):
         with Scratch(spark) as scratch:
             due, found = _save_due(to_records(source), jsonl.read_lines(spark, folder), scratch)
-            written, files = _write(due, _each_due_copy, folder, options)
+            if not due.isEmpty():
+                written, files = _write(due, _each_due_copy, folder, options)
     else:
-        found, (written, files) = 0, _write(source, to_records, folder, options)
+        written, files = _write(source, to_records, folder, options)
 
     stopped_early = options.stop_after is not None and options.stop_after < options.instalments
     skipped = None if stopped_early else source.count() - found - written
@@ -101,7 +103,6 @@ def _write(
     written = [
         jsonl.write_parts(to_records(share), folder, options.rows_per_file)
         for share in shares[: options.stop_after]
-        if not share.isEmpty()
     ]
     return sum(count for count, _ in written), sum(files for _, files in written)
 

@@ -68,6 +68,10 @@ class DocumentStore:
         log.info("%s", report)
         return report
 
+    def read(self) -> DataFrame:
+        """The imported documents, parsed for the operators that take documents."""
+        return parse_lines(self.documents.read().select(*LINE_KEY, "doc"))
+
     def line_statuses(self) -> DataFrame:
         """What became of every line that was ever offered."""
         imported = self.documents.read().drop("document").withColumn("status", F.lit("imported"))

@@ -4,8 +4,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.functions.documents import field_columns
 from clickmart.operators import dimensions, pricing, staging
-from clickmart.operators.documents import field_columns, parse_documents
+from clickmart.operators.documents import parse_documents
 from clickmart.plans.sales_fact import SalesFact
 from clickmart.sources.inputs import read_input
 from clickmart.sources.warehouse import Warehouse

@@ -41,8 +41,6 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The folder's records. Unknown keys are ignored, and a broken line fails the read."""
-    if not Folder(spark, folder).exists():
-        return spark.createDataFrame([], schema)
     return _reader(spark).json(escape_glob(folder), schema, mode="FAILFAST")
 
 

@@ -7,6 +7,8 @@ so that it is broadcast only if it really is small.
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from clickmart.sources.files import Folder
 
+_existing: set["Scratch"] = set()
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -35,19 +39,25 @@ class Scratch(Folder):
     """A new, uniquely named folder for intermediate tables.
 
     Used as a context manager, it removes itself at the end. Otherwise it stays for the DataFrames
-    that were read from it.
+    that were read from it, until `removing_scratch` ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self.name = f"run_{uuid.uuid4().hex}"
         super().__init__(spark, f"{shared_folder(spark)}/{self.name}")
+        _existing.add(self)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
         self._system.delete(self._location, True)
+        _existing.discard(self)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a table scan."""
@@ -69,3 +79,19 @@ class Scratch(Folder):
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a result that reads them several times."""
     return Scratch(rows.sparkSession).save(rows)
+
+
+@contextmanager
+def removing_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that this process made during it.
+
+    The databases of scratch warehouses, which are named after their folders, go with them.
+    """
+    earlier = set(_existing)
+    try:
+        yield
+    finally:
+        for scratch in _existing - earlier:
+            for database in spark.catalog.listDatabases(f"{scratch.name}_*"):
+                spark.sql(f"DROP DATABASE {database.name} CASCADE")
+            scratch.remove()

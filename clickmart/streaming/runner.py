@@ -7,8 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmart.sources.tables import UpsertTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -33,14 +38,15 @@ def start(
         .trigger(**trigger)
     )
     settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings when it starts.
-    settings.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+    # A query copies the session's settings when it starts, so they can be taken back at once.
+    for name in unset:
+        settings.set(name, _STATE_SETTINGS[name])
     try:
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE)
+        for name in unset:
+            settings.unset(name)
 
 
 def start_upserts(aggregation: DataFrame, table: UpsertTable, every: str | None) -> StreamingQuery:

@@ -2,8 +2,10 @@
 
 import json
 
+import pytest
+
 from clickmart.cli import main
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, local, write_tables
 
 # Made up for the test.
 PURCHASE = {
@@ -14,41 +16,57 @@ PURCHASE = {
     "ip": "10.0.0.1",
     "cart_products": [{"product_id": 7, "amount": 2, "price": "1.000,00", "currency": "EUR"}],
 }
+VIEW = {"_id": "a0", "collection": "view_product_detail", "product_id": "7"}
+FETCH = {"fetch_id": 1, "product_id": "7", "round": 1, "priority": 0, "url": "c/7", "status": 200}
 
 
 def test_commands_chain_from_dump_to_star(spark, tmp_path, capsys):
     files = {
-        "dump/events.jsonl": json.dumps(PURCHASE) + "\nnot a document\n",
+        "dump/events.jsonl": f"{json.dumps(VIEW)}\n{json.dumps(PURCHASE)}\nnot a document\n",
         "rates.csv": "currency,rate_to_usd\nEUR,1.25\n",
-        "landing/processed/product_details/a.json": '{"product_id": "7", "product_name": "Ring"}',
-        "landing/processed/ip_locations/late.jsonl": '{"ip": "10.0.0.1"}',
-        "notices/1.json": '{"name": "processed/ip_locations/late.jsonl"}',
+        "landing/processed/summary/again.jsonl": json.dumps(VIEW),
+        "notices/1.json": '{"name": "processed/summary/again.jsonl"}',
     }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(content)
+    write_tables(tmp_path, page_fetches=[{**FETCH, "html": "<h1>Ring</h1>"}])
 
-    def run(*words):
+    def run(command):
+        words = command.replace("./", f"{tmp_path}/").split()
         return main([*words, "--warehouse", f"{tmp_path}/warehouse", "--prefix", "cli_"])
 
-    assert run("import", f"{tmp_path}/dump") == 0
+    run("import ./dump")
     assert spark.table("cli_ingest.quarantine").count() == 1
-    assert main(["export", f"{tmp_path}/dump", f"{tmp_path}/landing/processed/summary"]) == 0
-    assert run("load", f"{tmp_path}/landing", "--suffix", ".json") == 0
-    assert run("build", "--rates", f"{tmp_path}/rates.csv") == 0
+    run("explore")
+    assert "objectId,string" in capsys.readouterr().out
+    run("locate ./ip_ranges.parquet --export ./landing/processed/ip_locations")
+    run("crawl ./page_fetches.parquet --export ./landing/processed/product_details")
+    main(["export", f"{tmp_path}/dump", f"{tmp_path}/landing/processed/summary"])
+    run("load ./landing --suffix .json")
+    run("build --rates ./rates.csv")
     fact = spark.table("cli_marts.fact_sales_order")
     assert_same_rows(fact.select("event_id", "price_usd", "date_key"), [("a1", 1250.0, 20200405)])
+    assert run("check") == 0
+
+    run("load ./landing --notices ./notices")
+    run("profile")
+    assert "view_product_detail" in capsys.readouterr().out
+    run("build")
     assert run("check") == 1
-    assert capsys.readouterr().out.count("FAIL") == 1
+    assert "FAIL  stg_events.event_id unique: 1 failures" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no such landing folder"):
+        run("load ./mistyped")
 
-    assert run("load", f"{tmp_path}/landing", "--notices", f"{tmp_path}/notices") == 0
-    assert spark.table("cli_raw.ip_locations").count() == 1
-    assert run("profile") == 0
-    assert "checkout_success" in capsys.readouterr().out
 
+def test_queries_run_by_name_and_leave_nothing_behind(spark, awkward_dir, tmp_path, capsys):
+    def leftovers():
+        folders = local(spark.conf.get("spark.checkpoint.dir")).iterdir()
+        return set(folders), set(spark.sql("SHOW DATABASES").collect())
 
-def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "fact_sales_order" in capsys.readouterr().out
-    main(["query", "stage_locations", awkward_dir, "--output", f"{tmp_path}/out"])
+    before = leftovers()
+    main(["query", "dim_locations", awkward_dir, "--output", f"{tmp_path}/out"])
     assert "city_name" in spark.read.parquet(f"{tmp_path}/out").columns
+    assert leftovers() == before

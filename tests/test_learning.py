@@ -43,6 +43,16 @@ def test_propensity_without_any_purchase_to_learn_from(spark):
     assert_same_rows(propensity.purchase_propensity(events, CUTOFF), [("d", 1, False, 0.5)])
 
 
+def test_propensity_copes_with_a_perfect_separation(spark):
+    def event(device, kind, days_ago):
+        return raw_event(f"{device}{days_ago}", kind, NOW - days_ago * 86400, device_id=device)
+
+    history = [event("idle", kinds.SEARCH, 20), event("keen", kinds.CART_ADD, 20)]
+    events = staged(spark, [*history, event("keen", kinds.PURCHASE, 5)])
+    scores = [row["score"] for row in dicts(propensity.purchase_propensity(events, CUTOFF))]
+    assert len(scores) == 2 and all(0 <= score <= 1 for score in scores)
+
+
 def test_product_types_beat_the_commonest_type_and_ignore_test_labels(spark, large_dir):
     inferred = predictions.infer_product_types(spark, large_dir)
     rows = dicts(inferred)
