@@ -59,6 +59,20 @@ def _counting_writer(rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
     return counted.write.format("parquet").mode("overwrite"), written
 
 
+def _check_entry(spark: SparkSession, name: str, folder: str) -> str | None:
+    """The location that the catalog has for this table, or None if it has no entry.
+
+    Replacing an entry can delete its data, so one that points outside `folder` is refused.
+    """
+    if not spark.catalog.tableExists(name):
+        return None
+    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    location = Folder(spark, entry["location"]).path if entry["type"] == "EXTERNAL" else ""
+    if not f"{location}/".startswith(f"{folder}/"):
+        raise ValueError(f"{name} is not this warehouse's table; choose another database prefix")
+    return location
+
+
 def _partition_literal(folder_value: str) -> str:
     return "NULL" if folder_value == "__HIVE_DEFAULT_PARTITION__" else repr(unquote(folder_value))
 
@@ -74,6 +88,7 @@ class Table:
     def replace(self, rows: DataFrame) -> int:
         """Write the rows in place of the old ones and return their number."""
         self.namespace.create()
+        _check_entry(self.namespace.spark, self.name, self.path)
         writer, written = _counting_writer(rows)
         writer.saveAsTable(self.name, path=self.path)
         count = written.get["rows"]
@@ -88,7 +103,7 @@ class Table:
     def read(self) -> DataFrame:
         """The stored rows."""
         spark = self.namespace.spark
-        if spark.catalog.tableExists(self.name):
+        if _check_entry(spark, self.name, self.path):
             return spark.table(self.name)
         return spark.read.parquet(self.path)
 
@@ -112,7 +127,6 @@ class BatchTable:
         self.path = f"{namespace.path}/{name}"
         self._partition_by = list(partition_by)
         self._folder = Folder(namespace.spark, self.path)
-        self._definition: tuple[str, str] | None = None
         self._published: set[int] = set()
 
     def batches(self) -> list[int]:
@@ -151,16 +165,17 @@ class BatchTable:
         """
         spark, batches = self.namespace.spark, self._require_batches()
         location = f"{self.path}/generation-{batches[0]}"
-        columns = StructType([*self._schema(batches), _BATCH]).toNullable().toDDL()
-        if self._definition != (location, columns):
+        schema = StructType([*self._schema(batches), _BATCH]).toNullable()
+        is_there = _check_entry(spark, self.name, self.path) == location
+        if not is_there or set(spark.table(self.name).columns) != set(schema.names):
             self.namespace.create()
             spark.sql(f"DROP TABLE IF EXISTS {self.name}")
             spark.sql(
-                f"CREATE TABLE {self.name} ({columns}) USING parquet "
+                f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet "
                 f"PARTITIONED BY ({', '.join(['batch', *self._partition_by])}) LOCATION :path",
                 {"path": location},
             )
-            self._definition, self._published = (location, columns), set()
+            self._published.clear()
         # Recovering the partitions from the folders would also expose an unfinished batch.
         new = [batch for batch in batches if batch not in self._published]
         if clauses := [clause for n in new for clause in self._partition_clauses(batches[0], n)]:
@@ -191,6 +206,7 @@ class BatchTable:
         )
 
     def _write(self, rows: DataFrame, batch: int | None, extend: bool) -> int:
+        _check_entry(self.namespace.spark, self.name, self.path)
         batches = self.batches()
         following = batches[-1] + 1 if batches else 0
         number = following if batch is None else batch

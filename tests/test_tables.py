@@ -73,6 +73,25 @@ def test_upserts_and_deletes_survive_compaction(spark, warehouse):
     assert_same_rows(table.read(), live)
 
 
+@pytest.mark.parametrize("kind", [Table, BatchTable])
+def test_a_foreign_table_of_the_same_name_is_left_alone(spark, warehouse, kind):
+    table = kind(warehouse.marts, "taken")
+    warehouse.marts.create()
+    spark.range(3).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="not this warehouse's table"):
+        table.replace(spark.range(1))
+    assert spark.table(table.name).count() == 3
+
+
+@pytest.mark.parametrize("kind", [Table, BatchTable])
+def test_a_warehouse_can_have_an_awkward_path(spark, tmp_path, kind):
+    marts = Warehouse(spark, f"{tmp_path}/it's 100% é", prefix=f"{kind.__name__}_").marts
+    for size in (1, 2):
+        kind(marts, "numbers").replace(spark.range(size))
+    assert kind(marts, "numbers").read().count() == 2
+    assert spark.table(f"{marts.name}.numbers").count() == 2
+
+
 def test_database_prefix_must_be_a_plain_name(spark, tmp_path):
     with pytest.raises(ValueError, match="prefix"):
         Warehouse(spark, str(tmp_path), prefix="a; b")
