@@ -141,6 +141,8 @@ def _load(args: argparse.Namespace) -> None:
     if args.notices:
         notices = warehouse.spark.readStream.json(args.notices, schemas.FILE_NOTICES)
         load_arrivals(notices, loader, args.every).awaitTermination()
+    elif args.every:
+        load_arrivals(zone.arrivals(), loader, args.every).awaitTermination()
     else:
         loader.load_all()
 
@@ -220,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("landing", help="folder that holds processed/<table>/")
     options.add_argument("--suffix", default=Routing.suffix, help="ending of the files to load")
     options.add_argument("--notices", help="folder in which notices arrive as JSON Lines")
-    options.add_argument("--every", help="keep following the notices, e.g. '1 minute'")
+    options.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
 
     command("profile", _profile)
     command("build", _build).add_argument("--rates", help="CSV file that replaces the stored rates")

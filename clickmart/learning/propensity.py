@@ -44,9 +44,10 @@ def purchase_propensity(events: DataFrame, cutoff: datetime, horizon_days: int =
         )
     )
     was_known = F.col("then.past_events") > 0
-    devices, (examples, buyers) = Scratch(events.sparkSession).save_measured(
+    devices, examples, buyers = Scratch(events.sparkSession).save_measured(
         history.where(F.col("now.past_events") > 0),
-        F.array(F.count_if(was_known), F.count_if(was_known & F.col("then.bought"))),
+        F.count_if(was_known),
+        F.count_if(was_known & F.col("then.bought")),
     )
     if 0 < buyers < examples:
         chance = _fit(devices.where(was_known).select("then.*"))

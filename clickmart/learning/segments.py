@@ -27,11 +27,12 @@ def customer_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> Da
     """
     spark = events.sparkSession
     counts = [F.count_if(F.col("collection") == kind).alias(n) for n, kind in _BEHAVIOUR.items()]
-    customers, customer_count = Scratch(spark).save_counted(
+    behaviour = (
         each_event_once(events.where(has_text("customer_id")), "customer_id", "collection")
         .groupBy("customer_id")
         .agg(*counts)
     )
+    customers, customer_count = Scratch(spark).save_measured(behaviour, F.count("*"))
     if not customer_count:
         return customers.withColumn("segment", F.lit(0))
 

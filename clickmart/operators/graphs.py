@@ -106,11 +106,12 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         ends = edges.select("target", "weight", F.lit(0)).union(
             edges.select("source", F.lit(0), "weight")
         )
-        nodes, (node_count, dead_ends) = scratch.save_measured(
+        nodes, node_count, dead_ends = scratch.save_measured(
             ends.toDF("node", "weight_in", "weight_out")
             .groupBy("node")
             .agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out")),
-            F.array(F.count("*"), F.count_if(F.col("weight_out") == 0)),
+            F.count("*"),
+            F.count_if(F.col("weight_out") == 0),
         )
         even = 1 / max(node_count, 1)
         flows = scratch.save(_flows(edges, nodes, damping, even))

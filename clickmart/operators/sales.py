@@ -92,7 +92,7 @@ def customer_value(lines: DataFrame) -> DataFrame:
 
     A score is the fifth of all customers that the value falls in; equal values share the lowest.
     """
-    customers, population = Scratch(lines.sparkSession).save_counted(
+    buyers = (
         lines.where(has_text("customer_id"))
         .dropna(subset="event_at")
         .groupBy("customer_id")
@@ -102,6 +102,7 @@ def customer_value(lines: DataFrame) -> DataFrame:
             utc_date(F.max("event_at")).alias("last_purchase_date"),
         )
     )
+    customers, population = Scratch(lines.sparkSession).save_measured(buyers, F.count("*"))
     scored_on = {
         "recency_score": F.unix_date("last_purchase_date"),
         "frequency_score": F.col("purchases"),

@@ -93,7 +93,7 @@ class ProductCatalog:
             wanted = crawl.pending_products(wanted, self.details.read())
 
         with Scratch(self._spark) as scratch:
-            pending, pending_count = scratch.save_counted(wanted.select("product_id"))
+            pending, pending_count = scratch.save_measured(wanted.drop("url"), F.count("*"))
             attempts = scratch.save(
                 lookup(crawl.read_attempts(fetches), pending, "product_id", how="left_semi")
             )

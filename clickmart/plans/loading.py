@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from clickmart import schemas
 from clickmart.operators import detection, landing
-from clickmart.operators.landing import EVENTS_TABLE, FAILED, LOADED, MISSING, Routing
+from clickmart.operators.landing import EVENTS_TABLE, FAILED, LOADED, Routing
 from clickmart.plans.star import RawTables
 from clickmart.session import run_together
 from clickmart.sources.landing import LandingZone
-from clickmart.sources.rates import read_rates
+from clickmart.sources.rates import read_rates_csv
 from clickmart.sources.scratch import Scratch
 from clickmart.sources.tables import BatchTable, Table
 from clickmart.sources.warehouse import Warehouse
@@ -32,6 +32,7 @@ class RawLoader:
 
     def __init__(self, warehouse: Warehouse, zone: LandingZone, routing: Routing = Routing()):
         self._spark = warehouse.spark
+        self._raw = warehouse.raw
         self._zone = zone
         self._routing = routing
         self.load_log = BatchTable(warehouse.raw, "load_log")
@@ -44,20 +45,24 @@ class RawLoader:
     def load(self, announced: DataFrame) -> Counter[str]:
         """Load the files in the column `name` that the log lacks. Returns their count by status.
 
-        A file that was missing when it was announced gets another chance once it is there.
+        A file that was logged as missing or ignored gets its turn once it is there and routed.
         """
-        files = announced.select("name").distinct().join(self._zone.files(), "name", "left")
+        files = (
+            announced.select("name")
+            .distinct()
+            .join(self._zone.files(), "name", "left")
+            .withColumn("table_name", self._routing.table_name())
+        )
+        readable = F.isnotnull("table_name") & F.isnotnull("upload_id")
         if self.load_log.exists():
             self._complete_last_load()
             logged = self.load_log.read().select(F.col("name").alias("logged_name"), "status")
-            is_settled = (F.col("status") != MISSING) | F.isnull("upload_id")
+            is_settled = F.col("status").isin(LOADED, FAILED) | ~readable
             files = files.join(logged, [files.name == logged.logged_name, is_settled], "left_anti")
 
         with Scratch(self._spark) as scratch:
-            readable = F.isnotnull("table_name") & F.isnotnull("upload_id")
-            files, (file_count, readable_count) = scratch.save_measured(
-                files.withColumn("table_name", self._routing.table_name()),
-                F.array(F.count("*"), F.count_if(readable)),
+            files, file_count, readable_count = scratch.save_measured(
+                files, F.count("*"), F.count_if(readable)
             )
             if file_count == 0 and self.load_log.exists():
                 return Counter()
@@ -105,23 +110,24 @@ class RawLoader:
                 receiving.add(table)
 
         writes = []
-        for name, table in self.tables.items():
-            stored = table.batches()
-            if name in receiving and batch not in stored:
+        # An interrupted load may have had other routes than this loader has.
+        for name in receiving | self.tables.keys():
+            table = self.tables.get(name) or BatchTable(self._raw, name)
+            write = self._write_events if name == EVENTS_TABLE else self._write_lookups
+            if name in receiving and batch not in table.batches():
                 files = entries.where((F.col("table_name") == name) & (F.col("status") == LOADED))
-                writes.append(partial(self._write, name, self._zone.lines(files), batch))
-            elif not stored:
-                writes.append(partial(self._write, name, self._no_lines(), batch))
+                writes.append(partial(write, table, self._zone.lines(files), batch))
+            elif not table.exists():
+                writes.append(partial(write, table, self._no_lines(), batch))
         run_together(self._spark, writes)
         return statuses
 
-    def _write(self, name: str, lines: DataFrame, batch: int) -> None:
-        if name == EVENTS_TABLE:
-            self.tables[name].append(landing.event_rows(lines), batch)
-        else:
-            with Scratch(self._spark) as scratch:
-                records = scratch.save(landing.lookup_records(lines))
-                _append_detected(self.tables[name], records, batch)
+    def _write_events(self, table: BatchTable, lines: DataFrame, batch: int) -> None:
+        table.append(landing.event_rows(lines), batch)
+
+    def _write_lookups(self, table: BatchTable, lines: DataFrame, batch: int) -> None:
+        with Scratch(self._spark) as scratch:
+            _append_detected(table, scratch.save(landing.lookup_records(lines)), batch)
 
 
 def _append_detected(table: BatchTable, records: DataFrame, batch: int) -> None:
@@ -165,4 +171,4 @@ def publish_sources(warehouse: Warehouse) -> RawTables:
 
 def load_exchange_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:
     """Replace `raw.exchange_rates` with a CSV file's rates. A refused file changes nothing."""
-    return Table(warehouse.raw, "exchange_rates").store(read_rates(warehouse.spark, csv_path))
+    return Table(warehouse.raw, "exchange_rates").store(read_rates_csv(warehouse.spark, csv_path))

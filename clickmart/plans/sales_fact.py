@@ -1,5 +1,8 @@
 """The date-partitioned sales fact with one row per purchased line: full builds and increments."""
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,13 @@ from clickmart.sources.warehouse import Warehouse
 
 # The event id comes last so that a day's guest purchases of one best seller can still be split.
 _CLUSTERING = ("event_date", "customer_key", "product_key", "event_id")
+_LINES_PER_FILE = 2_000_000
+
+
+class _Load(NamedTuple):
+    lines: DataFrame
+    dates: list[date]
+    writers: int
 
 
 class SalesFact:
@@ -31,7 +41,9 @@ class SalesFact:
 
     def rebuild(self, purchases: DataFrame) -> int:
         """Replace the fact with the lines of these purchases and return their number."""
-        return self.table.replace(_clustered(self._lines(purchases)))
+        with Scratch(self._spark) as scratch:
+            load = self._prepare(purchases, scratch)
+            return self.table.replace(_clustered(load.lines, load.writers))
 
     def merge(self, purchases: DataFrame) -> int:
         """Add the lines of the purchases that the fact lacks and return their number.
@@ -42,18 +54,23 @@ class SalesFact:
         if not self.table.exists():
             return self.rebuild(purchases)
         with Scratch(self._spark) as scratch:
-            lines, dates = scratch.save_measured(
-                self._lines(purchases), F.collect_set("event_date")
-            )
-            date = F.col("event_date")
-            stored = self.table.publish().where(date.isin(dates) | date.isNull())
-            return self.table.append(_clustered(not_stored(lines, stored, "event_id")))
+            load = self._prepare(purchases, scratch)
+            day = F.col("event_date")
+            stored = self.table.publish().where(day.isin(load.dates) | day.isNull())
+            new_lines = not_stored(load.lines, stored, "event_id")
+            return self.table.append(_clustered(new_lines, load.writers))
 
-    def _lines(self, purchases: DataFrame) -> DataFrame:
-        lines = price_carts(purchases.distinct(), self._rates)
-        return sales_line_fact(lines, self._products, self._locations)
+    def _prepare(self, purchases: DataFrame, scratch: Scratch) -> _Load:
+        """Price, key and save the lines, so that sampling their ranges repeats no join."""
+        priced = price_carts(purchases.distinct(), self._rates)
+        keyed = sales_line_fact(priced, self._products, self._locations)
+        lines, count, dates = scratch.save_measured(
+            keyed, F.count("*"), F.collect_set("event_date")
+        )
+        by_date = min(len(dates), self._spark.sparkContext.defaultParallelism)
+        return _Load(lines, dates, writers=max(by_date, count // _LINES_PER_FILE + 1))
 
 
-def _clustered(lines: DataFrame) -> DataFrame:
-    """Evenly sized, sorted ranges: a busy date gets many files and a quiet one a single file."""
-    return lines.repartitionByRange(*_CLUSTERING).sortWithinPartitions(*_CLUSTERING)
+def _clustered(lines: DataFrame, writers: int) -> DataFrame:
+    """Evenly sized, sorted ranges, so that a busy date gets many files and a quiet one few."""
+    return lines.repartitionByRange(writers, *_CLUSTERING).sortWithinPartitions(*_CLUSTERING)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.sources import jsonl
-from clickmart.sources.files import Folder
+from clickmart.sources.files import Folder, escape_glob
 
 
 class LandingZone(Protocol):
@@ -66,3 +66,13 @@ class LandingFolder:
             jsonl.relative_name(F.col("_metadata.file_path"), self._folder).alias("name"),
             F.col("value").alias("line"),
         )
+
+    def arrivals(self) -> DataFrame:
+        """A stream with the `name` of each non-empty file that appears, for want of notices."""
+        listing = self._spark.readStream.load(
+            escape_glob(self._folder.path),
+            "binaryFile",
+            "path string, modificationTime timestamp, length bigint, content binary",
+            recursiveFileLookup=True,
+        )
+        return listing.select(jsonl.relative_name(F.input_file_name(), self._folder).alias("name"))

@@ -20,7 +20,7 @@ class InvalidRatesError(ValueError):
     """The rates file cannot be used as it is."""
 
 
-def read_rates(spark: SparkSession, path: str) -> DataFrame:
+def read_rates_csv(spark: SparkSession, path: str) -> DataFrame:
     """The `currency,rate_to_usd` file at `path`, validated. An empty rate is NULL.
 
     A currency listed twice would double sales, and an unreadable rate would silently price them

@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from clickmart.sources.files import Folder
 
@@ -65,15 +64,13 @@ class Scratch(Folder):
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def save_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Like `save`, and also return an aggregate that is taken while writing."""
+    def save_measured(self, rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+        """Like `save`, followed by the values of aggregates that are taken while writing."""
+        named = {f"measure_{i}": measure for i, measure in enumerate(measures)}
         observation = Observation()
-        saved = self.save(rows.observe(observation, measure.alias("measure")))
-        return saved, observation.get["measure"]
-
-    def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Like `save`, and also return the number of rows."""
-        return self.save_measured(rows, F.count("*"))
+        saved = self.save(rows.observe(observation, *[named[name].alias(name) for name in named]))
+        values = observation.get
+        return saved, *[values[name] for name in named]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from clickmart.queries import streams, transfer
 from clickmart.sources.inputs import read_input
 from clickmart.sources.landing import LandingFolder, UploadTable
 from clickmart.sources.rates import InvalidRatesError
+from clickmart.streaming.ingest import load_arrivals
 from tests.plain import landing as plain
 from tests.support import (
     PowerCut,
@@ -151,6 +152,36 @@ def test_a_missing_file_loads_when_it_is_announced_again(spark, warehouse, tmp_p
     assert_same_rows(loader.file_results(), [(name, "summary", "loaded", 1)])
 
 
+def test_changing_the_routes_loses_no_file(spark, warehouse, tmp_path, monkeypatch):
+    land(tmp_path, "processed/ip_locations/a.jsonl", '{"ip": "10.0.0.1"}')
+    land(tmp_path, "processed/summary/b.jsonl", '{"_id": "x"}')
+    zone = LandingFolder(spark, str(tmp_path))
+    lookups_only = RawLoader(warehouse, zone, Routing(("ip_locations",)))
+    with dying_before_commit(monkeypatch, lookups_only.tables["ip_locations"]):
+        with pytest.raises(PowerCut):
+            lookups_only.load(zone.files())
+
+    events_only = RawLoader(warehouse, zone, Routing(("summary",)))
+    assert events_only.load(zone.files()) == Counter(loaded=1)
+    assert lookups_only.tables["ip_locations"].read().count() == 1
+
+
+def test_a_running_stream_loads_files_as_they_appear(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing zone"
+    (folder / "processed/summary").mkdir(parents=True)
+    zone = LandingFolder(spark, str(folder))
+    loader = RawLoader(warehouse, zone, Routing(("summary",)))
+    stream = load_arrivals(zone.arrivals(), loader, every="100 milliseconds")
+    try:
+        for count, name in enumerate(["a.jsonl", "b 100%+.jsonl"], start=1):
+            land(tmp_path, "upload", '{"_id": "x"}')
+            (tmp_path / "upload").rename(folder / "processed/summary" / name)
+            stream.processAllAvailable()
+            assert loader.tables["summary"].read().count() == count
+    finally:
+        stream.stop()
+
+
 def test_too_many_keys_are_refused(spark, monkeypatch):
     monkeypatch.setattr(detection, "MAX_COLUMNS", 3)
     with pytest.raises(ValueError, match="more than 3 distinct keys"):

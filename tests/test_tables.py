@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clickmart.operators.pricing import purchase_rows
 from clickmart.queries.common import read_events, scratch_sales_fact
@@ -101,7 +102,7 @@ def test_scratch_uses_the_shared_folder_and_removes_only_its_own(spark):
     kept = Scratch(spark)
     kept.save(spark.range(1))
     with Scratch(spark) as scratch:
-        assert scratch.save_counted(spark.range(3))[1] == 3
+        assert scratch.save_measured(spark.range(3), F.count("*"), F.max("id"))[1:] == (3, 2)
     assert str(local(scratch.path).parent) == spark.conf.get("spark.checkpoint.dir")
     assert kept.exists() and not scratch.exists()
 
