@@ -26,11 +26,11 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 
     `dropDuplicates` would send every copy of a row to one task. An aggregation merges the copies
-    before the shuffle, and its state remembers the time of the batch that brought the first.
+    before the shuffle, and a row is new while its state has seen only one batch's time.
     """
     stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(rows.columns).agg(F.min("batch_time").alias("batch_time"))
-    return seen.where(F.col("batch_time") == F.current_timestamp()).drop("batch_time")
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(rows.columns).agg(is_new).where("is_new").drop("is_new")
 
 
 def append_sales(events: DataFrame, fact: SalesFact, every: str | None = None) -> StreamingQuery:
