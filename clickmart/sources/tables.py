@@ -112,15 +112,13 @@ class BatchTable:
     """A table written in numbered batches, each of which counts whole or not at all.
 
     A plain Parquet append can be cut short halfway. Here every write goes to a folder of its own,
-    `generation-<g>/batch=<n>`, and counts once its schema file is there. Appends extend the
-    current generation; `replace` starts a new one and leaves the old one readable.
+    `generation-<g>/batch=<n>`, and counts once its schema is filed under `_commits`. Appends extend
+    the current generation; `replace` starts a new one and leaves the old one readable.
 
     A caller that numbers its own batches, such as a stream, can repeat a write safely: a number
     that is already stored is skipped.
     """
 
-    _SCHEMA_FILE = "_schema.json"
-
     def __init__(self, namespace: Namespace, name: str, partition_by: Sequence[str] = ()):
         self.namespace = namespace
         self.name = f"{namespace.name}.{name}"
@@ -131,7 +129,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the batches that make up the table. The first names their generation."""
-        markers = self._folder.find(f"generation-*/batch=*/{self._SCHEMA_FILE}")
+        markers = self._folder.find("_commits/*.json")
         stored = sorted(tuple(map(int, re.findall(r"\d+", marker))) for marker in markers)
         return [batch for generation, batch in stored if generation == stored[-1][0]]
 
@@ -199,11 +197,13 @@ class BatchTable:
     def _batch_folder(generation: int, batch: int) -> str:
         return f"generation-{generation}/batch={batch}"
 
+    @staticmethod
+    def _commit_file(generation: int, batch: int) -> str:
+        return f"_commits/{generation}-{batch}.json"
+
     def _schema(self, batches: list[int]) -> StructType:
-        latest = self._batch_folder(batches[0], batches[-1])
-        return StructType.fromJson(
-            json.loads(self._folder.read_text(f"{latest}/{self._SCHEMA_FILE}"))
-        )
+        latest = self._folder.read_text(self._commit_file(batches[0], batches[-1]))
+        return StructType.fromJson(json.loads(latest))
 
     def _write(self, rows: DataFrame, batch: int | None, extend: bool) -> int:
         _check_entry(self.namespace.spark, self.name, self.path)
@@ -214,14 +214,15 @@ class BatchTable:
             self.publish()
             return 0
         extend = extend and bool(batches)
-        folder = self._batch_folder(batches[0] if extend else number, number)
+        generation = batches[0] if extend else number
         writer, written = _counting_writer(rows)
         # Static overwrite clears all that an interrupted attempt left in this batch's folder.
         writer.option("partitionOverwriteMode", "static").partitionBy(self._partition_by)
-        writer.save(f"{self.path}/{folder}")
+        writer.save(f"{self.path}/{self._batch_folder(generation, number)}")
         count = written.get["rows"]
+        # An empty append is not filed, so that idle runs do not pile up batches.
         if count or not extend or batch is not None:
-            self._folder.write_text(f"{folder}/{self._SCHEMA_FILE}", rows.schema.json())
+            self._folder.write_text(self._commit_file(generation, number), rows.schema.json())
         self.publish()
         return count
 

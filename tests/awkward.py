@@ -43,6 +43,7 @@ SCALARS = [
     *["0", "-0", "7", "12.0", "1.50", "-0.0", "4200000001.0", "0.0001", "1" * 45, "1" * 42 + ".10"],
     *[json.dumps(text) for text in ('say "hi" ', "back\\", '\\"', "{}", "[1.50]", ":1.0,", "é\t")],
     *['"😀"', '{"$oid": "abc"}', '{"$oid": "abc", "x": 1}', '{"z": [1.50, "a b", " "], "a": null}'],
+    *[r'"\u0022 x"', r'"\\u0022 "', r'"\u007b}"', r'"fals\u0065"', r'"\u0020"', "-7", "-1.0"],
     *["[]", '[1, "2", {"k\\"": true}]'],
 ]
 OPTIONS = [
@@ -64,6 +65,7 @@ REPEATED_KEYS = [
     '{"_id": "r1", "a": 1, "a": 2}',
     '{"_id": {"$oid": "r2"}, "option": [{"k": 1, "k": 2}]}',
     '{"_id": "r3", "a/": 1, "a\\/": 2}',
+    r'{"\u005fid": "r4", "a": 1, "\u0061": 2}',
     '{"_id": 4, "a": 1, "a": 2}',
     '{"_id": "r5", "a": 1, "a": 2}]',
 ]
