@@ -34,6 +34,7 @@ from clickmart.sources.scratch import removing_scratch
 from clickmart.sources.tables import Table
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming.ingest import load_arrivals
+from clickmart.streaming.jobs import StreamJobs
 
 _QUERY_MODULES = (
     documents,
@@ -120,7 +121,10 @@ def _crawl(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     catalog = ProductCatalog(warehouse, args.catalog_prefix)
     mentions = DocumentStore(warehouse).read().select(field_columns(*crawl.MENTION_FIELDS))
-    catalog.crawl(mentions, warehouse.spark.read.parquet(args.fetches))
+    fetches = warehouse.spark.read.schema(schemas.PAGE_FETCHES).parquet(args.fetches)
+    catalog.crawl(mentions, fetches)
+    if args.requests:
+        catalog.next_requests(fetches).write.parquet(args.requests)
     if args.export:
         export_lookup(catalog.details.read(), args.export)
 
@@ -179,6 +183,12 @@ def _run(args: argparse.Namespace) -> None:
     end_to_end.run(warehouse, end_to_end.Sources.read(warehouse.spark, args.data))
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Keep a table current from the files that are added to an input table."""
+    jobs = StreamJobs(_warehouse(args), args.data, args.every)
+    getattr(jobs, args.job)().awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -210,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("crawl", _crawl)
     options.add_argument("fetches", help="Parquet table of fetched pages")
     options.add_argument("--catalog-prefix", default=crawl.CATALOG_PREFIX, help="URL before an id")
+    options.add_argument("--requests", help="new folder for the fetcher's next requests")
     options.add_argument("--export", help="folder to export the products to")
 
     options = command("export", _export, in_warehouse=False)
@@ -228,6 +239,11 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build).add_argument("--rates", help="CSV file that replaces the stored rates")
     command("check", _check)
     command("run", _run).add_argument("data", help="folder of input tables")
+
+    options = command("stream", _stream)
+    options.add_argument("job", choices=StreamJobs.NAMES)
+    options.add_argument("data", help="folder of input tables")
+    options.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
     return parser
 
 

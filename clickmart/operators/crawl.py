@@ -1,8 +1,7 @@
 """The product crawl as table work: what to request, and what the responses amount to.
 
-Downloading is left to a fetcher. It requests `candidate_urls`, logs every response as a row of
-`page_fetches`, and in each further crawl round requests the `retry_frontier`. A null product id
-is treated as one product throughout.
+Downloading is left to a fetcher. It works through `next_requests` until none are left, and logs
+every response as a row of `page_fetches`. A null product id is treated as one product throughout.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -72,15 +71,16 @@ def product_urls(events: DataFrame) -> DataFrame:
     return product_mentions(events).groupBy("product_id").agg(first_url)
 
 
-def pending_products(products: DataFrame, details: DataFrame) -> DataFrame:
-    """The products that have no row in `details` yet."""
-    return lookup(products, details.select("product_id").distinct(), "product_id", how="left_anti")
+def pending_products(products: DataFrame, done: DataFrame) -> DataFrame:
+    """The products that have no row in `done` yet."""
+    return lookup(products, done.select("product_id").distinct(), "product_id", how="left_anti")
 
 
 def candidate_urls(products: DataFrame, catalog_prefix: str = CATALOG_PREFIX) -> DataFrame:
     """The URLs to try for each product: its catalog URL at priority 0, then the observed one."""
     urls = F.array(F.concat(F.lit(catalog_prefix), "product_id"), "url")
-    candidates = products.select("product_id", F.posexplode(urls).alias("priority", "url"))
+    kept = [name for name in products.columns if name != "url"]
+    candidates = products.select(*kept, F.posexplode(urls).alias("priority", "url"))
     return candidates.where(has_text("url"))
 
 
@@ -202,6 +202,17 @@ def retry_frontier(outcomes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     )
 
 
+def next_requests(
+    pending: DataFrame, fetches: DataFrame, catalog_prefix: str = CATALOG_PREFIX
+) -> DataFrame:
+    """What the fetcher should request next for the pending products: first tries and retries."""
+    untried = pending_products(pending, fetches).select("product_id", F.lit(1), "url")
+    frontier = retry_frontier(resolve_attempts(read_attempts(fetches), catalog_prefix))
+    retries = lookup(frontier.drop("last_outcome"), pending, "product_id", how="left_semi")
+    due = untried.union(retries).toDF("product_id", "round", "url")
+    return candidate_urls(due, catalog_prefix)
+
+
 def found_products(outcomes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """A `product_details` row for each product that the crawl reaches a success for.
 

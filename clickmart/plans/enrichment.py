@@ -85,15 +85,21 @@ class ProductCatalog:
         """Start the details, as batch 0, from the products of earlier crawls, unless they exist."""
         self.details.append(earlier_details, batch=0)
 
+    def pending(self) -> DataFrame:
+        """The products of the work list that have no details yet."""
+        urls = self.urls.read()
+        return crawl.pending_products(urls, self.details.read()) if self.details.exists() else urls
+
+    def next_requests(self, fetches: DataFrame) -> DataFrame:
+        """What the fetcher should request next, given the responses so far."""
+        return crawl.next_requests(self.pending(), fetches, self._catalog_prefix)
+
     def crawl(self, events: DataFrame, fetches: DataFrame) -> CrawlReport:
         """Append the mentioned products that are not stored yet and that the responses reveal."""
         self.collect_urls(events)
-        wanted = self.urls.read()
-        if self.details.exists():
-            wanted = crawl.pending_products(wanted, self.details.read())
-
+        wanted = self.pending().select("product_id")
         with Scratch(self._spark) as scratch:
-            pending, pending_count = scratch.save_measured(wanted.drop("url"), F.count("*"))
+            pending, pending_count = scratch.save_measured(wanted, F.count("*"))
             attempts = scratch.save(
                 lookup(crawl.read_attempts(fetches), pending, "product_id", how="left_semi")
             )

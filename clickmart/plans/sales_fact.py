@@ -1,14 +1,17 @@
 """The date-partitioned sales fact with one row per purchased line: full builds and increments."""
 
 from datetime import date
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.operators.dimensions import unique_locations, unique_products
 from clickmart.operators.facts import sales_line_fact
 from clickmart.operators.pricing import price_carts
 from clickmart.operators.skew import not_stored
+from clickmart.operators.staging import stage_products
+from clickmart.sources.inputs import read_input
 from clickmart.sources.scratch import Scratch
 from clickmart.sources.tables import BatchTable
 from clickmart.sources.warehouse import Warehouse
@@ -24,10 +27,15 @@ class _Load(NamedTuple):
     writers: int
 
 
+def sales_lines_table(warehouse: Warehouse) -> BatchTable:
+    """The table that `SalesFact` writes."""
+    return BatchTable(warehouse.marts, "fact_sales_lines", partition_by=["event_date"])
+
+
 class SalesFact:
     """The table `marts.fact_sales_lines`, keyed to `unique_products` and `unique_locations`.
 
-    Both methods take `pricing.purchase_rows`, repeats included.
+    `rebuild` and `merge` take `pricing.purchase_rows`, repeats included.
     """
 
     def __init__(
@@ -37,7 +45,17 @@ class SalesFact:
         self._rates = rates
         self._products = products
         self._locations = locations
-        self.table = BatchTable(warehouse.marts, "fact_sales_lines", partition_by=["event_date"])
+        self.table = sales_lines_table(warehouse)
+
+    @classmethod
+    def from_inputs(cls, warehouse: Warehouse, data_dir: str) -> Self:
+        """The fact, priced and keyed with the lookups in a data folder."""
+        rates, details, locations = (
+            read_input(warehouse.spark, data_dir, name)
+            for name in ("exchange_rates", "product_details", "ip_locations")
+        )
+        products = unique_products(stage_products(details))
+        return cls(warehouse, rates, products, unique_locations(locations))
 
     def rebuild(self, purchases: DataFrame) -> int:
         """Replace the fact with the lines of these purchases and return their number."""

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmart.functions.documents import field_columns
 from clickmart.operators import dimensions, pricing, staging
 from clickmart.operators.documents import parse_documents
-from clickmart.plans.sales_fact import SalesFact
 from clickmart.sources.inputs import read_input
-from clickmart.sources.warehouse import Warehouse
 
 # The moment as of which freshness and abandoned carts are judged unless another is given.
 CHECK_TIME = datetime(2024, 2, 5, tzinfo=timezone.utc)
@@ -58,13 +56,3 @@ def read_unique_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_purchased_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchased line once, priced."""
     return pricing.purchased_lines(read_events(spark, data_dir), read_rates(spark, data_dir))
-
-
-def scratch_sales_fact(spark: SparkSession, data_dir: str) -> SalesFact:
-    """An empty partitioned sales fact in a scratch warehouse, tied to the input lookups."""
-    return SalesFact(
-        Warehouse.scratch(spark),
-        read_rates(spark, data_dir),
-        read_unique_products(spark, data_dir),
-        read_unique_locations(spark, data_dir),
-    )

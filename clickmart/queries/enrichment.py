@@ -7,6 +7,7 @@ from clickmart.operators import crawl, geolocation
 from clickmart.plans.enrichment import AddressBook, ProductCatalog
 from clickmart.queries.common import read_document_fields
 from clickmart.sources.inputs import read_input
+from clickmart.sources.scratch import materialize
 from clickmart.sources.warehouse import Warehouse
 
 
@@ -68,7 +69,7 @@ def pending_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_urls(
     spark: SparkSession, data_dir: str, catalog_prefix: str = crawl.CATALOG_PREFIX
 ) -> DataFrame:
-    """The fetcher's work list: each product's URLs by priority."""
+    """Each product's URLs in the order in which to try them."""
     return crawl.candidate_urls(crawl.product_urls(_mentions(spark, data_dir)), catalog_prefix)
 
 
@@ -93,6 +94,12 @@ def retry_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.retry_frontier(crawl.resolve_attempts(_attempts(spark, data_dir)))
 
 
+def next_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would carry the crawl on, for untried products and for retries."""
+    fetches = read_input(spark, data_dir, "page_fetches")
+    return crawl.next_requests(materialize(pending_products(spark, data_dir)), fetches)
+
+
 def crawl_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts and outcomes per crawl round."""
     return crawl.run_totals(crawl.resolve_attempts(_attempts(spark, data_dir)))

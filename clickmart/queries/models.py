@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import dimensions, facts, pricing, staging
 from clickmart.plans import end_to_end, repair, star
+from clickmart.plans.sales_fact import SalesFact
 from clickmart.queries.common import (
     read_events,
     read_locations,
@@ -14,7 +15,6 @@ from clickmart.queries.common import (
     read_rates,
     read_unique_locations,
     read_unique_products,
-    scratch_sales_fact,
 )
 from clickmart.sources.inputs import attach_input, read_input
 from clickmart.sources.tables import Table
@@ -156,7 +156,7 @@ def fact_sales_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales fact that has one row per purchased line, partitioned by date."""
-    fact = scratch_sales_fact(spark, data_dir)
+    fact = SalesFact.from_inputs(Warehouse.scratch(spark), data_dir)
     fact.rebuild(pricing.purchase_rows(read_events(spark, data_dir)))
     return fact.table.read()
 

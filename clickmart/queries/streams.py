@@ -1,18 +1,25 @@
 """The streaming jobs, run over what their input tables hold now. Each returns its stored table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from clickmart.operators.staging import stage_events
 from clickmart.plans.loading import RawLoader
-from clickmart.queries.common import scratch_sales_fact
+from clickmart.plans.sales_fact import sales_lines_table
 from clickmart.sources.inputs import read_input, stream_input
 from clickmart.sources.landing import UploadTable
 from clickmart.sources.warehouse import Warehouse
 from clickmart.streaming import ingest, marts
+from clickmart.streaming.jobs import StreamJobs
 
 
-def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_events(stream_input(spark, data_dir, "raw_events"))
+def _catch_up(
+    spark: SparkSession, data_dir: str, job: Callable[[StreamJobs], StreamingQuery]
+) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    job(StreamJobs(warehouse, data_dir)).awaitTermination()
+    return warehouse
 
 
 def stream_load_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,47 +32,30 @@ def stream_load_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_locate_new_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the addresses in the event stream that have no stored lookup."""
-    warehouse = Warehouse.scratch(spark)
-    ingest.locate_new_addresses(
-        stream_input(spark, data_dir, "raw_events"),
-        read_input(spark, data_dir, "ip_locations"),
-        read_input(spark, data_dir, "ip_ranges"),
-        warehouse,
-    ).awaitTermination()
-    return ingest.new_locations_table(warehouse).read()
+    return ingest.new_locations_table(_catch_up(spark, data_dir, StreamJobs.locations)).read()
 
 
 def stream_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the fields and types of arriving documents against the raw event schema."""
-    warehouse = Warehouse.scratch(spark)
-    lines = stream_input(spark, data_dir, "event_docs")
-    ingest.watch_schema_drift(lines, warehouse).awaitTermination()
-    return ingest.field_types_table(warehouse).read()
+    return ingest.field_types_table(_catch_up(spark, data_dir, StreamJobs.schema_drift)).read()
 
 
 def stream_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the partitioned sales fact from the purchases in the event stream."""
-    fact = scratch_sales_fact(spark, data_dir)
-    marts.append_sales(_event_stream(spark, data_dir), fact).awaitTermination()
-    return fact.table.read()
+    return sales_lines_table(_catch_up(spark, data_dir, StreamJobs.sales)).read()
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the event stream by hour and kind, with late and repeated events counted once."""
-    warehouse = Warehouse.scratch(spark)
-    marts.count_hourly_activity(_event_stream(spark, data_dir), warehouse).awaitTermination()
+    warehouse = _catch_up(spark, data_dir, StreamJobs.hourly_activity)
     return marts.hourly_activity_table(warehouse).read()
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain one current row per customer from the event stream."""
-    warehouse = Warehouse.scratch(spark)
-    marts.upsert_customers(_event_stream(spark, data_dir), warehouse).awaitTermination()
-    return marts.customers_table(warehouse).read()
+    return marts.customers_table(_catch_up(spark, data_dir, StreamJobs.customers)).read()
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain every device's visits from the event stream."""
-    warehouse = Warehouse.scratch(spark)
-    marts.track_sessions(_event_stream(spark, data_dir), warehouse).awaitTermination()
-    return marts.sessions_table(warehouse).read()
+    return marts.sessions_table(_catch_up(spark, data_dir, StreamJobs.sessions)).read()

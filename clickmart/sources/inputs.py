@@ -1,6 +1,7 @@
 """The input tables: one `<name>.parquet` file or folder each, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart import schemas
 from clickmart.sources.files import Folder, escape_glob
@@ -25,14 +26,15 @@ _TEXT_TABLE_KEYS = {
     "page_fetches": "fetch_id",
 }
 
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# The range, in bytes, of the splits that Spark cuts files into by default.
+_SMALLEST_SPLIT = 4 << 20
+_LARGEST_SPLIT = 128 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread_if_small(rows, data_dir, name)
+    return _spread_if_needed(rows, data_dir, name)
 
 
 def stream_input(
@@ -45,18 +47,24 @@ def stream_input(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
     )
-    return _spread_if_small(rows, data_dir, name)
+    return _spread_if_needed(rows, data_dir, name)
 
 
-def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out a text table that is too small to give every core a split. Others stay as read."""
+def _spread_if_needed(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a text table whose scan would leave most cores idle. Others stay as read."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if name not in _TEXT_TABLE_KEYS:
-        return rows
-    if Folder(spark, f"{data_dir}/{name}.parquet").size() >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, _TEXT_TABLE_KEYS[name])
+    if name in _TEXT_TABLE_KEYS and _has_few_splits(spark, f"{data_dir}/{name}.parquet", cores):
+        return rows.repartition(cores, _TEXT_TABLE_KEYS[name])
+    return rows
+
+
+def _has_few_splits(spark: SparkSession, path: str, cores: int) -> bool:
+    bytes_per_core = Folder(spark, path).size() / cores
+    if not _SMALLEST_SPLIT <= bytes_per_core < _LARGEST_SPLIT:
+        return bytes_per_core < _SMALLEST_SPLIT
+    # In between it depends on the row groups. Counting the splits with rows reads only footers.
+    return spark.read.parquet(path).select(F.spark_partition_id()).distinct().count() <= cores / 2
 
 
 def attach_input(namespace: Namespace, data_dir: str, name: str) -> str:

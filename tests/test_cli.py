@@ -41,6 +41,9 @@ def test_commands_chain_from_dump_to_star(spark, tmp_path, capsys):
     run("explore")
     assert "objectId,string" in capsys.readouterr().out
     run("locate ./ip_ranges.parquet --export ./landing/processed/ip_locations")
+    (tmp_path / "no_fetches").mkdir()
+    run("crawl ./no_fetches --catalog-prefix c/ --requests ./requests")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/requests"), [("7", 1, 0, "c/7")])
     run("crawl ./page_fetches.parquet --export ./landing/processed/product_details")
     main(["export", f"{tmp_path}/dump", f"{tmp_path}/landing/processed/summary"])
     run("load ./landing --suffix .json")
@@ -59,6 +62,11 @@ def test_commands_chain_from_dump_to_star(spark, tmp_path, capsys):
         run("load ./mistyped")
 
 
+def test_a_stream_catches_up_and_stops(spark, awkward_dir, tmp_path):
+    main(["stream", "customers", awkward_dir, "--warehouse", str(tmp_path), "--prefix", "live_"])
+    assert spark.table("live_marts.live_customers").count() > 0
+
+
 def test_queries_run_by_name_and_leave_nothing_behind(spark, awkward_dir, tmp_path, capsys):
     def leftovers():
         folders = local(spark.conf.get("spark.checkpoint.dir")).iterdir()

@@ -123,15 +123,30 @@ def test_attempts_resolve_to_one_outcome(spark, data_dir, fetches):
     assert_same_rows(queries.resolve_fetches(spark, data_dir), expected)
 
 
-def test_retry_frontier(spark, data_dir, fetches):
+def frontier(fetches):
     latest, settled = {}, set()
     by_number = sorted(plain.outcomes(fetches).items(), key=lambda item: item[0][1])
     for (product, number), (outcome, url, name, _) in by_number:
         latest[product] = (product, number + 1, url, outcome)
         if name or outcome == "failed_404" or number == 3:
             settled.add(product)
-    expected = [row for product, row in latest.items() if product not in settled]
-    assert_same_rows(queries.retry_frontier(spark, data_dir), expected)
+    return [row for product, row in latest.items() if product not in settled]
+
+
+def test_retry_frontier(spark, data_dir, fetches):
+    assert_same_rows(queries.retry_frontier(spark, data_dir), frontier(fetches))
+
+
+def test_next_requests_cover_untried_and_retried_products(spark, data_dir, documents, fetches):
+    stored = {row["product_id"] for row in table_rows(data_dir, "product_details")}
+    urls, tried = plain.product_urls(documents), {fetch["product_id"] for fetch in fetches}
+    pending = urls.keys() - stored
+    due = [(product, 1, urls[product]) for product in pending - tried]
+    due += [row[:3] for row in frontier(fetches) if row[0] in pending]
+    expected = [(key, number, 0, plain.CATALOG + key) for key, number, _ in due if key is not None]
+    expected += [(key, number, 1, url) for key, number, url in due if url]
+    assert expected
+    assert_same_rows(queries.next_crawl_requests(spark, data_dir), expected)
 
 
 def test_run_totals(spark, data_dir, fetches):

@@ -12,6 +12,7 @@ from clickmart.operators.geolocation import locate
 from clickmart.operators.skew import lookup, repeat_rows, with_latest, with_running_total
 from clickmart.queries import behaviour, documents, enrichment, models, models_sql, sales_sql
 from clickmart.queries.common import read_events
+from clickmart.sources import inputs
 from clickmart.sources.inputs import read_input
 from tests.support import assert_same_rows, executed_plan, settings, sql_rows
 
@@ -84,6 +85,15 @@ def test_long_baskets_are_paired_in_blocks(spark, awkward_dir):
     assert_same_rows(pairs, sql_rows(awkward_dir, sales_sql.BOUGHT_TOGETHER))
 
 
+@pytest.mark.parametrize("largest_split, is_spread", [(1 << 30, True), (1, False)])
+def test_only_a_text_table_with_few_splits_is_shuffled(
+    spark, awkward_dir, monkeypatch, largest_split, is_spread
+):
+    monkeypatch.setattr(inputs, "_SMALLEST_SPLIT", 1)
+    monkeypatch.setattr(inputs, "_LARGEST_SPLIT", largest_split)
+    assert ("Exchange" in executed_plan(read_input(spark, awkward_dir, "event_docs"))) == is_spread
+
+
 def test_range_lookup_is_an_equi_join(spark, awkward_dir):
     addresses = enrichment.screen_ips(spark, awkward_dir)
     plan = executed_plan(locate(addresses, read_input(spark, awkward_dir, "ip_ranges")))

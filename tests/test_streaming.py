@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 from clickmart import kinds
 from clickmart.operators import exploration
 from clickmart.operators.staging import stage_events
+from clickmart.plans.sales_fact import SalesFact
 from clickmart.queries import models_sql, streams_sql
-from clickmart.queries.common import read_documents, scratch_sales_fact
+from clickmart.queries.common import read_documents
 from clickmart.sources.inputs import read_input, stream_input
 from clickmart.streaming import ingest, marts
 from tests.support import (
@@ -94,8 +95,8 @@ def test_sessions(run_roughly, warehouse, awkward_dir):
     assert_same_rows(stored, sql_rows(awkward_dir, streams_sql.LIVE_SESSIONS))
 
 
-def test_sales_fact(spark, run_roughly, awkward_dir):
-    fact = scratch_sales_fact(spark, awkward_dir)
+def test_sales_fact(run_roughly, warehouse, awkward_dir):
+    fact = SalesFact.from_inputs(warehouse, awkward_dir)
     stored = run_roughly(lambda stream: marts.append_sales(stage_events(stream), fact), fact.table)
     assert_same_rows(stored, sql_rows(awkward_dir, models_sql.FACT_SALES_PARTITIONED))
 

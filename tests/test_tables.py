@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart.operators.pricing import purchase_rows
-from clickmart.queries.common import read_events, scratch_sales_fact
+from clickmart.plans.sales_fact import SalesFact
+from clickmart.queries.common import read_events
 from clickmart.queries.models_sql import FACT_SALES_PARTITIONED
 from clickmart.sources.scratch import Scratch, shared_folder
 from clickmart.sources.tables import BatchTable, Table, UpsertTable
@@ -114,7 +115,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_sales_fact_is_partitioned_clustered_and_replaced(spark, awkward_dir):
-    fact = scratch_sales_fact(spark, awkward_dir)
+    fact = SalesFact.from_inputs(Warehouse.scratch(spark), awkward_dir)
     purchases = purchase_rows(read_events(spark, awkward_dir))
     assert fact.rebuild(purchases) == fact.rebuild(purchases) == fact.table.read().count()
 
@@ -127,7 +128,7 @@ def test_sales_fact_is_partitioned_clustered_and_replaced(spark, awkward_dir):
 
 
 def test_merges_add_only_new_purchases_and_only_to_their_dates(spark, awkward_dir, monkeypatch):
-    fact = scratch_sales_fact(spark, awkward_dir)
+    fact = SalesFact.from_inputs(Warehouse.scratch(spark), awkward_dir)
     purchases = purchase_rows(read_events(spark, awkward_dir))
     expected = sql_rows(awkward_dir, FACT_SALES_PARTITIONED)
     late = next(row["event_id"] for row in expected if row["event_date"] == date(2024, 1, 22))
