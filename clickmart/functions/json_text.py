@@ -43,10 +43,17 @@ def read_value(text: Column, schema: DataType) -> Column:
     )
 
 
+def _may_be_respelled(text: Column) -> Column:
+    return text.rlike(rf"[.-][0-9]++{_VALUE_END}")
+
+
+def _quote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+
 def keep_number_spelling(text: Column) -> Column:
     """The JSON text with its numbers quoted, if it may hold one that `from_json` would respell."""
-    at_risk = text.rlike(rf"[.-][0-9]++{_VALUE_END}")
-    return F.when(at_risk, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+    return F.when(_may_be_respelled(text), _quote_numbers(text)).otherwise(text)
 
 
 def to_node(text: Column) -> Column:
@@ -56,7 +63,9 @@ def to_node(text: Column) -> Column:
     no_backslashes = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
     no_inner_quotes = F.replace(no_backslashes, F.lit(r"\""), F.lit(r"\u0022"))
     delimited = F.when(text.contains("\\"), no_inner_quotes).otherwise(text)
-    return bind(F.replace(delimited, F.lit('"'), F.lit('"' + _STRING_MARK)), keep_number_spelling)
+    marked = F.replace(delimited, F.lit('"'), F.lit('"' + _STRING_MARK))
+    # Numbers are quoted last, so that they do not get the mark of a string.
+    return F.when(_may_be_respelled(text), _quote_numbers(marked)).otherwise(marked)
 
 
 def key_node(key: str) -> str:
