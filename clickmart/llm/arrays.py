@@ -116,6 +116,24 @@ class Ragged:
         lengths = self.offsets[rows + 1] - starts
         return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
+    def slice(self, rows: slice) -> "Ragged":
+        """A stretch of rows, without a copy."""
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    def cut(self, longest: int) -> "Ragged":
+        """The same values in rows of at most `longest`. Empty rows vanish."""
+        pieces = -(-self.lengths // longest)
+        starts = np.repeat(self.offsets[:-1], pieces) + longest * ranges(0, pieces)
+        return Ragged(self.values, np.append(starts, self.offsets[-1]))
+
+    def padded(self, count: int) -> "Ragged":
+        """Each row followed by `count` zeros."""
+        offsets = self.offsets + count * np.arange(len(self) + 1)
+        values = np.zeros((offsets[-1], *self.values.shape[1:]), self.values.dtype)
+        values[ranges(offsets[:-1], self.lengths)] = self.values
+        return Ragged(values, offsets)
+
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the marked values."""
         places = np.flatnonzero(keep)

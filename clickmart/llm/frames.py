@@ -1,9 +1,16 @@
 """DataFrame steps that several operators share. They work on keys, so that texts stay in place."""
 
+import json
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickmart.functions.columns import ColumnOrName
+from clickmart.llm.arrays import run_starts
 from clickmart.sources.scratch import Scratch
 
 # The most rows of short keys that are sent to every executor: about 100 MB as a hash table.
@@ -60,3 +67,68 @@ def first_per_group(rows: DataFrame, group: str, count: int, *order: ColumnOrNam
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         sliced = sliced.withColumn("rank", rank).where(F.col("rank") <= count)
     return sliced.drop("slice")
+
+
+def sample_texts(
+    docs: DataFrame, group: str, count: int, max_bytes: int, labels: DataFrame | None = None
+) -> DataFrame:
+    """For each non-null `group`, a sample of distinct, whole, non-empty texts with their `draw`.
+
+    A group gives at most `count` texts and `max_bytes` of text, chosen by a hash of the text alone.
+    The group is a column of `docs`, or else of `labels`, which are joined on `doc_id`.
+    """
+    draw, size = F.xxhash64("text").alias("draw"), F.octet_length("text").alias("bytes")
+    if labels is None:
+        keys = docs.select(group, draw, size)
+    else:
+        keys = docs.select("doc_id", draw, size).join(labels.select("doc_id", group), "doc_id")
+    keys = keys.select(group, "draw", "bytes").dropna().where(F.col("bytes").between(1, max_bytes))
+    so_far = F.sum("bytes").over(Window.partitionBy(group).orderBy("rank"))
+    chosen, chosen_count = Scratch(docs.sparkSession).save_measured(
+        first_per_group(keys.distinct(), group, count, "draw")
+        .withColumn("so_far", so_far)
+        .where(F.col("so_far") <= max_bytes)
+        .select(group, "draw"),
+        F.count("*"),
+    )
+    found = docs.select(draw, "text").join(broadcast_if_small(chosen, chosen_count), "draw")
+    return found.dropDuplicates([group, "draw"])
+
+
+def map_tiles(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch],
+    returns: StructType | str,
+    *order: str,
+) -> DataFrame:
+    """Bring together the rows of each `tile`, a group that the caller has bounded in size.
+
+    `compute` gets many whole tiles at once, each sorted by `order`, and the slices that they fill.
+    This spares the cost that a grouped UDF has for each of millions of small groups.
+    """
+
+    def computed(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if any(map(len, parts)):
+            batch = pa.concat_batches(parts)
+            starts = np.flatnonzero(run_starts(batch["tile"].to_numpy())).tolist()
+            yield compute(batch, list(map(slice, starts, [*starts[1:], len(batch)])))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, open_tile = [], None
+        for batch in filter(len, batches):
+            tiles = batch["tile"].to_numpy()
+            if tiles[-1] == open_tile:
+                waiting.append(batch)
+                continue
+            cut = int(np.searchsorted(tiles, tiles[-1]))
+            yield from computed([*waiting, batch[:cut]])
+            waiting, open_tile = [batch[cut:]], tiles[-1]
+        yield from computed(waiting)
+
+    dealt = rows.repartition(shuffle_partitions(rows), "tile").sortWithinPartitions("tile", *order)
+    return dealt.mapInArrow(run, returns)
+
+
+def constant_array(values: list, element_type: str) -> Column:
+    """A long list as one literal, without a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
