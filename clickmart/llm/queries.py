@@ -5,11 +5,23 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.llm import packing, sharding, warc
+from clickmart.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    sharding,
+    toxicity,
+    warc,
+)
 from clickmart.llm.inputs import default_tokenizer_path, read_table
 from clickmart.sources.scratch import Scratch, materialize
 
 SHARD_COUNT = 40
+NEIGHBOUR_COUNT = 5
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -17,6 +29,20 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov model of four fifths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = language_model.train_language_model(docs.where(~held_out))
+    scores = language_model.score_likelihood(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence notices, or one row that says it has none."""
+    docs = read_table(spark, data_dir, "documents")
+    return licenses.scan_licenses(docs, licenses.train_license_model(docs))
+
+
 def packing_layout(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
     pieces = packing.cut_pieces(docs, tokenizer_path or default_tokenizer_path())
@@ -39,6 +65,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four fifths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.judge_toxicity(docs, toxicity.train_toxicity(docs, labels), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links."""
+    classes = near_duplicates.link_near_duplicates(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, read back from 40 shuffled shards of equal row count."""
     docs = read_table(spark, data_dir, "documents")
@@ -52,3 +98,24 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the item and its place."""
+    docs = read_table(spark, data_dir, "documents")
+    return decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index, asked = neighbours.build_index(embeddings), embeddings.where("vec_id % 50 = 0")
+    probing = neighbours.tune_probing(index, asked, NEIGHBOUR_COUNT)
+    return neighbours.search_index(index, asked, NEIGHBOUR_COUNT, probing)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    found = language_id.identify_languages(docs, language_id.learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
