@@ -22,7 +22,9 @@ DIMENSIONS = 8
 _STEM_BYTES = (5, 7)
 _SPAN = max(FILTER_WIDTHS)
 _FEWEST_TEXTS_PER_HASH = 3
-_PRIOR_TEXTS = 20.0
+# The prior: few hashes are markers, and this share of the texts with a marker have label 1.
+_MARKER_ODDS, _MARKER_PURITY = 1e-4, 0.9
+_DROPOUT = 0.3
 _BATCH_TEXTS = 32
 _FILTER_RATE, _EMBEDDING_RATE = 0.01, 0.1
 
@@ -38,7 +40,7 @@ def _filter_mask() -> np.ndarray:
 
 @dataclass(frozen=True)
 class ConvNet:
-    """`embeddings[i + 1]` belongs to `known[i]`. `filters` is indexed by place, filter, dimension."""
+    """`embeddings[i + 1]` belongs to `known[i]`. `filters` goes by place, filter and dimension."""
 
     known: pd.Index
     embeddings: np.ndarray
@@ -71,24 +73,23 @@ class ConvNet:
 
     def _classify(self, peaks: np.ndarray, encoded: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The last layer also sees a text's length, as a long text has high peaks by chance."""
-        length = np.log10(encoded.lengths / 100)
-        features = np.column_stack([(peaks + self.filter_bias).clip(0), length, np.ones(len(peaks))])
-        return features, 0.5 + 0.5 * np.tanh(features @ self.output / 2)
+        activations, length = (peaks + self.filter_bias).clip(0), np.log10(encoded.lengths / 100)
+        features = np.column_stack([activations, length, np.ones(len(peaks))])
+        return features, _sigmoid(features @ self.output)
 
     def learn(self, encoded: Ragged, labels: np.ndarray, optimizer: Adam, scale: float) -> None:
         """One step on the cross entropy of a batch. Gradients pass only through the peaks."""
         vectors = self._vectors(encoded)
         responses, bounds = self._convolve(vectors), encoded.offsets.tolist()
-        best = np.array(
-            [start + responses[:, start : end - _SPAN + 1].argmax(axis=1) for start, end in zip(bounds, bounds[1:])]
-        )
+        spans = [slice(start, end - _SPAN + 1) for start, end in zip(bounds, bounds[1:])]
+        best = np.array([span.start + responses[:, span].argmax(axis=1) for span in spans])
         features, probabilities = self._classify(responses[np.arange(best.shape[1]), best], encoded)
         errors = (probabilities - labels) / len(labels)
         blame = errors[:, None] * self.output[:-2] * (features[:, :-2] > 0)
         windows = best + np.arange(_SPAN)[:, None, None]
-        moves = (scale * _EMBEDDING_RATE * blame[..., None] * self.filters[:, None]).astype(np.float32)
+        moves = scale * _EMBEDDING_RATE * blame[..., None] * self.filters[:, None]
         for rows in encoded.values.T:
-            np.subtract.at(self.embeddings, rows[windows], moves)
+            np.subtract.at(self.embeddings, rows[windows], moves.astype(np.float32))
         self.embeddings[0] = 0
         filter_gradient = np.einsum("tf,ptfd->pfd", blame, vectors[windows]) * _filter_mask()
         optimizer.step([filter_gradient, blame.sum(axis=0), errors @ features], scale)
@@ -99,15 +100,17 @@ def fit_convnet(
 ) -> ConvNet:
     """Train on texts with labels 0 and 1, for a corpus in which `base_rate` of all have label 1.
 
-    One embedding dimension starts as the smoothed log odds ratio of its hash, which lets the network
-    learn from few texts (Li et al., 2017). Without both labels it always answers `base_rate`.
+    One embedding dimension starts as the chance that its hash marks label 1, which lets the network
+    learn from few texts without memorizing them. Without both labels it always answers `base_rate`.
     """
     random, filter_count = np.random.default_rng(seed), len(FILTER_WIDTHS) * FILTERS_PER_WIDTH
     can_learn = 0 < labels.sum() < len(labels)
-    weights = _novelty(texts) if can_learn else np.zeros(0)
-    known, log_odds = _log_odds(texts, labels, weights) if can_learn else (pd.Index([], np.uint64), [])
+    known, marks = pd.Index([], np.uint64), []
+    if can_learn:
+        weights = _novelty(texts)
+        known, marks = _markers(texts, labels, weights)
     embeddings = np.zeros((len(known) + 1, DIMENSIONS), np.float32)
-    embeddings[1:, 0] = log_odds
+    embeddings[1:, 0] = marks
     filters = random.normal(0, 0.1, (_SPAN, filter_count, DIMENSIONS))
     filters[0, :, 0] = 1
     model = ConvNet(
@@ -122,7 +125,9 @@ def fit_convnet(
         chances = weights / np.bincount(labels, weights)[labels] / 2
         optimizer = Adam([model.filters, model.filter_bias, model.output], _FILTER_RATE)
         for step, batch in enumerate(random.choice(len(labels), (steps, _BATCH_TEXTS), p=chances)):
-            model.learn(encoded.take(batch), labels[batch], optimizer, 1 - step / steps)
+            words = encoded.take(batch)
+            words.values[random.random(words.values.shape, np.float32) < _DROPOUT] = 0
+            model.learn(words, labels[batch], optimizer, 1 - step / steps)
     model.output[-1] += np.log(base_rate / (1 - base_rate))
     return model
 
@@ -132,13 +137,16 @@ def _novelty(texts: pa.Array) -> np.ndarray:
     lowest = []
     for block in text_blocks(texts):
         words = split_words(texts[block]).hashes
-        lowest += [ngram_hashes(words[row], 3).min(initial=(1 << 64) - 1) for row in range(len(words))]
+        for row in range(len(words)):
+            lowest.append(ngram_hashes(words[row], 3).min(initial=np.iinfo(np.uint64).max))
     _, group, sizes = np.unique(lowest, return_inverse=True, return_counts=True)
     return 1 / sizes[group]
 
 
-def _log_odds(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[pd.Index, np.ndarray]:
-    """The hashes that several texts have, and how much likelier each is under label 1."""
+def _markers(
+    texts: pa.Array, labels: np.ndarray, weights: np.ndarray
+) -> tuple[pd.Index, np.ndarray]:
+    """The hashes that several texts have, and the posterior chance that each is a marker."""
     counts = []
     for block in text_blocks(texts):
         words = split_words(texts[block])
@@ -146,9 +154,16 @@ def _log_odds(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple
         for hashes in _hashes(words):
             seen = pd.DataFrame({"hash": hashes, "row": rows}).drop_duplicates()
             seen = seen.assign(texts=weights[seen.row], positive=(weights * labels)[seen.row])
-            counts.append(seen.groupby("hash", sort=False)[["texts", "positive"]].sum().astype(np.float32))
-    totals = pd.concat(counts).groupby("hash").sum()
+            counts.append(seen.groupby("hash", sort=False)[["texts", "positive"]].sum())
+        counts = [pd.concat(counts).groupby("hash", sort=False).sum()]
+    [totals] = counts
     share = (totals.positive.sum() + 1) / (totals.texts.sum() + 2)
     totals = totals[totals.texts >= _FEWEST_TEXTS_PER_HASH]
-    positive, negative = totals.positive / share, (totals.texts - totals.positive) / (1 - share)
-    return totals.index, np.log((positive + _PRIOR_TEXTS) / (negative + _PRIOR_TEXTS)).to_numpy()
+    purity = max(_MARKER_PURITY, (1 + share) / 2)
+    evidence = totals.positive * np.log(purity / share)
+    evidence += (totals.texts - totals.positive) * np.log((1 - purity) / (1 - share))
+    return totals.index, _sigmoid(evidence.to_numpy() + np.log(_MARKER_ODDS))
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -5,12 +5,13 @@ from the scores of all labelled documents.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.convnet import ConvNet, fit_convnet
 from clickmart.llm.frames import document_key, drop_rows, sample_texts
-from clickmart.llm.text import map_texts
+from clickmart.llm.text import Columns, map_texts
 from clickmart.operators.skew import lookup
 from clickmart.sources.scratch import materialize
 
@@ -53,9 +54,12 @@ def judge_toxicity(docs: DataFrame, model: ConvNet, labels: DataFrame) -> DataFr
     `document_key()`. A null text is scored as an empty one, texts of any length are scored whole,
     and repeated rows get equal results. Other columns are ignored, and no rows give no rows.
     """
+
+    def score(texts: pa.Array) -> Columns:
+        return {"score": model.predict(texts)}
+
     rows = docs.select("doc_id", "lang", document_key().alias("key"), "text")
-    scored = map_texts(rows, lambda texts: {"score": model.predict(texts)}, "score double", _BLOCK_BYTES)
-    scored = materialize(scored)
+    scored = materialize(map_texts(rows, score, "score double", _BLOCK_BYTES))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return lookup(scored, calibrate_thresholds(scored, labels), "lang").select(
         "doc_id",
