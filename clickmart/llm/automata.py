@@ -74,8 +74,8 @@ def _run(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     rare parse that stays apart, as in periodic text, is followed one symbol at a time.
     """
     count = len(symbols)
-    lanes = np.pad(symbols, (0, -count % _LANE_BYTES)).reshape(-1, _LANE_BYTES).T.astype(np.int32, "C")
-    state = 0
+    padded = np.pad(symbols, (0, -count % _LANE_BYTES))
+    lanes, state = padded.reshape(-1, _LANE_BYTES).T.astype(np.int32, "C"), 0
     for step in lanes:
         state = step[:] = table.take(state + step)
     states = lanes.T.ravel()[:count]
@@ -86,9 +86,9 @@ def _run(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         differs = redone != states[places]
         states[places] = redone
         places = places[differs & (places + 1 < count)] + 1
-    moves, read, reached = memoryview(table), memoryview(symbols), memoryview(states)
+    moves, read, after = memoryview(table), memoryview(symbols), memoryview(states)
     for place in places.tolist():
-        while place < count and reached[place] != (state := moves[reached[place - 1] + read[place]]):
-            reached[place] = state
+        while place < count and after[place] != (state := moves[after[place - 1] + read[place]]):
+            after[place] = state
             place += 1
     return states

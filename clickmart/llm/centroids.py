@@ -67,7 +67,9 @@ class CentroidGraph:
         edges = np.column_stack([_nearest(centres, centres, _NEAR_EDGES + 1), far, ring])
         return CentroidGraph(centres, np.sort(edges, axis=1))
 
-    def assign(self, vectors: np.ndarray, replicas: int, closure: float) -> tuple[np.ndarray, np.ndarray]:
+    def assign(
+        self, vectors: np.ndarray, replicas: int, closure: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Near centres for each vector, and which of them store it.
 
         Besides its nearest, a vector goes to centres within `closure` times that distance, unless a
@@ -78,17 +80,19 @@ class CentroidGraph:
         between = 1 - self.centres[near] @ self.centres[near].transpose(0, 2, 1)
         chosen = distances <= closure * distances[:, :1]
         for rank in range(1, near.shape[1]):
-            is_covered = (chosen[:, :rank] & (between[:, rank, :rank] < distances[:, rank, None])).any(1)
-            chosen[:, rank] &= ~is_covered & (chosen[:, :rank].sum(axis=1) < replicas)
+            taken = chosen[:, :rank]
+            is_covered = (taken & (between[:, rank, :rank] < distances[:, rank, None])).any(axis=1)
+            chosen[:, rank] &= ~is_covered & (taken.sum(axis=1) < replicas)
         return near, chosen
 
     def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search for all vectors in step: the `beam` nearest centres found, with distances."""
+        """The `beam` nearest centres that a best-first search finds, and their distances."""
         beam, rows = min(beam, len(self.centres)), np.arange(len(vectors))
         found, distances = np.zeros((len(rows), beam), int), np.full((len(rows), beam), np.inf)
         is_open = np.zeros(found.shape, bool)
         is_seen = np.zeros((len(rows), len(self.centres)), bool)
-        distances[:, :1], is_open[:, 0], is_seen[:, 0] = self._distances(vectors, found[:, :1]), True, True
+        is_open[:, 0] = is_seen[:, 0] = True
+        distances[:, :1] = self._distances(vectors, found[:, :1])
         while len(rows):
             best = is_open[rows].argmax(axis=1)
             is_open[rows, best] = False
@@ -97,7 +101,7 @@ class CentroidGraph:
             is_new[:, 1:] &= reached[:, 1:] != reached[:, :-1]
             is_seen[rows[:, None], reached] = True
             new_distances = np.where(is_new, self._distances(vectors[rows], reached), np.inf)
-            order = np.hstack([distances[rows], new_distances]).argsort(axis=1, kind="stable")[:, :beam]
+            order = np.hstack([distances[rows], new_distances]).argsort(kind="stable")[:, :beam]
             for kept, new in ((found, reached), (distances, new_distances), (is_open, is_new)):
                 kept[rows] = np.take_along_axis(np.hstack([kept[rows], new]), order, axis=1)
             rows = rows[is_open[rows].any(axis=1)]

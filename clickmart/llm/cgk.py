@@ -28,12 +28,10 @@ class Walks:
         """The walks with these numbers. A number always gives the same walk."""
         steps, shape = 2 * window, (KEYS_PER_WALK, _PLACES_PER_KEY)
         randoms = [np.random.default_rng([seed, window, number]) for number in numbers]
-        return Walks(
-            window,
-            np.array([random.integers(1 << 32, size=steps, dtype=np.uint32) | 1 for random in randoms]),
-            np.array([random.integers(steps, size=shape) for random in randoms]),
-            np.array([random.integers(1 << 64, size=shape, dtype=np.uint64) | 1 for random in randoms]),
-        )
+        coins = [random.integers(1 << 32, size=steps, dtype=np.uint32) for random in randoms]
+        places = [random.integers(steps, size=shape) for random in randoms]
+        factors = [random.integers(1 << 64, size=shape, dtype=np.uint64) for random in randoms]
+        return Walks(window, np.array(coins) | 1, np.array(places), np.array(factors) | 1)
 
     def embed(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The word at each step, walk and window. A walk that has left its window reads ones."""

@@ -69,12 +69,13 @@ class PathPlan:
         allowed, missed = (1 - recall) / 2, 1.0
         while missed > allowed:
             missed *= 1 - survival(-1, 0)
-        differs = (1 - threshold) * (1 - 0.5**_SKETCH_PLANES)
+        differs, size = (1 - threshold) * (1 - 0.5**_SKETCH_PLANES), _SKETCH_HASHES
         chances = [
-            math.comb(_SKETCH_HASHES, count) * differs**count * (1 - differs) ** (_SKETCH_HASHES - count)
-            for count in range(_SKETCH_HASHES + 1)
+            math.comb(size, count) * differs**count * (1 - differs) ** (size - count)
+            for count in range(size + 1)
         ]
-        return PathPlan(parents, descendants, int(np.searchsorted(np.cumsum(chances), 1 - allowed)), seed)
+        most_differences = int(np.searchsorted(np.cumsum(chances), 1 - allowed))
+        return PathPlan(parents, descendants, most_differences, seed)
 
     def children(self) -> list[list[int]]:
         """The first splits of all runs, then the splits that follow each split."""
@@ -85,8 +86,8 @@ class PathPlan:
 
     def sign(self, sets: Ragged) -> tuple[Ragged, Ragged]:
         """Each set's token for every split, which is a MinHash value, and its sketch."""
-        splits = len(self.parents)
-        factors = np.random.default_rng([self.seed, 1]).integers(1 << 32, size=splits + _SKETCH_HASHES)
+        splits, random = len(self.parents), np.random.default_rng([self.seed, 1])
+        factors = random.integers(1 << 32, size=splits + _SKETCH_HASHES)
         minima = np.empty((len(factors), len(sets)), np.uint32)
         for block in blocks(sets.lengths, _CACHED_SHINGLES):
             part = sets.slice(block)
@@ -94,7 +95,7 @@ class PathPlan:
             for factor, row in zip(factors.astype(np.uint32) | 1, minima[:, block]):
                 np.minimum.reduceat(values * factor, starts, out=row)
         bits = mix(minima[splits:].T).astype(np.uint8)
-        planes = np.hstack([np.packbits(bits & 1 << plane, axis=1) for plane in range(_SKETCH_PLANES)])
+        planes = np.packbits(np.hstack([bits & 1 << plane for plane in range(_SKETCH_PLANES)]), 1)
         rows = np.arange(len(sets) + 1)
         tokens = minima[:splits].T.ravel().view(np.int32)
         return Ragged(tokens, rows * splits), Ragged(planes.ravel(), rows * planes.shape[1])

@@ -2,8 +2,8 @@
 
 Every window of a document is embedded by CGK walks, and bit-sampling keys look it up among windows
 of the items. A window is about as long as its item, and items beyond the longest window are covered
-by several. Each hit is verified against the whole item by exact edit distance. Words ignore case and
-punctuation.
+by several. Each hit is verified against the whole item by exact edit distance. Words ignore case
+and punctuation.
 
 The benchmark is indexed in blocks of bounded size, and each block is one pass over the corpus with
 no shuffle.
@@ -69,7 +69,8 @@ def _leaks(
     if not (0 <= max_edit_rate <= 0.3 and 0 < recall <= 0.99):
         raise ValueError("max_edit_rate can be 0.3 and recall 0.99 at most")
     items = benchmark.select("item_id", "text").distinct()
-    block_count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    [total_bytes] = items.agg(F.sum(F.octet_length("text"))).first()
+    block_count = math.ceil((total_bytes or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count))
     passes = []
     for number in range(block_count):
@@ -80,7 +81,7 @@ def _leaks(
 
 @dataclass(frozen=True)
 class _HashTables:
-    """The sorted `keys` of item windows of one length. `entries` points into `items` and `offsets`."""
+    """Sorted `keys` of item windows of one length. `entries` points into `items` and `offsets`."""
 
     walks: Walks
     keys: np.ndarray
@@ -89,7 +90,7 @@ class _HashTables:
     offsets: np.ndarray
 
     def probe(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The windows that share a key with an item's window: start, item, and offset in the item."""
+        """The windows that share a key with an item's window: start, item and offset in it."""
         size = max(_EMBEDDED_CELLS // self.walks.coins.size, 1)
         for first in range(0, len(starts), size):
             some = starts[first : first + size]
@@ -99,8 +100,8 @@ class _HashTables:
             is_hit = self.keys.take(low, mode="clip") == keys[order]
             order, low = order[is_hit], low[is_hit]
             counts = np.searchsorted(self.keys, keys[order], "right") - low
-            hits = np.repeat(order % len(some), counts) * len(self.items) + self.entries[ranges(low, counts)]
-            hits.sort()
+            window, entry = np.repeat(order % len(some), counts), self.entries[ranges(low, counts)]
+            hits = np.sort(window * len(self.items) + entry)
             window, entry = np.divmod(hits[run_starts(hits)], len(self.items))
             yield some[window], self.items[entry], self.offsets[entry]
 
@@ -139,15 +140,15 @@ class ItemIndex:
 
     def _matches(self, texts: Ragged, tables: list[_HashTables]) -> np.ndarray:
         """Rows of text, item, edits, first word and end."""
-        matches = []
-        for (row, item), hits in groupby(sorted(self._candidates(texts, tables)), lambda hit: hit[:2]):
+        matches, candidates = [], sorted(self._candidates(texts, tables))
+        for (row, item), hits in groupby(candidates, lambda hit: hit[:2]):
             pattern, slack, regions = self._words[item], 2 * self._allowed[item] + 1, []
             for *_, start in hits:
                 if not regions or start - slack > regions[-1][1]:
                     regions.append([max(start - slack, 0), 0])
                 regions[-1][1] = start + len(pattern) + slack
-            spans = [(closest_span(pattern, texts[row][first:end]), first) for first, end in regions]
-            best = min((edits, first + start, first + end) for (edits, start, end), first in spans)
+            spans = [(at, closest_span(pattern, texts[row][at:end])) for at, end in regions]
+            best = min((edits, at + start, at + end) for at, (edits, start, end) in spans)
             if best[0] <= self._allowed[item]:
                 matches.append((row, item, *best))
         return np.array(matches, np.int64).reshape(-1, 5)
@@ -168,8 +169,9 @@ class ItemIndex:
             window, is_worth_it = table.walks.window, padded.values[:count] != 0
             edits = min(int(self._rate * window) + 1, self._allowed[table.items].max())
             for width, before in known_before.items():
-                if (grams := window - width + 1) > width * edits:
-                    is_worth_it &= before[grams : grams + count] - before[:count] >= int(grams - width * edits)
+                grams = window - width + 1
+                if (fewest := int(grams - width * edits)) > 0:
+                    is_worth_it &= before[grams : grams + count] - before[:count] >= fewest
             for starts, items, offsets in table.probe(padded.values, np.flatnonzero(is_worth_it)):
                 rows = padded.owner_of(starts)
                 item_starts = starts - padded.offsets[rows] - offsets
@@ -203,10 +205,12 @@ class ItemIndex:
         lengths = self._words.lengths[items]
         spare = lengths - window
         counts = np.minimum(spare + 1, _WINDOWS_PER_ITEM_LENGTH * -(-lengths // window))
-        offsets = ranges(0, counts) * np.repeat(spare, counts) // np.repeat((counts - 1).clip(1), counts)
+        gaps = np.repeat((counts - 1).clip(1), counts)
+        offsets = ranges(0, counts) * np.repeat(spare, counts) // gaps
         items, walks = np.repeat(items, counts), Walks.numbered(window, numbers, self._seed)
         starts = self._words.offsets[items] + offsets
         parts = np.array_split(starts, 1 + len(starts) * walks.coins.size // _EMBEDDED_CELLS)
         keys = np.hstack([walks.keys(self._words.values, part) for part in parts]).ravel()
         order = np.argsort(keys)
-        return _HashTables(walks, keys[order], (order % len(items)).astype(np.int32), items, offsets)
+        entries = (order % len(items)).astype(np.int32)
+        return _HashTables(walks, keys[order], entries, items, offsets)

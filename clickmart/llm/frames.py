@@ -30,7 +30,7 @@ def document_key() -> Column:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's partition count. Naming it keeps small rows that cost much from being merged."""
+    """The session's partition count. Naming it keeps small but costly partitions apart."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

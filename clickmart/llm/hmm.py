@@ -50,7 +50,8 @@ class HiddenMarkovModel:
         advance = np.column_stack([self.transitions, np.ones(len(self.start))])
         predicted = np.tile(self.start, (len(sequences), 1))
         for step, count in enumerate(running.tolist()):
-            joint = (predicted[:count] * by_symbol[sequences.values[firsts[:count] + step]]) @ advance
+            symbols = sequences.values[firsts[:count] + step]
+            joint = (predicted[:count] * by_symbol[symbols]) @ advance
             predicted = joint[:, :-1] / joint[:, -1:]
             totals[:count] += np.log10(joint[:, -1])
         return totals[np.argsort(order)]

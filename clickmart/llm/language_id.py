@@ -57,9 +57,9 @@ def identify_languages(docs: DataFrame, languages: Languages) -> DataFrame:
     """One row per row of `doc_id` and `text`, with the language `lang_pred` of the whole text.
 
     `score` (0 to 1) is the confidence among the learned languages. `bits_per_byte` and the mean
-    `phrase_bytes` say how well the winner fits at all. Ties go to the first language by name. A text
-    that is null or has no letter, or any text if no language was learned, is `und` with score 0.
-    Texts of any length are parsed whole, repeated rows get equal results, other columns are
+    `phrase_bytes` say how well the winner fits at all. Ties go to the first language by name. A
+    text that is null or has no letter, or any text if no language was learned, is `und` with score
+    0. Texts of any length are parsed whole, repeated rows get equal results, other columns are
     ignored, and no rows give no rows.
     """
     return _identified(docs.select("doc_id", "text"), languages)

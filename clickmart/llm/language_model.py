@@ -97,7 +97,8 @@ def train_language_model(
     rates = np.concatenate([ending_tokens, frequent.counts[: frequent.own]]) + 1 / ENDINGS
     rates /= rates.sum()
 
-    own = FrequentTokens(frequent.tokens[: frequent.own], frequent.counts[: frequent.own], frequent.own)
+    head = slice(frequent.own)
+    own = FrequentTokens(frequent.tokens[head], frequent.counts[head], frequent.own)
 
     def encode(texts: pa.Array) -> Columns:
         tokens = tokenize(texts)
@@ -116,7 +117,7 @@ def train_language_model(
 
 
 def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of `doc_id` and `text`, with `score`, the log10 probability of the whole text.
+    """One row per row of `doc_id` and `text`, with the text's log10 probability as `score`.
 
     Also returns `n_tokens`, `n_known` (those seen in training), `train_tokens`, and `base_score`,
     the log10 probability under a unigram model that adds 0.5 to every count. A null or empty text
@@ -220,8 +221,9 @@ def _summarize(
     tokens, token_counts = head["token"].to_numpy(), head["count"].to_numpy()
     own = min(most_own, int((token_counts >= _FEWEST_FOR_OWN_SYMBOL).sum()))
     own_endings = tokens[:own] % ENDINGS
+    own_counts = np.bincount(own_endings, token_counts[:own], ENDINGS)
     return (
         FrequentTokens(pd.Index(tokens), token_counts, own),
-        np.bincount(endings, counts, ENDINGS) - np.bincount(own_endings, token_counts[:own], ENDINGS),
+        np.bincount(endings, counts, ENDINGS) - own_counts,
         np.bincount(endings, types, ENDINGS) - np.bincount(own_endings, minlength=ENDINGS),
     )

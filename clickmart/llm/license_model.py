@@ -1,4 +1,4 @@
-"""Multinomial logistic regression on sparse word n-grams, which names a paragraph's licence family."""
+"""Multinomial logistic regression on sparse word n-grams, from paragraph to licence family."""
 
 import random
 from dataclasses import dataclass, replace
@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 
 from clickmart.llm.adam import Adam
-from clickmart.llm.arrays import GOLDEN_RATIO, Ragged, ngram_hashes, run_starts, softmax
+from clickmart.llm.arrays import GOLDEN_RATIO, Ragged, ngram_hashes, offsets_of, run_starts, softmax
 from clickmart.llm.license_texts import NAMES, NEAR_MISSES, NOTICES, OTHER_NAMES, SENTENCES
 from clickmart.llm.text import split_words
 
@@ -18,6 +18,7 @@ CLASSES = ("none", "unknown", *NAMES)
 _LONGEST_GRAM = 3
 _EXAMPLES_PER_FAMILY = 120
 _STEPS, _RATE, _PENALTY = 80, 0.2, 2e-5
+_CONFIDENCES = (0.5, 0.6, 0.7, 0.8, 0.9)
 # A part of a template confirms it only if the paragraph has at least this many n-grams.
 _FEWEST_GRAMS = 18
 
@@ -65,7 +66,7 @@ class LicenseModel:
         """How much of a class's closest template the words hold, or of the words the template."""
         grams = _grams(words)
         size = max(len(grams), _FEWEST_GRAMS)
-        shares = (len(grams & template) / min(len(template), size) for template in self.templates[kind])
+        shares = (len(grams & each) / min(len(each), size) for each in self.templates[kind])
         return max(shares, default=0.0)
 
 
@@ -75,33 +76,49 @@ def fit_license_model(ordinary: list[str], seed: int) -> LicenseModel:
     The second set names unknown licences that the first lacks. It fixes the temperature of the
     probabilities, and then the confidence below which a family is reported as unknown.
     """
-    chance = random.Random(seed)
-    wordings = [[*NAMES.get(name, []), *NOTICES.get(name, [])] for name in CLASSES]
-    phrases = [sentence.format(name) for sentence in SENTENCES for name in sum(NAMES.values(), OTHER_NAMES[::2])]
-    grams = sorted(frozenset().union(*_gram_sets(sum(wordings, phrases))))
-    templates = [_gram_sets([text.removeprefix("the ").removeprefix("a ") for text in texts]) for texts in wordings]
-    model = LicenseModel(pd.Index(grams, np.uint64), np.zeros((len(grams) + 1, len(CLASSES)), np.float32), templates)
-
-    paragraphs, classes = _examples(ordinary[::2], OTHER_NAMES[::2], chance)
+    chance, model = random.Random(seed), _untrained(OTHER_NAMES[::2])
+    _train(model, *_examples(ordinary[::2], OTHER_NAMES[::2], chance))
+    return _calibrated(model, *_examples(ordinary[1::2], OTHER_NAMES[1::2], chance))
+
+
+def _untrained(other_names: list[str]) -> LicenseModel:
+    """The features are the n-grams of the notices, so other words add no noise to a paragraph."""
+    wordings = [[*NAMES.get(family, []), *NOTICES.get(family, [])] for family in CLASSES]
+    names = sum(NAMES.values(), other_names)
+    phrases = [sentence.format(name) for sentence in SENTENCES for name in names]
+    grams = pd.Index(sorted(frozenset().union(*_gram_sets(sum(wordings, phrases)))), np.uint64)
+    templates = [
+        _gram_sets([text.removeprefix("the ").removeprefix("a ") for text in texts])
+        for texts in wordings
+    ]
+    return LicenseModel(grams, np.zeros((len(grams) + 1, len(CLASSES)), np.float32), templates)
+
+
+def _train(model: LicenseModel, paragraphs: Ragged, classes: np.ndarray) -> None:
     features, optimizer = model.features(paragraphs), Adam([model.weights], _RATE)
-    order = np.argsort(features.values)
-    users = Ragged(features.owners[order], np.searchsorted(features.values[order], np.arange(len(grams) + 1)))
+    uses = np.bincount(features.values, minlength=len(model.grams))
+    users = Ragged(features.owners[np.argsort(features.values)], offsets_of(uses))
+    targets = np.eye(len(CLASSES))[classes]
     for _ in range(_STEPS):
-        errors = (softmax(model.logits(features)) - (classes[:, None] == np.arange(len(CLASSES)))) / len(classes)
+        errors = (softmax(model.logits(features)) - targets) / len(classes)
         gradient = users.sums(errors[users.values]) + _PENALTY * model.weights[:-1]
         optimizer.step([np.vstack([gradient, errors.sum(axis=0)])])
 
-    paragraphs, classes = _examples(ordinary[1::2], OTHER_NAMES[1::2], chance)
+
+def _calibrated(model: LicenseModel, paragraphs: Ragged, classes: np.ndarray) -> LicenseModel:
     logits = model.logits(model.features(paragraphs)).astype(np.float64)
-    sharpness = max(
-        np.geomspace(0.5, 2, 9).tolist(),
-        key=lambda factor: np.log(softmax(factor * logits)[np.arange(len(classes)), classes]).sum(),
-    )
-    options = [replace(model, weights=sharpness * model.weights, min_confidence=tenths / 10) for tenths in range(5, 10)]
+
+    def log_likelihood(factor: float) -> float:
+        return np.log(softmax(factor * logits)[np.arange(len(classes)), classes]).sum()
+
+    weights = model.weights * max(np.geomspace(0.5, 2, 9).tolist(), key=log_likelihood)
+    options = [replace(model, weights=weights, min_confidence=each) for each in _CONFIDENCES]
     return max(options, key=lambda option: (option.classify(paragraphs)[0] == classes).sum())
 
 
-def _examples(ordinary: list[str], other_names: list[str], chance: random.Random) -> tuple[Ragged, np.ndarray]:
+def _examples(
+    ordinary: list[str], other_names: list[str], chance: random.Random
+) -> tuple[Ragged, np.ndarray]:
     """Paragraphs with their classes. Notices come alone or amid other text, and may lack a word."""
     ordinary = ["", *ordinary, *NEAR_MISSES * 20]
     words = " ".join(ordinary).split()

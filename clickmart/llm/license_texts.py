@@ -9,7 +9,13 @@ NAMES = {
         "the Apache Software License",
         "Apache-2.0",
     ],
-    "BSD": ["the BSD License", "the 3-Clause BSD License", "BSD-2-Clause", "BSD-3-Clause", "a BSD-style license"],
+    "BSD": [
+        "the BSD License",
+        "the 3-Clause BSD License",
+        "BSD-2-Clause",
+        "BSD-3-Clause",
+        "a BSD-style license",
+    ],
     "ISC": ["the ISC License", "ISC"],
     "GPL": [
         "the GNU General Public License",
@@ -20,7 +26,13 @@ NAMES = {
         "GPLv2",
         "GPLv3",
     ],
-    "LGPL": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0", "LGPLv3"],
+    "LGPL": [
+        "the GNU Lesser General Public License",
+        "the GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+        "LGPLv3",
+    ],
     "AGPL": ["the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0", "AGPLv3"],
     "MPL": ["the Mozilla Public License", "the Mozilla Public License, v. 2.0", "MPL-2.0"],
     "CC-BY": ["CC BY", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
@@ -32,7 +44,11 @@ NAMES = {
         "CC BY-NC-ND 4.0",
         "a Creative Commons Attribution-NonCommercial License",
     ],
-    "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives License"],
+    "CC-BY-ND": [
+        "CC BY-ND",
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives License",
+    ],
     "public-domain": ["CC0", "CC0 1.0 Universal", "the Unlicense"],
     "proprietary": ["a proprietary license"],
 }

@@ -34,7 +34,8 @@ def train_license_model(
     It reads at most `sample_paragraphs` distinct paragraphs of `sample_documents` distinct texts.
     With no texts it learns from its built-in sentences alone.
     """
-    texts = sample_texts(docs.select("text", F.lit(0).alias("all")), "all", sample_documents, _SAMPLE_BYTES)
+    one_group = docs.select("text", F.lit(0).alias("all"))
+    texts = sample_texts(one_group, "all", sample_documents, _SAMPLE_BYTES)
     paragraphs = texts.select("all", F.explode(F.split("text", "\n")).alias("text"))
     ordinary = paragraphs.where(~F.col("text").rlike(_LEGAL_WORDS)).distinct()
     chosen = first_per_group(ordinary, "all", sample_paragraphs, F.xxhash64("text"))

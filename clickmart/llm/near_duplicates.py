@@ -60,9 +60,10 @@ def link_near_duplicates(
 
     Two documents are linked if the Jaccard similarity of their sets of lower-cased, white-space
     separated shingles is `threshold` or more. Every link is verified on the whole sets, and each
-    true link is found with probability `recall` at least. `n_links` counts the other rows that a row
-    is linked to, copies included. A class is a connected group: `class_id` is its lowest `doc_id`,
-    `class_size` its number of rows, and `is_first` marks its lowest row. `key` is `row_key()`.
+    true link is found with probability `recall` at least. `n_links` counts the other rows that a
+    row is linked to, copies included. A class is a connected group: `class_id` is its lowest
+    `doc_id`, `class_size` its number of rows, and `is_first` marks its lowest row. `key` is
+    `row_key()`.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts are all linked.
     Texts of any length count whole. Repeated rows are copies that share all results, `is_first`
@@ -91,12 +92,12 @@ def link_near_duplicates(
         loaded = suspects.join(needed.dropDuplicates(["node"]), "node")
         links = scratch.save(_verified(loaded, plan, threshold, shingle_words))
         roots = connected_components(links.select("node", "neighbour"))
-        linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
-        return materialize(_classes(docs, sets, linked, scratch))
+        totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+        return materialize(_classes(docs, sets, totals.join(roots, "node", "left"), scratch))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep one row, the lowest `doc_id`, of each class of `link_near_duplicates`. All columns stay."""
+    """Keep one row, the first, of each class of `link_near_duplicates`. All columns stay."""
     classes = link_near_duplicates(docs, **options).where("class_size > 1")
     verdicts = classes.groupBy("key", F.col("is_first").alias("keep_one")).count()
     return drop_rows(docs, row_key(), verdicts.where("NOT keep_one OR count > 1"))
@@ -114,7 +115,7 @@ def _text_key() -> Column:
 def _leaves(
     sets: DataFrame, plan: PathPlan, bucket_size: int, depth: int, scratch: Scratch
 ) -> DataFrame:
-    """Each `node` in each `bucket` that is split no further, and that bucket's number of `blocks`."""
+    """Each `node` in each `bucket` that is split no further, with its number of `blocks`."""
     children = constant_array(plan.children(), "array<int>")
     descendants = constant_array(plan.descendants, "int")
     # `tokens` holds four bytes for each split below the row's own.
@@ -157,7 +158,8 @@ def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:
         leaves.groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "blocks"))).alias("leaves"))
         .join(sets.select("node", "copies", "sketch"), "node")
-        .select("*", F.col("leaves.bucket").alias("buckets"), F.posexplode("leaves").alias("at", "leaf"))
+        .withColumn("buckets", F.col("leaves.bucket"))
+        .select("*", F.posexplode("leaves").alias("at", "leaf"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.blocks") - 1)))
         .select(
             F.xxhash64("leaf.bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
@@ -204,7 +206,7 @@ def _screened(tiles: DataFrame, plan: PathPlan) -> DataFrame:
 
 
 def _verified(tiles: DataFrame, plan: PathPlan, threshold: float, shingle_words: int) -> DataFrame:
-    """Per tile and linked `node`: its `links` there, and the lowest `neighbour` it is connected to."""
+    """Per tile and linked `node`: its `links` there, and the lowest connected `neighbour`."""
 
     def verify(batch: pa.RecordBatch, slices: list[slice]) -> pa.RecordBatch:
         copies, sizes = batch["copies"].to_numpy(), pc.binary_length(batch["text"]).fill_null(0)
@@ -216,12 +218,15 @@ def _verified(tiles: DataFrame, plan: PathPlan, threshold: float, shingle_words:
             for tile, left, right, pairs in _candidates(batch, slices[block], plan):
                 sets = block_sets.slice(slice(tile.start - first, tile.stop - first))
                 shared = overlaps(sets, left, right)
-                pairs &= shared / (sets.lengths[left, None] + sets.lengths[right] - shared) >= threshold
+                united = sets.lengths[left, None] + sets.lengths[right] - shared
+                pairs &= shared / united >= threshold
                 links[tile][left] += pairs @ copies[tile][right]
                 links[tile][right] += copies[tile][left] @ pairs
                 ones, others = np.nonzero(pairs)
-                neighbours[tile] = tile.start + lowest_connected(len(sets), ones, others + right.start)
-        columns = {"node": batch["node"], "neighbour": batch["node"].take(neighbours), "links": links}
+                lowest = lowest_connected(len(sets), ones, others + right.start)
+                neighbours[tile] = tile.start + lowest
+        nodes = batch["node"]
+        columns = {"node": nodes, "neighbour": nodes.take(neighbours), "links": links}
         return pa.RecordBatch.from_pydict(columns).filter(links > 0)
 
     return map_tiles(tiles, verify, "node binary, neighbour binary, links bigint", "side", "node")
@@ -237,7 +242,11 @@ def _classes(docs: DataFrame, sets: DataFrame, linked: DataFrame, scratch: Scrat
     rows = lookup(docs.select("doc_id", _text_key().alias("node")), nodes, "node")
     rows = scratch.save(rows.withColumn("key", fingerprint("doc_id", "node")).drop("node"))
     rank = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "key")
-    classes = rows.where("n_links > 0").groupBy("root").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
+    classes = (
+        rows.where("n_links > 0")
+        .groupBy("root")
+        .agg(F.min(rank).alias("first"), F.count("*").alias("size"))
+    )
     first = F.coalesce("first", rank)
     return lookup(rows, classes, "root").select(
         "doc_id",

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by cosine, with balanced posting lists (Chen et al., "SPANN", 2021).
+"""Approximate nearest neighbours by cosine, in balanced posting lists (Chen et al., SPANN, 2021).
 
 Vectors near a boundary are stored in several lists. A query finds near centroids in a graph held in
 memory, and visits the lists whose centroid is within a ratio of the nearest one's distance. That
@@ -28,7 +28,7 @@ _SAMPLED_PER_CENTROID = 8
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """All `vectors` with their `lists`, the graph, and each list's size with and without replicas."""
+    """All `vectors` with their `lists`, the graph, and list sizes with and without replicas."""
 
     vectors: DataFrame
     graph: CentroidGraph
@@ -53,20 +53,22 @@ def build_index(
     sample_vectors: int = 1 << 16,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every usable row of `vec_id` and `embedding`, in lists of about `list_size` own vectors.
+    """Index every usable row of `vec_id` and `embedding`, with a list per `list_size` vectors.
 
-    Centroids are fitted on at most `sample_vectors` vectors, eight for each at least, so beyond that
-    the lists grow. A vector is stored in up to `replicas` lists. Rows take no part if the id is null,
-    or the vector is null, zero, not of the commonest length, or has a null or non-finite component.
-    Other columns are ignored, and no rows give an index that finds nothing.
+    Centroids are fitted on at most `sample_vectors` vectors, eight for each at least, so beyond
+    that the lists grow. A vector is stored in up to `replicas` lists. Rows take no part if the id
+    is null, or the vector is null, zero, not of the commonest length, or has a null or non-finite
+    component. Other columns are ignored, and no rows give an index that finds nothing.
     """
     vectors = _usable(embeddings)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     vectors = vectors.where(F.size("embedding") == dimensions)
     sample = unit(np.unique(_matrix(_sample(vectors, count, sample_vectors), dimensions), axis=0))
-    list_count = min(math.ceil(count / list_size), math.ceil(len(sample) / _SAMPLED_PER_CENTROID))
-    graph = CentroidGraph.fit(sample if list_count else unit(np.ones((1, dimensions))), list_count or 1, seed)
+    if not len(sample):
+        sample = unit(np.ones((1, dimensions)))
+    list_count = math.ceil(min(max(count, 1) / list_size, len(sample) / _SAMPLED_PER_CENTROID))
+    graph = CentroidGraph.fit(sample, list_count, seed)
     indexed = _with_lists(vectors, dimensions, lambda block: graph.assign(block, replicas, closure))
     return VectorIndex(indexed, graph, *_list_sizes(indexed, graph))
 
@@ -74,15 +76,16 @@ def build_index(
 def tune_probing(
     index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.96, sample_queries: int = 512
 ) -> Probing:
-    """The narrowest search that finds `recall` of the true neighbours of a sample of the queries."""
+    """The narrowest search that finds `recall` of the true neighbours of sampled queries."""
     queries, dimensions = _fitting(queries, index), index.graph.centres.shape[1]
     sample = _sample(queries, queries.count(), sample_queries)
     ids, vectors = sample["vec_id"].to_numpy(), _matrix(sample, dimensions)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _in_blocks(batches, 4 * _BLOCK_ROWS):
-            asked, found, scores = _closest(ids, vectors, block["vec_id"].to_numpy(), _matrix(block, dimensions), k)
-            columns = [pa.array(asked), block["vec_id"].take(found), pa.array(scores), block["lists"].take(found)]
+            stored = block["vec_id"].to_numpy(), _matrix(block, dimensions)
+            asked, found, scores = _closest(ids, vectors, *stored, k)
+            columns = [asked, block["vec_id"].take(found), scores, block["lists"].take(found)]
             yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score", "lists"])
 
     truth = _best(index.vectors.mapInArrow(brute_force, f"{_PAIRS}, lists array<int>"), k).toArrow()
@@ -121,7 +124,9 @@ def search_index(index: VectorIndex, queries: DataFrame, k: int, probing: Probin
         for tile in tiles:
             cut = tile.stop - int(is_query[tile].sum())
             stored, asking = slice(tile.start, cut), slice(cut, tile.stop)
-            asked, found, scores = _closest(ids[asking], vectors[asking], ids[stored], vectors[stored], k)
+            asked, found, scores = _closest(
+                ids[asking], vectors[asking], ids[stored], vectors[stored], k
+            )
             results.append((ids[asking][asked], ids[stored][found], scores))
         columns = [np.concatenate(column) for column in zip(*results)]
         return pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
@@ -149,7 +154,8 @@ def _fitting(queries: DataFrame, index: VectorIndex) -> DataFrame:
 
 def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
     """At most `size` of `count` rows, by hash. Most are ruled out before the shuffle."""
-    drawn = vectors.select("*", F.pmod(F.xxhash64("*"), F.lit(1 << 62)).alias("draw"), F.lit(0).alias("all"))
+    draw = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1 << 62))
+    drawn = vectors.withColumns({"draw": draw, "all": F.lit(0)})
     likely = drawn.where(F.col("draw") / (1 << 62) * count <= 2 * size)
     return first_per_group(likely, "all", size, "draw").toArrow().sort_by("draw")
 
@@ -163,7 +169,7 @@ def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 
 def _with_lists(
-    vectors: DataFrame, dimensions: int, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    vectors: DataFrame, dimensions: int, choose: Callable[[np.ndarray], tuple[np.ndarray, ...]]
 ) -> DataFrame:
     """Save the vectors with the `lists` that `choose` marks among its candidates."""
 
@@ -186,16 +192,18 @@ def _list_sizes(rows: DataFrame, graph: CentroidGraph) -> tuple[np.ndarray, np.n
     return sizes[0], sizes[1]
 
 
-def _dealt(rows: DataFrame, own_blocks: np.ndarray, other_blocks: np.ndarray, is_query: bool) -> DataFrame:
+def _dealt(
+    rows: DataFrame, own_blocks: np.ndarray, other_blocks: np.ndarray, is_query: bool
+) -> DataFrame:
     """Put each row in one block of each of its lists, to meet every block of the other side."""
-    own_count, other_count = (
-        constant_array(counts.tolist(), "bigint")[F.col("list")] for counts in (own_blocks, other_blocks)
-    )
+    own_count = constant_array(own_blocks.tolist(), "bigint")[F.col("list")]
+    other_count = constant_array(other_blocks.tolist(), "bigint")[F.col("list")]
+    others = F.when(other_count > 0, F.sequence(F.lit(0), other_count - 1))
     pair = [F.pmod(F.xxhash64("vec_id", "embedding"), own_count), F.col("other")]
     tile = F.xxhash64("list", *(reversed(pair) if is_query else pair))
     return (
         rows.withColumn("list", F.explode("lists"))
-        .withColumn("other", F.explode(F.when(other_count > 0, F.sequence(F.lit(0), other_count - 1))))
+        .withColumn("other", F.explode(others))
         .select(tile.alias("tile"), F.lit(is_query).alias("is_query"), "vec_id", "embedding")
     )
 
@@ -217,8 +225,8 @@ def _closest(
         is_other &= rough >= np.partition(rough, -depth, axis=1)[:, [-depth]] - 1e-12
     asked, found = np.nonzero(is_other)
     parts = np.array_split(np.arange(len(asked)), 1 + len(asked) // (8 * _BLOCK_ROWS))
-    dots = np.concatenate([(queries[asked[part]] * vectors[found[part]]).sum(axis=1) for part in parts])
-    scores = dots / (query_norms[asked] * norms[found])
+    dots = [(queries[asked[part]] * vectors[found[part]]).sum(axis=1) for part in parts]
+    scores = np.concatenate(dots) / (query_norms[asked] * norms[found])
 
     order = np.lexsort((-scores, ids[found], asked))
     order = order[run_starts(asked[order]) | run_starts(ids[found[order]])]

@@ -30,7 +30,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a hidden Markov model of four fifths of the corpus."""
+    """Each document's likelihood under a hidden Markov model of four fifths of the corpus."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
     model = language_model.train_language_model(docs.where(~held_out))
     scores = language_model.score_likelihood(docs, model)
@@ -59,7 +59,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         pages = read_table(spark, data_dir, "pages")
         warc.write_archives(pages, scratch.path, datetime.now(timezone.utc))
-        headers = materialize(warc.read_archives(spark, scratch.path).drop("payload", "url", "date"))
+        records = warc.read_archives(spark, scratch.path)
+        headers = materialize(records.drop("payload", "url", "date"))
     return warc.resolve_revisits(headers).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

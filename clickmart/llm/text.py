@@ -1,4 +1,4 @@
-"""Reading texts inside tasks: in blocks that fit the processor's cache, as bytes and word hashes."""
+"""Reading texts inside tasks: in blocks of bounded size, as bytes and as word hashes."""
 
 import unicodedata
 from collections.abc import Callable, Iterator, Mapping
@@ -51,7 +51,8 @@ def map_texts(
                 kept = batch.select(names)[part]
                 if "row" in made:
                     kept = kept.take(pa.array(made.pop("row"), pa.int64()))
-                yield pa.RecordBatch.from_pydict(dict(zip(names, kept.columns)) | made, arrow_schema)
+                made.update(zip(names, kept.columns))
+                yield pa.RecordBatch.from_pydict(made, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
@@ -98,9 +99,10 @@ def respell(texts: pa.Array, rule: Callable[[str], str]) -> Ragged:
     Bytes keep their places, so the few characters whose other case has another length stay as they
     are. The rule is called once for each distinct character, not for each occurrence.
     """
-    raw = Ragged.from_bytes(pc.binary_join_element_wise(texts.cast("string").fill_null(""), "", " "))
-    table = b"".join(_respelled(bytes([code]), rule) for code in range(128)) + bytes(range(128, 256))
-    data = np.frombuffer(bytearray(raw.values).translate(table), np.uint8)
+    closed = pc.binary_join_element_wise(texts.cast("string").fill_null(""), "", " ")
+    raw = Ragged.from_bytes(closed)
+    table = b"".join(_respelled(bytes([code]), rule) for code in range(128))
+    data = np.frombuffer(bytearray(raw.values).translate(table + bytes(range(128, 256))), np.uint8)
 
     leads = np.flatnonzero(data >= 0xC0)
     widths = np.minimum(2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0), len(data) - 1 - leads)

@@ -43,10 +43,10 @@ def write_archives(
 
     Of the rows with equal payloads of `min_payload_bytes` or more, that with the largest `page_id`
     is the response and the others revisit it. Smaller payloads are all responses. Ties go to the
-    larger URL, null ranks lowest, and the repeats of a row revisit its first record. Null HTML is an
-    empty payload, a null or empty URL becomes `about:blank`, and payloads of any length are written
-    whole. Other columns are ignored. No rows give no archives. A file ends with the record that
-    takes it past `archive_bytes`.
+    larger URL, null ranks lowest, and the repeats of a row revisit its first record. Null HTML is
+    an empty payload, a null or empty URL becomes `about:blank`, and payloads of any length are
+    written whole. Other columns are ignored. No rows give no archives. A file ends with the record
+    that takes it past `archive_bytes`.
     """
     spark = pages.sparkSession
     folder = Folder(spark, path).path

@@ -56,9 +56,10 @@ def format_info(file_name: str, date: str) -> bytes:
 def format_capture(capture: dict, date: str) -> bytes:
     """A response record, or a revisit record if the capture names an `original`."""
     sha1, original = capture["sha1"], capture["original"]
+    identity = date, capture["page_id"], capture["url"], sha1, capture["copy"]
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(date, capture["page_id"], capture["url"], sha1, capture["copy"]),
+        "WARC-Record-ID": _record_id(*identity),
         "WARC-Date": date,
         "WARC-Target-URI": _target(capture["url"]),
         "WARC-Payload-Digest": _labelled(sha1),
