@@ -25,6 +25,7 @@ _FEWEST_TEXTS_PER_HASH = 3
 # The prior: few hashes are markers, and this share of the texts with a marker have label 1.
 _MARKER_ODDS, _MARKER_PURITY = 1e-4, 0.9
 _DROPOUT = 0.3
+_START_NOISE = 0.01
 _BATCH_TEXTS = 32
 _FILTER_RATE, _EMBEDDING_RATE = 0.01, 0.1
 
@@ -110,6 +111,7 @@ def fit_convnet(
         weights = _novelty(texts)
         known, marks = _markers(texts, labels, weights)
     embeddings = np.zeros((len(known) + 1, DIMENSIONS), np.float32)
+    embeddings[1:] = random.normal(0, _START_NOISE, (len(known), DIMENSIONS))
     embeddings[1:, 0] = marks
     filters = random.normal(0, 0.1, (_SPAN, filter_count, DIMENSIONS))
     filters[0, :, 0] = 1
@@ -117,7 +119,7 @@ def fit_convnet(
         known,
         embeddings,
         (filters * _filter_mask()).astype(np.float32),
-        -random.uniform(0, 1, filter_count),
+        np.tile(np.linspace(-1, 0.5, FILTERS_PER_WIDTH), len(FILTER_WIDTHS)),
         np.zeros(filter_count + 2),
     )
     if can_learn:
