@@ -25,9 +25,10 @@ class HiddenMarkovModel:
 
     @staticmethod
     def random(states: int, rates: np.ndarray, seed: int) -> "HiddenMarkovModel":
-        """A first guess: states that tend to last, and emit noisy versions of the symbol rates."""
+        """A first guess: brief and lasting states that emit noisy versions of the symbol rates."""
         random = np.random.default_rng(seed)
-        transitions = random.uniform(size=(states, states)) + 10 * states * np.eye(states)
+        staying = states * np.diag(np.geomspace(1, 10, states))
+        transitions = random.uniform(size=(states, states)) + staying
         emissions = rates * random.lognormal(size=(states, len(rates)))
         return HiddenMarkovModel(*map(_normalized, (np.ones(states), transitions, emissions)))
 

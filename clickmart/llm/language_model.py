@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import Ragged, blocks
-from clickmart.llm.frames import constant_array
+from clickmart.llm.frames import constant_array, sample_texts
 from clickmart.llm.hmm import HiddenMarkovModel
 from clickmart.llm.text import Columns, ascii_lower_case, map_texts, split_words, text_blocks
 from clickmart.sources.scratch import Scratch, materialize
@@ -32,7 +32,7 @@ _BLOCK_BYTES = 12 << 20
 _SEGMENT_TOKENS = 256
 _TOKENS_PER_RECURSION = 100_000
 _FEWEST_FOR_OWN_SYMBOL = 10
-_WARM_UP_SLICES = 6
+_START_TEXTS, _START_ITERATIONS = 2000, 40
 
 
 @dataclass(frozen=True)
@@ -80,14 +80,16 @@ def train_language_model(
     iterations: int = 2,
     own_symbols: int = 2048,
     frequent_tokens: int = 1 << 18,
+    start_bytes: int = 1 << 20,
     seed: int = 0,
 ) -> LanguageModel:
     """Count every token of every `text`, then train the states by Baum-Welch on all of them.
 
-    A first pass updates the model after each of a few slices of the corpus, which gets it away from
-    its random start cheaply. `iterations` full passes follow. Training cuts texts into segments of
-    256 tokens to bound memory. Null counts as empty, repeated rows count as often as they occur,
-    and other columns are ignored. With no rows, all endings are equally likely.
+    Each of the `iterations` is a pass over the whole corpus. They start from states that were
+    fitted to `start_bytes` of texts, as a random start takes dozens of iterations to leave behind.
+    Training cuts texts into segments of 256 tokens to bound memory. Null counts as empty, repeated
+    rows count as often as they occur, and other columns are ignored. With no rows, all endings are
+    equally likely.
     """
     if not own_symbols <= min(frequent_tokens, (1 << 16) - ENDINGS):
         raise ValueError("own_symbols must fit 16 bits and not exceed frequent_tokens")
@@ -105,14 +107,15 @@ def train_language_model(
         return {"symbols": own.symbols(tokens, own.tokens.get_indexer(tokens.values)).to_bytes()}
 
     model = HiddenMarkovModel.random(states, rates, seed)
-    sliced = docs.select(F.pmod(F.xxhash64("text"), F.lit(_WARM_UP_SLICES)).alias("slice"), "text")
+    one_group = docs.select("text", F.lit(0).alias("all"))
+    if some := sample_texts(one_group, "all", _START_TEXTS, start_bytes).toArrow().sort_by("draw"):
+        symbols = encode(some["text"].combine_chunks())["symbols"]
+        for _ in range(_START_ITERATIONS):
+            model = HiddenMarkovModel.from_counts(_batch_counts(symbols, model), rates)
     with Scratch(docs.sparkSession) as scratch:
-        encoded = scratch.save(map_texts(sliced, encode, "symbols binary"))
-        warm_up = [encoded.where(F.col("slice") == number) for number in range(_WARM_UP_SLICES)]
-        for part in [*warm_up, *[encoded] * iterations]:
-            counts = expected_counts(part, model)
-            if counts.any() or part is encoded:
-                model = HiddenMarkovModel.from_counts(counts, rates)
+        encoded = scratch.save(map_texts(docs.select("text"), encode, "symbols binary"))
+        for _ in range(iterations):
+            model = HiddenMarkovModel.from_counts(expected_counts(encoded, model), rates)
     return LanguageModel(vocabulary, frequent, ending_tokens, ending_types, model)
 
 
@@ -183,10 +186,7 @@ def expected_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
         for batch in batches:
-            raw = Ragged.from_bytes(batch["symbols"])
-            segments = Ragged(raw.values.view(np.uint16), raw.offsets // 2).cut(_SEGMENT_TOKENS)
-            for block in blocks(segments.lengths, _TOKENS_PER_RECURSION):
-                totals += model.expected_counts(segments.slice(block))
+            totals += _batch_counts(batch["symbols"], model)
         cells = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"cell": cells, "n": totals.ravel()[cells]})
 
@@ -197,6 +197,13 @@ def expected_counts(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     return counts
 
 
+def _batch_counts(symbols: pa.Array, model: HiddenMarkovModel) -> np.ndarray:
+    raw = Ragged.from_bytes(symbols)
+    segments = Ragged(raw.values.view(np.uint16), raw.offsets // 2).cut(_SEGMENT_TOKENS)
+    parts = blocks(segments.lengths, _TOKENS_PER_RECURSION)
+    return sum(model.expected_counts(segments.slice(part)) for part in parts)
+
+
 def _count(texts: pa.Array) -> Columns:
     tokens, counts = np.unique(tokenize(texts).values, return_counts=True)
     return {"token": tokens, "n": counts}
