@@ -1,6 +1,7 @@
 """The date-partitioned sales fact with one row per purchased line: full builds and increments."""
 
 from datetime import date
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from clickmart.operators.facts import sales_line_fact
 from clickmart.operators.pricing import price_carts
 from clickmart.operators.skew import not_stored
 from clickmart.operators.staging import stage_products
+from clickmart.session import run_together
 from clickmart.sources.inputs import read_input
 from clickmart.sources.scratch import Scratch
-from clickmart.sources.tables import BatchTable
+from clickmart.sources.tables import BatchTable, Table
 from clickmart.sources.warehouse import Warehouse
 
 # The event id comes last so that a day's guest purchases of one best seller can still be split.
@@ -49,13 +51,21 @@ class SalesFact:
 
     @classmethod
     def from_inputs(cls, warehouse: Warehouse, data_dir: str) -> Self:
-        """The fact, priced and keyed with the lookups in a data folder."""
+        """The fact, priced and keyed with the lookups in a data folder as they are now.
+
+        The keys are stored once in the staging layer, so that no merge works them out again.
+        """
         rates, details, locations = (
             read_input(warehouse.spark, data_dir, name)
             for name in ("exchange_rates", "product_details", "ip_locations")
         )
-        products = unique_products(stage_products(details))
-        return cls(warehouse, rates, products, unique_locations(locations))
+        products = unique_products(stage_products(details)).select("product_id", "product_key")
+        places = unique_locations(locations).select("ip_address", "location_key")
+        stores = [
+            partial(Table(warehouse.staging, "product_keys").store, products),
+            partial(Table(warehouse.staging, "location_keys").store, places),
+        ]
+        return cls(warehouse, rates, *run_together(warehouse.spark, stores))
 
     def rebuild(self, purchases: DataFrame) -> int:
         """Replace the fact with the lines of these purchases and return their number."""

@@ -1,5 +1,8 @@
 """File-system calls that work wherever Spark can read: local disk, HDFS or an object store."""
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -21,13 +24,39 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def arrow_uri(self) -> str:
+        """The folder as `pyarrow.fs` names it, for tasks that open files themselves."""
+        scheme, _, rest = self.path.partition(":")
+        return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._system.mkdirs(self._location)
+
+    def has_file(self, name: str) -> bool:
+        """Whether this is the plain relative path of a file below the folder."""
+        is_plain = "\0" not in name and {"", ".", ".."}.isdisjoint(name.split("/"))
+        return is_plain and self._system.isFile(self._child(name))
+
+    def walk(self, below: str = "") -> Iterator[str]:
+        """The relative path of every file, also of those that Spark's own listing hides."""
+        for entry in self._system.listStatus(self._child(below)):
+            name = below + entry.getPath().getName()
+            yield from self.walk(f"{name}/") if entry.isDirectory() else [name]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file within the folder."""
+        if not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._system.exists(self._location)
 
-    def size(self) -> int:
-        """The bytes stored below the folder."""
-        return self._system.getContentSummary(self._location).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes stored below the folder, or in one of its files."""
+        return self._system.getContentSummary(self._child(name)).getLength()
 
     def find(self, pattern: str) -> list[str]:
         """The paths, relative to the folder, that match a glob pattern."""
@@ -44,11 +73,10 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._system.create(draft, True)
+        draft = f"{name}.draft"
+        stream = self._system.create(self._child(draft), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._child(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(draft, name)

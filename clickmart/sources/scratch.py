@@ -35,16 +35,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch(Folder):
-    """A new, uniquely named folder for intermediate tables.
+    """A new, uniquely named folder for intermediate tables, in the shared folder or in `parent`.
 
     Used as a context manager, it removes itself at the end. Otherwise it stays for the DataFrames
     that were read from it, until `removing_scratch` ends.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
         self.name = f"run_{uuid.uuid4().hex}"
-        super().__init__(spark, f"{shared_folder(spark)}/{self.name}")
+        super().__init__(spark, f"{parent or shared_folder(spark)}/{self.name}")
         _existing.add(self)
 
     def __enter__(self) -> Self:

@@ -53,10 +53,14 @@ class Namespace:
         return full_name
 
 
-def _counting_writer(rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
+def _counting_writer(
+    rows: DataFrame, uncounted: DataFrame | None = None
+) -> tuple[DataFrameWriter, Observation]:
     written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    return counted.write.format("parquet").mode("overwrite"), written
+    rows = rows.observe(written, F.count("*").alias("rows"))
+    if uncounted is not None:
+        rows = rows.unionByName(uncounted, allowMissingColumns=True)
+    return rows.write.format("parquet").mode("overwrite"), written
 
 
 def _check_entry(spark: SparkSession, name: str, folder: str) -> str | None:
@@ -73,24 +77,45 @@ def _check_entry(spark: SparkSession, name: str, folder: str) -> str | None:
     return location
 
 
+def _numbers(folder: Folder, pattern: str) -> list[int]:
+    """The last number in each matching path, in rising order."""
+    return sorted(int(re.findall(r"\d+", path)[-1]) for path in folder.find(pattern))
+
+
 def _partition_literal(folder_value: str) -> str:
     return "NULL" if folder_value == "__HIVE_DEFAULT_PARTITION__" else repr(unquote(folder_value))
 
 
 class Table:
-    """A derived table that every run rebuilds in full."""
+    """A derived table that every run rebuilds in full.
+
+    Each write goes to a new folder, `version-<n>`, and counts once its schema is filed beside it.
+    Until then the old rows stay readable, whatever becomes of the write.
+    """
 
     def __init__(self, namespace: Namespace, name: str):
         self.namespace = namespace
         self.name = f"{namespace.name}.{name}"
         self.path = f"{namespace.path}/{name}"
+        self._folder = Folder(namespace.spark, self.path)
 
     def replace(self, rows: DataFrame) -> int:
         """Write the rows in place of the old ones and return their number."""
-        self.namespace.create()
-        _check_entry(self.namespace.spark, self.name, self.path)
+        spark, schema = self.namespace.spark, rows.schema.toNullable()
+        has_entry = _check_entry(spark, self.name, self.path)
+        version = f"version-{max(self._versions(), default=0) + 1}"
         writer, written = _counting_writer(rows)
-        writer.saveAsTable(self.name, path=self.path)
+        writer.save(f"{self.path}/{version}")
+        self._folder.write_text(f"{version}.json", schema.json())
+
+        location = {"path": f"{self.path}/{version}"}
+        if has_entry and spark.table(self.name).schema == schema:
+            spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", location)
+        else:
+            self.namespace.create()
+            spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            create = f"CREATE TABLE {self.name} ({schema.toDDL()}) USING parquet LOCATION :path"
+            spark.sql(create, location)
         count = written.get["rows"]
         log.info("%s: %d rows", self.name, count)
         return count
@@ -101,11 +126,15 @@ class Table:
         return self.read()
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        spark = self.namespace.spark
-        if _check_entry(spark, self.name, self.path):
-            return spark.table(self.name)
-        return spark.read.parquet(self.path)
+        """The rows stored now. Later writes do not show."""
+        if not (versions := self._versions()):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        version = f"version-{versions[-1]}"
+        schema = StructType.fromJson(json.loads(self._folder.read_text(f"{version}.json")))
+        return self.namespace.spark.read.schema(schema).parquet(f"{self.path}/{version}")
+
+    def _versions(self) -> list[int]:
+        return _numbers(self._folder, "version-*.json")
 
 
 class BatchTable:
@@ -113,25 +142,38 @@ class BatchTable:
 
     A plain Parquet append can be cut short halfway. Here every write goes to a folder of its own,
     `generation-<g>/batch=<n>`, and counts once its schema is filed under `_commits`. Appends extend
-    the current generation; `replace` starts a new one and leaves the old one readable.
+    the current generation; `replace` starts a new one and leaves the old one readable. So does an
+    append to a table of `compact_after` batches, which folds them into one.
 
     A caller that numbers its own batches, such as a stream, can repeat a write safely: a number
     that is already stored is skipped.
     """
 
-    def __init__(self, namespace: Namespace, name: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        partition_by: Sequence[str] = (),
+        compact_after: int = 512,
+    ):
         self.namespace = namespace
         self.name = f"{namespace.name}.{name}"
         self.path = f"{namespace.path}/{name}"
         self._partition_by = list(partition_by)
+        self._compact_after = compact_after
         self._folder = Folder(namespace.spark, self.path)
         self._published: set[int] = set()
 
     def batches(self) -> list[int]:
         """The numbers of the batches that make up the table. The first names their generation."""
-        markers = self._folder.find("_commits/*.json")
-        stored = sorted(tuple(map(int, re.findall(r"\d+", marker))) for marker in markers)
-        return [batch for generation, batch in stored if generation == stored[-1][0]]
+        for generation in reversed(_numbers(self._folder, "generation-*")):
+            if batches := _numbers(self._folder, self._commit_file(generation, "*")):
+                return batches
+        return []
+
+    def next_batch(self) -> int:
+        """The lowest number above those of all batches that were ever stored."""
+        return max(self.batches(), default=-1) + 1
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
@@ -198,8 +240,8 @@ class BatchTable:
         return f"generation-{generation}/batch={batch}"
 
     @staticmethod
-    def _commit_file(generation: int, batch: int) -> str:
-        return f"_commits/{generation}-{batch}.json"
+    def _commit_file(generation: int, batch: int | str) -> str:
+        return f"generation-{generation}/_commits/{batch}.json"
 
     def _schema(self, batches: list[int]) -> StructType:
         latest = self._folder.read_text(self._commit_file(batches[0], batches[-1]))
@@ -214,8 +256,10 @@ class BatchTable:
             self.publish()
             return 0
         extend = extend and bool(batches)
+        folded = self.read() if extend and len(batches) >= self._compact_after else None
+        extend = extend and folded is None
         generation = batches[0] if extend else number
-        writer, written = _counting_writer(rows)
+        writer, written = _counting_writer(rows, folded)
         # Static overwrite clears all that an interrupted attempt left in this batch's folder.
         writer.option("partitionOverwriteMode", "static").partitionBy(self._partition_by)
         writer.save(f"{self.path}/{self._batch_folder(generation, number)}")
@@ -238,7 +282,7 @@ class UpsertTable:
     def __init__(
         self, namespace: Namespace, name: str, key: Sequence[str], compact_after: int = 32
     ):
-        self._changes = BatchTable(namespace, f"{name}_changes")
+        self._changes = BatchTable(namespace, f"{name}_changes", compact_after=compact_after)
         self._view = name
         self._key = list(key)
         self._compact_after = compact_after
@@ -252,7 +296,7 @@ class UpsertTable:
 
     def holds(self, batch: int) -> bool:
         """Whether this batch has been stored."""
-        return batch <= max(self._changes.batches(), default=-1)
+        return batch < self._changes.next_batch()
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -18,6 +18,7 @@ class Warehouse:
     - `staging`: raw tables under warehouse column names
     - `marts`: dimensions, facts and summaries
 
+    Jobs that both export and load pass their files through the folder `landing` beside them.
     `prefix` goes in front of the database names, so that several warehouses can share a catalog.
     """
 
@@ -26,6 +27,7 @@ class Warehouse:
             raise ValueError(f"a database prefix has only letters, digits and '_': {prefix!r}")
         self.spark = spark
         self.root = Folder(spark, root).path
+        self.landing = f"{self.root}/landing"
         self.ingest, self.raw, self.staging, self.marts = (
             Namespace(spark, prefix + layer, f"{self.root}/{layer}")
             for layer in ("ingest", "raw", "staging", "marts")

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickmart.operators.staging import stage_events
@@ -113,6 +114,18 @@ def executed_plan(rows):
     return plan.partition("== Initial Plan ==")[0]
 
 
+def counting_reads(rows, column):
+    """The rows, and an accumulator of how many values of one column are ever read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf(rows.schema[column].dataType)
+    def read(value):
+        reads.add(1)
+        return value
+
+    return rows.withColumn(column, read(column)), reads
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a while."""

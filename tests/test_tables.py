@@ -50,6 +50,26 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, warehouse):
     assert_same_rows(spark.table(table.name).select("id"), [("1",), ("2",)])
 
 
+@pytest.mark.parametrize("kind", [Table, BatchTable])
+def test_a_failed_replace_leaves_the_old_rows_readable(spark, warehouse, kind):
+    table = kind(warehouse.marts, "numbers")
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"))
+    assert table.read().count() == spark.table(table.name).count() == 3
+    table.replace(table.read().selectExpr("string(id) AS name").limit(2))
+    assert table.read().count() == spark.table(table.name).dropna(subset="name").count() == 2
+
+
+def test_appends_are_folded_so_that_few_batches_are_in_use(spark, warehouse):
+    table = BatchTable(warehouse.raw, "numbers", compact_after=2)
+    for batch in range(5):
+        assert [table.append(spark.range(batch, batch + 1), batch) for _ in range(2)] == [1, 0]
+        assert len(table.batches()) <= 2
+    assert table.append(spark.range(9), batch=1) == 0
+    assert_same_rows(spark.table(table.name).select("id"), spark.range(5))
+
+
 def test_tables_outlive_the_catalog(spark, warehouse):
     Table(warehouse.marts, "replaced").replace(spark.range(5))
     BatchTable(warehouse.marts, "appended").append(spark.range(5))
