@@ -2,26 +2,25 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import has_text
+from clickmart.operators.skew import lookup
 from clickmart.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 _ONE_TEST_ROW_IN = 5
-_VOCABULARY_SIZE = 1 << 16
+_SMOOTHING = 0.5
 
 
 def infer_product_types(products: DataFrame) -> DataFrame:
     """Each named row of `unique_products` with the type that its name's words point to.
 
     A hash of the id holds a fifth of the typed products out of training, as the 'test' `split`.
-    The model is naive Bayes over lower-case words.
+    The model is naive Bayes over all lower-case words, kept as a table of counts by word and type.
+    It chooses among the types that share a word with the name, and else takes the commonest.
     """
     known_type = F.nullif("product_type", F.lit(""))
     split = (
@@ -29,8 +28,8 @@ def infer_product_types(products: DataFrame) -> DataFrame:
         .when(F.pmod(F.xxhash64("product_id"), F.lit(_ONE_TEST_ROW_IN)) == 0, "test")
         .otherwise("train")
     )
-    is_training = F.col("split") == "train"
-    named, training_rows = Scratch(products.sparkSession).save_measured(
+    is_training, scratch = F.col("split") == "train", Scratch(products.sparkSession)
+    named, training_rows = scratch.save_measured(
         products.where(has_text("product_name")).select(
             "product_id", "product_name", known_type.alias("known_type"), split.alias("split")
         ),
@@ -39,26 +38,27 @@ def infer_product_types(products: DataFrame) -> DataFrame:
     if not training_rows:
         return named.withColumn("predicted_type", F.lit(None).cast("string"))
 
-    # The empty match at the end is a word that all names share, so the vocabulary is never empty.
-    words = RegexTokenizer(
-        inputCol="product_name",
-        outputCol="words",
-        pattern=r"[\p{L}\p{M}]+|\z",
-        gaps=False,
-        minTokenLength=0,
+    letters = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    words, kind = named.withColumn("word", F.explode(letters)), F.col("known_type").alias("type")
+    counts = scratch.save(words.where(is_training).groupBy("word", kind).count())
+    priors = named.where(is_training).groupBy(kind).agg(F.count("*").alias("products"))
+    types = priors.join(counts.groupBy("type").agg(F.sum("count").alias("words")), "type")
+    vocabulary = counts.select("word").distinct()
+
+    # Each known word costs what a word unseen in the type would, and gains back by its count.
+    asked = lookup(words.select("product_id", "word"), vocabulary, "word", how="left_semi")
+    lengths = asked.groupBy("product_id").agg(F.count("*").alias("length"))
+    gain = F.sum(F.log1p(F.col("count") / _SMOOTHING).cast("decimal(15, 12)")).alias("gain")
+    gains = lookup(asked, counts, "word").groupBy("product_id", "type").agg(gain)
+    cost = F.log(F.col("words") / _SMOOTHING + vocabulary.count())
+    score = F.log("products") + F.col("gain") - F.col("length") * cost
+    best = (
+        lookup(lookup(gains, types, "type"), lengths, "product_id")
+        .groupBy("product_id")
+        .agg(F.min_by("type", F.struct(-score, "type")).alias("predicted_type"))
     )
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="known_type", outputCol="label"),
-            words,
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-            NaiveBayes(smoothing=0.5),
-        ]
-    ).fit(named.where(is_training))
-    types, *from_name = model.stages
-    predicted = F.get(F.lit(types.labels), F.col("prediction").cast("int"))
-    classified = PipelineModel(from_name).transform(named)
-    return classified.select(*named.columns, predicted.alias("predicted_type"))
+    commonest = priors.orderBy(F.desc("products"), "type").first().type
+    return lookup(named, best, "product_id").fillna(commonest, "predicted_type")
 
 
 def held_out_accuracy(inferred: DataFrame) -> float | None:

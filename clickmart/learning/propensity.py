@@ -74,7 +74,7 @@ def _fit(examples: DataFrame) -> Column:
 def area_under_roc(scored: DataFrame) -> float:
     """How well `score` ranks the devices that `bought`: 0.5 is chance and 1 is perfect."""
     labelled = scored.select("score", F.col("bought").cast("double").alias("label"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labelled)
     log.info("purchase propensity: area under the ROC curve %.3f", area)
     return area
 

@@ -1,22 +1,23 @@
 """Products to recommend to each device, learned from what devices view one after another.
 
-A product's score for a device is the chance of moving on to it from the products the device has
-viewed, plus its share of all devices' views. The second term orders the products that no viewed
-product leads to, and so fills every list.
+The model is a Markov chain that keeps every move from one product to the next. A product's score
+for a device is the mean chance of moving on to it from the products the device has viewed, plus its
+share of all devices' views. The second term orders the products that no viewed product leads to,
+and so fills every list. The lists are exactly the best by that score.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart import kinds
 from clickmart.functions.columns import has_text
 from clickmart.functions.times import epoch_seconds
 from clickmart.operators.journeys import device_events
-from clickmart.operators.skew import lookup, repeat_rows, with_position
+from clickmart.operators.skew import lookup, ordered_chunks, repeat_rows, with_position
 from clickmart.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -26,8 +27,8 @@ _PAIR = ["device_id", "product_id"]
 # Imagined moves that lead nowhere. They keep a rarely viewed product from being sure of its links.
 _PRIOR_WEIGHT = 2
 
-# A longer history is dealt into parts of about this many products, which are ordered separately.
-_HISTORY_PART_SIZE = 10_000
+# Decimals add up the same in any order, so ties fall the same way in every run.
+_EXACT = "decimal(16, 15)"
 
 
 @dataclass(frozen=True)
@@ -40,14 +41,9 @@ class HitRates:
 
 
 class Recommender:
-    """An item-to-item model trained on the product views before `cutoff`.
+    """An item-to-item model trained on the product views before `cutoff`."""
 
-    `span` is how many products ahead in a device's history count as a move from a product, and
-    `links` how many of each product's strongest moves the model keeps. Together they make the work
-    linear in the views, also for a robot that views the whole catalog.
-    """
-
-    def __init__(self, events: DataFrame, cutoff: datetime, span: int = 5, links: int = 20):
+    def __init__(self, events: DataFrame, cutoff: datetime):
         is_past = F.col("second") < epoch_seconds(cutoff)
         self._views, seen_count = Scratch(events.sparkSession).save_measured(
             device_events(events)
@@ -66,14 +62,30 @@ class Recommender:
         shares = self._popular.select("product_id", "share")
         self._sizes = self._seen.groupBy("device_id").agg(F.count("*").alias("size"))
         self._histories = lookup(self._seen, self._sizes, "device_id")
-        self._links = lookup(_strongest_moves(self._histories, span, links), shares, "product_id")
+        self._links = materialize(lookup(_chances(self._histories), shares, "product_id"))
 
     def recommend(self, count: int = 10) -> DataFrame:
-        """Each device's best products among those that only other devices have viewed."""
-        sources = self._histories.withColumnRenamed("product_id", "source")
-        linked = lookup(sources, self._links, "source", how="inner")
-        pulls = linked.select(*_PAIR, "share", (F.col("chance") / F.col("size")).alias("pull"))
-        return materialize(self._best_unseen(self._fillers(count).unionByName(pulls), count))
+        """Each device's best products among those that only other devices have viewed.
+
+        A best seller has both many viewers and many links. So a viewed product's links are followed
+        only if they are fewer than the device's candidates, and else looked up for each candidate.
+        """
+        with Scratch(self._links.sparkSession) as scratch:
+            fillers = self._fillers(count)
+            degrees = self._links.groupBy("source").agg(F.count("*").alias("degree"))
+            viewed = self._histories.withColumnRenamed("product_id", "source")
+            sources = scratch.save(lookup(viewed, degrees, "source", how="inner"))
+            candidates = scratch.save(self._candidates(sources, self._best_unseen(fillers, count)))
+            sources = lookup(sources, candidates.groupBy("device_id").count(), "device_id")
+            followed = lookup(sources.where("degree <= count"), self._links, "source", how="inner")
+            probed = (
+                sources.where("degree > count")
+                .join(candidates, "device_id")
+                .join(self._links, ["source", "product_id"])
+            )
+            pull = (F.col("chance") / F.col("size")).cast(_EXACT).alias("pull")
+            pulls = followed.unionByName(probed).select(*_PAIR, "share", pull)
+            return materialize(self._best_unseen(fillers.unionByName(pulls), count))
 
     def hit_rates(self, recommended: DataFrame, count: int = 10) -> HitRates:
         """Judge recommendations, and the most viewed products, by the views from the cutoff on."""
@@ -88,12 +100,32 @@ class Recommender:
         log.info("recommendations: %s", rates)
         return rates
 
+    def _candidates(self, sources: DataFrame, usual: DataFrame) -> DataFrame:
+        """The `usual` products of each device, and all that could outscore the last of them.
+
+        A mean reaches that floor only if one of its terms does. Links are keyed by the magnitude of
+        their term, so the weaker ones are not even read.
+        """
+
+        def magnitude(value: Column) -> Column:
+            return F.greatest(F.floor(-F.log2(value)), F.lit(0))
+
+        term = F.col("chance") + F.col("share")
+        floors = usual.groupBy("device_id").agg(F.min("score").alias("floor"))
+        asked = lookup(sources, floors, "device_id", how="inner").withColumn(
+            "magnitude", F.explode(F.sequence(F.lit(0), magnitude(F.col("floor"))))
+        )
+        links = self._links.withColumn("magnitude", magnitude(term))
+        reached = lookup(asked, links, "source", "magnitude", how="inner")
+        strong = reached.where(term >= F.col("floor")).select(_PAIR)
+        return strong.union(usual.select(_PAIR)).distinct()
+
     def _fillers(self, count: int) -> DataFrame:
         """For each device, enough of the most viewed products that `count` of them are unseen."""
         depths = self._sizes.withColumn("depth", F.col("size") + count)
         ranks = repeat_rows(depths, times="depth", index="rank")
         fillers = lookup(ranks, self._popular, "rank", how="inner")
-        return fillers.select(*_PAIR, "share", F.lit(0.0).alias("pull"))
+        return fillers.select(*_PAIR, "share", F.lit(0).cast(_EXACT).alias("pull"))
 
     def _best_unseen(self, candidates: DataFrame, count: int) -> DataFrame:
         scored = candidates.groupBy(_PAIR).agg((F.sum("pull") + F.max("share")).alias("score"))
@@ -106,26 +138,36 @@ class Recommender:
         )
 
 
-def _strongest_moves(histories: DataFrame, span: int, links: int) -> DataFrame:
+def _moves(histories: DataFrame) -> DataFrame:
+    """Each viewed `product_id` with the `previous` one of its device.
+
+    A robot's history spans many chunks, whose first and last rows are then paired up.
+    """
+    view = F.struct("seen_at", "product_id")
+    chunks = materialize(ordered_chunks(histories, "device_id", "seen_at", "product_id"))
+    in_chunk = Window.partitionBy("chunk", "device_id").orderBy(view)
+    inner = chunks.select("size", "product_id", F.lag("product_id").over(in_chunk))
+    ends = chunks.groupBy("device_id", "size", "chunk").agg(
+        F.min(view)["product_id"].alias("first"), F.max(view)["product_id"].alias("last")
+    )
+    across = F.lag("last").over(Window.partitionBy("device_id").orderBy("chunk"))
+    moves = inner.union(ends.select("size", "first", across))
+    return moves.toDF("size", "product_id", "previous").dropna()
+
+
+def _chances(histories: DataFrame) -> DataFrame:
     """`source`, `product_id` and the `chance` of that move, counted in both directions.
 
     The more products a device has viewed, the less each of its moves says, and weighs.
     """
-    part = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("size") / _HISTORY_PART_SIZE))
-    in_order = Window.partitionBy("device_id", part).orderBy("seen_at", "product_id")
-    ahead = F.array(*[F.lead("product_id", step).over(in_order) for step in range(1, span + 1)])
-    both_ways = F.create_map("product_id", "next_id", "next_id", "product_id")
-    # Decimals add up the same in any order, so ties between moves fall the same way in every run.
-    weight = (1 / F.sqrt("size")).cast("decimal(7, 6)").alias("weight")
+    both_ways = F.create_map("product_id", "previous", "previous", "product_id")
+    weight = (1 / F.sqrt("size")).cast(_EXACT).alias("weight")
     moves = materialize(
-        histories.withColumn("ahead", ahead)
-        .select("product_id", weight, F.explode(F.array_compact("ahead")).alias("next_id"))
-        .select("weight", F.explode(both_ways).alias("source", "product_id"))
+        _moves(histories)
+        .select(weight, F.explode(both_ways).alias("source", "product_id"))
         .groupBy("source", "product_id")
         .agg(F.sum("weight").alias("weight"))
     )
     totals = moves.groupBy("source").agg(F.sum("weight").cast("double").alias("total"))
-    ranking = Window.partitionBy("source").orderBy(F.desc("weight"), "product_id")
-    strongest = moves.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= links)
     chance = F.col("weight") / (F.col("total") + _PRIOR_WEIGHT)
-    return strongest.join(totals, "source").select("source", "product_id", chance.alias("chance"))
+    return lookup(moves, totals, "source").select("source", "product_id", chance.alias("chance"))

@@ -1,6 +1,8 @@
 """The learned models beat their baselines on held-out data and never see that data."""
 
+import random
 from collections import Counter, defaultdict
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from clickmart.queries import predictions
 from clickmart.queries.common import read_events, read_unique_products
 from clickmart.queries.common_sql import DEVICE_EVENTS, EVENTS
 from clickmart.queries.predictions import CUTOFF
-from tests.support import assert_same_rows, dicts, raw_event, sql_rows, staged
+from tests.support import assert_same_rows, dicts, raw_event, settings, sql_rows, staged
 
 NOW = int(CUTOFF.timestamp())
 
@@ -31,7 +33,7 @@ def test_propensity_ranks_future_buyers_first_without_seeing_them(spark, large_d
     scores, bought = (np.array([row[name] for row in rows]) for name in ("score", "bought"))
     area = (np.sign(np.subtract.outer(scores[bought], scores[~bought])).mean() + 1) / 2
     assert area > 0.7 and 0 <= scores.min() and scores.max() <= 1
-    assert propensity.area_under_roc(scored) == pytest.approx(area, abs=0.005)
+    assert propensity.area_under_roc(scored) == pytest.approx(area, abs=1e-9)
 
     past = read_events(spark, large_dir).where(F.unix_seconds("event_at") < NOW)
     blind = propensity.purchase_propensity(past, CUTOFF)
@@ -84,6 +86,18 @@ def test_product_types_with_nothing_to_tell_apart(spark, known_type, predicted):
     assert_same_rows(inferred.select("predicted_type"), [(predicted,)] * 9)
 
 
+def test_product_types_learn_from_the_rarest_word(spark):
+    word = "translate(string({}), '0123456789', 'abcdefghij')".format
+    common, rare = word("id % 70000"), word("id div 5")
+    products = spark.range(420_500).selectExpr(
+        "string(id) AS product_id",
+        f"if(id < 420000, repeat(concat({common}, ' '), 2), concat('z', {rare})) AS product_name",
+        "if(id < 420000, string(id % 2), string(id div 5 % 2)) AS product_type",
+    )
+    inferred = product_types.infer_product_types(products).where("product_name LIKE 'z%'")
+    assert product_types.held_out_accuracy(inferred) == 1
+
+
 def viewed_products(data_dir):
     before, after = defaultdict(set), defaultdict(set)
     views = f"""SELECT device_id, product_id, t FROM {DEVICE_EVENTS}
@@ -125,6 +139,42 @@ def test_recommendations_beat_the_most_viewed_products(spark, large_dir):
     assert reported == pytest.approx((len(judged), model, baseline))
 
 
+def test_recommendations_are_the_best_of_all_products_however_histories_are_cut(spark):
+    dice, catalog = random.Random(0), [f"p{number}" for number in range(150)]
+    weights = [1 / rank for rank in range(1, 151)]
+    sizes = {f"d{number}": dice.randint(1, 6) for number in range(400)} | {"robot": 900}
+    histories = {
+        device: list(dict.fromkeys(dice.choices(catalog, weights, k=size)))
+        for device, size in sizes.items()
+    }
+    viewers, moves = Counter(chain(*histories.values())), defaultdict(Counter)
+    for history in histories.values():
+        for one, other in [*pairwise(history), *pairwise(reversed(history))]:
+            moves[one][other] += len(history) ** -0.5
+    totals = {source: targets.total() + 2 for source, targets in moves.items()}
+
+    def score(history, product):
+        pulls = [moves[source][product] / totals.get(source, 1) for source in history]
+        return viewers[product] / viewers.total() + sum(pulls) / len(history)
+
+    expected = []
+    for device, history in histories.items():
+        scores = sorted(score(history, each) for each in viewers.keys() - set(history))
+        expected += [(device, *ranked) for ranked in enumerate(scores[:-11:-1], start=1)]
+    views = [
+        raw_event(device + product, kinds.PRODUCT_VIEW, at, device_id=device, product_id=product)
+        for device, history in histories.items()
+        for at, product in enumerate(history)
+    ]
+    many_chunks = {
+        "spark.sql.shuffle.partitions": "30",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_chunks):
+        recommender = Recommender(staged(spark, views), CUTOFF)
+    assert_same_rows(recommender.recommend().drop("product_id"), expected)
+
+
 def test_a_small_catalog_gives_all_its_candidates(spark, awkward_dir):
     seen, _ = viewed_products(awkward_dir)
     offered = checked_lists(predictions.recommend_products(spark, awkward_dir), seen)
