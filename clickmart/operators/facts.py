@@ -1,5 +1,7 @@
 """Sales facts: purchased lines with their dollar price and their dimension keys."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from clickmart.functions.columns import has_text, sum_or_zero, surrogate_key
 from clickmart.functions.times import date_key, utc_date
 from clickmart.operators.dimensions import product_number
 from clickmart.operators.pricing import price_carts, purchase_rows
-from clickmart.operators.skew import lookup
+from clickmart.operators.skew import lookup, shuffle_partitions
 
 _LINE_COLUMNS = (
     "event_id",
@@ -25,6 +27,28 @@ def attach_key(rows: DataFrame, dimension: DataFrame, on: str, key: str) -> Data
     return lookup(rows, dimension.select(on, key).dropna(subset=on), on)
 
 
+def _attach_customer_key(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """All guests share the id '' and match each other's emails, so their lines are dealt out first.
+
+    Adaptive execution would not split them: it sees the size of a join's input, not of its output.
+    """
+    lanes, is_guest = shuffle_partitions(lines), F.col("customer_id") == ""
+    lane = F.when(is_guest, F.pmod(F.hash("event_id"), F.lit(lanes))).otherwise(0)
+    dealt = lines.withColumn("lane", lane)
+    every_lane = F.explode(F.sequence(F.lit(0), F.when(is_guest, lanes - 1).otherwise(0)))
+    keys = customers.select("customer_id", every_lane.alias("lane"), "customer_key")
+    return lookup(dealt, keys.dropna(subset="customer_id"), "customer_id", "lane").drop("lane")
+
+
+def _with_matches(rows: DataFrame, dimension: DataFrame, on: str, name: str) -> DataFrame:
+    matches = dimension.dropna(subset=on).groupBy(on).agg(F.count("*").alias(name))
+    return lookup(rows, matches, on).fillna(0, name)
+
+
+def _at_least_one(name: str) -> Column:
+    return F.greatest(name, F.lit(1))
+
+
 def sales_order_fact(
     events: DataFrame,
     rates: DataFrame,
@@ -43,12 +67,40 @@ def sales_order_fact(
     lines = attach_key(lines, numbered_products, "number", "product_key")
     lines = attach_key(lines, locations, "ip_address", "location_key")
     # Customers multiply rows the most, so they are joined last.
-    lines = attach_key(lines, customers, "customer_id", "customer_key")
+    lines = _attach_customer_key(lines, customers)
     # The date dimension holds every event's date, so its key needs no join.
     day = date_key(utc_date("event_at")).alias("date_key")
     return lines.select(*_LINE_COLUMNS, day, "customer_key", "product_key", "location_key")
 
 
+def sales_order_outline(
+    events: DataFrame,
+    rates: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    locations: DataFrame,
+) -> DataFrame:
+    """Enough of `sales_order_fact` to count its null keys, without multiplying any row.
+
+    A row stands for `copies` rows of the fact. A dimension's key column holds the number of its
+    matches, and is NULL where the fact's is.
+    """
+    lines = price_carts(purchase_rows(events), rates).withColumn("product_id", product_number())
+    matched = {
+        "product_key": (products, "product_id"),
+        "location_key": (locations, "ip_address"),
+        "customer_key": (customers, "customer_id"),
+    }
+    for key, (dimension, on) in matched.items():
+        lines = _with_matches(lines, dimension, on, key)
+    return lines.select(
+        "event_id",
+        date_key(utc_date("event_at")).alias("date_key"),
+        *[F.nullif(key, F.lit(0)).alias(key) for key in matched],
+        math.prod(map(_at_least_one, matched)).alias("copies"),
+    )
+
+
 def sales_line_fact(lines: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
     """The fact with exactly one row per row of `purchased_lines`.
 
@@ -84,14 +136,6 @@ def fanout_audit(
 
     The numbers are products of match counts, so the audit stays cheap when the fact explodes.
     """
-
-    def with_matches(rows: DataFrame, dimension: DataFrame, on: str, name: str) -> DataFrame:
-        matches = dimension.dropna(subset=on).groupBy(on).agg(F.count("*").alias(name))
-        return lookup(rows, matches, on).fillna(0, name)
-
-    def at_least_one(name: str) -> Column:
-        return F.greatest(name, F.lit(1))
-
     buyer = ["event_id", "customer_id", "ip_address"]
     lines = (
         purchase_rows(events)
@@ -101,17 +145,17 @@ def fanout_audit(
         .withColumn("product_id", product_number())
     )
     purchases = (
-        with_matches(lines, products, "product_id", "product_matches")
+        _with_matches(lines, products, "product_id", "product_matches")
         .groupBy(*buyer, "event_copies", "line_count")
-        .agg(F.sum(at_least_one("product_matches")).alias("product_rows"))
+        .agg(F.sum(_at_least_one("product_matches")).alias("product_rows"))
     )
-    purchases = with_matches(purchases, customers, "customer_id", "customer_matches")
-    purchases = with_matches(purchases, locations, "ip_address", "location_matches")
+    purchases = _with_matches(purchases, customers, "customer_id", "customer_matches")
+    purchases = _with_matches(purchases, locations, "ip_address", "location_matches")
     fact_rows = (
         F.col("event_copies")
         * F.col("product_rows")
-        * at_least_one("customer_matches")
-        * at_least_one("location_matches")
+        * _at_least_one("customer_matches")
+        * _at_least_one("location_matches")
     )
     return purchases.select(
         "event_id",
@@ -120,5 +164,5 @@ def fanout_audit(
         "customer_matches",
         "location_matches",
         fact_rows.alias("fact_rows"),
-        (fact_rows - at_least_one("line_count")).alias("extra_rows"),
+        (fact_rows - _at_least_one("line_count")).alias("extra_rows"),
     )

@@ -1,20 +1,18 @@
 """Graphs in the clickstream: devices joined by logins, and products joined by recommendations.
 
 Both algorithms iterate. Their progress is written to the shared scratch folder, which keeps plans
-short and means that a lost executor costs only the last few steps.
+short and means that a lost executor costs only the last step.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart import kinds
-from clickmart.functions.columns import has_text
+from clickmart.functions.columns import has_text, sum_or_zero
 from clickmart.operators.skew import lookup
 from clickmart.operators.staging import each_event_once
 from clickmart.sources.scratch import Scratch, materialize
 
-_STEPS_PER_SAVE = 3
-
 
 def _both_ends(one: str, other: str) -> Column:
     """Generator: the edge seen from each of its ends, as `node` and `neighbour`."""
@@ -98,8 +96,7 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     Returns `node`, `weight_in`, `weight_out` and `score`. A dead end, which has no outgoing edge,
     shares its score evenly among all nodes, so the scores sum to 1.
 
-    What every node gets regardless of its edges is held by one extra node, the pool, whose key is
-    NULL. A step is then a single join and sum, and no total has to be fetched between steps.
+    The dead ends' total is measured while a step is written, and enters the next as one number.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save(edges)
@@ -113,44 +110,23 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
             F.count("*"),
             F.count_if(F.col("weight_out") == 0),
         )
-        even = 1 / max(node_count, 1)
-        flows = scratch.save(_flows(edges, nodes, damping, even))
-        restart = F.when(F.isnull("node"), (1 - damping) * even).otherwise(0.0)
-
-        pool = (1 - damping + damping * dead_ends * even) * even
-        scores = nodes.select("node", F.lit(even).alias("score")).union(
-            edges.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(pool))
-        )
-        for step in range(1, steps + 1):
-            scores = (
-                lookup(flows, scores, "node")
-                .select(F.col("target").alias("node"), "factor", "score")
-                .groupBy("node")
-                .agg((F.sum(F.col("factor") * F.col("score")) + restart).alias("score"))
+        even, is_dead_end = 1 / max(node_count, 1), F.col("weight_out") == 0
+        scores, stranded = nodes.withColumn("score", F.lit(even)), dead_ends * even
+        leaving = edges.withColumnRenamed("source", "node")
+        flow = F.col("score") * F.col("weight") / F.col("weight_out")
+        for _ in range(steps):
+            received = (
+                lookup(leaving, scores, "node")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(flow).alias("received"))
             )
-            if step % _STEPS_PER_SAVE == 0:
-                scores = scratch.save(scores)
-        return materialize(nodes.join(scores, "node"))
-
-
-def _flows(edges: DataFrame, nodes: DataFrame, damping: float, even: float) -> DataFrame:
-    """The `factor` of each `node`'s score that reaches each `target` in one step."""
-    pool = F.lit(None)
-    along_edges = lookup(edges.withColumnRenamed("source", "node"), nodes, "node").select(
-        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("factor")
-    )
-    to_nodes = along_edges.union(nodes.select(pool, "node", F.lit(1.0)))
-    # Whatever reaches a dead end is due to all nodes in the next step.
-    spills = nodes.select(
-        F.col("node").alias("target"),
-        F.when(F.col("weight_out") == 0, damping * even).otherwise(0.0).alias("spill"),
-    )
-    to_pool = (
-        lookup(to_nodes, spills, "target")
-        .groupBy("node")
-        .agg(pool, F.sum(F.col("factor") * F.col("spill")))
-    )
-    return to_nodes.union(to_pool)
+            share = (1 - damping + damping * stranded) * even
+            score = share + damping * F.coalesce("received", F.lit(0.0))
+            scores, stranded = scratch.save_measured(
+                nodes.join(received, "node", "left").withColumn("score", score).drop("received"),
+                sum_or_zero(F.when(is_dead_end, F.col("score"))),
+            )
+        return materialize(scores)
 
 
 def recommendation_rank(events: DataFrame, steps: int = 20) -> DataFrame:

@@ -70,7 +70,8 @@ def key_tests(
 ) -> DataFrame:
     """Test primary keys for 'unique' and 'not_null', and required columns for 'not_null'.
 
-    Each test is a row with its number of `failures`, so a failing test never hides another.
+    Each test is a row with its number of `failures`, so a failing test never hides another. For
+    required columns, a row counts as often as its optional column `copies` says.
     """
     columns = ("model", "column_name", "test", "failures")
     results = []
@@ -81,7 +82,10 @@ def key_tests(
         }
         results.append(_measure(models[model].groupBy(key).count(), tests, columns))
     for model, names in required.items():
-        tests = {(model, name, "not_null"): F.count_if(F.isnull(name)) for name in names}
+        copies = F.col("copies") if "copies" in models[model].columns else F.lit(1)
+        tests = {
+            (model, name, "not_null"): sum_or_zero(F.when(F.isnull(name), copies)) for name in names
+        }
         results.append(_measure(models[model], tests, columns))
     return reduce(DataFrame.union, results).withColumn("passed", F.col("failures") == 0)
 
@@ -125,6 +129,13 @@ def kind_count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return counts.where(F.col("before") != F.col("after"))
 
 
+def content_digest(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows and a checksum of them that does not depend on their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38, 0)")
+    count, total = rows.agg(F.count("*"), sum_or_zero(row_hash)).first()
+    return count, f"{int(total) % (1 << 64):016x}"
+
+
 def text_totals(rows: DataFrame) -> DataFrame:
     """Control totals for each column of an all-text table, to compare a copy with its source."""
     values = rows.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()

@@ -31,7 +31,8 @@ def star_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = star.dimension_models(
         events, read_locations(spark, data_dir), read_products(spark, data_dir)
     )
-    fact = star.fact_model(events, read_rates(spark, data_dir), dims)
+    matched = dims["dim_customers"], dims["dim_products"], dims["dim_locations"]
+    fact = facts.sales_order_outline(events, read_rates(spark, data_dir), *matched)
     return star.check_keys({"stg_events": events, **dims, star.FACT: fact})
 
 

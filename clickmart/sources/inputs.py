@@ -1,16 +1,16 @@
 """The input tables: one `<name>.parquet` file or folder each, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmart import schemas
-from clickmart.sources.files import Folder, escape_glob
+from clickmart.sources.files import escape_glob
 from clickmart.sources.tables import Namespace
 
 INPUT_SCHEMAS = {
     "raw_events": schemas.RAW_EVENTS,
     "event_docs": schemas.EVENT_DOCS,
     "landing_files": schemas.LANDING_FILES,
+    "backfill_files": schemas.LANDING_FILES,
     "file_notices": schemas.FILE_NOTICES,
     "page_fetches": schemas.PAGE_FETCHES,
     "product_details": schemas.PRODUCT_DETAILS,
@@ -19,22 +19,10 @@ INPUT_SCHEMAS = {
     "exchange_rates": schemas.EXCHANGE_RATES,
 }
 
-# Tables of JSON or HTML text, which costs far more to parse than to read, and their unique keys.
-_TEXT_TABLE_KEYS = {
-    "event_docs": "line_no",
-    "landing_files": "upload_id",
-    "page_fetches": "fetch_id",
-}
-
-# The range, in bytes, of the splits that Spark cuts files into by default.
-_SMALLEST_SPLIT = 4 << 20
-_LARGEST_SPLIT = 128 << 20
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return _spread_if_needed(rows, data_dir, name)
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_input(
@@ -42,29 +30,11 @@ def stream_input(
 ) -> DataFrame:
     """An input table as a stream that follows the files added to it."""
     # A file stream takes a folder or a pattern. The braces make a pattern of a single file too.
-    rows = (
+    return (
         spark.readStream.schema(INPUT_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
     )
-    return _spread_if_needed(rows, data_dir, name)
-
-
-def _spread_if_needed(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out a text table whose scan would leave most cores idle. Others stay as read."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if name in _TEXT_TABLE_KEYS and _has_few_splits(spark, f"{data_dir}/{name}.parquet", cores):
-        return rows.repartition(cores, _TEXT_TABLE_KEYS[name])
-    return rows
-
-
-def _has_few_splits(spark: SparkSession, path: str, cores: int) -> bool:
-    bytes_per_core = Folder(spark, path).size() / cores
-    if not _SMALLEST_SPLIT <= bytes_per_core < _LARGEST_SPLIT:
-        return bytes_per_core < _SMALLEST_SPLIT
-    # In between it depends on the row groups. Counting the splits with rows reads only footers.
-    return spark.read.parquet(path).select(F.spark_partition_id()).distinct().count() <= cores / 2
 
 
 def attach_input(namespace: Namespace, data_dir: str, name: str) -> str:

@@ -7,14 +7,22 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickmart.operators import sales
+from clickmart.operators import sales, staging
 from clickmart.operators.geolocation import locate
 from clickmart.operators.skew import lookup, repeat_rows, with_latest, with_running_total
+from clickmart.plans import star
 from clickmart.queries import behaviour, documents, enrichment, models, models_sql, sales_sql
 from clickmart.queries.common import read_events
-from clickmart.sources import inputs
 from clickmart.sources.inputs import read_input
-from tests.support import assert_same_rows, executed_plan, settings, sql_rows
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    frame,
+    raw_event,
+    settings,
+    sql_rows,
+    staged,
+)
 
 # Tiny inputs would be broadcast or merged into one partition, which hides all boundary handling.
 AS_IF_LARGE = {
@@ -85,13 +93,22 @@ def test_long_baskets_are_paired_in_blocks(spark, awkward_dir):
     assert_same_rows(pairs, sql_rows(awkward_dir, sales_sql.BOUGHT_TOGETHER))
 
 
-@pytest.mark.parametrize("largest_split, is_spread", [(1 << 30, True), (1, False)])
-def test_only_a_text_table_with_few_splits_is_shuffled(
-    spark, awkward_dir, monkeypatch, largest_split, is_spread
-):
-    monkeypatch.setattr(inputs, "_SMALLEST_SPLIT", 1)
-    monkeypatch.setattr(inputs, "_LARGEST_SPLIT", largest_split)
-    assert ("Exchange" in executed_plan(read_input(spark, awkward_dir, "event_docs"))) == is_spread
+def test_reading_a_small_table_adds_no_shuffle(spark, awkward_dir):
+    assert "Exchange" not in executed_plan(read_input(spark, awkward_dir, "event_docs"))
+
+
+def test_guests_with_many_emails_spread_over_tasks(spark):
+    guests = [
+        raw_event(f"e{n}", "checkout_success", 0, user_id_db="", email_address=f"{n % 20}@example")
+        for n in range(300)
+    ]
+    events = staged(spark, guests)
+    locations = staging.stage_locations(frame(spark, "ip_locations", []))
+    products = staging.stage_products(frame(spark, "product_details", []))
+    dims = star.dimension_models(events, locations, products)
+    fact = star.fact_model(events, frame(spark, "exchange_rates", []), dims)
+    sizes = [row["count"] for row in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 20 > 4 * max(sizes)
 
 
 def test_range_lookup_is_an_equi_join(spark, awkward_dir):
