@@ -8,24 +8,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickmart.functions import json_text
-from clickmart.functions.columns import bind
 
 
 def parse_document(line: Column) -> Column:
     """A Variant array holding the document, if the line is one JSON object without repeated keys.
 
     The array's second element is the line's hash, which the parser reaches only if nothing trails
-    the object. Any other line gives NULL.
+    the object. Any other line gives NULL. A line that the parser refuses is tried again without its
+    oversized values, which the field expressions then take from the text.
     """
     seal = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))
-    return F.when(
-        line.rlike(r"\A\s*+\{"),
-        bind(
-            F.try_parse_json(sealed),
-            lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed),
-        ),
-    )
+
+    def attempt(parsed: Column, is_retry: Column) -> Column:
+        text = F.when(is_retry, json_text.without_oversized(line)).otherwise(line)
+        sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+        return F.coalesce(parsed, F.try_parse_json(sealed))
+
+    def if_sealed(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed)
+
+    parsed = F.aggregate(F.lit([False, True]), F.lit(None).cast("variant"), attempt, if_sealed)
+    return F.when(line.rlike(r"\A\s*+\{"), parsed)
 
 
 def document_value(*keys: str, as_type: str = "variant") -> Column:

@@ -16,13 +16,16 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 from clickmart.functions.columns import bind
 
 MEMBERS = MapType(StringType(), StringType())
+OVERSIZED = '{"oversized":true}'
 
 _STRING_MARK = " "
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _VALUE_END = r"\s*+[,\]}]"
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}")*+)({_NUMBER})(?={_VALUE_END})'
-_STRICT = {
+# By default the parser refuses very long strings and numbers.
+_UNLIMITED = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+_STRICT = _UNLIMITED | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
@@ -44,7 +47,7 @@ def read_value(text: Column, schema: DataType) -> Column:
 
 
 def _may_be_respelled(text: Column) -> Column:
-    return text.rlike(rf"[.-][0-9]++{_VALUE_END}")
+    return text.rlike(rf"[.eE+-][0-9]++{_VALUE_END}")
 
 
 def _quote_numbers(text: Column) -> Column:
@@ -56,6 +59,15 @@ def keep_number_spelling(text: Column) -> Column:
     return F.when(_may_be_respelled(text), _quote_numbers(text)).otherwise(text)
 
 
+def without_oversized(text: Column) -> Column:
+    """The JSON text with `OVERSIZED` for each string or number that is too long for a Variant."""
+    string = r'"(?:[^"\\]|\\.){0,1000000}+"'
+    number = r"[0-9-][0-9.eE+-]{0,500}+(?![0-9.eE+-])"
+    valid_string = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    next_long = rf'\G((?:[^"0-9-]++|{string}|{number})*+)(?:{valid_string}|{_NUMBER})'
+    return F.regexp_replace(text, next_long, f"$1{OVERSIZED}")
+
+
 def to_node(text: Column) -> Column:
     """The node for a JSON object or array. Invalid JSON stays invalid."""
     # Once escaped backslashes and quotes are spelled as code points, every quote is a delimiter.
@@ -80,17 +92,17 @@ def picked_schema(*keys: str) -> StructType:
 
 def pick(node: Column, key: str) -> Column:
     """One member of an object node, NULL if it is null or absent. Cheaper than `members`."""
-    return F.from_json(node, picked_schema(key))[key_node(key)]
+    return F.from_json(node, picked_schema(key), _UNLIMITED)[key_node(key)]
 
 
 def members(node: Column) -> Column:
     """An object node as a map from key nodes to value nodes, in written order."""
-    return F.from_json(node, MEMBERS)
+    return F.from_json(node, MEMBERS, _UNLIMITED)
 
 
 def elements(node: Column) -> Column:
     """An array node as an array of nodes."""
-    return F.from_json(node, ArrayType(StringType()))
+    return F.from_json(node, ArrayType(StringType()), _UNLIMITED)
 
 
 def is_string(node: Column) -> Column:

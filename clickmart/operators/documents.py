@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from clickmart.functions import json_text
 from clickmart.functions.columns import bind
-from clickmart.functions.documents import document_id, parse_document
+from clickmart.functions.documents import document_id, document_value, parse_document
 from clickmart.operators.skew import lookup
 
-# What identifies a line, and orders the lines of all dumps.
-LINE_KEY = ["source_file", "line_no"]
+# What identifies a line, and orders the lines of all dumps. Two dumps may share a file name, so the
+# hash of the text is part of it.
+LINE_KEY = ["source_file", "line_no", "line_hash"]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -38,22 +39,30 @@ def _is_object_with_id(line: Column) -> Column:
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
-    """Each line's `LINE_KEY` with its `event_id` or its `defect`: 'malformed' or 'repeated_key'."""
+    """Add to each line its `event_id`, Variant `document` and `field_count`, or else its `defect`.
+
+    A defect is 'malformed' or 'repeated_key'.
+    """
     defect = F.when(_is_object_with_id(F.col("doc")), "repeated_key").otherwise("malformed")
+    is_sound, fields = F.isnotnull("event_id"), document_value(as_type="map<string, variant>")
     return (
         parse_lines(lines)
         .withColumn("event_id", document_id())
-        .select(*LINE_KEY, "event_id", F.when(F.isnull("event_id"), defect).alias("defect"))
+        .select(
+            *lines.columns,
+            "event_id",
+            F.when(is_sound, document_value()).alias("document"),
+            F.when(is_sound, F.size(fields)).alias("field_count"),
+            F.when(~is_sound, defect).alias("defect"),
+        )
     )
 
 
-def rejected_lines(inspected: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The inspected lines that cannot be imported, with their `status`.
-
-    That is their defect, or 'repeated_id' if an earlier line or a `stored` document has their id.
-    """
+def repeated_lines(inspected: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The `LINE_KEY` of each line whose id an earlier line or a `stored` document has."""
+    inspected = inspected.select(*LINE_KEY, "event_id").dropna(subset="event_id")
     place = F.struct(F.lit(True).alias("is_new"), *LINE_KEY)
-    claims = inspected.dropna(subset="event_id").select("event_id", place.alias("place"))
+    claims = inspected.select("event_id", place.alias("place"))
     if stored is not None:
         before_all = F.struct(F.lit(False).alias("is_new")).alias("place")
         claims = claims.unionByName(stored.select("event_id", before_all), allowMissingColumns=True)
@@ -62,6 +71,5 @@ def rejected_lines(inspected: DataFrame, stored: DataFrame | None = None) -> Dat
         .agg(F.min("place").alias("first_place"), F.count("*").alias("claims"))
         .where(F.col("claims") > 1)
     )
-    status = F.coalesce("defect", F.when(F.col("first_place") != place, "repeated_id"))
-    judged = lookup(inspected, contested, "event_id")
-    return judged.select(*LINE_KEY, "event_id", status.alias("status")).dropna(subset="status")
+    judged = lookup(inspected, contested, "event_id", how="inner")
+    return judged.where(F.col("first_place") != place).select(LINE_KEY).distinct()

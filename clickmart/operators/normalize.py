@@ -3,36 +3,41 @@
 Each function is a projection that runs inside the scan, without a shuffle or a Python worker.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmart import schemas
+from clickmart.functions.columns import bind
 from clickmart.functions.documents import document_id, document_members, document_value, field_node
 from clickmart.functions.json_text import key_node, member_texts
 from clickmart.functions.options import cart_records, option_records
 
 
-def normalize_events(documents: DataFrame) -> DataFrame:
-    """Parsed documents in the raw event schema.
+def event_record(event_id: Column, fields: Column) -> Column:
+    """A struct in the raw event schema, from a document's id and its `document_members`.
 
     An absent key is NULL and a JSON null is '', so the two stay apart in the warehouse. Both
     arrays are always there. Keys outside the schema are dropped.
     """
-    fields = F.col("fields")
-    arrays = {name: key_node(name) for name in ("option", "cart_products")}
-    scalars = F.map_filter(fields, lambda key, _: ~key.isin(key_node("_id"), *arrays.values()))
-    split = documents.select(document_id().alias("_id"), document_members().alias("fields")).select(
-        "_id",
-        member_texts(scalars).alias("texts"),
-        *[fields[key].alias(name) for name, key in arrays.items()],
-    )
-    texts = F.col("texts")
-    return split.select(
-        "_id",
-        *[texts[key_node(name)].alias(name) for name in schemas.EVENT_TEXT_FIELDS if name != "_id"],
-        option_records(F.col("option")).alias("option"),
-        cart_records(F.col("cart_products")).alias("cart_products"),
-    )
+    option, cart = key_node("option"), key_node("cart_products")
+    scalars = F.map_filter(fields, lambda key, _: ~key.isin(key_node("_id"), option, cart))
+
+    def record(texts: Column) -> Column:
+        names = [name for name in schemas.EVENT_TEXT_FIELDS if name != "_id"]
+        return F.struct(
+            event_id.alias("_id"),
+            *[texts[key_node(name)].alias(name) for name in names],
+            bind(fields[option], option_records).alias("option"),
+            bind(fields[cart], cart_records).alias("cart_products"),
+        )
+
+    return bind(member_texts(scalars), record)
+
+
+def normalize_events(documents: DataFrame) -> DataFrame:
+    """Parsed documents as rows of `event_record`."""
+    split = documents.select(document_id().alias("_id"), document_members().alias("fields"))
+    return split.select(F.inline(F.array(event_record(F.col("_id"), F.col("fields")))))
 
 
 def normalize_lookup(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,11 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clickmart.functions.documents import document_id, document_value
-from clickmart.operators.documents import LINE_KEY, inspect_lines, parse_lines, rejected_lines
-from clickmart.session import run_together
+from clickmart.operators.documents import LINE_KEY, inspect_lines, repeated_lines
 from clickmart.sources import jsonl
 from clickmart.sources.scratch import Scratch
 from clickmart.sources.tables import BatchTable
@@ -17,27 +14,28 @@ from clickmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_IS_IMPORTED = "status = 'imported'"
+
 
 @dataclass(frozen=True)
 class ImportReport:
-    """How many lines one run added to each table."""
+    """How many lines one run imported and set aside."""
 
     imported: int
     quarantined: int
 
 
 class DocumentStore:
-    """The tables `ingest.documents` and `ingest.quarantine`.
+    """The table `ingest.dump_lines`, and its two parts `ingest.documents` and `ingest.quarantine`.
 
     A document is kept as its original line, `doc`, and as the Variant `document`, which has typed
-    values and tells null from absent. Each line ends up in exactly one of the tables, so a rerun
-    or a restart imports only the lines that are in neither.
+    values and tells null from absent. The table is partitioned by each line's `status`, so one
+    write fills both parts or neither, and a rerun imports only the lines that it lacks.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        self.documents = BatchTable(warehouse.ingest, "documents")
-        self.quarantine = BatchTable(warehouse.ingest, "quarantine")
+        self.lines = BatchTable(warehouse.ingest, "dump_lines", partition_by=["status"])
 
     def import_folder(self, folder: str) -> ImportReport:
         """Import the JSON Lines files below a folder."""
@@ -48,43 +46,41 @@ class DocumentStore:
         """Import rows of `line_no`, `doc` and, if there are several dumps, `source_file`."""
         if "source_file" not in lines.columns:
             lines = lines.select(F.lit("").alias("source_file"), "*")
-        stored = self.documents.read() if self.documents.exists() else None
+        lines, stored = lines.withColumn("line_hash", F.xxhash64("doc")), None
+        if self.lines.exists():
+            lines, stored = lines.join(self.lines.read(), LINE_KEY, "left_anti"), self.documents()
         with Scratch(self._spark) as scratch:
-            lines = self._new_lines(lines, scratch)
-            # Only keys and ids are shuffled to find the rejects. While those are few enough to
-            # broadcast, the text goes straight from the scan to its table.
-            rejected = scratch.save(rejected_lines(scratch.save(inspect_lines(lines)), stored))
-            accepted = parse_lines(lines.join(rejected, LINE_KEY, "left_anti")).select(
-                *LINE_KEY,
-                document_id().alias("event_id"),
-                "doc",
-                document_value().alias("document"),
+            # The dump is read and parsed once, and only keys are shuffled to find the repeats.
+            inspected = scratch.save(inspect_lines(lines.select(*LINE_KEY, "doc")))
+            repeats = scratch.save(repeated_lines(inspected, stored))
+            imported = Observation()
+            total = self.lines.append(
+                inspected.join(repeats.withColumn("status", F.lit("repeated_id")), LINE_KEY, "left")
+                .withColumn("status", F.coalesce("defect", "status", F.lit("imported")))
+                .drop("defect")
+                .observe(imported, F.count_if(F.expr(_IS_IMPORTED)).alias("rows"))
             )
-            writes = [
-                partial(self.documents.append, _with_field_count(accepted)),
-                partial(self.quarantine.append, _with_field_count(rejected.join(lines, LINE_KEY))),
-            ]
-            report = ImportReport(*run_together(self._spark, writes))
+        for view, condition in (("documents", _IS_IMPORTED), ("quarantine", f"NOT {_IS_IMPORTED}")):
+            query = f"SELECT * FROM {self.lines.name} WHERE {condition}"
+            self.lines.namespace.publish_view(view, query)
+        report = ImportReport(imported.get["rows"], total - imported.get["rows"])
         log.info("%s", report)
         return report
 
+    def documents(self) -> DataFrame:
+        """The imported lines."""
+        return self.lines.read().where(_IS_IMPORTED)
+
+    def quarantine(self) -> DataFrame:
+        """The other lines."""
+        return self.lines.read().where(f"NOT {_IS_IMPORTED}")
+
     def read(self) -> DataFrame:
-        """The imported documents, parsed for the operators that take documents."""
-        return parse_lines(self.documents.read().select(*LINE_KEY, "doc"))
+        """The imported documents in the form of `parse_documents`, without parsing them again."""
+        parsed = F.array("document").cast("variant").alias("parsed")
+        return self.documents().select("source_file", "line_no", "doc", parsed)
 
     def line_statuses(self) -> DataFrame:
         """What became of every line that was ever offered."""
-        imported = self.documents.read().drop("document").withColumn("status", F.lit("imported"))
-        lines = imported.unionByName(self.quarantine.read())
-        return lines.select(*LINE_KEY, "status", "event_id", "field_count")
-
-    def _new_lines(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        tables = [table for table in (self.documents, self.quarantine) if table.exists()]
-        for table in tables:
-            lines = lines.join(table.read(), LINE_KEY, "left_anti")
-        return scratch.save(lines) if tables else lines
-
-
-def _with_field_count(lines: DataFrame) -> DataFrame:
-    count = F.when(F.isnotnull("event_id"), F.size(F.json_object_keys("doc")))
-    return lines.withColumn("field_count", count)
+        lines = self.lines.read()
+        return lines.select("source_file", "line_no", "status", "event_id", "field_count")

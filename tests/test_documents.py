@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmart import schemas
+from clickmart.functions.documents import field_columns
 from clickmart.operators.normalize import normalize_events
 from clickmart.plans.importing import DocumentStore, ImportReport
 from clickmart.queries import documents as queries
@@ -17,8 +18,10 @@ from tests.plain import documents as plain
 from tests.support import (
     PowerCut,
     assert_same_rows,
+    counting_reads,
     dicts,
     dying_before_commit,
+    executed_plan,
     frame,
     settings,
     table_rows,
@@ -67,18 +70,54 @@ def test_import_keeps_types_and_tells_null_from_absent(spark, warehouse):
     store.import_lines(
         frame(spark, "event_docs", [{"line_no": i, "doc": doc} for i, doc in enumerate(texts)])
     )
-    types = store.documents.read().select(F.schema_of_variant("document"))
+    types = store.documents().select(F.schema_of_variant("document"))
     assert_same_rows(types, [("OBJECT<_id: STRING, n: BIGINT, s: STRING, z: VOID>",)])
     assert_same_rows(
-        store.quarantine.read().select("doc", "status"), [(doc, "malformed") for doc in texts[1:]]
+        store.quarantine().select("doc", "status"), [(doc, "malformed") for doc in texts[1:]]
     )
 
 
+def test_two_dumps_may_share_a_file_name(warehouse, tmp_path):
+    store = DocumentStore(warehouse)
+    for ids in ("ab", "cde"):
+        (tmp_path / ids).mkdir()
+        (tmp_path / ids / "summary.json").write_text("".join(f'{{"_id":"{n}"}}\n' for n in ids))
+        assert store.import_folder(str(tmp_path / ids)) == ImportReport(len(ids), 0)
+    assert store.import_folder(str(tmp_path / "ab")) == ImportReport(0, 0)
+    assert_same_rows(store.documents().select("event_id"), [(each,) for each in "abcde"])
+
+
+def test_import_reads_the_dump_once_and_no_reader_parses_again(spark, warehouse, awkward_dir):
+    lines, reads = counting_reads(read_input(spark, awkward_dir, "event_docs"), "doc")
+    store = DocumentStore(warehouse)
+    store.import_lines(lines)
+    assert reads.value == lines.count()
+    assert "parseJson" not in executed_plan(store.read().select(field_columns("_id")))
+
+
+def test_very_long_values_do_not_spoil_a_document(spark, warehouse):
+    texts = [
+        f'{{"_id": "a", "ip": "{"x" * 21_000_000}"}}',
+        f'{{"_id": "b", "ip": {"9" * 1001}}}',
+        f'{{"_id": "c", "ip": {"9" * 1001}, "ip": 1}}',
+        f'{{"_id": "d", "ip": 0{"9" * 1001}}}',
+    ]
+    store = DocumentStore(warehouse)
+    store.import_lines(
+        frame(spark, "event_docs", [{"line_no": i, "doc": doc} for i, doc in enumerate(texts)])
+    )
+    statuses = ["imported", "imported", "repeated_key", "malformed"]
+    assert_same_rows(store.line_statuses().select("line_no", "status"), enumerate(statuses))
+    for fields in (store.read().select(field_columns("ip")), normalize_events(store.read())):
+        assert_same_rows(fields.select(F.length("ip")), [(21_000_000,), (1001,)])
+
+
 def test_import_survives_a_stop_and_a_rerun(spark, warehouse, awkward_dir, monkeypatch):
     store, lines = DocumentStore(warehouse), read_input(spark, awkward_dir, "event_docs")
-    with dying_before_commit(monkeypatch, store.quarantine), pytest.raises(PowerCut):
+    store.import_lines(lines.where("line_no < 100"))
+    with dying_before_commit(monkeypatch, store.lines), pytest.raises(PowerCut):
         store.import_lines(lines)
-    assert store.import_lines(lines).imported == 0
+    assert store.import_lines(lines).imported > 0
     assert store.import_lines(lines) == ImportReport(0, 0)
     expected = line_statuses(table_rows(awkward_dir, "event_docs"))
     assert_same_rows(store.line_statuses().drop("source_file"), expected)
@@ -92,7 +131,7 @@ def test_folder_import_numbers_lines_across_splits(spark, warehouse, tmp_path):
     (tmp_path / "day 0.jsonl").write_text('\n{"_id":"7"}\n{"_id":"new"}')
     assert store.import_folder(str(tmp_path)) == ImportReport(1, 2)
     expected = [("day 1.jsonl", n, str(n)) for n in range(1, 901)] + [("day 0.jsonl", 3, "new")]
-    assert_same_rows(store.documents.read().select("source_file", "line_no", "event_id"), expected)
+    assert_same_rows(store.documents().select("source_file", "line_no", "event_id"), expected)
 
 
 def test_overview_shows_the_lowest_id(spark, data_dir, documents):
