@@ -1,13 +1,21 @@
-"""Finding a product page's embedded data and its heading."""
+"""Finding a product page's embedded data and its heading.
+
+Pages are scanned from left to right in whole tags, comments and text-only elements, so that what
+merely looks like markup inside one of them is passed over. Whatever is left open runs to the page's
+end, which keeps the scan linear.
+"""
 
 import html
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What follows a tag's name. A quoted attribute value may contain ">".
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>"""
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+(?:>|\z)"""
+_TAG = f"</?[A-Za-z]{_TAG_REST}"
 
 # Unicode's White_Space characters.
 _WHITE_SPACE = (
@@ -16,13 +24,23 @@ _WHITE_SPACE = (
 )
 
 
-def _element(name: str) -> str:
-    """Pattern that captures an element's content. An element left open runs to the page's end."""
-    return rf"<{name}(?=[\s/>]){_TAG_REST}(.*?)(?:</{name}(?=[\s/>])[^>]*+>|\z)"
+def _tag_start(name: str) -> str:
+    return rf"<{name}(?=[\s/>])"
+
+
+def _text_element(name: str, content: str = ".*?") -> str:
+    return rf"{_tag_start(name)}{_TAG_REST}{content}(?:{_tag_start('/' + name)}{_TAG_REST}|\z)"
+
+
+# Comments, and the elements whose content is text even where it looks like tags.
+_OPAQUE = "|".join(
+    [r"<!--.*?(?:-->|\z)", *map(_text_element, ["script", "style", "textarea", "title"])]
+)
 
 
-# One left-to-right scan for both, as a comment can hide a script and a script a comment.
-_COMMENT_OR_SCRIPT = rf"(?is)<!--.*?(?:-->|\z)|{_element('script')}"
+def _up_to(tag: str) -> str:
+    """Pattern for all that comes before the next real tag of this name."""
+    return rf"(?:[^<]++|(?!{_tag_start(tag)})(?>{_OPAQUE}|{_TAG}|<))*+"
 
 
 def script_object(page: Column, variable: str) -> Column:
@@ -30,19 +48,28 @@ def script_object(page: Column, variable: str) -> Column:
 
     The literal is cut at the first `};`, so it need not be valid JSON. NULL without such a script.
     """
-    assignment = rf"(?s)var {re.escape(variable)}\s*+=\s*+(\{{.*?\}});"
-    scripts = F.regexp_extract_all(page, F.lit(_COMMENT_OR_SCRIPT), 1)
+    next_script = rf"(?is)\G{_up_to('script')}{_text_element('script', '(.*?)')}"
+    assignment = rf"(?s)\A(?>.*?var {re.escape(variable)}\s*+=\s*+(?=\{{))(.*?\}});"
+    scripts = F.regexp_extract_all(page, F.lit(next_script), 1)
     literals = F.transform(scripts, lambda script: F.regexp_extract(script, assignment, 1))
     return F.get(F.array_remove(literals, ""), 0)
 
 
 def first_heading(page: Column) -> Column:
-    """The trimmed text of the first h1 outside comments and scripts, '' if there is none.
+    """The trimmed text of the first h1 element, '' if there is none.
 
-    Spark has no decoder for HTML entities, so the heading alone makes a trip through Python.
+    Spark has no decoder for HTML entities, so headings make a trip through Python in batches, where
+    those with an ampersand are decoded.
     """
-    visible = F.regexp_replace(page, _COMMENT_OR_SCRIPT, "")
-    content = F.regexp_extract(visible, "(?is)" + _element("h1"), 1)
-    text = F.regexp_replace(content, f"</?[A-Za-z]{_TAG_REST}", "")
-    decode_entities = F.udf(html.unescape, "string", useArrow=True)
+
+    @F.arrow_udf("string")
+    def decode_entities(texts: pa.Array) -> pa.Array:
+        has_entity = pc.match_substring(texts, "&")
+        decoded = pa.array(map(html.unescape, texts.filter(has_entity).to_pylist()), texts.type)
+        return pc.replace_with_mask(texts, has_entity, decoded)
+
+    element = rf"(?is)\A{_up_to('h1')}{_TAG}({_up_to('/h1')})"
+    text = F.regexp_replace(F.regexp_extract(page, element, 1), f"(?is){_OPAQUE}|{_TAG}", "")
+    # Python refuses to read thousands of digits. Eight are as far beyond Unicode as any more.
+    text = F.regexp_replace(text, "&#0*([0-9]{1,8})[0-9]*+", "&#$1")
     return F.btrim(decode_entities(F.coalesce(text, F.lit(""))), F.lit(_WHITE_SPACE))

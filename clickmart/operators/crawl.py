@@ -127,7 +127,8 @@ def read_attempts(fetches: DataFrame) -> DataFrame:
     """Each fetch with its page reduced to a product `name`, a `method` and `attributes`.
 
     The embedded data gives all attributes. If it has no name, the heading gives a name alone.
-    The page is dropped here, so no later step shuffles HTML.
+    `is_broken` marks embedded data that is not valid JSON. The page is dropped here, so no later
+    step shuffles HTML.
     """
     has_embedded = has_text(_embedded("name"))
     heading = F.nullif(F.col("heading"), F.lit(""))
@@ -141,6 +142,7 @@ def read_attempts(fetches: DataFrame) -> DataFrame:
             F.when(has_embedded, _embedded("name")).otherwise(heading).alias("name"),
             method.alias("method"),
             F.when(has_embedded, attributes).alias("attributes"),
+            (F.isnotnull("literal") & F.isnull("record")).alias("is_broken"),
         )
     )
 
@@ -203,11 +205,11 @@ def retry_frontier(outcomes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
 
 
 def next_requests(
-    pending: DataFrame, fetches: DataFrame, catalog_prefix: str = CATALOG_PREFIX
+    pending: DataFrame, attempts: DataFrame, catalog_prefix: str = CATALOG_PREFIX
 ) -> DataFrame:
     """What the fetcher should request next for the pending products: first tries and retries."""
-    untried = pending_products(pending, fetches).select("product_id", F.lit(1), "url")
-    frontier = retry_frontier(resolve_attempts(read_attempts(fetches), catalog_prefix))
+    untried = pending_products(pending, attempts).select("product_id", F.lit(1), "url")
+    frontier = retry_frontier(resolve_attempts(attempts, catalog_prefix))
     retries = lookup(frontier.drop("last_outcome"), pending, "product_id", how="left_semi")
     due = untried.union(retries).toDF("product_id", "round", "url")
     return candidate_urls(due, catalog_prefix)
@@ -242,14 +244,15 @@ def found_products(outcomes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
 
 
 def failed_attempts(attempts: DataFrame) -> DataFrame:
-    """The crawl's error log: each attempt that gave no product name, with the reason."""
+    """The crawl's error log: each attempt that gave no name or had broken data, with the reason."""
     status = F.col("status")
     reason = (
         F.when(status.isNull(), F.concat_ws(": ", F.lit("no response"), "error"))
+        .when(F.col("is_broken"), "embedded product data is not valid JSON")
         .when(status == _OK, "page without a product name")
         .otherwise(F.format_string("HTTP %d", status))
     )
-    return attempts.where(F.col("name").isNull()).select(
+    return attempts.where(F.col("name").isNull() | F.col("is_broken")).select(
         "fetch_id", "product_id", "round", "url", reason.alias("reason")
     )
 

@@ -2,18 +2,24 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.operators import crawl, geolocation
+from clickmart.operators.monitoring import content_digest
 from clickmart.operators.skew import lookup
+from clickmart.session import run_together
 from clickmart.sources.scratch import Scratch
 from clickmart.sources.tables import BatchTable, Table
 from clickmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What identifies a request, also across logs that each number theirs from the start.
+_REQUEST = ("fetch_id", "product_id", "round", "url")
+
 
 @dataclass(frozen=True)
 class LocationReport:
@@ -68,13 +74,17 @@ class AddressBook:
 
 
 class ProductCatalog:
-    """The tables `ingest.product_urls`, `ingest.product_details` and `ingest.crawl_failures`."""
+    """The `ingest` tables `product_urls`, `product_details`, `crawl_attempts` and `crawl_failures`.
+
+    `crawl_attempts` keeps what each response amounted to, so that no page is parsed twice.
+    """
 
     def __init__(self, warehouse: Warehouse, catalog_prefix: str = crawl.CATALOG_PREFIX):
         self._spark = warehouse.spark
         self._catalog_prefix = catalog_prefix
         self.urls = Table(warehouse.ingest, "product_urls")
         self.details = BatchTable(warehouse.ingest, "product_details")
+        self.attempts = BatchTable(warehouse.ingest, "crawl_attempts")
         self.failures = BatchTable(warehouse.ingest, "crawl_failures")
 
     def collect_urls(self, events: DataFrame) -> int:
@@ -82,8 +92,15 @@ class ProductCatalog:
         return self.urls.replace(crawl.product_urls(events))
 
     def adopt(self, earlier_details: DataFrame) -> None:
-        """Start the details, as batch 0, from the products of earlier crawls, unless they exist."""
-        self.details.append(earlier_details, batch=0)
+        """Make the products of earlier crawls the first batch of the details, unless they are.
+
+        If they have changed, the details start over, and the next crawl adds its products again.
+        """
+        if batches := self.details.batches():
+            first = self.details.read(with_batch=True).where(F.col("batch") == batches[0])
+            if content_digest(first.drop("batch")) == content_digest(earlier_details):
+                return
+        self.details.replace(earlier_details)
 
     def pending(self) -> DataFrame:
         """The products of the work list that have no details yet."""
@@ -92,20 +109,39 @@ class ProductCatalog:
 
     def next_requests(self, fetches: DataFrame) -> DataFrame:
         """What the fetcher should request next, given the responses so far."""
-        return crawl.next_requests(self.pending(), fetches, self._catalog_prefix)
+        self.read_responses(fetches)
+        return crawl.next_requests(self.pending(), self.attempts.read(), self._catalog_prefix)
+
+    def read_responses(self, fetches: DataFrame) -> int:
+        """Parse and store the responses that no earlier run has, and return their number."""
+        if self.attempts.exists():
+            request = F.struct(*_REQUEST).alias("request")
+            with Scratch(self._spark) as scratch:
+                new, count, lowest = scratch.save_measured(
+                    fetches.select(request).subtract(self.attempts.read().select(request)),
+                    F.count("*"),
+                    F.min("request.fetch_id"),
+                )
+                if not count:
+                    return 0
+                recent = fetches.where(F.col("fetch_id") >= lowest).withColumn("request", request)
+                unread = recent.join(new, "request", "left_semi").drop("request")
+                return self.attempts.append(crawl.read_attempts(unread))
+        return self.attempts.append(crawl.read_attempts(fetches))
 
     def crawl(self, events: DataFrame, fetches: DataFrame) -> CrawlReport:
         """Append the mentioned products that are not stored yet and that the responses reveal."""
-        self.collect_urls(events)
+        steps = [partial(self.collect_urls, events), partial(self.read_responses, fetches)]
+        run_together(self._spark, steps)
         wanted = self.pending().select("product_id")
         with Scratch(self._spark) as scratch:
             pending, pending_count = scratch.save_measured(wanted, F.count("*"))
             attempts = scratch.save(
-                lookup(crawl.read_attempts(fetches), pending, "product_id", how="left_semi")
+                lookup(self.attempts.read(), pending, "product_id", how="left_semi")
             )
             failures = crawl.failed_attempts(attempts)
             if self.failures.exists():
-                failures = failures.join(self.failures.read(), "fetch_id", "left_anti")
+                failures = lookup(failures, self.failures.read(), *_REQUEST, how="left_anti")
             # Failures go first: once a product is stored, a restart no longer looks at it.
             logged = self.failures.append(failures)
             outcomes = crawl.resolve_attempts(attempts, self._catalog_prefix)

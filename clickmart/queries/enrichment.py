@@ -96,8 +96,8 @@ def retry_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that would carry the crawl on, for untried products and for retries."""
-    fetches = read_input(spark, data_dir, "page_fetches")
-    return crawl.next_requests(materialize(pending_products(spark, data_dir)), fetches)
+    pending = materialize(pending_products(spark, data_dir))
+    return crawl.next_requests(pending, materialize(_attempts(spark, data_dir)))
 
 
 def crawl_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def crawl_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request that gave no product name, with the reason."""
+    """Every request that gave no product name or had broken product data, with the reason."""
     return crawl.failed_attempts(_attempts(spark, data_dir))
 
 

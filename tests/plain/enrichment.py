@@ -77,21 +77,26 @@ class Page(HTMLParser):
             self.heading += data
 
 
-def embedded(fetch):
-    """The embedded product of a served page, as text, or None."""
-    for script in Page(fetch["html"]).scripts:
+def literal(fetch):
+    """The text that a served page assigns to its product variable, or None."""
+    for script in Page(fetch["html"]).scripts if fetch["status"] == 200 else []:
         start = re.search(r"var react_data\s*=\s*(?=\{)", script)
-        literal, end, _ = script[start.end() :].partition("};") if start else ("", "", "")
+        body, end, _ = script[start.end() :].partition("};") if start else ("", "", "")
         if end:
-            data = parse_object(literal + "}", repeats_allowed=True)
-            if data is None:
-                return None
-            stated = text(data["product_id"]) if "product_id" in data else fetch["product_id"]
-            names = ("name", *schemas.PRODUCT_ATTRIBUTES)
-            return {"product_id": stated, **{name: text(data.get(name)) for name in names}}
+            return body + "}"
     return None
 
 
+def embedded(fetch):
+    """The embedded product of a served page, as text, or None."""
+    data = parse_object(literal(fetch) or "", repeats_allowed=True)
+    if data is None:
+        return None
+    stated = text(data["product_id"]) if "product_id" in data else fetch["product_id"]
+    names = ("name", *schemas.PRODUCT_ATTRIBUTES)
+    return {"product_id": stated, **{name: text(data.get(name)) for name in names}}
+
+
 def page_name(fetch):
     """(name, method) of a fetch."""
     if fetch["status"] != 200:

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from clickmart.operators.crawl import MENTION_FIELDS
+from clickmart.operators.crawl import MENTION_FIELDS, page_names
 from clickmart.plans.enrichment import AddressBook, CrawlReport, LocationReport, ProductCatalog
 from clickmart.queries import enrichment as queries
 from clickmart.queries.common import read_document_fields
@@ -15,8 +15,10 @@ from tests.plain import enrichment as plain
 from tests.support import (
     PowerCut,
     assert_same_rows,
+    counting_reads,
     dicts,
     dying_before_commit,
+    frame,
     sql_rows,
     table_rows,
 )
@@ -118,6 +120,28 @@ def test_page_names(spark, data_dir, fetches):
     assert_same_rows(queries.extract_page_names(spark, data_dir), expected)
 
 
+def test_hostile_pages_neither_raise_nor_stall(spark):
+    # Made up to upset a parser.
+    names = {
+        f"<h1>A&#{'7' * 5000};&#{'0' * 5000}66;&#x{'f' * 5000};</h1>": "A�B�",
+        "<a " * 300_000: None,
+        "<b></b>" * 300_000 + "<h1>Deep</h1>": "Deep",
+        f"<h1>Open</h1><script>{'var react_data = {' * 100_000}": "Open",
+        '<h1>A<i title="</h1>">B</i><!-- </h1> -->C</h1>D': "ABC",
+    }
+    rows = [{"fetch_id": n, "status": 200, "html": page} for n, page in enumerate(names)]
+    found = page_names(frame(spark, "page_fetches", rows)).drop("method")
+    assert_same_rows(found, enumerate(names.values()))
+
+
+def test_no_page_is_parsed_twice(spark, warehouse, awkward_dir):
+    fetches, reads = counting_reads(read_input(spark, awkward_dir, "page_fetches"), "html")
+    catalog = ProductCatalog(warehouse)
+    for log in (fetches.where("fetch_id < 100"), fetches, fetches):
+        catalog.read_responses(log)
+    assert reads.value == catalog.attempts.read().count() == fetches.count()
+
+
 def test_attempts_resolve_to_one_outcome(spark, data_dir, fetches):
     expected = [(*key, *result[:3]) for key, result in plain.outcomes(fetches).items()]
     assert_same_rows(queries.resolve_fetches(spark, data_dir), expected)
@@ -161,9 +185,14 @@ def test_run_totals(spark, data_dir, fetches):
     assert_same_rows(queries.crawl_run_totals(spark, data_dir), expected)
 
 
-def test_failure_log_gives_a_reason_for_each_attempt_without_a_name(spark, data_dir, fetches):
+def test_failure_log_has_each_attempt_without_a_name_or_with_broken_data(spark, data_dir, fetches):
+    def is_broken(fetch):
+        return plain.literal(fetch) and not plain.embedded(fetch)
+
     def reason(fetch):
         status = fetch["status"]
+        if is_broken(fetch):
+            return "embedded product data is not valid JSON"
         if status is None:
             return "no response" + (f": {fetch['error']}" if fetch["error"] else "")
         return "page without a product name" if status == 200 else f"HTTP {status}"
@@ -171,7 +200,7 @@ def test_failure_log_gives_a_reason_for_each_attempt_without_a_name(spark, data_
     expected = [
         (fetch["fetch_id"], fetch["product_id"], fetch["round"], fetch["url"], reason(fetch))
         for fetch in fetches
-        if plain.page_name(fetch)[0] is None
+        if plain.page_name(fetch)[0] is None or is_broken(fetch)
     ]
     assert_same_rows(queries.crawl_failure_log(spark, data_dir), expected)
 
