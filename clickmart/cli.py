@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmart import schemas
 from clickmart.functions.documents import field_columns
 from clickmart.operators import crawl, exploration, monitoring
-from clickmart.operators.landing import Routing
+from clickmart.operators.landing import EVENTS_TABLE, LOOKUP_TABLES, Routing
 from clickmart.plans import end_to_end, loading, star
 from clickmart.plans.enrichment import AddressBook, ProductCatalog
-from clickmart.plans.export import ExportOptions, export_events, export_lookup
+from clickmart.plans.export import ExportOptions, export_dump
 from clickmart.plans.importing import DocumentStore
+from clickmart.plans.snapshots import export_snapshot
+from clickmart.plans.transfer import export_and_load
 from clickmart.queries import (
     behaviour,
     documents,
@@ -27,8 +29,8 @@ from clickmart.queries import (
     transfer,
 )
 from clickmart.session import build_session
-from clickmart.sources import jsonl
 from clickmart.sources.files import Folder
+from clickmart.sources.inputs import read_input
 from clickmart.sources.landing import LandingFolder
 from clickmart.sources.scratch import removing_scratch
 from clickmart.sources.tables import Table
@@ -47,7 +49,6 @@ _QUERY_MODULES = (
     streams,
     predictions,
 )
-_REPORT_ROWS = 200
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -64,6 +65,23 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.prefix)
 
 
+def _export_options(args: argparse.Namespace) -> ExportOptions:
+    return ExportOptions(args.rows_per_file, args.instalments)
+
+
+def _landing_zone(warehouse: Warehouse, args: argparse.Namespace) -> LandingFolder:
+    if not Folder(warehouse.spark, args.landing).exists():
+        raise SystemExit(f"no such landing folder: {args.landing}")
+    return LandingFolder(warehouse.spark, args.landing)
+
+
+def _deliver(report: DataFrame, args: argparse.Namespace, name: str = "") -> None:
+    if args.output:
+        report.write.parquet(f"{args.output}/{name}")
+    else:
+        report.show(args.rows, truncate=False)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in named_queries().items():
@@ -74,11 +92,7 @@ def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     spark = build_session()
     with removing_scratch(spark):
-        rows = named_queries()[args.name](spark, args.data)
-        if args.output:
-            rows.write.parquet(args.output)
-        else:
-            rows.show(args.rows)
+        _deliver(named_queries()[args.name](spark, args.data), args)
 
 
 def _import(args: argparse.Namespace) -> None:
@@ -92,15 +106,16 @@ def _explore(args: argparse.Namespace) -> None:
     imported = DocumentStore(warehouse).read()
     kinds = imported.select(field_columns("collection"))
     with removing_scratch(warehouse.spark):
-        for report in (
-            exploration.overview(imported),
-            exploration.field_profile(imported),
-            exploration.time_range(imported),
-            exploration.ranked_counts(kinds, "collection", "event_count"),
-            exploration.option_shapes(imported),
-            exploration.option_label_counts(imported),
-        ):
-            report.show(_REPORT_ROWS, truncate=False)
+        reports = {
+            "overview": exploration.overview(imported),
+            "fields": exploration.field_profile(imported),
+            "time_range": exploration.time_range(imported),
+            "event_kinds": exploration.ranked_counts(kinds, "collection", "event_count"),
+            "option_shapes": exploration.option_shapes(imported),
+            "option_labels": exploration.option_label_counts(imported),
+        }
+        for name, report in reports.items():
+            _deliver(report, args, name)
 
 
 def _locate(args: argparse.Namespace) -> None:
@@ -113,7 +128,7 @@ def _locate(args: argparse.Namespace) -> None:
     else:
         book.locate(addresses, ranges)
     if args.export:
-        export_lookup(book.locations.read().select(schemas.IP_LOCATIONS.names), args.export)
+        export_snapshot(book.locations.read().select(schemas.IP_LOCATIONS.names), args.export)
 
 
 def _crawl(args: argparse.Namespace) -> None:
@@ -126,29 +141,42 @@ def _crawl(args: argparse.Namespace) -> None:
     if args.requests:
         catalog.next_requests(fetches).write.parquet(args.requests)
     if args.export:
-        export_lookup(catalog.details.read(), args.export)
+        export_snapshot(catalog.details.read(), args.export)
 
 
 def _export(args: argparse.Namespace) -> None:
     """Normalize a JSON Lines dump into all-text files, or finish an interrupted export."""
-    lines = jsonl.read_lines(build_session(), args.dump).toDF("doc")
-    export_events(lines, args.output, ExportOptions(args.rows_per_file, args.instalments))
+    export_dump(build_session(), args.dump, args.output, _export_options(args))
 
 
 def _load(args: argparse.Namespace) -> None:
     """Load the new files of a landing folder, or those that a stream of notices announces."""
     warehouse = _warehouse(args)
-    if not Folder(warehouse.spark, args.landing).exists():
-        raise SystemExit(f"no such landing folder: {args.landing}")
-    zone = LandingFolder(warehouse.spark, args.landing)
+    zone = _landing_zone(warehouse, args)
     loader = loading.RawLoader(warehouse, zone, Routing(suffix=args.suffix))
     if args.notices:
         notices = warehouse.spark.readStream.json(args.notices, schemas.FILE_NOTICES)
         load_arrivals(notices, loader, args.every).awaitTermination()
-    elif args.every:
+        return
+    loader.load_all()
+    if args.every:
         load_arrivals(zone.arrivals(), loader, args.every).awaitTermination()
-    else:
-        loader.load_all()
+
+
+def _recover(args: argparse.Namespace) -> None:
+    """Load the failed files line by line, repairing what can be and quarantining the rest."""
+    warehouse = _warehouse(args)
+    zone = _landing_zone(warehouse, args)
+    loader = loading.RawLoader(warehouse, zone, Routing(suffix=args.suffix))
+    loader.recover(loader.failed_files())
+
+
+def _transfer(args: argparse.Namespace) -> None:
+    """Export the dump and the stored lookups while loading each part as it lands."""
+    warehouse = _warehouse(args)
+    tables = {name: read_input(warehouse.spark, args.data, name) for name in LOOKUP_TABLES}
+    tables[EVENTS_TABLE] = read_input(warehouse.spark, args.data, "event_docs")
+    export_and_load(warehouse, args.landing, tables, _export_options(args))
 
 
 def _profile(args: argparse.Namespace) -> None:
@@ -156,7 +184,7 @@ def _profile(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     raw = loading.publish_sources(warehouse)
     tables = map(warehouse.spark.table, (raw.events, raw.ip_locations, raw.product_details))
-    monitoring.raw_table_profile(*tables).show(_REPORT_ROWS, truncate=False)
+    _deliver(monitoring.raw_table_profile(*tables), args)
 
 
 def _build(args: argparse.Namespace) -> None:
@@ -180,7 +208,15 @@ def _check(args: argparse.Namespace) -> int:
 def _run(args: argparse.Namespace) -> None:
     """Enrich, export, load and model in one go, from a folder of input tables."""
     warehouse = _warehouse(args)
-    end_to_end.run(warehouse, end_to_end.Sources.read(warehouse.spark, args.data))
+    sources = end_to_end.Sources.read(warehouse.spark, args.data)
+    end_to_end.run(warehouse, sources, _export_options(args))
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """Bring a published warehouse's locations and products up to date, with their models."""
+    warehouse = _warehouse(args)
+    sources = end_to_end.Sources.read(warehouse.spark, args.data)
+    end_to_end.refresh_lookups(warehouse, sources, _export_options(args))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -201,16 +237,24 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--prefix", default="", help="prefix of the database names")
         return options
 
+    def reporting(options: argparse.ArgumentParser, rows: int) -> argparse.ArgumentParser:
+        options.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+        options.add_argument("--rows", type=int, default=rows, help="rows to show otherwise")
+        return options
+
+    def exporting(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--rows-per-file", type=int, default=ExportOptions.rows_per_file)
+        options.add_argument("--instalments", type=int, help="writes to cut each export into")
+        return options
+
     command("list", _list, in_warehouse=False)
 
-    options = command("query", _query, in_warehouse=False)
+    options = reporting(command("query", _query, in_warehouse=False), rows=20)
     options.add_argument("name", choices=named_queries(), metavar="name")
     options.add_argument("data", help="folder of input tables")
-    options.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    options.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
 
     command("import", _import).add_argument("dump", help="folder of JSON Lines files")
-    command("explore", _explore)
+    reporting(command("explore", _explore), rows=200)
 
     options = command("locate", _locate)
     options.add_argument("ranges", help="Parquet table of address ranges")
@@ -223,11 +267,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--requests", help="new folder for the fetcher's next requests")
     options.add_argument("--export", help="folder to export the products to")
 
-    options = command("export", _export, in_warehouse=False)
+    options = exporting(command("export", _export, in_warehouse=False))
     options.add_argument("dump", help="folder of JSON Lines files")
     options.add_argument("output", help="folder to add the files to")
-    options.add_argument("--rows-per-file", type=int, default=ExportOptions.rows_per_file)
-    options.add_argument("--instalments", type=int, default=ExportOptions.instalments)
 
     options = command("load", _load)
     options.add_argument("landing", help="folder that holds processed/<table>/")
@@ -235,10 +277,19 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--notices", help="folder in which notices arrive as JSON Lines")
     options.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
 
-    command("profile", _profile)
+    options = command("recover", _recover)
+    options.add_argument("landing", help="folder that holds processed/<table>/")
+    options.add_argument("--suffix", default=Routing.suffix, help="ending of the files to load")
+
+    options = exporting(command("transfer", _transfer))
+    options.add_argument("data", help="folder of input tables")
+    options.add_argument("landing", help="folder to pass the files through")
+
+    reporting(command("profile", _profile), rows=200)
     command("build", _build).add_argument("--rates", help="CSV file that replaces the stored rates")
     command("check", _check)
-    command("run", _run).add_argument("data", help="folder of input tables")
+    exporting(command("run", _run)).add_argument("data", help="folder of input tables")
+    exporting(command("refresh", _refresh)).add_argument("data", help="folder of input tables")
 
     options = command("stream", _stream)
     options.add_argument("job", choices=StreamJobs.NAMES)

@@ -1,7 +1,9 @@
 """Detecting the columns and types of flat records that come without a schema.
 
 The records are maps from keys to text, in the column `record`. Exports quote every value, so a
-type is judged from the text rather than from the JSON.
+type is judged from the text rather than from the JSON. Records may have any number of keys: every
+value is stored in `record`, and `column_report` types every key. As many keys as a Parquet table
+holds well also get a typed column of their own.
 """
 
 import re
@@ -9,13 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmart.functions.columns import has_text
 
-MAX_COLUMNS = 10_000
+TYPED_COLUMNS = 500
 
 # Column types by width. Each holds all values of the one before; width 0 means "no values yet".
 _TYPES = ("string", "bigint", "double", "string")
@@ -36,31 +38,39 @@ class DetectedColumn:
         return _TYPES[self.width]
 
 
-def detect_columns(
-    records: DataFrame, known: Sequence[DetectedColumn] = (), reserved: Sequence[str] = ()
-) -> list[DetectedColumn]:
-    """The `known` columns, widened and extended to hold the records too.
-
-    Every value is read, not a sample. No column gets one of the `reserved` names.
-    """
+def _widest() -> Column:
+    """Aggregate: the width of the type that the column `value` needs."""
     value = F.col("value")
-    width = (
+    return F.max(
         F.when(~has_text(value), 0)
         .when(value.rlike(rf"{_INTEGER}\z"), 1)
         .when(value.rlike(rf"{_INTEGER}\.[0-9]++\z"), 2)
         .otherwise(3)
     )
-    widths = records.select(F.explode("record")).groupBy("key").agg(F.max(width))
+
+
+def detect_columns(
+    records: DataFrame, known: Sequence[DetectedColumn] = (), reserved: Sequence[str] = ()
+) -> list[DetectedColumn]:
+    """The `known` columns, widened to hold the records too, and columns for their new keys.
+
+    Every value is read, not a sample. New keys get columns, the commonest first, until there are
+    `TYPED_COLUMNS`. No column gets one of the `reserved` names.
+    """
     columns = {column.key: column for column in known}
+    widths = (
+        records.select(F.explode("record"))
+        .groupBy("key")
+        .agg(_widest(), F.count("*").alias("rows"))
+        .orderBy(~F.col("key").isin(list(columns)), F.desc("rows"), "key")
+    )
     taken = {*reserved, *records.columns, *(column.name for column in known)}
-    for key, seen in widths.orderBy("key").take(MAX_COLUMNS + 1):
+    for key, seen, _ in sorted(widths.take(max(TYPED_COLUMNS, len(known)))):
         if key not in columns:
             columns[key] = DetectedColumn(key, _free_name(key, taken), seen)
             taken.add(columns[key].name)
         elif seen > columns[key].width:
             columns[key] = replace(columns[key], width=seen)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} distinct keys")
     return list(columns.values())
 
 
@@ -94,16 +104,15 @@ def stored_columns(schema: StructType) -> list[DetectedColumn]:
 
 
 def column_report(table: DataFrame) -> DataFrame:
-    """One row per detected column of the table: its key, its type, and row and null counts."""
-    entries = [
-        F.struct(
-            F.lit(column.key),
-            F.lit(column.data_type),
-            F.count("*"),
-            F.count_if(F.col(column.name).isNull()),
+    """One row per key of the table's records: its type, and row and null counts."""
+    row_count, kind = table.count(), F.lit(list(_TYPES))[_widest()]
+    filled = F.when(kind == "string", F.count("value")).otherwise(F.count_if(has_text("value")))
+    return (
+        table.select(F.explode("record").alias("column_name", "value"))
+        .groupBy("column_name")
+        .agg(
+            kind.alias("detected_type"),
+            F.lit(row_count).cast("bigint").alias("row_count"),
+            (row_count - filled).alias("null_count"),
         )
-        for column in stored_columns(table.schema)
-    ]
-    layout = "column_name string, detected_type string, row_count bigint, null_count bigint"
-    totals = table.agg(F.array(*entries).cast(f"array<struct<{layout}>>").alias("entries"))
-    return totals.select(F.inline("entries"))
+    )

@@ -6,11 +6,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType
 
 from clickmart import schemas
 from clickmart.functions import json_text
 from clickmart.functions.columns import bind, sum_or_zero
+from clickmart.functions.options import cart_records, option_records
 from clickmart.operators.skew import lookup
 
 EVENTS_TABLE = "summary"
@@ -18,8 +19,17 @@ LOOKUP_TABLES = ("ip_locations", "product_details")
 
 LOADED = "loaded"
 FAILED = "failed"
+RECOVERED = "recovered"
 
-_EVENT_ARRAYS = ("option", "cart_products")
+# What can be wrong with a line, and how the load log puts it. A line has the first that applies.
+FAULTS = {
+    "invalid_json": "a line is not valid JSON",
+    "not_object": "a line is not a JSON object",
+    "bad_option": "option is not an array of objects",
+    "bad_cart": "cart_products is not an array of objects",
+    "bad_cart_option": "a cart line's option is not an array of objects",
+}
+BEYOND_REPAIR = ("invalid_json", "not_object")
 
 
 @dataclass(frozen=True)
@@ -30,6 +40,10 @@ class Routing:
     prefix: str = "processed/"
     suffix: str = ".jsonl"
 
+    def folder(self, landing: str, table: str) -> str:
+        """Where in a landing folder a table's files belong."""
+        return f"{landing}/{self.prefix}{table}"
+
     def table_name(self) -> Column:
         """The table for the file in the column `name`, or NULL."""
         name = F.col("name")
@@ -53,42 +67,110 @@ def route_uploads(uploads: DataFrame, routing: Routing = Routing()) -> DataFrame
     return routed.drop("first_id")
 
 
-def _is_object(line: Column) -> Column:
-    return json_text.read_value(line, StructType().add("_id", "string")).isNotNull()
+def _read_event(line: Column) -> Column:
+    """The line in the declared event schema, or NULL if it does not fit."""
+
+    def has_null(elements: Column) -> Column:
+        return F.exists(elements, F.isnull).eqNullSafe(True)
+
+    def if_all_objects(event: Column) -> Column:
+        is_odd = F.exists(event.cart_products, lambda each: each.isNull() | has_null(each.option))
+        return F.when(~has_null(event.option) & ~is_odd.eqNullSafe(True), event)
+
+    return bind(json_text.read_value(line, schemas.RAW_EVENTS), if_all_objects)
+
 
+def _fault(line: Column) -> Column:
+    """Which of the `FAULTS` a line has that could not be read."""
 
-def _fits_event_schema(line: Column) -> Column:
-    def holds_only_objects(event: Column) -> Column:
-        has_null = [F.exists(event[name], F.isnull).eqNullSafe(True) for name in _EVENT_ARRAYS]
-        return event.isNotNull() & ~F.greatest(*has_null)
+    def is_misshapen(node: Column) -> Column:
+        objects = F.forall(json_text.elements(node), json_text.is_object)
+        return node.isNotNull() & ~(json_text.is_array(node) & objects).eqNullSafe(True)
 
-    # Any JSON value fits a text column, so only the two arrays can break the declared schema.
-    arrays = StructType([schemas.RAW_EVENTS[name] for name in _EVENT_ARRAYS])
-    return bind(json_text.read_value(line, arrays), holds_only_objects)
+    def classify(node: Column) -> Column:
+        option, cart = json_text.pick(node, "option"), json_text.pick(node, "cart_products")
+        return (
+            F.when(line.rlike(r"\A[ \t\r]*+null[ \t\r]*+\z"), "not_object")
+            .when(node.isNull(), "invalid_json")
+            .when(~json_text.is_object(node), "not_object")
+            .when(bind(option, is_misshapen), "bad_option")
+            .when(bind(cart, is_misshapen), "bad_cart")
+            .otherwise("bad_cart_option")
+        )
+
+    return bind(json_text.read_value(json_text.to_node(line), StringType()), classify)
 
 
-def check_files(lines: DataFrame, routing: Routing = Routing()) -> DataFrame:
-    """For each file with content, its `line_count` and, if any line is unfit to load, a `reason`.
+def parse_lines(lines: DataFrame, routing: Routing = Routing()) -> DataFrame:
+    """Add to each `line` with content its `table_name`, and its `event`, `record` or `fault`.
 
-    Lines are checked where they are read and only per-file totals are shuffled, so a file may be
-    of any size.
+    `event` has the declared schema, and `record` maps a lookup's keys to text. A sound line is
+    parsed once, where it is read.
     """
-    line, is_event = F.col("line"), routing.table_name() == EVENTS_TABLE
-    # NULL for a good line. For a bad one, whether it is at least a JSON object.
-    is_misfit = (
-        F.when(is_event & _fits_event_schema(line), None)
-        .when(~_is_object(line), False)
-        .when(is_event, True)
-    )
-    only_misfits = F.bool_and("is_misfit")
-    reason = F.when(only_misfits, "option or cart_products is not an array of objects").when(
-        ~only_misfits, "a line is not one JSON object"
+    line, is_event = F.col("line"), F.col("table_name") == EVENTS_TABLE
+    read = F.struct(
+        F.when(is_event, _read_event(F.col("spelled"))).alias("event"),
+        F.when(~is_event, json_text.read_flat_record(line)).alias("record"),
     )
     return (
         lines.where(_has_content(line))
-        .select("name", is_misfit.alias("is_misfit"))
-        .groupBy("name")
-        .agg(F.count("*").alias("line_count"), reason.alias("reason"))
+        .withColumn("table_name", routing.table_name())
+        .withColumn("spelled", F.when(is_event, json_text.keep_number_spelling(line)))
+        .select(*lines.columns, "table_name", F.inline(F.array(read)))
+        .withColumn("fault", F.when(F.isnull("event") & F.isnull("record"), _fault(line)))
+    )
+
+
+def repair_lines(parsed: DataFrame) -> DataFrame:
+    """Give an `event` to the parsed lines whose only fault is the shape of their options or cart.
+
+    Both arrays are rebuilt as the export would have written them, and other keys stay. `status`
+    says whether a line is 'intact', 'repaired' or 'quarantined'.
+    """
+    line, fault = F.col("line"), F.col("fault")
+    status = (
+        F.when(fault.isNull(), "intact")
+        .when(fault.isin(*BEYOND_REPAIR), "quarantined")
+        .otherwise("repaired")
+    )
+
+    def rebuilt(texts: Column) -> Column:
+        node = json_text.to_node(line)
+        return F.struct(
+            *[texts[name].alias(name) for name in schemas.EVENT_TEXT_FIELDS],
+            bind(json_text.pick(node, "option"), option_records).alias("option"),
+            bind(json_text.pick(node, "cart_products"), cart_records).alias("cart_products"),
+        )
+
+    text_fields = schemas.RAW_EVENTS[: len(schemas.EVENT_TEXT_FIELDS)]
+    texts = json_text.read_value(json_text.keep_number_spelling(line), text_fields)
+    event = F.when(status == "repaired", bind(texts, rebuilt)).otherwise(F.col("event"))
+    return parsed.withColumns({"event": event, "status": status})
+
+
+def check_files(parsed: DataFrame) -> DataFrame:
+    """For each file with content, its `line_count` and, if a line has a fault, the `reason`.
+
+    Of several faults it gives the first in `FAULTS`. Only per-file totals are shuffled, so a file
+    may be of any size.
+    """
+    gravest = F.min(F.array_position(F.lit(list(FAULTS)), F.col("fault")))
+    reason = F.get(F.lit(list(FAULTS.values())), gravest.cast("int") - 1)
+    return parsed.groupBy("name").agg(F.count("*").alias("line_count"), reason.alias("reason"))
+
+
+def faulty_files(parsed: DataFrame) -> DataFrame:
+    """The files in which a numbered line has a fault, with the first such line and its fault."""
+    bad_line = F.when(F.isnotnull("fault"), F.col("line_number"))
+    return (
+        parsed.groupBy("name", "table_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count("fault").alias("bad_lines"),
+            F.min(bad_line).alias("first_bad_line"),
+            F.min_by("fault", bad_line).alias("fault"),
+        )
+        .where("bad_lines > 0")
     )
 
 
@@ -110,32 +192,40 @@ def file_verdicts(files: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
-def event_rows(lines: DataFrame) -> DataFrame:
-    """Lines of checked files as `file_name` and the declared event columns. No array is NULL."""
-    event = F.col("event")
-    read = json_text.read_value(F.col("line"), schemas.RAW_EVENTS)
-    return (
-        lines.where(_has_content(F.col("line")))
-        .withColumn("line", json_text.keep_number_spelling(F.col("line")))
-        .select(F.col("name").alias("file_name"), _or_fail(read).alias("event"))
-        .select(
-            "file_name",
-            *[f"event.{name}" for name in schemas.EVENT_TEXT_FIELDS],
-            *[F.coalesce(event[name], F.array()).alias(name) for name in _EVENT_ARRAYS],
-        )
+def event_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as `file_name` and the declared event columns. No array is NULL."""
+    arrays = ("option", "cart_products")
+    return parsed.where(F.isnotnull("event")).select(
+        F.col("name").alias("file_name"),
+        *[f"event.{name}" for name in schemas.EVENT_TEXT_FIELDS],
+        *[F.coalesce(f"event.{name}", F.array()).alias(name) for name in arrays],
     )
 
 
-def lookup_records(lines: DataFrame) -> DataFrame:
-    """Lines of checked files as `file_name` and `record`, a map from keys to text."""
-    return lines.where(_has_content(F.col("line"))).select(
-        F.col("name").alias("file_name"),
-        _or_fail(json_text.read_flat_record(F.col("line"))).alias("record"),
-    )
+def lookup_records(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as `file_name` and `record`."""
+    return parsed.where(F.isnotnull("record")).select(F.col("name").alias("file_name"), "record")
+
 
+def recovery_entries(repaired: DataFrame) -> DataFrame:
+    """What became of each line of `repair_lines`. Only a quarantined one keeps its `line`."""
+    cart = F.col("event.cart_products")
 
-def _or_fail(parsed: Column) -> Column:
-    return F.coalesce(parsed, F.raise_error(F.concat("name", F.lit(" changed after its check"))))
+    def length(elements: Column) -> Column:
+        return F.when(F.isnotnull("event"), F.coalesce(F.array_size(elements), F.lit(0)))
+
+    return repaired.select(
+        "name",
+        "line_number",
+        "table_name",
+        "fault",
+        "status",
+        F.coalesce("event._id", F.col("record")["_id"]).alias("record_id"),
+        length(F.col("event.option")).alias("option_count"),
+        length(cart).alias("cart_line_count"),
+        length(F.flatten(F.array_compact(cart["option"]))).alias("cart_option_count"),
+        F.when(F.col("status") == "quarantined", F.col("line")).alias("line"),
+    )
 
 
 def reconcile(
@@ -143,11 +233,13 @@ def reconcile(
     verdicts: DataFrame,
     raw_tables: Mapping[str, DataFrame],
     routing: Routing = Routing(),
+    quarantined: DataFrame | None = None,
 ) -> DataFrame:
     """Uploaded lines against stored rows for each raw table, with the difference explained.
 
     A line that is not stored was superseded by an earlier upload of its name, was never announced,
-    or lay in a failed file. `balanced` says that nothing else is missing or extra.
+    or failed: with its whole file, or as one of the `quarantined` lines of a recovered file.
+    `balanced` says that nothing else is missing or extra.
     """
     line_count = F.size(F.filter(F.split("content", "\n"), _has_content))
     sizes = uploads.where(routing.table_name().isNotNull()).select(
@@ -156,12 +248,16 @@ def reconcile(
     fate = (
         F.when(~F.col("is_first"), "superseded")
         .when(F.col("status").isNull(), "unannounced")
+        .when(F.col("status") == RECOVERED, LOADED)
         .otherwise(F.col("status"))
     )
     uploaded = lookup(route_uploads(sizes, routing), verdicts.select("name", "status"), "name")
     tallies = [uploaded.select("table_name", fate.alias("fate"), "rows")] + [
         rows.select(F.lit(name), F.lit("actual"), F.count("*")) for name, rows in raw_tables.items()
     ]
+    if quarantined is not None:
+        for fate, change in ((FAILED, 1), (LOADED, -1)):
+            tallies.append(quarantined.select("table_name", F.lit(fate), F.lit(change)))
 
     def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("rows")))

@@ -1,22 +1,25 @@
-"""The whole way from a dump of event documents to the star schema."""
+"""The whole way from a dump of event documents to the star schema, and later lookup refreshes."""
 
 import dataclasses
+from collections.abc import Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart import schemas
 from clickmart.functions.documents import field_columns
 from clickmart.operators.crawl import MENTION_FIELDS
-from clickmart.operators.documents import parse_lines
+from clickmart.operators.documents import parse_documents, parse_lines
 from clickmart.operators.landing import EVENTS_TABLE, Routing
 from clickmart.operators.monitoring import kind_count_differences
 from clickmart.plans.enrichment import AddressBook, ProductCatalog
-from clickmart.plans.export import ExportOptions, ExportReport, export_events, export_lookup
-from clickmart.plans.loading import RawLoader, publish_sources
-from clickmart.plans.star import build_star
+from clickmart.plans.export import ExportOptions, ExportReport, document_record, export_records
+from clickmart.plans.loading import RawLoader, publish_lookup_sources, publish_sources
+from clickmart.plans.snapshots import export_snapshot
+from clickmart.plans.star import RawTables, build_star, rebuild_lookup_models
 from clickmart.session import run_together
-from clickmart.sources import jsonl
 from clickmart.sources.inputs import read_input
 from clickmart.sources.landing import LandingFolder
 from clickmart.sources.scratch import Scratch
@@ -48,59 +51,115 @@ def run(warehouse: Warehouse, sources: Sources, options: ExportOptions = ExportO
     """Enrich, export, load, verify and model.
 
     Every stage either replaces its table or adds only what is missing from it, so after a stop the
-    same call finishes the work without repeating a row.
+    same call finishes the work without repeating a row. Changed lookups supersede the old ones.
     """
     spark = warehouse.spark
-    routing = Routing(suffix=jsonl.PART_SUFFIX)
-    landing = f"{warehouse.root}/landing"
-    loader = RawLoader(warehouse, LandingFolder(spark, landing), routing)
-
-    def folder(table: str) -> str:
-        return f"{landing}/{routing.prefix}{table}"
-
-    def export_locations(documents: DataFrame) -> ExportReport:
-        book = AddressBook(warehouse)
-        book.locate(documents, sources.ip_ranges)
-        return export_lookup(book.locations.read(), folder("ip_locations"), options)
-
-    def export_products(documents: DataFrame) -> ExportReport:
-        catalog = ProductCatalog(warehouse)
-        catalog.adopt(sources.product_details)
-        catalog.crawl(documents, sources.page_fetches)
-        return export_lookup(catalog.details.read(), folder("product_details"), options)
-
     with Scratch(spark) as scratch:
         documents = _screen(warehouse, sources.event_docs, scratch)
-        exports = {
-            EVENTS_TABLE: lambda: export_events(sources.event_docs, folder(EVENTS_TABLE), options),
-            "ip_locations": lambda: export_locations(documents),
-            "product_details": lambda: export_products(documents),
-        }
-        reports = dict(zip(exports, run_together(spark, exports.values())))
-        loader.load_all()
-        _verify(loader, reports, documents)
-    build_star(warehouse, publish_sources(warehouse), sources.exchange_rates)
+        exports = [
+            partial(export_records, documents, _folder(warehouse, EVENTS_TABLE), options),
+            partial(_export_locations, warehouse, documents, sources, options, keep_others=False),
+            partial(_export_products, warehouse, documents, sources, options),
+        ]
+        reports = run_together(spark, exports)
+        _load(warehouse)
+        raw = publish_sources(warehouse)
+        _verify(spark, dataclasses.astuple(raw), reports)
+        if odd_kind := kind_count_differences(documents, spark.table(raw.events)).first():
+            raise LoadMismatchError(f"event kind counts differ after the load: {odd_kind}")
+    build_star(warehouse, raw, sources.exchange_rates)
+
+
+def publish_with_lookups(
+    warehouse: Warehouse,
+    events: str,
+    ip_locations: DataFrame,
+    product_details: DataFrame,
+    rates: DataFrame,
+    options: ExportOptions = ExportOptions(),
+) -> None:
+    """Export and load ready-made lookups, and build the star on them and the table `events`."""
+    exports = [
+        partial(export_snapshot, ip_locations, _folder(warehouse, "ip_locations"), options),
+        partial(export_snapshot, product_details, _folder(warehouse, "product_details"), options),
+    ]
+    adopt = partial(AddressBook(warehouse).adopt, ip_locations)
+    *reports, _ = run_together(warehouse.spark, [*exports, adopt])
+    build_star(warehouse, RawTables(events, *_load_lookups(warehouse, reports)), rates)
+
+
+def refresh_lookups(
+    warehouse: Warehouse, sources: Sources, options: ExportOptions = ExportOptions()
+) -> None:
+    """Carry a newer address database and newly crawled products into a published warehouse.
+
+    The documents' addresses are looked up anew, and all others keep their place. Both lookups are
+    exported and loaded as snapshots, and only the models that depend on them are rebuilt. The same
+    call finishes a stopped refresh, and changes nothing after a finished one.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        fields = field_columns("ip", *MENTION_FIELDS)
+        documents = scratch.save(parse_documents(sources.event_docs).select(fields))
+        exports = [
+            partial(_export_locations, warehouse, documents, sources, options, keep_others=True),
+            partial(_export_products, warehouse, documents, sources, options),
+        ]
+        reports = run_together(warehouse.spark, exports)
+    rebuild_lookup_models(warehouse, *_load_lookups(warehouse, reports), sources.exchange_rates)
+
+
+def _folder(warehouse: Warehouse, table: str) -> str:
+    return Routing().folder(warehouse.landing, table)
 
 
 def _screen(warehouse: Warehouse, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Quarantine the lines that are no documents, and return the others' enrichment fields.
+    """Quarantine the lines that are no documents, and return the others as all stages need them.
 
-    Keeping these few fields saves the enrichments and the check from parsing the dump again.
+    This is the one scan of the dump. The export, both enrichments and the check read its result.
     """
     rejected = F.when(F.isnull("parsed"), F.struct("line_no", "doc")).alias("rejected")
-    needed = field_columns("ip", *MENTION_FIELDS)
-    fields = scratch.save(parse_lines(lines).select(rejected, *needed))
+    needed = [*field_columns("ip", *MENTION_FIELDS), document_record().alias("record")]
+    fields = scratch.save(parse_lines(lines).select("line_no", rejected, *needed))
     quarantined = fields.where(F.isnotnull("rejected")).select("rejected.*")
     Table(warehouse.ingest, "rejected_lines").replace(quarantined)
     return fields.where(F.isnull("rejected"))
 
 
-def _verify(loader: RawLoader, reports: dict[str, ExportReport], documents: DataFrame) -> None:
-    for name, report in reports.items():
-        exported = report.rows_found + report.rows_written
-        loaded = loader.tables[name].read().count()
-        if loaded != exported:
-            raise LoadMismatchError(f"{name}: {exported} rows exported, {loaded} loaded")
-    odd_kind = kind_count_differences(documents, loader.tables[EVENTS_TABLE].read()).first()
-    if odd_kind:
-        raise LoadMismatchError(f"event kind counts differ before and after the load: {odd_kind}")
+def _export_locations(
+    warehouse: Warehouse,
+    documents: DataFrame,
+    sources: Sources,
+    options: ExportOptions,
+    keep_others: bool,
+) -> ExportReport:
+    book = AddressBook(warehouse)
+    (book.refresh if keep_others else book.locate)(documents, sources.ip_ranges)
+    places = book.locations.read().select(schemas.IP_LOCATIONS.names)
+    return export_snapshot(places, _folder(warehouse, "ip_locations"), options)
+
+
+def _export_products(
+    warehouse: Warehouse, documents: DataFrame, sources: Sources, options: ExportOptions
+) -> ExportReport:
+    catalog = ProductCatalog(warehouse)
+    catalog.adopt(sources.product_details)
+    catalog.crawl(documents, sources.page_fetches)
+    return export_snapshot(catalog.details.read(), _folder(warehouse, "product_details"), options)
+
+
+def _load(warehouse: Warehouse) -> None:
+    RawLoader(warehouse, LandingFolder(warehouse.spark, warehouse.landing)).load_all()
+
+
+def _load_lookups(warehouse: Warehouse, reports: list[ExportReport]) -> list[str]:
+    _load(warehouse)
+    views = publish_lookup_sources(warehouse)
+    _verify(warehouse.spark, views, reports)
+    return views
+
+
+def _verify(spark: SparkSession, views: Sequence[str], reports: list[ExportReport]) -> None:
+    counts = run_together(spark, [spark.table(view).count for view in views])
+    for view, loaded, report in zip(views, counts, reports, strict=True):
+        if loaded != (exported := report.rows_found + report.rows_written):
+            raise LoadMismatchError(f"{view}: {exported} rows exported, {loaded} loaded")

@@ -1,40 +1,47 @@
-"""Exporting records as JSON Lines files, and finishing an export that was interrupted.
+"""Exporting records as numbered JSON Lines parts, and finishing an export that was interrupted.
 
-The output folder is the only state. A run compares its records with the finished files by content,
-not by offset, so neither the scan order nor the point where an earlier run stopped matters.
+The source is written in instalments, each a range of it that a scan can prune to, so parts land
+while the export runs. The output folder is the only state. A restart compares counts per key with
+the finished parts, not offsets, so neither the scan order nor the point of the stop matters. Only
+keys are shuffled for that. An instalment that is done is skipped, and one that was not begun is
+written straight from its scan.
 """
 
 import logging
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.columns import sum_or_zero
-from clickmart.operators.documents import parse_documents
-from clickmart.operators.normalize import normalize_events, normalize_lookup
-from clickmart.operators.skew import repeat_rows
-from clickmart.sources import jsonl
+from clickmart.functions.columns import bind
+from clickmart.functions.documents import document_id, document_members
+from clickmart.operators.documents import parse_lines
+from clickmart.operators.normalize import event_record, normalize_lookup
+from clickmart.operators.skew import lookup, repeat_rows
+from clickmart.sources.files import Folder
+from clickmart.sources.jsonl import PartFolder, read_lines
 from clickmart.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_DUMP_BYTES_PER_CORE = 512 << 20
+
 
 @dataclass(frozen=True)
 class ExportOptions:
     """How an export is cut up. No option changes which records a finished export holds.
 
-    Spark publishes a write's files only when all of it has succeeded, so a very large export is
-    best written in several `instalments`. `stop_after` ends the run after that many of them.
+    By default there are as many `instalments` as give each core about one part per instalment.
+    `stop_after` ends the run after writing that many of them.
     """
 
     rows_per_file: int = 500_000
-    instalments: int = 1
+    instalments: int | None = None
     stop_after: int | None = None
 
     def __post_init__(self) -> None:
-        if self.rows_per_file < 1 or self.instalments < 1:
+        if self.rows_per_file < 1 or (self.instalments is not None and self.instalments < 1):
             raise ValueError("rows_per_file and instalments must be at least 1")
 
 
@@ -52,81 +59,152 @@ class ExportReport:
     lines_skipped: int | None
 
 
+@dataclass(frozen=True)
+class _Source:
+    """Rows whose column `position` is cut into instalments at `cuts`.
+
+    `record` is NULL for a row that is not exported. Records with one `record_id` are copies, which
+    can so be counted without being built. Those without an id are compared by content.
+    """
+
+    rows: DataFrame
+    cuts: list
+    record: Column
+    record_id: Column | None = None
+
+    def share(self, number: int) -> DataFrame:
+        """The rows of one instalment."""
+        rows, position = self.rows, F.col("position")
+        if number > 0:
+            rows = rows.where(position >= self.cuts[number - 1])
+        if number < len(self.cuts):
+            rows = rows.where((position < self.cuts[number]) | position.isNull())
+        return rows
+
+    def key(self) -> Column:
+        """What the copies of a record share."""
+        digest = F.sha2(F.to_json(self.record, {"ignoreNullFields": "true"}), 256)
+        return digest if self.record_id is None else F.coalesce(self.record_id, digest)
+
+    def written_key(self) -> Column:
+        """The same for a line of a finished part."""
+        digest, record_id = F.sha2("value", 256), F.get_json_object("value", "$._id")
+        return digest if self.record_id is None else F.coalesce(record_id, digest)
+
+
+def document_record() -> Column:
+    """The `event_record` of a parsed line, NULL if it is no document."""
+    record = bind(document_members(), lambda fields: event_record(document_id(), fields))
+    return F.when(F.isnotnull("parsed"), record)
+
+
 def export_events(
     lines: DataFrame, folder: str, options: ExportOptions = ExportOptions()
 ) -> ExportReport:
-    """Export the documents among the lines of a dump in the raw event schema."""
-    return _export(lines, lambda part: normalize_events(parse_documents(part)), folder, options)
+    """Export the documents among rows of `line_no` and `doc` in the raw event schema."""
+    rows = lines.select(F.col("line_no").alias("position"), "doc")
+    source = _Source(parse_lines(rows), _even_cuts(rows, options), document_record(), document_id())
+    return _export(source, PartFolder(lines.sparkSession, folder), options)
 
 
-def export_lookup(
-    rows: DataFrame, folder: str, options: ExportOptions = ExportOptions()
+def export_dump(
+    spark: SparkSession, dump: str, folder: str, options: ExportOptions = ExportOptions()
+) -> ExportReport:
+    """Like `export_events`, for a folder of JSON Lines files. An instalment is a range of files."""
+    lines = read_lines(spark, dump)
+    names = sorted(uri.rpartition("/")[2] for uri in lines.inputFiles())
+    most_bytes = _DUMP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    wanted = options.instalments or math.ceil(Folder(spark, dump).size() / most_bytes)
+    count = min(wanted, len(names))
+    cuts = [names[len(names) * number // count] for number in range(1, count)]
+    rows = lines.select("_metadata.file_name", "value").toDF("position", "doc")
+    source = _Source(parse_lines(rows), cuts, document_record(), document_id())
+    return _export(source, PartFolder(spark, folder), options)
+
+
+def export_records(
+    records: DataFrame, folder: str, options: ExportOptions = ExportOptions()
 ) -> ExportReport:
-    """Export a flat table with every value as text. Repeated rows stay repeated."""
-    return _export(rows, normalize_lookup, folder, options)
+    """Like `export_events`, for rows of `line_no` and a `record` made by `document_record`."""
+    rows = records.select(F.col("line_no").alias("position"), "record")
+    source = _Source(rows, _even_cuts(rows, options), F.col("record"), F.col("record._id"))
+    return _export(source, PartFolder(records.sparkSession, folder), options)
 
 
-def _export(
-    source: DataFrame,
-    to_records: Callable[[DataFrame], DataFrame],
-    folder: str,
-    options: ExportOptions,
+def export_lookup(
+    rows: DataFrame, folder: str, options: ExportOptions = ExportOptions(), stem: str | None = None
 ) -> ExportReport:
-    spark = source.sparkSession
-    found = written = files = 0
-    if jsonl.list_files(spark, folder):
-        with Scratch(spark) as scratch:
-            due, found = _save_due(to_records(source), jsonl.read_lines(spark, folder), scratch)
-            if not due.isEmpty():
-                written, files = _write(due, _each_due_copy, folder, options)
-    else:
-        written, files = _write(source, to_records, folder, options)
-
-    stopped_early = options.stop_after is not None and options.stop_after < options.instalments
-    skipped = None if stopped_early else source.count() - found - written
-    report = ExportReport(found, written, files, skipped)
-    log.info("%s: %s", folder, report)
+    """Export a flat table with every value as text. Repeated rows stay repeated.
+
+    Such a table has no order to cut by, so each instalment scans it for a range of hashes.
+    """
+    records = normalize_lookup(rows).select(F.struct("*").alias("record"))
+    records = records.withColumn("position", F.hash("record"))
+    source = _Source(records, _even_cuts(records, options), F.col("record"))
+    return _export(source, PartFolder(rows.sparkSession, folder, stem), options)
+
+
+def _even_cuts(rows: DataFrame, options: ExportOptions) -> list[int]:
+    most_rows = options.rows_per_file * rows.sparkSession.sparkContext.defaultParallelism
+    count = options.instalments or math.ceil(rows.count() / most_rows)
+    if count <= 1:
+        return []
+    fractions = [number / count for number in range(1, count)]
+    return rows.agg(F.percentile_approx("position", fractions)).first()[0] or []
+
+
+def _export(source: _Source, folder: PartFolder, options: ExportOptions) -> ExportReport:
+    found = written = files = skipped = 0
+    with Scratch(source.rows.sparkSession) as scratch:
+        due = dict.fromkeys(range(len(source.cuts) + 1), False)
+        if folder.last_number():
+            tallies = scratch.save(_tallies(source, folder))
+            totals = tallies.groupBy("instalment").sum("found", "due", "skipped").collect()
+            due = {number: had > 0 for number, had, rest, _ in sorted(totals) if rest}
+            found = sum(had for _, had, _, _ in totals)
+            skipped = sum(count for number, *_, count in totals if due.get(number, True))
+        for number, is_begun in list(due.items())[: options.stop_after]:
+            if is_begun:
+                records = _remainder(source, number, tallies, scratch)
+            else:
+                records = source.share(number).select(source.record.alias("record"))
+            counts = Observation()
+            records = records.observe(
+                counts, F.count("*").alias("all"), F.count("record").alias("good")
+            )
+            files += folder.add(records.dropna().select("record.*"), options.rows_per_file)
+            written += counts.get["good"]
+            skipped += counts.get["all"] - counts.get["good"]
+
+    stopped_early = options.stop_after is not None and options.stop_after < len(due)
+    report = ExportReport(found, written, files, None if stopped_early else skipped)
+    log.info("%s: %s", folder.path, report)
     return report
 
 
-def _write(
-    rows: DataFrame,
-    to_records: Callable[[DataFrame], DataFrame],
-    folder: str,
-    options: ExportOptions,
-) -> tuple[int, int]:
-    """Write instalment by instalment, and return the rows and files written."""
-    shares = [rows]
-    if options.instalments > 1:
-        instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(options.instalments))
-        shares = [rows.where(instalment == number) for number in range(options.instalments)]
-    written = [
-        jsonl.write_parts(to_records(share), folder, options.rows_per_file)
-        for share in shares[: options.stop_after]
-    ]
-    return sum(count for count, _ in written), sum(files for _, files in written)
-
-
-def _save_due(records: DataFrame, exported: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Each `record` with the copies still `due`, and the number of copies exported already.
-
-    Records are compared by the digest of their line, so the exported side shuffles only digests.
+def _tallies(source: _Source, folder: PartFolder) -> DataFrame:
+    """Per `key` and `instalment`, the rows `found` in the folder, still `due` and `skipped`.
+
+    Exported copies are credited to the earliest instalments that have the key.
     """
-    record = F.struct(*records.columns)
-    line = F.to_json(record, {"ignoreNullFields": "true"})
-    wanted = records.groupBy(F.sha2(line, 256).alias("digest")).agg(
-        F.first(record).alias("record"), F.count("*").alias("wanted")
+    instalment = F.size(F.filter(F.lit(source.cuts), lambda cut: cut <= F.col("position")))
+    wanted = source.rows.groupBy(source.key().alias("key"), instalment.alias("instalment")).count()
+    done = (
+        read_lines(source.rows.sparkSession, folder.path)
+        .groupBy(source.written_key().alias("key"))
+        .agg(F.count("*").alias("done"))
     )
-    done = exported.groupBy(F.sha2("value", 256).alias("digest")).count()
-    found, totals = F.least("wanted", F.coalesce("count", F.lit(0))), Observation()
-    due = (
-        wanted.join(done, "digest", "left")
-        .observe(totals, sum_or_zero(found).alias("found"))
-        .select("record", (F.col("wanted") - found).alias("due"))
-        .where(F.col("due") > 0)
+    count = F.when(F.isnotnull("key"), F.col("count")).otherwise(0)
+    before = F.sum(count).over(Window.partitionBy("key").orderBy("instalment")) - count
+    found = F.least(count, F.greatest(F.col("done") - before, F.lit(0)))
+    return wanted.join(done, "key", "left").withColumns(
+        {"found": found, "due": count - found, "skipped": F.col("count") - count}
     )
-    return scratch.save(due), totals.get["found"]
 
 
-def _each_due_copy(due: DataFrame) -> DataFrame:
-    return repeat_rows(due, times="due", index="copy").select("record.*")
+def _remainder(source: _Source, number: int, tallies: DataFrame, scratch: Scratch) -> DataFrame:
+    """The records that a stop in the middle of this instalment left out. Only they are built."""
+    due = tallies.where((F.col("instalment") == number) & (F.col("due") > 0)).select("key", "due")
+    rows = lookup(source.share(number).withColumn("key", source.key()), due, "key", how="inner")
+    records = rows.dropDuplicates(["key"]).select(source.record.alias("record"), "due")
+    return repeat_rows(scratch.save(records), times="due", index="copy").select("record")

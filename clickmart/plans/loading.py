@@ -4,18 +4,20 @@ import logging
 from collections import Counter
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickmart import schemas
 from clickmart.operators import detection, landing
-from clickmart.operators.landing import EVENTS_TABLE, FAILED, LOADED, Routing
+from clickmart.operators.landing import EVENTS_TABLE, FAILED, LOADED, RECOVERED, Routing
+from clickmart.plans import snapshots
 from clickmart.plans.star import RawTables
 from clickmart.session import run_together
+from clickmart.sources.files import Folder
+from clickmart.sources.jsonl import number_lines
 from clickmart.sources.landing import LandingZone
 from clickmart.sources.rates import read_rates_csv
-from clickmart.sources.scratch import Scratch
+from clickmart.sources.scratch import Scratch, materialize
 from clickmart.sources.tables import BatchTable, Table
 from clickmart.sources.warehouse import Warehouse
 
@@ -25,9 +27,10 @@ log = logging.getLogger(__name__)
 class RawLoader:
     """The raw tables of a `Routing`, and the table `raw.load_log` with each file's result.
 
-    A load first checks its files and stores their verdicts as the next batch of the log. Then each
-    raw table gets a batch with the same number. Every run begins by completing the log's last
-    batch, so a stop at any point neither loses nor repeats a row.
+    A load reads and parses its files once, into a folder beside the log. It then stores their
+    verdicts as the next batch of the log, and gives each raw table a batch with the same number.
+    Nothing can refuse a file after its verdict. Every run begins by completing the last load from
+    its parsed lines, so a stop at any point neither loses nor repeats a row.
     """
 
     def __init__(self, warehouse: Warehouse, zone: LandingZone, routing: Routing = Routing()):
@@ -36,55 +39,61 @@ class RawLoader:
         self._zone = zone
         self._routing = routing
         self.load_log = BatchTable(warehouse.raw, "load_log")
+        self.recovery_log = BatchTable(warehouse.raw, "recovery_log")
         self.tables = {name: BatchTable(warehouse.raw, name) for name in routing.tables}
 
     def load_all(self) -> Counter[str]:
         """Load every file in the landing zone that has a route and was not loaded before."""
-        return self.load(self._zone.files().where(self._routing.table_name().isNotNull()))
+        return self._load(self._routed_files())
 
     def load(self, announced: DataFrame) -> Counter[str]:
         """Load the files in the column `name` that the log lacks. Returns their count by status.
 
         A file that was logged as missing or ignored gets its turn once it is there and routed.
         """
-        files = (
-            announced.select("name")
-            .distinct()
-            .join(self._zone.files(), "name", "left")
-            .withColumn("table_name", self._routing.table_name())
-        )
-        readable = F.isnotnull("table_name") & F.isnotnull("upload_id")
-        if self.load_log.exists():
-            self._complete_last_load()
-            logged = self.load_log.read().select(F.col("name").alias("logged_name"), "status")
-            is_settled = F.col("status").isin(LOADED, FAILED) | ~readable
-            files = files.join(logged, [files.name == logged.logged_name, is_settled], "left_anti")
+        with Scratch(self._spark) as scratch:
+            names = scratch.save(announced.select("name").distinct())
+            files = names.join(self._zone.files(names), "name", "left")
+            return self._load(files.withColumn("table_name", self._routing.table_name()))
+
+    def unloadable_files(self) -> DataFrame:
+        """A dry run: the routed files that would fail, each with its first bad line."""
+        with Scratch(self._spark) as scratch:
+            lines = number_lines(self._zone.lines(scratch.save(self._routed_files())), scratch)
+            return materialize(landing.faulty_files(landing.parse_lines(lines, self._routing)))
+
+    def recover(self, failed: DataFrame) -> Counter[str]:
+        """Load the files in the column `name` line by line, unless they were loaded before.
 
+        Irregular options and carts are repaired. `raw.recovery_log` says what became of each line
+        and keeps the text of those that are beyond repair.
+        """
+        self._complete_last_load()
         with Scratch(self._spark) as scratch:
-            files, file_count, readable_count = scratch.save_measured(
-                files, F.count("*"), F.count_if(readable)
+            files = self._routed_files(scratch.save(failed.select("name").distinct()))
+            files, count = scratch.save_measured(
+                self._unsettled(files, F.col("status").isin(LOADED, RECOVERED)), F.count("*")
             )
-            if file_count == 0 and self.load_log.exists():
+            if count == 0 and self.recovery_log.exists():
                 return Counter()
-            lines = self._zone.lines(files.where(readable)) if readable_count else self._no_lines()
-            checks = landing.check_files(lines, self._routing)
-            self.load_log.append(landing.file_verdicts(files, checks))
+            lines = number_lines(self._zone.lines(files), scratch)
+            repaired = landing.repair_lines(landing.parse_lines(lines, self._routing))
+            return self._commit(files, repaired, F.lit(RECOVERED))
 
-        statuses = self._complete_last_load()
-        log.info("files by status: %s", dict(statuses))
-        if statuses[FAILED]:
-            log.warning("%d files failed, see %s", statuses[FAILED], self.load_log.name)
-        return statuses
+    def quarantined_lines(self) -> DataFrame:
+        """The lines of recovered files that could not be loaded, with their unchanged text."""
+        entries = self.recovery_log.read().where(F.col("status") == "quarantined")
+        return entries.select("name", "line_number", "table_name", "fault", "line")
 
     def verdicts(self) -> DataFrame:
         """The latest log entry of each file."""
-        entries = self.load_log.read(with_batch=True)
-        latest = F.max("batch").over(Window.partitionBy("name"))
-        return entries.withColumn("latest", latest).where("batch = latest").drop("batch", "latest")
+        latest = F.max("load_number").over(Window.partitionBy("name"))
+        entries = self.load_log.read().withColumn("latest", latest)
+        return entries.where("load_number = latest").drop("load_number", "latest")
 
     def failed_files(self) -> DataFrame:
         """The files that loaded nothing because of a bad line, with the reason."""
-        failed = self.load_log.read().where(F.col("status") == FAILED)
+        failed = self.verdicts().where(F.col("status") == FAILED)
         return failed.select("name", "table_name", "line_count", "reason")
 
     def file_results(self) -> DataFrame:
@@ -97,46 +106,92 @@ class RawLoader:
         results = self.verdicts().join(stored, "name", "left")
         return results.select("name", "table_name", "status", rows_loaded)
 
-    def _no_lines(self) -> DataFrame:
-        return self._spark.range(0).select(F.lit("").alias("name"), F.lit("").alias("line"))
+    def _routed_files(self, wanted: DataFrame | None = None) -> DataFrame:
+        files = self._zone.files(wanted).withColumn("table_name", self._routing.table_name())
+        return files.dropna(subset="table_name")
 
-    def _complete_last_load(self) -> Counter[str]:
-        batch = self.load_log.batches()[-1]
-        entries = self.load_log.read(with_batch=True).where(F.col("batch") == batch)
+    def _unsettled(self, files: DataFrame, is_settled: Column) -> DataFrame:
+        if not self.load_log.exists():
+            return files
+        logged = self.load_log.read().select(F.col("name").alias("logged_name"), "status")
+        return files.join(logged, [F.col("name") == F.col("logged_name"), is_settled], "left_anti")
+
+    def _load(self, files: DataFrame) -> Counter[str]:
+        self._complete_last_load()
+        readable = F.isnotnull("table_name") & F.isnotnull("upload_id")
+        files = self._unsettled(files, F.col("status").isin(LOADED, FAILED, RECOVERED) | ~readable)
+        with Scratch(self._spark) as scratch:
+            files, count = scratch.save_measured(files, F.count("*"))
+            if count == 0 and all(table.exists() for table in self.tables.values()):
+                return Counter()
+            lines = self._zone.lines(files.where(readable)).select("name", "line")
+            return self._commit(files, landing.parse_lines(lines, self._routing), F.col("status"))
+
+    def _commit(self, files: DataFrame, parsed: DataFrame, status: Column) -> Counter[str]:
+        number = self.load_log.next_batch()
+        attempts = self._attempts(number)
+        staged = Scratch(self._spark, parent=f"{attempts.path}/{len(attempts.find('*')):06d}")
+        parsed = staged.save(parsed)
+        verdicts = landing.file_verdicts(files, landing.check_files(parsed))
+        entry = {"status": status, "load_number": F.lit(number).cast("bigint")}
+        self.load_log.append(verdicts.withColumns(entry), number)
+        statuses = self._fill_tables(number, parsed)
+        staged.remove()
+
+        log.info("files by status: %s", dict(statuses))
+        if statuses[FAILED]:
+            log.warning("%d files failed, see %s", statuses[FAILED], self.load_log.name)
+        return statuses
+
+    def _attempts(self, number: int) -> Folder:
+        """Where each attempt at a load keeps its parsed lines. Only the last can have committed."""
+        return Folder(self._spark, f"{self.load_log.path}/_parsed/{number}")
+
+    def _complete_last_load(self) -> None:
+        number = self.load_log.next_batch() - 1
+        attempts = self._attempts(number)
+        for left in attempts.find(f"{max(attempts.find('*'), default=0)}/*/*"):
+            self._fill_tables(number, self._spark.read.parquet(f"{attempts.path}/{left}"))
+
+    def _fill_tables(self, number: int, parsed: DataFrame) -> Counter[str]:
+        entries = self.load_log.read(with_batch=True)
+        entries = entries.where((F.col("batch") == number) & (F.col("load_number") == number))
         statuses, receiving = Counter(), set()
         for table, status, files in entries.groupBy("table_name", "status").count().collect():
             statuses[status] += files
-            if status == LOADED:
+            if status in (LOADED, RECOVERED):
                 receiving.add(table)
+        if statuses[FAILED]:
+            failed = entries.where(F.col("status") == FAILED).select("name")
+            parsed = parsed.join(failed, "name", "left_anti")
 
         writes = []
+        if "line_number" in parsed.columns:
+            outcomes = landing.recovery_entries(parsed)
+            writes.append(partial(self.recovery_log.append, outcomes, number))
         # An interrupted load may have had other routes than this loader has.
         for name in receiving | self.tables.keys():
             table = self.tables.get(name) or BatchTable(self._raw, name)
-            write = self._write_events if name == EVENTS_TABLE else self._write_lookups
-            if name in receiving and batch not in table.batches():
-                files = entries.where((F.col("table_name") == name) & (F.col("status") == LOADED))
-                writes.append(partial(write, table, self._zone.lines(files), batch))
-            elif not table.exists():
-                writes.append(partial(write, table, self._no_lines(), batch))
+            if table.next_batch() <= (number if name in receiving else 0):
+                lines = parsed.where(F.col("table_name") == name)
+                write = _append_events if name == EVENTS_TABLE else _append_detected
+                writes.append(partial(write, table, lines, number))
         run_together(self._spark, writes)
         return statuses
 
-    def _write_events(self, table: BatchTable, lines: DataFrame, batch: int) -> None:
-        table.append(landing.event_rows(lines), batch)
 
-    def _write_lookups(self, table: BatchTable, lines: DataFrame, batch: int) -> None:
-        with Scratch(self._spark) as scratch:
-            _append_detected(table, scratch.save(landing.lookup_records(lines)), batch)
+def _append_events(table: BatchTable, parsed: DataFrame, batch: int) -> None:
+    table.append(landing.event_rows(parsed), batch)
 
 
-def _append_detected(table: BatchTable, records: DataFrame, batch: int) -> None:
+def _append_detected(table: BatchTable, parsed: DataFrame, batch: int) -> None:
     """Append records under the types that all rows so far call for.
 
     Rows keep their original text in `record`. When new values change a column's type, the table is
     rebuilt from that text, so an id like '007' is intact once its column turns into a string and
     the result does not depend on how files were batched.
     """
+    records = landing.lookup_records(parsed).withColumn("load_number", F.lit(batch).cast("bigint"))
     known = detection.stored_columns(table.read().schema) if table.exists() else []
     columns = detection.detect_columns(records, known, reserved=["batch"])
     if all(old.data_type == new.data_type for old, new in zip(known, columns)):
@@ -147,26 +202,33 @@ def _append_detected(table: BatchTable, records: DataFrame, batch: int) -> None:
 
 
 def publish_sources(warehouse: Warehouse) -> RawTables:
-    """Publish a view `raw.<table>_source` on each loaded table, for the models to read.
+    """Publish a view `raw.<table>_source` on each loaded table, for the models to read."""
+    events = _publish_source(warehouse, EVENTS_TABLE, schemas.RAW_EVENTS.names, "true")
+    return RawTables(events, *publish_lookup_sources(warehouse))
+
 
-    The views show the values as they were written, so models do not depend on detected types.
+def publish_lookup_sources(warehouse: Warehouse) -> list[str]:
+    """Publish the views on the locations and the products, and return their names.
+
+    They show the values as they were written, so models do not depend on detected types, and leave
+    out the rows that a snapshot has superseded.
     """
+    current = snapshots.current_rows(BatchTable(warehouse.raw, "load_log").read())
+    layouts = {"ip_locations": schemas.IP_LOCATIONS, "product_details": schemas.PRODUCT_DETAILS}
+    return [
+        _publish_source(
+            warehouse, name, [f"record['{key}'] AS {key}" for key in schema.names], current[name]
+        )
+        for name, schema in layouts.items()
+    ]
+
 
-    def view(name: str, columns: list[str]) -> str:
-        table = BatchTable(warehouse.raw, name)
-        table.publish()
-        query = f"SELECT {', '.join(columns)} FROM {table.name}"
-        warehouse.raw.publish_view(f"{name}_source", query)
-        return f"{table.name}_source"
-
-    def as_written(schema: StructType) -> list[str]:
-        return [f"record['{key}'] AS {key}" for key in schema.names]
-
-    return RawTables(
-        view(EVENTS_TABLE, schemas.RAW_EVENTS.names),
-        view("ip_locations", as_written(schemas.IP_LOCATIONS)),
-        view("product_details", as_written(schemas.PRODUCT_DETAILS)),
-    )
+def _publish_source(warehouse: Warehouse, name: str, columns: list[str], condition: str) -> str:
+    table = BatchTable(warehouse.raw, name)
+    table.publish()
+    query = f"SELECT {', '.join(columns)} FROM {table.name} WHERE {condition}"
+    warehouse.raw.publish_view(f"{name}_source", query)
+    return f"{table.name}_source"
 
 
 def load_exchange_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Building the star schema: five staging models, six dimensions and the sales fact."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -66,22 +66,37 @@ def build_star(warehouse: Warehouse, raw: RawTables, rates: DataFrame) -> None:
 
     Staged events are stored once for all marts; the other staging models are views.
     """
-    stage = warehouse.staging
-    stored_events = Table(stage, "stg_events")
-    stored_events.replace(staging.stage_events(warehouse.spark.table(raw.events)))
-    events = stored_events.read()
-
-    def view(name: str, query: str, source: str) -> DataFrame:
-        return stage.publish_view(name, query.format(source=source))
-
-    view("stg_events__options", staging.EVENT_OPTIONS_VIEW, stored_events.name)
-    view("stg_events__cart_products", staging.CART_LINES_VIEW, stored_events.name)
-    locations = view("stg_locations", staging.LOCATIONS_VIEW, raw.ip_locations)
-    products = view("stg_products", staging.PRODUCTS_VIEW, raw.product_details)
-
+    events = Table(warehouse.staging, "stg_events")
+    events.replace(staging.stage_events(warehouse.spark.table(raw.events)))
+    _stage_view(warehouse, "stg_events__options", staging.EVENT_OPTIONS_VIEW, events.name)
+    _stage_view(warehouse, "stg_events__cart_products", staging.CART_LINES_VIEW, events.name)
+    _build_marts(warehouse, raw.ip_locations, raw.product_details, rates, DIMENSION_KEYS)
+
+
+def rebuild_lookup_models(
+    warehouse: Warehouse, ip_locations: str, product_details: str, rates: DataFrame
+) -> None:
+    """Publish again what depends on these two raw tables: two views, two dimensions, the fact."""
+    _build_marts(warehouse, ip_locations, product_details, rates, ["dim_locations", "dim_products"])
+
+
+def _stage_view(warehouse: Warehouse, name: str, query: str, source: str) -> DataFrame:
+    return warehouse.staging.publish_view(name, query.format(source=source))
+
+
+def _build_marts(
+    warehouse: Warehouse,
+    ip_locations: str,
+    product_details: str,
+    rates: DataFrame,
+    changed: Iterable[str],
+) -> None:
+    events = Table(warehouse.staging, "stg_events").read()
+    locations = _stage_view(warehouse, "stg_locations", staging.LOCATIONS_VIEW, ip_locations)
+    products = _stage_view(warehouse, "stg_products", staging.PRODUCTS_VIEW, product_details)
     tables = {name: Table(warehouse.marts, name) for name in DIMENSION_KEYS}
     models = dimension_models(events, locations, products)
-    run_together(warehouse.spark, [partial(tables[name].replace, models[name]) for name in tables])
+    run_together(warehouse.spark, [partial(tables[name].replace, models[name]) for name in changed])
     stored = {name: table.read() for name, table in tables.items()}
     Table(warehouse.marts, FACT).replace(fact_model(events, rates, stored))
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import dimensions, facts, pricing, staging
+from clickmart.operators.skew import lookup
 from clickmart.plans import end_to_end, repair, star
 from clickmart.plans.sales_fact import SalesFact
 from clickmart.queries.common import (
@@ -175,3 +176,19 @@ def documents_to_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     end_to_end.run(warehouse, end_to_end.Sources.read(spark, data_dir))
     return Table(warehouse.marts, star.FACT).read()
+
+
+def refresh_warehouse_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star on the stored lookups, refresh both, and show each sale with its place."""
+    warehouse, sources = Warehouse.scratch(spark), end_to_end.Sources.read(spark, data_dir)
+    end_to_end.publish_with_lookups(
+        warehouse,
+        attach_input(warehouse.raw, data_dir, "raw_events"),
+        read_input(spark, data_dir, "ip_locations"),
+        sources.product_details,
+        sources.exchange_rates,
+    )
+    end_to_end.refresh_lookups(warehouse, sources)
+    stored, place = star.stored_models(warehouse), ["country_code", "region_name", "city_name"]
+    places = stored["dim_locations"].select("location_key", *place)
+    return lookup(stored[star.FACT], places, "location_key")

@@ -1,5 +1,6 @@
 """Exporting JSON Lines files and loading landed files into the raw tables."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,38 @@ from clickmart.operators.landing import EVENTS_TABLE, LOOKUP_TABLES, Routing
 from clickmart.operators.staging import with_array_lengths
 from clickmart.plans.export import ExportOptions, export_events, export_lookup
 from clickmart.plans.loading import RawLoader
+from clickmart.plans.transfer import export_and_load
 from clickmart.session import run_together
 from clickmart.sources import jsonl
 from clickmart.sources.inputs import INPUT_SCHEMAS, read_input
 from clickmart.sources.landing import UploadTable
 from clickmart.sources.scratch import Scratch
+from clickmart.sources.tables import BatchTable
 from clickmart.sources.warehouse import Warehouse
 
+_UPLOAD_TABLES = ("landing_files", "backfill_files")
+
 
 def _by_table(reports: dict[str, DataFrame]) -> DataFrame:
     named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()]
     return reduce(DataFrame.union, named)
 
 
+def _bucket_loaders(spark: SparkSession, data_dir: str) -> list[RawLoader]:
+    """A loader per table of uploads, all for one new warehouse. Names start with their table's."""
+    warehouse, loaders = Warehouse.scratch(spark), []
+    for table in _UPLOAD_TABLES:
+        name = F.concat(F.lit(f"{table}/"), "name")
+        zone = UploadTable(read_input(spark, data_dir, table).withColumn("name", name))
+        loaders.append(RawLoader(warehouse, zone, Routing(prefix=f"{table}/{Routing.prefix}")))
+    return loaders
+
+
+def _with_source_table(rows: DataFrame) -> DataFrame:
+    parts, others = F.split("name", "/", 2), rows.drop("name").columns
+    return rows.select(parts[0].alias("source_table"), parts[1].alias("name"), *others)
+
+
 def export_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the documents in the raw event schema and read the files back."""
     folder = Scratch(spark).path
@@ -50,11 +70,33 @@ def resume_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop an export halfway, run it again, and count the copies of each id in the folder."""
     lines, folder = read_input(spark, data_dir, "event_docs"), Scratch(spark).path
     export_events(lines, folder, ExportOptions(instalments=2, stop_after=1))
-    export_events(lines, folder)
+    export_events(lines, folder, ExportOptions(instalments=2))
     exported = jsonl.read_records(spark, folder, schemas.RAW_EVENTS)
     return exported.groupBy("_id", "collection", "time_stamp").agg(F.count("*").alias("copies"))
 
 
+def export_while_loading(
+    spark: SparkSession, data_dir: str, rows_per_file: int = 10_000
+) -> DataFrame:
+    """Load each part as the export lands it, across a stop, and show which part holds each row."""
+    warehouse, options = Warehouse.scratch(spark), ExportOptions(rows_per_file, instalments=2)
+    tables = {name: read_input(spark, data_dir, name) for name in LOOKUP_TABLES}
+    tables[EVENTS_TABLE] = read_input(spark, data_dir, "event_docs")
+    export_and_load(warehouse, warehouse.landing, tables, replace(options, stop_after=1))
+    export_and_load(warehouse, warehouse.landing, tables, options)
+
+    def stored(table: str, record_id: str, label: str) -> DataFrame:
+        rows = BatchTable(warehouse.raw, table).read()
+        return rows.select("file_name", record_id, label).toDF("file_name", "record_id", "label")
+
+    shown = {
+        EVENTS_TABLE: ("_id", "collection"),
+        "ip_locations": ("record.ip", "record.city"),
+        "product_details": ("record.product_id", "record.product_name"),
+    }
+    return _by_table({table: stored(table, *columns) for table, columns in shown.items()})
+
+
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table and schema mode of each upload, and whether it is the first of its name."""
     uploads = read_input(spark, data_dir, "landing_files")
@@ -62,10 +104,16 @@ def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unloadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the load: the files that would fail, the lines lost with them, and why."""
-    zone = UploadTable(read_input(spark, data_dir, "landing_files"))
-    routed = zone.files().where(Routing().table_name().isNotNull())
-    return landing.check_files(zone.lines(routed)).dropna(subset="reason")
+    """A dry run of the load: the files that would fail, each with its first bad line and why."""
+    checks = [loader.unloadable_files for loader in _bucket_loaders(spark, data_dir)]
+    return _with_source_table(reduce(DataFrame.union, run_together(spark, checks)))
+
+
+def recover_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the unloadable files line by line, and show which were intact, repaired or set aside."""
+    for loader in _bucket_loaders(spark, data_dir):
+        loader.recover(loader.unloadable_files())
+    return _with_source_table(loader.recovery_log.read().drop("line"))
 
 
 def load_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,21 @@
 """Folders of JSON Lines files."""
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmart.sources.files import Folder, escape_glob
 from clickmart.sources.scratch import Scratch
 
-# The suffix that Spark gives the JSON Lines files it writes.
-PART_SUFFIX = ".json"
+PART_SUFFIX = ".jsonl"
+# Parts are written below this folder, which no reader looks into, and then moved out.
+UNFINISHED = "_unfinished"
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, lineSep="\n")
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """URIs of the finished files below the folder. Files still being written are hidden."""
-    if not Folder(spark, folder).exists():
-        return []
-    return read_lines(spark, folder).inputFiles()
-
-
 def relative_name(uri: Column, folder: Folder) -> Column:
     """A file's URI as its plain path below the folder."""
 
@@ -44,39 +36,67 @@ def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return _reader(spark).json(escape_glob(folder), schema, mode="FAILFAST")
 
 
-def read_dump(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
-    """The folder's lines as `source_file`, `line_no` (from 1 in each file) and `doc`.
+def placed_lines(lines: DataFrame, folder: Folder) -> DataFrame:
+    """Each `line` of `read_lines` with its file's `name`. `split_start` and `row_id` order it."""
+    return lines.select(
+        relative_name(F.col("_metadata.file_path"), folder).alias("name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """`name`, `line_number` (from 1 in each file) and `line` for rows of `placed_lines`.
 
     A large file is still read in parallel splits. The lines of each split are numbered on from
     the splits before. They are saved first, as a second read might split the files differently.
     """
-    split = ["source_file", "split_start"]
-    lines = read_lines(spark, folder).select(
-        relative_name(F.col("_metadata.file_path"), Folder(spark, folder)).alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("doc"),
-    )
-    lines = scratch.save(lines)
+    split, lines = ["name", "split_start"], scratch.save(lines)
     splits = lines.groupBy(split).agg(F.max("row_id").alias("last_id"), F.count("*").alias("size"))
-    last_line_no = F.sum("size").over(Window.partitionBy("source_file").orderBy("split_start"))
-    shifts = splits.select(*split, (last_line_no - F.col("last_id")).alias("shift"))
+    last_number = F.sum("size").over(Window.partitionBy("name").orderBy("split_start"))
+    shifts = splits.select(*split, (last_number - F.col("last_id")).alias("shift"))
     return lines.join(scratch.save(shifts), split).select(
-        "source_file", (F.col("row_id") + F.col("shift")).alias("line_no"), "doc"
+        "name", (F.col("row_id") + F.col("shift")).alias("line_number"), "line"
     )
 
 
-def write_parts(records: DataFrame, folder: str, rows_per_file: int) -> tuple[int, int]:
-    """Add the records to the folder as UTF-8 files, and return the rows and files written.
-
-    NULL fields are left out. Each call writes a subfolder of its own, so it neither touches
-    finished files nor picks up what an interrupted call left half-written.
-    """
-    target = f"{folder}/parts-{uuid.uuid4().hex}"
-    written = Observation()
-    (
-        records.observe(written, F.count("*").alias("rows"))
-        .write.option("maxRecordsPerFile", rows_per_file)
-        .json(target, ignoreNullFields=True, encoding="UTF-8", lineSep="\n")
-    )
-    return written.get["rows"], len(list_files(records.sparkSession, target))
+def read_dump(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+    """The folder's lines as `source_file`, `line_no` (from 1 in each file) and `doc`."""
+    lines = placed_lines(read_lines(spark, folder), Folder(spark, folder))
+    return number_lines(lines, scratch).toDF("source_file", "line_no", "doc")
+
+
+class PartFolder(Folder):
+    """A folder of parts `<stem>_part_0001.jsonl`, numbered without gaps by one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, stem: str | None = None):
+        super().__init__(spark, path)
+        self._stem = stem or self.path.rpartition("/")[2]
+
+    def last_number(self) -> int:
+        """The highest number that a part has, 0 if there is none."""
+        names = self.find(f"{escape_glob(self._stem)}_part_*{PART_SUFFIX}")
+        numbers = (name.removesuffix(PART_SUFFIX).rpartition("_")[2] for name in names)
+        return max((int(number) for number in numbers if number.isdecimal()), default=0)
+
+    def add(self, records: DataFrame, rows_per_file: int) -> int:
+        """Write the records as new UTF-8 parts, each of which appears whole, and count those.
+
+        NULL fields are left out. Finished parts are not touched.
+        """
+        with Scratch(records.sparkSession, parent=f"{self.path}/{UNFINISHED}") as draft:
+            writer = records.write.option("maxRecordsPerFile", rows_per_file)
+            writer.json(draft.path, ignoreNullFields=True, encoding="UTF-8", lineSep="\n")
+            written = [f"{UNFINISHED}/{draft.name}/{name}" for name in sorted(draft.find("part-*"))]
+            filled = [name for name in written if self.size(name)]
+            for number, name in enumerate(filled, self.last_number() + 1):
+                self.rename(name, self._part_name(number))
+        return len(filled)
+
+    def add_empty(self) -> None:
+        """Write a part without records, to tell an empty table from one that has not come yet."""
+        self.write_text(self._part_name(self.last_number() + 1), "")
+
+    def _part_name(self, number: int) -> str:
+        return f"{self._stem}_part_{number:04d}{PART_SUFFIX}"

@@ -1,47 +1,63 @@
 """The landing zone, where exported files wait to be loaded: a folder, or a table of uploads."""
 
+import io
+from collections.abc import Iterable, Iterator
 from typing import Protocol
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.sources import jsonl
 from clickmart.sources.files import Folder, escape_glob
 
+# Folders in which writers keep their unfinished files, and the suffix that Spark gives those.
+_DRAFT_FOLDERS, _DRAFT_SUFFIX = {"_temporary", jsonl.UNFINISHED}, ".json"
+_BATCH_BYTES = 8 << 20
+
 
 class LandingZone(Protocol):
     """What the loader needs to know about landed files."""
 
-    def files(self) -> DataFrame:
-        """One row per file: its `name` and the `upload_id` of the content that counts."""
+    def files(self, wanted: DataFrame | None = None) -> DataFrame:
+        """One row per file: its `name` and the `upload_id` of the content that counts.
+
+        With `wanted`, only the distinct names in its column `name` are looked for.
+        """
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """`name` and `line` for every line of the given rows of `files`."""
+        """Every line of the given rows of `files`, with the columns of `jsonl.placed_lines`."""
 
 
 class UploadTable:
     """Uploads kept as rows of `upload_id`, `name` and `content`. A name's first upload counts."""
 
-    def __init__(self, uploads: DataFrame, large_bytes: int = 4 << 20):
+    def __init__(self, uploads: DataFrame):
         self._uploads = uploads
-        self._large_bytes = large_bytes
 
-    def files(self) -> DataFrame:
-        """The first upload of each name."""
-        return self._uploads.groupBy("name").agg(F.min("upload_id").alias("upload_id"))
+    def files(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The first upload of each name. No content is read."""
+        uploads = self._uploads
+        if wanted is not None:
+            uploads = uploads.join(wanted.select("name"), "name", "left_semi")
+        return uploads.groupBy("name").agg(F.min("upload_id").alias("upload_id"))
 
     def lines(self, files: DataFrame) -> DataFrame:
         """The content of these uploads, split at line feeds.
 
-        An upload is one row and so is read by one task. The lines of a large one are dealt out
-        before anything parses them.
+        The ranges of their ids and names are pushed into the scan, which so skips the content of
+        earlier loads and of other folders.
         """
-        wanted = self._uploads.join(files.select("upload_id"), "upload_id", "left_semi")
-        line = F.explode(F.split("content", "\n")).alias("line")
-        is_large = F.octet_length("content") > self._large_bytes
-        spread = wanted.where(is_large).select("name", line).hint("rebalance")
-        return wanted.where(~is_large).select("name", line).union(spread)
+        ends = [end(column) for column in ("upload_id", "name") for end in (F.min, F.max)]
+        first_id, last_id, first_name, last_name = files.agg(*ends).first()
+        lines = F.posexplode(F.split("content", "\n")).alias("row_id", "line")
+        return (
+            self._uploads.where(F.col("upload_id").between(first_id, last_id))
+            .where(F.col("name").between(first_name, last_name))
+            .join(files.select("upload_id"), "upload_id", "left_semi")
+            .select("name", F.lit(0).alias("split_start"), lines)
+        )
 
 
 class LandingFolder:
@@ -51,24 +67,29 @@ class LandingFolder:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def files(self) -> DataFrame:
-        """The files that are there now, empty ones included."""
-        uris = pa.array(jsonl.list_files(self._spark, self._folder.path), pa.string())
-        return self._spark.createDataFrame(pa.table({"uri": uris})).select(
-            jsonl.relative_name(F.col("uri"), self._folder).alias("name"),
-            F.lit(0).cast("bigint").alias("upload_id"),
-        )
+    def files(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The files that are there now, empty ones included. Only without `wanted` is it listed."""
+        if wanted is not None:
+            names = filter(self._folder.has_file, _names(wanted))
+        else:
+            names = self._folder.walk() if self._folder.exists() else ()
+        finished = self._table(name for name in names if not _is_draft(name))
+        return finished.withColumn("upload_id", F.lit(0).cast("bigint"))
 
     def lines(self, files: DataFrame) -> DataFrame:
         """The lines of these files. Only their paths are collected; no other file is opened."""
-        paths = [f"{self._folder.path}/{file.name}" for file in files.select("name").collect()]
-        return jsonl.read_lines(self._spark, *paths).select(
-            jsonl.relative_name(F.col("_metadata.file_path"), self._folder).alias("name"),
-            F.col("value").alias("line"),
-        )
+        names = set(_names(files))
+        hidden = {name for name in names if name.rpartition("/")[2].startswith(("_", "."))}
+        paths = [f"{self._folder.path}/{name}" for name in sorted(names - hidden)]
+        lines = jsonl.placed_lines(jsonl.read_lines(self._spark, *paths), self._folder)
+        return lines.union(self._hidden_lines(hidden)) if hidden else lines
 
     def arrivals(self) -> DataFrame:
-        """A stream with the `name` of each non-empty file that appears, for want of notices."""
+        """A stream with the `name` of each non-empty file that appears, for want of notices.
+
+        Spark does not watch paths with a part that starts with '_' or '.'. Those need a notice or
+        `RawLoader.load_all`.
+        """
         listing = self._spark.readStream.load(
             escape_glob(self._folder.path),
             "binaryFile",
@@ -76,3 +97,30 @@ class LandingFolder:
             recursiveFileLookup=True,
         )
         return listing.select(jsonl.relative_name(F.input_file_name(), self._folder).alias("name"))
+
+    def _table(self, names: Iterable[str]) -> DataFrame:
+        return self._spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+
+    def _hidden_lines(self, names: set[str]) -> DataFrame:
+        """Spark's readers skip a file whose own name starts with '_' or '.', so tasks open it."""
+        uri = self._folder.arrow_uri
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for name in (name for batch in batches for name in batch["name"].to_pylist()):
+                with io.BufferedReader(system.open_input_file(f"{root}/{name}")) as file:
+                    while lines := file.readlines(_BATCH_BYTES):
+                        texts = [line.rstrip(b"\n").decode(errors="replace") for line in lines]
+                        yield pa.record_batch({"name": [name] * len(texts), "line": texts})
+
+        dealt = self._table(sorted(names)).repartition(len(names), "name")
+        lines = dealt.mapInArrow(read, "name string, line string")
+        return lines.select("name", F.lit(0), F.monotonically_increasing_id(), "line")
+
+
+def _names(files: DataFrame) -> list[str]:
+    return files.select("name").dropna().toArrow()["name"].to_pylist()
+
+
+def _is_draft(name: str) -> bool:
+    return name.endswith(_DRAFT_SUFFIX) and not _DRAFT_FOLDERS.isdisjoint(name.split("/"))

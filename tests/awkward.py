@@ -82,6 +82,8 @@ SCRIPTS = [
     '<!-- <script>var react_data = {"name": "Draft"};</script> -->',
     '<script>var a = "<!--", b = "<h1>Decoy</h1>";</script>',
     '<p>var react_data = {"name": "Prose"};</p><scripted>',
+    '<a title="<!--">x</a><script>var react_data = {"name": "Seen"};</script>',
+    '<meta content="<h1>Decoy</h1>"><style>/* <h1>Decoy</h1> */</style><div data-x="<script>">',
 ]
 HEADINGS = [
     "",
@@ -100,6 +102,7 @@ def tables(seed=7):
         "raw_events": _raw_events(dice),
         "event_docs": _event_docs(dice),
         "landing_files": uploads,
+        "backfill_files": _uploads(random.Random(seed + 1)),
         "file_notices": _notices(dice, uploads),
         "page_fetches": _fetches(dice),
         "product_details": _product_details(dice),
@@ -235,12 +238,15 @@ def _uploads(dice):
             "long": pick(['"1"', f'"{"9" * 19}"']),
             "Price": pick(['"1,5"', '"2"', '""', "true"]),
             "a.b": '"1."',
+            "exponent": "1e5",
             "batch": '""',
             "record": "null",
         }
         return pick([_object(dice, _some(dice, members))] * 9 + ['{"price": "x", "price": "1"}'])
 
     unfit = ['{"option": ""}', '{"option": {}}', '{"option": [null]}', '{"cart_products": ["x"]}']
+    unfit += [f'{{"cart_products": [{{"option": {each}}}]}}' for each in ('""', "[null]", "{}")]
+    unfit += ['{"_id": 1.50, "option": ["x", {"a": 1, "b": 2}], "cart_products": {"option": [1]}}']
     spoilers = [[line] for line in [*NOT_OBJECTS, *unfit, *REPEATED_KEYS]] + [[]] * 30
     files = []
     for number, spoiler in enumerate(spoilers):

@@ -1,9 +1,10 @@
 """Loading landed files."""
 
+import json
 import re
 
 from clickmart import schemas
-from tests.plain.documents import field, parse_object
+from tests.plain.documents import cart, field, options, parse_object
 
 
 def route(name):
@@ -23,19 +24,57 @@ def lines(content):
     return [line for line in content.split("\n") if line.strip()]
 
 
-def records(name, content):
-    """The file's records, or None if it fails."""
+def fault(table, line):
+    """What keeps a line from loading into a table, or None."""
 
     def is_array_of_objects(value):
         return value is None or (type(value) is list and all(type(each) is dict for each in value))
 
-    parsed = [parse_object(line, repeats_allowed=True) for line in lines(content)]
-    if None in parsed:
+    try:
+        record = json.loads(line, parse_constant=int)
+    except ValueError:
+        return "invalid_json"
+    if type(record) is not dict:
+        return "not_object"
+    if table != "summary":
         return None
-    arrays = [record.get(key) for record in parsed for key in ("option", "cart_products")]
-    if route(name) == "summary" and not all(map(is_array_of_objects, arrays)):
+    if not is_array_of_objects(record.get("option")):
+        return "bad_option"
+    if not is_array_of_objects(bought := record.get("cart_products")):
+        return "bad_cart"
+    if not all(is_array_of_objects(each.get("option")) for each in bought or []):
+        return "bad_cart_option"
+    return None
+
+
+def records(name, content):
+    """The file's records, or None if it fails."""
+    if any(fault(route(name), line) for line in lines(content)):
         return None
-    return parsed
+    return [parse_object(line, repeats_allowed=True) for line in lines(content)]
+
+
+def recovered_lines(uploads):
+    """(name, number, table, fault, status, id, three counts) for each line of the failing files."""
+    for name, content in first_contents(uploads).items():
+        if not (table := route(name)) or records(name, content) is not None:
+            continue
+        for number, line in enumerate(content.split("\n"), start=1):
+            if line.strip():
+                yield name, number, table, fault(table, line), *_recovered(table, line)
+
+
+def _recovered(table, line):
+    record = parse_object(line, repeats_allowed=True)
+    if record is None:
+        return "quarantined", None, None, None, None
+    if table != "summary":
+        return "intact", field(record, "_id"), None, None, None
+    status, chosen, bought = "intact", record.get("option"), record.get("cart_products")
+    if fault(table, line):
+        status, chosen, bought = "repaired", options(chosen), cart(bought)
+    nested = sum(len(each.get("option") or []) for each in bought or [])
+    return status, field(record, "_id"), len(chosen or []), len(bought or []), nested
 
 
 def loaded(uploads, table, names=None):

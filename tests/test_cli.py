@@ -24,7 +24,6 @@ def test_commands_chain_from_dump_to_star(spark, tmp_path, capsys):
     files = {
         "dump/events.jsonl": f"{json.dumps(VIEW)}\n{json.dumps(PURCHASE)}\nnot a document\n",
         "rates.csv": "currency,rate_to_usd\nEUR,1.25\n",
-        "landing/processed/summary/again.jsonl": json.dumps(VIEW),
         "notices/1.json": '{"name": "processed/summary/again.jsonl"}',
     }
     for name, content in files.items():
@@ -40,24 +39,32 @@ def test_commands_chain_from_dump_to_star(spark, tmp_path, capsys):
     assert spark.table("cli_ingest.quarantine").count() == 1
     run("explore")
     assert "objectId,string" in capsys.readouterr().out
+    run("explore --output ./reports")
+    assert spark.read.parquet(f"{tmp_path}/reports/fields").count() == len(PURCHASE | VIEW)
     run("locate ./ip_ranges.parquet --export ./landing/processed/ip_locations")
     (tmp_path / "no_fetches").mkdir()
     run("crawl ./no_fetches --catalog-prefix c/ --requests ./requests")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/requests"), [("7", 1, 0, "c/7")])
     run("crawl ./page_fetches.parquet --export ./landing/processed/product_details")
     main(["export", f"{tmp_path}/dump", f"{tmp_path}/landing/processed/summary"])
-    run("load ./landing --suffix .json")
+    run("load ./landing")
     run("build --rates ./rates.csv")
     fact = spark.table("cli_marts.fact_sales_order")
     assert_same_rows(fact.select("event_id", "price_usd", "date_key"), [("a1", 1250.0, 20200405)])
     assert run("check") == 0
 
+    (tmp_path / "landing/processed/summary/again.jsonl").write_text(json.dumps(VIEW))
     run("load ./landing --notices ./notices")
     run("profile")
     assert "view_product_detail" in capsys.readouterr().out
     run("build")
     assert run("check") == 1
     assert "FAIL  stg_events.event_id unique: 1 failures" in capsys.readouterr().out
+
+    (tmp_path / "landing/processed/summary/odd.jsonl").write_text('{"_id": "a2", "option": ""}')
+    run("load ./landing")
+    run("recover ./landing")
+    assert spark.table("cli_raw.summary").where("_id = 'a2'").count() == 1
     with pytest.raises(SystemExit, match="no such landing folder"):
         run("load ./mistyped")
 

@@ -1,17 +1,28 @@
 """From the dump to the sales fact, with stops on the way."""
 
+from dataclasses import replace
+
 import pytest
 
+from clickmart import schemas
 from clickmart.plans import end_to_end, star
 from clickmart.queries import models
-from clickmart.queries.models_sql import FACT_SALES_ORDER, PUBLISHED_MODELS
+from clickmart.queries.models_sql import (
+    DIM_LOCATIONS,
+    DIM_PRODUCTS,
+    FACT_SALES_ORDER,
+    PUBLISHED_MODELS,
+    UNIQUE_LOCATIONS,
+)
 from clickmart.queries.quality_sql import KEY_TESTS
+from clickmart.sources.inputs import INPUT_SCHEMAS, attach_input, read_input
 from clickmart.sources.tables import BatchTable, Table
 from tests.plain import documents as plain_documents
 from tests.plain import enrichment as plain
 from tests.support import (
     PowerCut,
     assert_same_rows,
+    counting_reads,
     dying_before_commit,
     local,
     sql_rows,
@@ -57,8 +68,68 @@ def test_restarts_repeat_no_rows(spark, warehouse, awkward_dir, tmp_path, monkey
     assert_same_rows(Table(warehouse.ingest, "rejected_lines").read(), rejected)
 
 
+def assert_lookup_models(warehouse, raw):
+    stored = star.stored_models(warehouse)
+    assert_same_rows(stored["dim_locations"], sql_rows(raw, DIM_LOCATIONS))
+    assert_same_rows(stored["dim_products"], sql_rows(raw, DIM_PRODUCTS))
+    assert_same_rows(stored[star.FACT], sql_rows(raw, FACT_SALES_ORDER))
+    assert_same_rows(star.published_models(warehouse), sql_rows(raw, PUBLISHED_MODELS))
+
+
+def test_a_run_scans_once_and_changed_lookups_supersede(spark, warehouse, awkward_dir, tmp_path):
+    sources = end_to_end.Sources.read(spark, awkward_dir)
+    lines, reads = counting_reads(sources.event_docs, "doc")
+    end_to_end.run(warehouse, replace(sources, event_docs=lines))
+    assert reads.value == lines.count()
+
+    tables = {name: table_rows(awkward_dir, name) for name in INPUT_SCHEMAS}
+    tables["ip_ranges"] = [row | {"city": "Renamed"} for row in tables["ip_ranges"]]
+    tables["product_details"] = [row | {"sku": "new"} for row in tables["product_details"][::2]]
+    changed = write_tables(tmp_path, **tables)
+    end_to_end.run(warehouse, end_to_end.Sources.read(spark, changed))
+    (tmp_path / "raw").mkdir()
+    assert_lookup_models(warehouse, expected_raw_tables(changed, tmp_path / "raw"))
+
+
+def refreshed_raw_tables(data_dir, folder):
+    """A data folder with the stored events and the lookups that a refresh should arrive at."""
+    fresh = expected_raw_tables(data_dir, folder)
+    columns = "ip_address, country_code, country_name, region_name, city_name"
+    stored = sql_rows(data_dir, f"SELECT {columns} FROM ({UNIQUE_LOCATIONS})")
+    old = [dict(zip(schemas.IP_LOCATIONS.names, row.values())) for row in stored]
+    places = {row["ip"]: row for row in old + table_rows(fresh, "ip_locations")}
+    return write_tables(
+        folder,
+        raw_events=table_rows(data_dir, "raw_events"),
+        ip_locations=[{key: text or "" for key, text in row.items()} for row in places.values()],
+        product_details=table_rows(fresh, "product_details"),
+        exchange_rates=table_rows(data_dir, "exchange_rates"),
+    )
+
+
+def test_sales_get_their_refreshed_places(spark, sample_dir, tmp_path):
+    located_sales = f"""
+        SELECT sales.*, country_code, region_name, city_name
+        FROM ({FACT_SALES_ORDER}) sales LEFT JOIN ({DIM_LOCATIONS}) USING (location_key)"""
+    expected = sql_rows(refreshed_raw_tables(sample_dir, tmp_path), located_sales)
+    assert_same_rows(models.refresh_warehouse_lookups(spark, sample_dir), expected)
+
+
+def test_a_refresh_survives_a_stop(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
+    sources = end_to_end.Sources.read(spark, awkward_dir)
+    events = attach_input(warehouse.raw, awkward_dir, "raw_events")
+    lookups = read_input(spark, awkward_dir, "ip_locations"), sources.product_details
+    end_to_end.publish_with_lookups(warehouse, events, *lookups, sources.exchange_rates)
+    with dying_before_commit(monkeypatch, BatchTable(warehouse.raw, "ip_locations")):
+        with pytest.raises(PowerCut):
+            end_to_end.refresh_lookups(warehouse, sources)
+    end_to_end.refresh_lookups(warehouse, sources)
+    assert_lookup_models(warehouse, refreshed_raw_tables(awkward_dir, tmp_path))
+    assert len(list(local(warehouse.landing).rglob("snapshot-*"))) == 4
+
+
 def test_nothing_is_published_when_the_load_differs_from_the_export(spark, warehouse, awkward_dir):
-    stray = local(warehouse.root) / "landing/processed/summary/stray.json"
+    stray = local(warehouse.landing) / "processed/summary/stray.jsonl"
     stray.parent.mkdir(parents=True)
     stray.write_text('{"_id": "from-elsewhere"}\n')
     with pytest.raises(end_to_end.LoadMismatchError, match="summary"):

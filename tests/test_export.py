@@ -1,16 +1,29 @@
 """Exports are whole, bounded in file size and can be resumed from any point."""
 
 import json
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickmart.plans.export import ExportOptions, ExportReport, export_events, export_lookup
+from clickmart.plans.export import (
+    ExportOptions,
+    ExportReport,
+    export_dump,
+    export_events,
+    export_lookup,
+)
+from clickmart.plans.loading import RawLoader, publish_lookup_sources
+from clickmart.plans.snapshots import export_snapshot
+from clickmart.plans.transfer import TransferReport, export_and_load
 from clickmart.queries import transfer
 from clickmart.sources.inputs import read_input
+from clickmart.sources.jsonl import PartFolder
+from clickmart.sources.landing import LandingFolder
+from clickmart.sources.tables import BatchTable
 from tests.plain import documents as plain
-from tests.support import assert_same_rows, data_files, table_rows
+from tests.support import assert_same_rows, counting_reads, data_files, frame, table_rows
 
 
 def expected_events(data_dir):
@@ -20,7 +33,7 @@ def expected_events(data_dir):
 def records_per_file(folder):
     return [
         [json.loads(line) for line in file.read_bytes().splitlines()]
-        for file in folder.glob("parts-*/part-*.json")
+        for file in folder.glob("*.jsonl")
     ]
 
 
@@ -66,20 +79,94 @@ def test_restart_keeps_finished_files_and_ignores_torn_ones(spark, awkward_dir,
     first = export_events(lines, str(tmp_path), ExportOptions(40, instalments=3, stop_after=2))
     assert 0 < first.rows_written < len(events) and first.lines_skipped is None
     # Made up for the test: what a killed write leaves behind.
-    torn = tmp_path / "parts-killed/_temporary/0/task_0/part-00000.json"
+    torn = tmp_path / "_unfinished/killed/_temporary/0/task_0/part-00000.json"
     torn.parent.mkdir(parents=True)
     torn.write_text(json.dumps(events[0]) + '\n{"_id": "')
-    finished = data_files(str(tmp_path))
+    finished = data_files(str(tmp_path), "*.jsonl")
 
     second = export_events(lines.orderBy(F.desc("doc")), str(tmp_path))
     assert second.rows_found == first.rows_written == len(events) - second.rows_written
     assert second.lines_skipped == lines.count() - len(events)
-    complete = data_files(str(tmp_path))
+    complete = data_files(str(tmp_path), "*.jsonl")
     assert finished.items() < complete.items()
     assert_folder_holds(tmp_path, events)
 
     assert export_events(lines, str(tmp_path)).rows_written == 0
-    assert data_files(str(tmp_path)) == complete
+    assert data_files(str(tmp_path), "*.jsonl") == complete
+
+
+def test_instalments_together_read_the_source_once(spark, awkward_dir, tmp_path):
+    lines, reads = counting_reads(read_input(spark, awkward_dir, "event_docs"), "doc")
+    export_events(lines, str(tmp_path), ExportOptions(instalments=4))
+    assert reads.value == lines.count()
+
+
+def test_resume_tells_documents_without_an_id_apart(spark, tmp_path):
+    texts = ['{"ip": "a"}', '{"ip": "b"}', "junk", '{"ip": "a"}', '{"_id": "null"}', '{"ip": "c"}']
+    lines = frame(spark, "event_docs", [{"line_no": n, "doc": doc} for n, doc in enumerate(texts)])
+    export_events(lines.where("line_no IN (1, 3, 4)"), str(tmp_path))
+    report = export_events(lines, str(tmp_path), ExportOptions(instalments=2))
+    assert (report.rows_found, report.rows_written, report.lines_skipped) == (3, 2, 1)
+    documents = filter(None, map(plain.parse_object, texts))
+    assert_folder_holds(tmp_path, list(map(plain.raw_event, documents)))
+
+
+def test_a_dump_folder_is_exported_file_by_file(spark, tmp_path):
+    dump, folder = tmp_path / "dump", tmp_path / "summary"
+    dump.mkdir()
+    for name in "abc":
+        (dump / f"{name}.json").write_text(f'{{"_id": "{name}"}}\n')
+    options = ExportOptions(instalments=3, stop_after=2)
+    assert export_dump(spark, str(dump), str(folder), options) == ExportReport(0, 2, 2, None)
+    assert export_dump(spark, str(dump), str(folder), options) == ExportReport(2, 1, 1, 0)
+    assert json.loads((folder / "summary_part_0003.jsonl").read_text())["_id"] == "c"
+
+
+def test_every_exported_row_is_loaded_from_a_numbered_part(spark, data_dir):
+    expected = [("summary", each["_id"], each["collection"]) for each in expected_events(data_dir)]
+    shown = {"ip_locations": ("ip", "city"), "product_details": ("product_id", "product_name")}
+    for name, (key, label) in shown.items():
+        expected += [(name, row[key] or "", row[label] or "") for row in table_rows(data_dir, name)]
+    stored = transfer.export_while_loading(spark, data_dir, rows_per_file=100)
+    assert_same_rows(stored.drop("file_name"), expected)
+
+    parts = stored.groupBy("table_name", "file_name").count().collect()
+    assert max(part["count"] for part in parts) <= 100
+    assert {part.file_name for part in parts} == {
+        f"processed/{table}/{table}_part_{number + 1:04d}.jsonl"
+        for table, count in Counter(part.table_name for part in parts).items()
+        for number in range(count)
+    }
+
+
+def test_early_parts_are_loaded_before_the_export_ends(spark, warehouse, monkeypatch):
+    add, table = PartFolder.add, BatchTable(warehouse.raw, "ip_locations")
+
+    def add_once_loaded(folder, *arguments):
+        deadline = time.monotonic() + 120
+        while folder.last_number() and not table.exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+        return add(folder, *arguments)
+
+    monkeypatch.setattr(PartFolder, "add", add_once_loaded)
+    rows = {"ip_locations": spark.range(40, numPartitions=1).toDF("ip")}
+    reports = export_and_load(warehouse, warehouse.landing, rows, ExportOptions(instalments=2))
+    assert reports == {"ip_locations": TransferReport(40, 2, 40, 2)}
+
+
+def test_only_the_newest_whole_snapshot_shows(spark, warehouse):
+    loader = RawLoader(warehouse, LandingFolder(spark, warehouse.landing))
+
+    def shown_after(count, options=ExportOptions()):
+        folder = f"{warehouse.landing}/processed/ip_locations"
+        export_snapshot(spark.range(count, numPartitions=1).toDF("ip"), folder, options)
+        loader.load_all()
+        return spark.table(publish_lookup_sources(warehouse)[0]).count()
+
+    assert shown_after(5) == 5
+    assert shown_after(30, ExportOptions(instalments=2, stop_after=1)) == 5
+    assert [shown_after(count) for count in (30, 5, 0)] == [30, 5, 0]
 
 
 def test_resume_completes_a_group_of_copies_that_was_cut_in_two(spark, tmp_path):

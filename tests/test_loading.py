@@ -1,14 +1,17 @@
 """Landed files load once and whole, from a table of uploads or from a folder."""
 
+import json
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
 from clickmart.operators import detection
-from clickmart.operators.landing import LOOKUP_TABLES, Routing, reconcile
+from clickmart.operators.landing import FAULTS, LOOKUP_TABLES, Routing, reconcile
 from clickmart.operators.staging import with_array_lengths
 from clickmart.plans.loading import RawLoader, load_exchange_rates
 from clickmart.queries import streams, transfer
+from clickmart.sources.files import Folder
 from clickmart.sources.inputs import read_input
 from clickmart.sources.landing import LandingFolder, UploadTable
 from clickmart.sources.rates import InvalidRatesError
@@ -17,9 +20,12 @@ from tests.plain import landing as plain
 from tests.support import (
     PowerCut,
     assert_same_rows,
+    counting_reads,
     data_files,
     dicts,
     dying_before_commit,
+    executed_plan,
+    settings,
     table_rows,
 )
 
@@ -45,14 +51,76 @@ def test_event_files_load_whole_or_not_at_all(spark, data_dir, uploads):
     assert_same_rows(transfer.load_raw_events(spark, data_dir), expected)
 
 
-def test_dry_run_names_the_files_that_would_fail(spark, data_dir, uploads):
-    expected = [
-        (name, len(plain.lines(content)), plain.records("any other file", content) is None)
-        for name, content in plain.first_contents(uploads).items()
-        if plain.route(name) and plain.records(name, content) is None
+def recovered_lines(data_dir):
+    tables = ("landing_files", "backfill_files")
+    return [
+        (name, *row) for name in tables for row in plain.recovered_lines(table_rows(data_dir, name))
     ]
-    report = transfer.unloadable_files(spark, data_dir)
-    assert_same_rows(report.selectExpr("name", "line_count", "reason LIKE '%JSON%'"), expected)
+
+
+def test_dry_run_names_the_files_that_would_fail(spark, data_dir):
+    expected = []
+    for file, lines in groupby(recovered_lines(data_dir), lambda row: (*row[:2], row[3])):
+        faults = [(row[2], row[4]) for row in lines]
+        bad = [each for each in faults if each[1]]
+        expected.append((*file, len(faults), len(bad), *bad[0]))
+    assert_same_rows(transfer.unloadable_files(spark, data_dir), expected)
+
+
+def test_every_line_of_a_failing_file_is_accounted_for(spark, data_dir):
+    assert_same_rows(transfer.recover_failed_files(spark, data_dir), recovered_lines(data_dir))
+
+
+def test_recovery_survives_a_stop_and_repeats_no_line(spark, warehouse, tmp_path, monkeypatch):
+    # Deliberately spoiled: the third line is cut, and the fourth has an option of the wrong shape.
+    content = '{"_id": "a"}\n\n{"_id": "b\r\n{"_id": "c", "option": {"size": 52.0}}\n'
+    land(tmp_path, "processed/summary/bad.jsonl", content)
+    land(tmp_path, "processed/summary/good.jsonl", '{"_id": "d"}')
+    zone = LandingFolder(spark, str(tmp_path))
+    loader = RawLoader(warehouse, zone, Routing(("summary",)))
+    assert loader.load_all() == Counter(loaded=1, failed=1)
+    with dying_before_commit(monkeypatch, loader.tables["summary"]), pytest.raises(PowerCut):
+        loader.recover(loader.failed_files())
+
+    assert loader.recover(zone.files()) == loader.load_all() == Counter()
+    assert_same_rows(
+        loader.tables["summary"].read().select("_id", "option.value_label"),
+        [("a", []), ("c", ["52.0"]), ("d", [])],
+    )
+    quarantined = loader.quarantined_lines()
+    assert_same_rows(quarantined.drop("name"), [(3, "summary", "invalid_json", '{"_id": "b\r')])
+    assert loader.failed_files().isEmpty()
+
+
+def test_a_load_reads_each_new_upload_once_and_prunes_the_rest(spark, warehouse, sample_dir):
+    uploads = read_input(spark, sample_dir, "landing_files")
+    counted, reads = counting_reads(uploads, "content")
+    statuses = RawLoader(warehouse, UploadTable(counted)).load_all()
+    assert statuses.total() <= reads.value <= uploads.count()
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(UploadTable(uploads).lines(uploads.orderBy("name").limit(1)))
+    [scan] = [line for line in plan.splitlines() if "FileScan" in line and "content" in line]
+    assert "GreaterThanOrEqual(upload_id" in scan and "LessThanOrEqual(name" in scan
+
+
+def test_files_that_spark_hides_are_loaded_too(spark, warehouse, tmp_path):
+    names = ["a.jsonl", "_b.jsonl", ".c.jsonl", "_sub/d.jsonl"]
+    for name in names:
+        land(tmp_path, f"processed/summary/{name}", f'{{"_id": "{name}"}}\r\n' * 2)
+    loader = RawLoader(warehouse, LandingFolder(spark, str(tmp_path)), Routing(("summary",)))
+    assert loader.load_all() == Counter(loaded=4)
+    expected = [(f"processed/summary/{name}", name) for name in names * 2]
+    assert_same_rows(loader.tables["summary"].read().select("file_name", "_id"), expected)
+
+
+def test_notices_are_probed_without_a_listing_and_stay_in_the_folder(spark, tmp_path, monkeypatch):
+    land(tmp_path, "zone/processed/summary/a.jsonl", "{}")
+    land(tmp_path, "outside.jsonl", "{}")
+    monkeypatch.delattr(Folder, "walk")
+    names = ["processed/summary/a.jsonl", "processed/summary/../../../outside.jsonl", "processed"]
+    wanted = spark.createDataFrame([(name,) for name in names], ["name"])
+    assert_same_rows(LandingFolder(spark, f"{tmp_path}/zone").files(wanted), [(names[0], 0)])
 
 
 def test_lookup_columns_are_detected(spark, data_dir, uploads):
@@ -85,7 +153,7 @@ def test_reconciliation_explains_every_line(spark, data_dir, uploads, announced)
 @pytest.mark.parametrize("dying_table", ["load_log", "summary", "product_details"])
 def test_load_survives_a_stop(spark, warehouse, awkward_dir, monkeypatch, dying_table):
     uploads = read_input(spark, awkward_dir, "landing_files")
-    loader = RawLoader(warehouse, UploadTable(uploads, large_bytes=300))
+    loader = RawLoader(warehouse, UploadTable(uploads))
     table = loader.tables.get(dying_table, loader.load_log)
     with dying_before_commit(monkeypatch, table), pytest.raises(PowerCut):
         loader.load(uploads.where("upload_id > 70"))
@@ -105,6 +173,11 @@ def test_reconciliation_notices_lost_rows(spark, warehouse, awkward_dir):
     damaged = {"summary": loader.tables["summary"].read().where("_id IS NOT NULL")}
     assert reconcile(uploads, loader.verdicts(), damaged, routing).first().balanced is False
 
+    loader.recover(loader.failed_files())
+    stored, lost = {"summary": loader.tables["summary"].read()}, loader.quarantined_lines()
+    totals = reconcile(uploads, loader.verdicts(), stored, routing, lost).first()
+    assert totals.balanced and totals.failed_rows == lost.count()
+
 
 def test_folder_loads_like_a_table_of_uploads(spark, warehouse, awkward_dir, tmp_path):
     uploads, folder = table_rows(awkward_dir, "landing_files"), tmp_path / "landing zone"
@@ -118,10 +191,7 @@ def test_folder_loads_like_a_table_of_uploads(spark, warehouse, awkward_dir, tmp
     assert_same_rows(loader.file_results(), results)
     events = with_array_lengths(spark.table(loader.tables["summary"].name).drop("batch"))
     assert_same_rows(events, plain.flat_events(plain.loaded(uploads, "summary")))
-    assert {row["reason"] for row in dicts(loader.failed_files())} == {
-        "a line is not one JSON object",
-        "option or cart_products is not an array of objects",
-    }
+    assert {row["reason"] for row in dicts(loader.failed_files())} == set(FAULTS.values())
 
 
 def test_later_files_add_columns_and_widen_types_without_losing_text(spark, warehouse, tmp_path):
@@ -131,7 +201,7 @@ def test_later_files_add_columns_and_widen_types_without_losing_text(spark, ware
     def load(name, content):
         land(tmp_path, f"processed/ip_locations/{name}.jsonl", content)
         loader.load_all()
-        return spark.table(table.name).drop("file_name", "record", "batch")
+        return spark.table(table.name).drop("file_name", "record", "load_number", "batch")
 
     assert_same_rows(load("a", '{"id": "007"}'), [{"id": 7}])
     assert_same_rows(load("b", '{"id": "", "km": 2}'), [(7, None), (None, 2)])
@@ -182,10 +252,17 @@ def test_a_running_stream_loads_files_as_they_appear(spark, warehouse, tmp_path)
         stream.stop()
 
 
-def test_too_many_keys_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(detection, "MAX_COLUMNS", 3)
-    with pytest.raises(ValueError, match="more than 3 distinct keys"):
-        detection.detect_columns(spark.range(9).selectExpr("map(string(id), 'x') AS record"))
+def test_a_file_with_very_many_keys_loads_and_blocks_no_other(spark, warehouse, tmp_path):
+    loader = RawLoader(warehouse, LandingFolder(spark, str(tmp_path)))
+    record = {f"k{number}": number for number in range(10_001)}
+    land(tmp_path, "processed/ip_locations/wide.jsonl", json.dumps(record))
+    assert loader.load_all() == Counter(loaded=1)
+    land(tmp_path, "processed/summary/later.jsonl", '{"_id": "a"}')
+    assert loader.load_all() == Counter(loaded=1)
+
+    assert loader.tables["summary"].read().count() == 1
+    report = detection.column_report(loader.tables["ip_locations"].read())
+    assert_same_rows(report, [(key, "bigint", 1, 0) for key in record])
 
 
 def test_rates_keep_their_text_and_replace_the_table(warehouse, tmp_path):
