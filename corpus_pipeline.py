@@ -1,17 +1,20 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of `(spark, docs, data_dir)` that works on all that the stage before it
-kept. The four filters return the rows that they keep unchanged, with any extra columns. What they do
-with null, empty, long and repeated texts is stated by the operators that they call, and no rows give
-no rows.
+kept. The four filters return the rows that they keep unchanged, with any extra columns. What they
+do with null, empty, long and repeated texts is stated by the operators that they call, and no rows
+give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.llm import decontamination, language_id, near_duplicates, toxicity
 from clickmart.llm.inputs import read_table
 from clickmart.llm.queries import packing_layout
-from clickmart.sources.scratch import Scratch
+from clickmart.session import build_session
+from clickmart.sources.scratch import Scratch, removing_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -70,3 +73,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             previous.remove()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write its result."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    args, spark = parser.parse_args(), build_session()
+    with removing_scratch(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
