@@ -55,11 +55,12 @@ def run(warehouse: Warehouse, sources: Sources, options: ExportOptions = ExportO
     """
     spark = warehouse.spark
     with Scratch(spark) as scratch:
-        documents = _screen(warehouse, sources.event_docs, scratch)
+        screen = partial(_screen, warehouse, sources.event_docs, scratch)
+        documents, _ = run_together(spark, [screen, partial(_read_crawl, warehouse, sources)])
         exports = [
             partial(export_records, documents, _folder(warehouse, EVENTS_TABLE), options),
             partial(_export_locations, warehouse, documents, sources, options, keep_others=False),
-            partial(_export_products, warehouse, documents, sources, options),
+            partial(_export_products, warehouse, documents, options),
         ]
         reports = run_together(spark, exports)
         _load(warehouse)
@@ -99,10 +100,15 @@ def refresh_lookups(
     """
     with Scratch(warehouse.spark) as scratch:
         fields = field_columns("ip", *MENTION_FIELDS)
-        documents = scratch.save(parse_documents(sources.event_docs).select(fields))
+        steps = [
+            partial(scratch.save, parse_documents(sources.event_docs).select(fields)),
+            partial(_read_crawl, warehouse, sources),
+            partial(_adopt_loaded_locations, warehouse),
+        ]
+        documents, *_ = run_together(warehouse.spark, steps)
         exports = [
             partial(_export_locations, warehouse, documents, sources, options, keep_others=True),
-            partial(_export_products, warehouse, documents, sources, options),
+            partial(_export_products, warehouse, documents, options),
         ]
         reports = run_together(warehouse.spark, exports)
     rebuild_lookup_models(warehouse, *_load_lookups(warehouse, reports), sources.exchange_rates)
@@ -138,12 +144,26 @@ def _export_locations(
     return export_snapshot(places, _folder(warehouse, "ip_locations"), options)
 
 
+def _adopt_loaded_locations(warehouse: Warehouse) -> None:
+    """A warehouse that was filled from landed files has its locations only in the raw table."""
+    book = AddressBook(warehouse)
+    if not book.locations.exists():
+        locations, _ = publish_lookup_sources(warehouse)
+        book.adopt(warehouse.spark.table(locations))
+
+
+def _read_crawl(warehouse: Warehouse, sources: Sources) -> None:
+    catalog = ProductCatalog(warehouse)
+    catalog.adopt(sources.product_details)
+    catalog.read_responses(sources.page_fetches)
+
+
 def _export_products(
-    warehouse: Warehouse, documents: DataFrame, sources: Sources, options: ExportOptions
+    warehouse: Warehouse, documents: DataFrame, options: ExportOptions
 ) -> ExportReport:
     catalog = ProductCatalog(warehouse)
-    catalog.adopt(sources.product_details)
-    catalog.crawl(documents, sources.page_fetches)
+    catalog.collect_urls(documents)
+    catalog.add_found_products()
     return export_snapshot(catalog.details.read(), _folder(warehouse, "product_details"), options)
 
 

@@ -133,6 +133,10 @@ class ProductCatalog:
         """Append the mentioned products that are not stored yet and that the responses reveal."""
         steps = [partial(self.collect_urls, events), partial(self.read_responses, fetches)]
         run_together(self._spark, steps)
+        return self.add_found_products()
+
+    def add_found_products(self) -> CrawlReport:
+        """Append the pending products that the stored attempts reveal, and log the failures."""
         wanted = self.pending().select("product_id")
         with Scratch(self._spark) as scratch:
             pending, pending_count = scratch.save_measured(wanted, F.count("*"))

@@ -41,6 +41,7 @@ class RawLoader:
         self.load_log = BatchTable(warehouse.raw, "load_log")
         self.recovery_log = BatchTable(warehouse.raw, "recovery_log")
         self.tables = {name: BatchTable(warehouse.raw, name) for name in routing.tables}
+        self._parsed = Folder(self._spark, f"{self.load_log.path}/_parsed")
 
     def load_all(self) -> Counter[str]:
         """Load every file in the landing zone that has a route and was not loaded before."""
@@ -129,12 +130,11 @@ class RawLoader:
 
     def _commit(self, files: DataFrame, parsed: DataFrame, status: Column) -> Counter[str]:
         number = self.load_log.next_batch()
-        attempts = self._attempts(number)
-        staged = Scratch(self._spark, parent=f"{attempts.path}/{len(attempts.find('*')):06d}")
+        staged = Scratch(self._spark, parent=self._parsed.path)
         parsed = staged.save(parsed)
         verdicts = landing.file_verdicts(files, landing.check_files(parsed))
-        entry = {"status": status, "load_number": F.lit(number).cast("bigint")}
-        self.load_log.append(verdicts.withColumns(entry), number)
+        load = F.lit(number).cast("bigint").alias("load_number", metadata={"parsed": staged.name})
+        self.load_log.append(verdicts.withColumn("status", status).select("*", load), number)
         statuses = self._fill_tables(number, parsed)
         staged.remove()
 
@@ -143,15 +143,13 @@ class RawLoader:
             log.warning("%d files failed, see %s", statuses[FAILED], self.load_log.name)
         return statuses
 
-    def _attempts(self, number: int) -> Folder:
-        """Where each attempt at a load keeps its parsed lines. Only the last can have committed."""
-        return Folder(self._spark, f"{self.load_log.path}/_parsed/{number}")
-
     def _complete_last_load(self) -> None:
-        number = self.load_log.next_batch() - 1
-        attempts = self._attempts(number)
-        for left in attempts.find(f"{max(attempts.find('*'), default=0)}/*/*"):
-            self._fill_tables(number, self._spark.read.parquet(f"{attempts.path}/{left}"))
+        """The log's last commit names its parsed lines, which are gone once the load is done."""
+        if self.load_log.exists():
+            staged = self.load_log.schema()["load_number"].metadata["parsed"]
+            if self._parsed.find(f"{staged}/*/part-*"):
+                parsed = self._spark.read.parquet(f"{self._parsed.path}/{staged}/*")
+                self._fill_tables(self.load_log.next_batch() - 1, parsed)
 
     def _fill_tables(self, number: int, parsed: DataFrame) -> Counter[str]:
         entries = self.load_log.read(with_batch=True)
@@ -192,7 +190,7 @@ def _append_detected(table: BatchTable, parsed: DataFrame, batch: int) -> None:
     the result does not depend on how files were batched.
     """
     records = landing.lookup_records(parsed).withColumn("load_number", F.lit(batch).cast("bigint"))
-    known = detection.stored_columns(table.read().schema) if table.exists() else []
+    known = detection.stored_columns(table.schema()) if table.exists() else []
     columns = detection.detect_columns(records, known, reserved=["batch"])
     if all(old.data_type == new.data_type for old, new in zip(known, columns)):
         table.append(detection.with_typed_columns(records, columns), batch)

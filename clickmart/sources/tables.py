@@ -179,6 +179,10 @@ class BatchTable:
         """Whether any batch has been stored."""
         return bool(self.batches())
 
+    def schema(self) -> StructType:
+        """The schema of the latest batch, which is the table's."""
+        return self._schema(self._require_batches())
+
     def read(self, with_batch: bool = False) -> DataFrame:
         """The rows stored so far, optionally with their `batch`. Later writes do not show."""
         batches = self._require_batches()

@@ -69,6 +69,21 @@ def test_commands_chain_from_dump_to_star(spark, tmp_path, capsys):
         run("load ./mistyped")
 
 
+def test_a_transferred_warehouse_can_be_refreshed(spark, tmp_path):
+    write_tables(
+        tmp_path,
+        event_docs=[{"line_no": 1, "doc": json.dumps(PURCHASE)}],
+        ip_locations=[{"ip": "10.0.0.1", "city": "Old"}, {"ip": "10.0.0.2", "city": "Kept"}],
+        ip_ranges=[{"ip_from": 0x0A000000, "ip_to": 0x0A0000FF, "city": "New"}],
+    )
+    (tmp_path / "rates.csv").write_text("currency,rate_to_usd\n")
+    for command in ("transfer ./ ./landing", "build --rates ./rates.csv", "refresh ./"):
+        words = command.replace("./", f"{tmp_path}/").split()
+        main([*words, "--warehouse", f"{tmp_path}/warehouse", "--prefix", "moved_"])
+    cities = spark.table("moved_marts.dim_locations").select("ip_address", "city_name")
+    assert_same_rows(cities, [("10.0.0.1", "New"), ("10.0.0.2", "Kept")])
+
+
 def test_a_stream_catches_up_and_stops(spark, awkward_dir, tmp_path):
     main(["stream", "customers", awkward_dir, "--warehouse", str(tmp_path), "--prefix", "live_"])
     assert spark.table("live_marts.live_customers").count() > 0
