@@ -10,7 +10,6 @@ import itertools
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickmart.llm.frames import drop_rows, fingerprint, shuffle_partitions
+from clickmart.llm.frames import drop_rows, fingerprint
 from clickmart.llm.warc_records import RECORD_SCHEMA, format_capture, format_info, parse_captures
-from clickmart.operators.skew import lookup, repeat_rows
+from clickmart.operators.skew import lookup, repeat_rows, shuffle_partitions
 from clickmart.sources.files import Folder
 from clickmart.sources.scratch import Scratch
 
@@ -49,7 +48,7 @@ def write_archives(
     that takes it past `archive_bytes`.
     """
     spark = pages.sparkSession
-    folder = Folder(spark, path).path
+    folder = Folder(spark, path).arrow_uri
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select(
@@ -79,8 +78,8 @@ def write_archives(
         manifest = records.mapInArrow(
             lambda batches: _write_files(batches, folder, date, archive_bytes), _MANIFEST_SCHEMA
         )
-        manifest.write.parquet(f"{folder}/manifest")
-    return _read_manifest(spark, folder)
+        manifest.write.parquet(f"{path}/manifest")
+    return _read_manifest(spark, path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +87,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Every payload is checked against its digest, and a damaged archive fails the read.
     """
-    folder = Folder(spark, path).path
+    folder = Folder(spark, path).arrow_uri
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +95,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for name in batch["name"].to_pylist():
                 yield from _read_file(folder, name, schema)
 
-    files = _read_manifest(spark, folder).select("name")
+    files = _read_manifest(spark, path).select("name")
     return files.repartition(shuffle_partitions(files), "name").mapInArrow(read, RECORD_SCHEMA)
 
 
@@ -122,16 +121,11 @@ def _read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
 
 
-def _open_folder(folder: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, archive_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """A file gets its name only when complete, and another attempt of the task uses the same."""
-    system, root = _open_folder(folder)
+    system, root = FileSystem.from_uri(folder)
     captures = (
         capture
         for batch in batches
@@ -154,7 +148,7 @@ def _write_files(
 
 
 def _read_file(folder: str, name: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(folder)
+    system, root = FileSystem.from_uri(folder)
     rows, size = [], 0
     with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
         for capture in parse_captures(gzip.GzipFile(fileobj=stream)):
