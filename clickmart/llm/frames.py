@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmart.functions.columns import ColumnOrName
 from clickmart.llm.arrays import run_starts
+from clickmart.operators.skew import lookup, shuffle_partitions
 from clickmart.sources.scratch import Scratch
 
 # The most rows of short keys that are sent to every executor: about 100 MB as a hash table.
@@ -29,11 +30,6 @@ def document_key() -> Column:
     return fingerprint("doc_id", "text")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's partition count. Naming it keeps small but costly partitions apart."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
     """A counted table of short keys, marked for broadcast only up to `BROADCAST_KEYS` rows."""
     return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
@@ -57,42 +53,39 @@ def drop_rows(rows: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
-def first_per_group(rows: DataFrame, group: str, count: int, *order: ColumnOrName) -> DataFrame:
-    """The first `count` rows of each group, with their `rank` from 1.
-
-    Groups are thinned in many hash slices first, so that no task sorts a large group whole.
-    """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*order), F.lit(256)))
-    for keys in ([group, "slice"], [group]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        sliced = sliced.withColumn("rank", rank).where(F.col("rank") <= count)
-    return sliced.drop("slice")
+def is_low_draw(population: Column, count: int) -> Column:
+    """Whether the 64-bit hash `draw` is among the lowest `count` of a population, or nearly."""
+    return (F.col("draw") / 2.0**64 + 0.5) * population <= count + 6 * count**0.5 + 10
 
 
 def sample_texts(
-    docs: DataFrame, group: str, count: int, max_bytes: int, labels: DataFrame | None = None
+    docs: DataFrame,
+    count: int,
+    max_bytes: int,
+    by: str | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
-    """For each non-null `group`, a sample of distinct, whole, non-empty texts with their `draw`.
+    """A sample of distinct, whole, non-empty texts, as `group`, `text` and its hash `draw`.
 
-    A group gives at most `count` texts and `max_bytes` of text, chosen by a hash of the text alone.
-    The group is a column of `docs`, or else of `labels`, which are joined on `doc_id`.
+    Each non-null group gives its lowest draws, at most `count` texts and `max_bytes` of text. The
+    group is the column `by` of `docs`, or of `labels`, which are joined on `doc_id`. Only hashes
+    are shuffled to choose, and hardly more than `count` per group are collected.
     """
-    draw, size = F.xxhash64("text").alias("draw"), F.octet_length("text").alias("bytes")
-    if labels is None:
-        keys = docs.select(group, draw, size)
-    else:
-        keys = docs.select("doc_id", draw, size).join(labels.select("doc_id", group), "doc_id")
-    keys = keys.select(group, "draw", "bytes").dropna().where(F.col("bytes").between(1, max_bytes))
-    so_far = F.sum("bytes").over(Window.partitionBy(group).orderBy("rank"))
-    chosen, chosen_count = Scratch(docs.sparkSession).save_measured(
-        first_per_group(keys.distinct(), group, count, "draw")
-        .withColumn("so_far", so_far)
-        .where(F.col("so_far") <= max_bytes)
-        .select(group, "draw"),
-        F.count("*"),
-    )
-    found = docs.select(draw, "text").join(broadcast_if_small(chosen, chosen_count), "draw")
-    return found.dropDuplicates([group, "draw"])
+    draw = F.xxhash64("text").alias("draw")
+    keys = docs.select(draw, F.octet_length("text").alias("bytes"), F.struct("*").alias("row"))
+    group = F.col("row")[by] if by else F.lit(0)
+    if labels is not None:
+        keys, group = keys.join(labels, F.col("row.doc_id") == labels.doc_id), labels[by]
+    keys = keys.select(group.alias("group"), "draw", "bytes").dropna()
+    with Scratch(docs.sparkSession) as scratch:
+        keys = scratch.save(keys.where(F.col("bytes").between(1, max_bytes)).distinct())
+        counted = lookup(keys, keys.groupBy("group").count(), "group")
+        low = counted.where(is_low_draw(F.col("count"), count)).toArrow().sort_by("draw")
+    sizes = low.to_pandas().groupby("group")["bytes"]
+    fits = (sizes.cumcount() < count) & (sizes.cumsum() <= max_bytes)
+    chosen = docs.sparkSession.createDataFrame(low.filter(fits.to_numpy())).select("group", "draw")
+    found = docs.select(draw, "text").join(broadcast_if_small(chosen, fits.sum()), "draw")
+    return found.dropDuplicates(["group", "draw"])
 
 
 def map_tiles(

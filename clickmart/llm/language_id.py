@@ -6,6 +6,8 @@ length estimates its cross entropy, and the language with the lowest wins. Case
 whatever is not a letter counts as one space.
 """
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import Ragged, softmax
 from clickmart.llm.automata import SuffixAutomaton
-from clickmart.llm.frames import document_key, drop_rows, first_per_group, sample_texts
+from clickmart.llm.frames import document_key, drop_rows, sample_texts
 from clickmart.llm.text import SPACE, Columns, letters, map_texts, respell, text_blocks
+from clickmart.sources.scratch import Scratch
 
 UNDETERMINED = "und"
 
@@ -39,17 +42,19 @@ def learn_languages(
     It is built from a bounded sample per language: at most `sample_passages` distinct passages of
     up to 256 characters, drawn by hash from all over at most `sample_documents` distinct texts.
     """
-    passages = (
-        sample_texts(docs, "lang", sample_documents, _SAMPLE_BYTES)
-        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
-        .where(F.col("text").rlike(r"\p{L}"))
-        .distinct()
-    )
-    chosen = first_per_group(passages, "lang", sample_passages, F.xxhash64("text"))
-    references = chosen.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), " "))
+    with Scratch(docs.sparkSession) as scratch:
+        passages = scratch.save(
+            sample_texts(docs, sample_documents, _SAMPLE_BYTES, by="lang")
+            .withColumn("text", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)))
+            .where(F.col("text").rlike(r"\p{L}"))
+        )
+        chosen = sample_texts(passages, sample_passages, _SAMPLE_BYTES, by="group").collect()
+    references = defaultdict(list)
+    for lang, text in sorted((passage.group, passage.text) for passage in chosen):
+        references[lang].append(text)
     return {
-        lang: SuffixAutomaton.of(spell(pa.array([text]))[0][:-1].tobytes())
-        for lang, text in sorted(references.collect())
+        lang: SuffixAutomaton.of(spell(pa.array([" ".join(texts)]))[0][:-1].tobytes())
+        for lang, texts in references.items()
     }
 
 

@@ -107,8 +107,7 @@ def train_language_model(
         return {"symbols": own.symbols(tokens, own.tokens.get_indexer(tokens.values)).to_bytes()}
 
     model = HiddenMarkovModel.random(states, rates, seed)
-    one_group = docs.select("text", F.lit(0).alias("all"))
-    if some := sample_texts(one_group, "all", _START_TEXTS, start_bytes).toArrow().sort_by("draw"):
+    if some := sample_texts(docs, _START_TEXTS, start_bytes).toArrow().sort_by("draw"):
         symbols = encode(some["text"].combine_chunks())["symbols"]
         for _ in range(_START_ITERATIONS):
             model = HiddenMarkovModel.from_counts(_batch_counts(symbols, model), rates)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import Ragged, run_starts
-from clickmart.llm.frames import first_per_group, sample_texts
+from clickmart.llm.frames import sample_texts
 from clickmart.llm.license_model import CLASSES, NONE, LicenseModel, fit_license_model
 from clickmart.llm.text import Columns, map_texts, split_words
 
@@ -34,12 +34,11 @@ def train_license_model(
     It reads at most `sample_paragraphs` distinct paragraphs of `sample_documents` distinct texts.
     With no texts it learns from its built-in sentences alone.
     """
-    one_group = docs.select("text", F.lit(0).alias("all"))
-    texts = sample_texts(one_group, "all", sample_documents, _SAMPLE_BYTES)
-    paragraphs = texts.select("all", F.explode(F.split("text", "\n")).alias("text"))
+    texts = sample_texts(docs, sample_documents, _SAMPLE_BYTES)
+    paragraphs = texts.select(F.explode(F.split("text", "\n")).alias("text"))
     ordinary = paragraphs.where(~F.col("text").rlike(_LEGAL_WORDS)).distinct()
-    chosen = first_per_group(ordinary, "all", sample_paragraphs, F.xxhash64("text"))
-    return fit_license_model(chosen.toArrow().sort_by("rank")["text"].to_pylist(), seed)
+    chosen = ordinary.orderBy(F.xxhash64("text")).take(sample_paragraphs)
+    return fit_license_model([paragraph.text for paragraph in chosen], seed)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickmart.llm.arrays import Ragged, offsets_of, run_starts
 from clickmart.llm.centroids import CentroidGraph, unit
-from clickmart.llm.frames import constant_array, first_per_group, map_tiles
+from clickmart.llm.frames import constant_array, is_low_draw, map_tiles
 from clickmart.sources.scratch import materialize
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
@@ -153,11 +153,9 @@ def _fitting(queries: DataFrame, index: VectorIndex) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
-    """At most `size` of `count` rows, by hash. Most are ruled out before the shuffle."""
-    draw = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1 << 62))
-    drawn = vectors.withColumns({"draw": draw, "all": F.lit(0)})
-    likely = drawn.where(F.col("draw") / (1 << 62) * count <= 2 * size)
-    return first_per_group(likely, "all", size, "draw").toArrow().sort_by("draw")
+    """At most `size` distinct rows out of `count`, by hash. The scan rules out the others."""
+    drawn = vectors.withColumn("draw", F.xxhash64("vec_id", "embedding"))
+    return drawn.where(is_low_draw(F.lit(count), size)).distinct().toArrow().sort_by("draw")[:size]
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:

@@ -39,10 +39,10 @@ def train_toxicity(
     below 0.5 if there are none.
     """
     labels = _one_per_document(labels)
-    sample = sample_texts(docs, "toxic", sample_documents, sample_bytes, labels)
-    sample = sample.toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    sample = sample_texts(docs, sample_documents, sample_bytes, "toxic", labels)
+    sample = sample.toArrow().sort_by([("draw", "ascending"), ("group", "ascending")])
     toxic, total = labels.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    texts, classes = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    texts, classes = sample["text"].combine_chunks(), sample["group"].to_numpy()
     return fit_convnet(texts, classes.astype(np.int64), (toxic + 0.1) / (total + 1), steps, seed)
 
 

@@ -66,5 +66,5 @@ def test_rows_are_dropped_alike_on_both_sides_of_the_broadcast_limit(
 def test_a_sample_keeps_to_both_of_its_bounds(spark):
     docs = documents(spark, [f"{number:010}" for number in range(100)] + ["copy" * 3] * 100)
     docs = docs.withColumn("lang", (F.col("doc_id") % 2).cast("string"))
-    assert frames.sample_texts(docs, "lang", 7, 1000).distinct().count() == 14
-    assert frames.sample_texts(docs, "lang", 7, 35).count() == 6
+    assert frames.sample_texts(docs, 7, 1000, by="lang").distinct().count() == 14
+    assert frames.sample_texts(docs, 7, 35, by="lang").count() == 6
