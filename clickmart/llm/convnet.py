@@ -21,8 +21,8 @@ DIMENSIONS = 8
 
 _STEM_BYTES = (5, 7)
 _SPAN = max(FILTER_WIDTHS)
-_FEWEST_TEXTS_PER_HASH = 3
-# The prior: few hashes are markers, and this share of the texts with a marker have label 1.
+_FEWEST_USES = 3
+# The prior: few hashes are markers, and this share of a marker's uses lie in texts with label 1.
 _MARKER_ODDS, _MARKER_PURITY = 1e-4, 0.9
 _DROPOUT = 0.3
 _START_NOISE = 0.01
@@ -148,22 +148,24 @@ def _novelty(texts: pa.Array) -> np.ndarray:
 def _markers(
     texts: pa.Array, labels: np.ndarray, weights: np.ndarray
 ) -> tuple[pd.Index, np.ndarray]:
-    """The hashes that several texts have, and the posterior chance that each is a marker."""
+    """The hashes that have several uses, and the posterior chance that each is a marker.
+
+    A use is a distinct word of a text, so a stem counts once for each of its forms there.
+    """
     counts = []
     for block in text_blocks(texts):
         words = split_words(texts[block])
         rows = words.hashes.owners + block.start
-        for hashes in _hashes(words):
-            seen = pd.DataFrame({"hash": hashes, "row": rows}).drop_duplicates()
-            seen = seen.assign(texts=weights[seen.row], positive=(weights * labels)[seen.row])
-            counts.append(seen.groupby("hash", sort=False)[["texts", "positive"]].sum())
-        counts = [pd.concat(counts).groupby("hash", sort=False).sum()]
+        uses = pd.DataFrame({"word": words.hashes.values, "row": rows}).drop_duplicates()
+        votes = pd.DataFrame({"uses": weights[uses.row], "positive": (weights * labels)[uses.row]})
+        counts += [votes.set_axis(hashes[uses.index]) for hashes in _hashes(words)]
+        counts = [pd.concat(counts).groupby(level=0, sort=False).sum()]
     [totals] = counts
-    share = (totals.positive.sum() + 1) / (totals.texts.sum() + 2)
-    totals = totals[totals.texts >= _FEWEST_TEXTS_PER_HASH]
+    share = (totals.positive.sum() + 1) / (totals.uses.sum() + 2)
+    totals = totals[totals.uses >= _FEWEST_USES]
     purity = max(_MARKER_PURITY, (1 + share) / 2)
     evidence = totals.positive * np.log(purity / share)
-    evidence += (totals.texts - totals.positive) * np.log((1 - purity) / (1 - share))
+    evidence += (totals.uses - totals.positive) * np.log((1 - purity) / (1 - share))
     return totals.index, _sigmoid(evidence.to_numpy() + np.log(_MARKER_ODDS))
 
 
