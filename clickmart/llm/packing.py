@@ -5,6 +5,7 @@
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -39,22 +40,22 @@ def cut_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     by_word, encoders = splits_at_spaces(definition), []
 
-    def cut(texts: pa.Array) -> Columns:
+    def cut(texts: pa.Array) -> Iterator[Columns]:
         if not encoders:
             encoders.append(Encoder(definition, by_word))
-        tokens = encoders[0].encode(texts)
-        ids = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4", copy=False)
-        full_pieces, rest = np.divmod(tokens.lengths, capacity)
-        row, piece = np.repeat(np.arange(len(tokens)), full_pieces + 1), ranges(0, full_pieces + 1)
-        ends = rest[row] + 1 + piece * capacity
-        lengths = np.minimum(ends, capacity)
-        return {
-            "row": row,
-            "piece": piece,
-            "start": ends - lengths,
-            "length": lengths,
-            "ids": Ragged(ids, offsets_of(lengths)).to_bytes(),
-        }
+        for part, tokens in encoders[0].encode(texts):
+            ids = np.insert(tokens.values, tokens.offsets[1:], end_id).astype("<u4", copy=False)
+            full, rest = np.divmod(tokens.lengths, capacity)
+            row, piece = np.repeat(np.arange(len(tokens)), full + 1), ranges(0, full + 1)
+            ends = rest[row] + 1 + piece * capacity
+            lengths = np.minimum(ends, capacity)
+            yield {
+                "row": part.start + row,
+                "piece": piece,
+                "start": ends - lengths,
+                "length": lengths,
+                "ids": Ragged(ids, offsets_of(lengths)).to_bytes(),
+            }
 
     returns = "piece int, start bigint, length bigint, ids binary"
     return map_texts(docs.select("doc_id", "text"), cut, returns, _BLOCK_BYTES)

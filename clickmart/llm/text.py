@@ -16,7 +16,9 @@ from clickmart.llm.arrays import GOLDEN_RATIO, Ragged, blocks, mix, offsets_of,
 
 SPACE = ord(" ")
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 15 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a text counts for in a block besides its bytes. It bounds the number of texts in a block.
 _ROW_BYTES = 64
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -29,17 +31,29 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sli
     return blocks(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, block_bytes)
 
 
+def release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to each one's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame,
-    compute: Callable[[pa.Array], Columns],
+    compute: Callable[[pa.Array], Columns | Iterator[Columns]],
     returns: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Replace the column `text` by the columns that `compute` makes of each block of texts.
 
     `compute` gives one row per text, or any number of rows along with a column `row` that says
-    which text of the block each belongs to. The other columns of `rows` are carried over.
+    which text of the block each belongs to. It may also yield such rows bit by bit. The other
+    columns of `rows` are carried over.
+
+    A batch is held several times on its way to Python, outside the JVM's heap. So unless the
+    session has its own limit on the bytes of an Arrow batch, it gets a small one.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     carried = rows.drop("text").schema
     schema = StructType([*carried, *StructType.fromDDL(returns)])
     names, arrow_schema = carried.names, to_arrow_schema(schema)
@@ -47,12 +61,14 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_blocks(batch["text"], block_bytes):
-                made = dict(compute(batch["text"][part]))
-                kept = batch.select(names)[part]
-                if "row" in made:
-                    kept = kept.take(pa.array(made.pop("row"), pa.int64()))
-                made.update(zip(names, kept.columns))
-                yield pa.RecordBatch.from_pydict(made, arrow_schema)
+                results = compute(batch["text"][part])
+                for made in map(dict, [results] if isinstance(results, Mapping) else results):
+                    kept = batch.select(names)[part]
+                    if "row" in made:
+                        kept = kept.take(pa.array(made.pop("row"), pa.int64()))
+                    made.update(zip(names, kept.columns))
+                    yield pa.RecordBatch.from_pydict(made, arrow_schema)
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 

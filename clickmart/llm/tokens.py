@@ -1,6 +1,7 @@
 """Token ids for batches of texts, from a file of the `tokenizers` library."""
 
 import json
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from clickmart.llm.arrays import Ragged, offsets_of
-from clickmart.llm.text import SPACE, text_blocks
+from clickmart.llm.text import SPACE, release_memory, text_blocks
 
 _WORDS_PER_RUN = 64
 _RUNS_PER_CALL = 64
@@ -47,21 +48,20 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, as unsigned 32-bit integers."""
-        texts = texts.fill_null("")
-        parts = [texts[part] for part in text_blocks(texts)]
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        """Stretch by stretch, the ids of each text as unsigned 32-bit integers."""
+        texts, parts = texts.fill_null(""), list(text_blocks(texts))
         if not self._by_word:
-            return Ragged.concatenate([self._ids(part.to_pylist()) for part in parts])
-        words, text_starts = zip(*map(_cut_before_spaces, parts))
-        coded = pa.concat_arrays(words).dictionary_encode()
-        del words
-        word_ids, codes, encoded = self._word_ids(coded.dictionary), coded.indices.to_numpy(), []
-        for starts in text_starts:
+            yield from ((part, self._ids(texts[part].to_pylist())) for part in parts)
+            return
+        words, text_starts = zip(*(_cut_before_spaces(texts[part]) for part in parts))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        release_memory()
+        word_ids, codes = self._word_ids(words.dictionary), words.indices.to_numpy()
+        for part, starts in zip(parts, text_starts):
             ids = word_ids.take(codes[: starts[-1]])
-            encoded.append(Ragged(ids.values, ids.offsets[starts]))
+            yield part, Ragged(ids.values, ids.offsets[starts])
             codes = codes[starts[-1] :]
-        return Ragged.concatenate(encoded)
 
     def _ids(self, inputs: list, is_pretokenized: bool = False) -> Ragged:
         encodings = self._tokenizer.encode_batch_fast(

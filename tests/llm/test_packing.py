@@ -38,7 +38,10 @@ def test_ids_are_the_tokenizers_own(name, by_word):
     assert splits_at_spaces(definition) == by_word
     chance, parts = random.Random(0), [*"   a\n\té\xa01.\x1c😀\0", "the", "'s", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
-    ids = Encoder(definition, by_word).encode(pa.array(texts))
+    encoder = Encoder(definition, by_word)
+    [(_, nothing)] = encoder.encode(pa.array(["", None]))
+    assert nothing.lengths.tolist() == [0, 0]
+    [(_, ids)] = encoder.encode(pa.array(texts))
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert [ids[row].tolist() for row in range(len(ids))] == [each.ids for each in expected]
 
