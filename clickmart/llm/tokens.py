@@ -1,6 +1,7 @@
 """Token ids for batches of texts, from a file of the `tokenizers` library."""
 
 import json
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -27,7 +28,7 @@ def splits_at_spaces(definition: str) -> bool:
         and not splitter["add_prefix_space"]
         and not any(model.get(mark) for mark in marks)
         and not any(
-            token["lstrip"] or token["rstrip"] or not all("!" <= c <= "~" for c in token["content"])
+            token["lstrip"] or token["rstrip"] or re.search("[^!-~]|[,.]", token["content"])
             for token in settings["added_tokens"]
         )
     )
@@ -54,7 +55,7 @@ class Encoder:
         if not self._by_word:
             yield from ((part, self._ids(texts[part].to_pylist())) for part in parts)
             return
-        words, text_starts = zip(*(_cut_before_spaces(texts[part]) for part in parts))
+        words, text_starts = zip(*(_cut_into_words(texts[part]) for part in parts))
         words = pa.chunked_array(words).dictionary_encode().combine_chunks()
         release_memory()
         word_ids, codes = self._word_ids(words.dictionary), words.indices.to_numpy()
@@ -87,22 +88,29 @@ def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Ragged(data, offsets).to_bytes().cast(pa.binary()).view(pa.string())
 
 
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - ord("a") < 26
+
+
 def _spaces_before_letters(data: np.ndarray) -> np.ndarray:
     """For each byte, and for the end, whether it is a space that an ASCII letter follows."""
     marks = np.zeros(len(data) + 1, bool)
-    marks[:-2] = (data[:-1] == SPACE) & ((data[1:] | 0x20) - ord("a") < 26)
+    marks[:-2] = (data[:-1] == SPACE) & _is_letter(data[1:])
     return marks
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of the texts, each with the space before it, and where each text's words start.
 
-    A cut is made only where the tokenizer is sure to make one: before a space that follows a
-    visible ASCII character or precedes an ASCII letter.
+    A cut is made only where the tokenizer is sure to make one: before a space that precedes an
+    ASCII letter, before a space or line feed that follows a visible ASCII character, and between
+    an ASCII letter and a comma or full stop.
     """
     raw = Ragged.from_bytes(texts)
     data, cuts = raw.values, _spaces_before_letters(raw.values)
-    cuts[1:-1] |= (data[1:] == SPACE) & (data[:-1] - ord("!") <= ord("~") - ord("!"))
+    before, after = data[:-1], data[1:]
+    cuts[1:-1] |= (before > SPACE) & (before < 127) & ((after == SPACE) | (after == ord("\n")))
+    cuts[1:-1] |= _is_letter(before) & ((after == ord(",")) | (after == ord(".")))
     cuts[raw.offsets] = True
     starts = np.flatnonzero(cuts)
     return _strings(data, starts), np.searchsorted(starts, raw.offsets)
