@@ -4,6 +4,9 @@ The model is a Markov chain that keeps every move from one product to the next.
 for a device is the mean chance of moving on to it from the products the device has viewed, plus its
 share of all devices' views. The second term orders the products that no viewed product leads to,
 and so fills every list. The lists are exactly the best by that score.
+
+Scoring takes many times more rows than there are views, so its steps count their rows first and
+take as many tasks as those need.
 """
 
 import logging
@@ -17,12 +20,20 @@ from clickmart import kinds
 from clickmart.functions.columns import has_text
 from clickmart.functions.times import epoch_seconds
 from clickmart.operators.journeys import device_events
-from clickmart.operators.skew import lookup, ordered_chunks, repeat_rows, with_position
+from clickmart.operators.skew import (
+    lookup,
+    ordered_chunks,
+    repeat_rows,
+    spread,
+    tiled_join,
+    with_position,
+)
 from clickmart.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
 _PAIR = ["device_id", "product_id"]
+_SOURCE = ["device_id", "size", "floor", "source"]
 
 # Imagined moves that lead nowhere. They keep a rarely viewed product from being sure of its links.
 _PRIOR_WEIGHT = 2
@@ -30,6 +41,9 @@ _PRIOR_WEIGHT = 2
 # Decimals add up the same in any order, so ties fall the same way in every run.
 _EXACT = "decimal(16, 15)"
 
+# A device's candidates are scored in one slice for every so many products that it has viewed.
+_VIEWS_PER_SLICE = 100
+
 
 @dataclass(frozen=True)
 class HitRates:
@@ -45,7 +59,7 @@ class Recommender:
 
     def __init__(self, events: DataFrame, cutoff: datetime):
         is_past = F.col("second") < epoch_seconds(cutoff)
-        self._views, seen_count = Scratch(events.sparkSession).save_measured(
+        self._views, self._seen_count = Scratch(events.sparkSession).save_measured(
             device_events(events)
             .where((F.col("collection") == kinds.PRODUCT_VIEW) & has_text("product_id"))
             .groupBy(_PAIR)
@@ -57,87 +71,152 @@ class Recommender:
         self._popular = with_position(viewers, F.desc("count"), "product_id").select(
             "product_id",
             F.col("position").cast("bigint").alias("rank"),
-            (F.col("count") / max(seen_count, 1)).alias("share"),
+            (F.col("count") / max(self._seen_count, 1)).alias("share"),
         )
         shares = self._popular.select("product_id", "share")
-        self._sizes = self._seen.groupBy("device_id").agg(F.count("*").alias("size"))
-        self._histories = lookup(self._seen, self._sizes, "device_id")
+        self._sizes, self._device_count = Scratch(events.sparkSession).save_measured(
+            self._seen.groupBy("device_id").agg(F.count("*").alias("size")), F.count("*")
+        )
+        self._histories = materialize(lookup(self._seen, self._sizes, "device_id"))
         self._links = materialize(lookup(_chances(self._histories), shares, "product_id"))
+        self._usual_lists: dict[int, DataFrame] = {}
 
     def recommend(self, count: int = 10) -> DataFrame:
         """Each device's best products among those that only other devices have viewed.
 
-        A best seller has both many viewers and many links. So a viewed product's links are followed
-        only if they are fewer than the device's candidates, and else looked up for each candidate.
+        The last of a device's usual products sets a floor for its scores. A mean reaches that floor
+        only if one of its terms does, so only such strong links add candidates. The weak links then
+        complete the scores.
         """
         with Scratch(self._links.sparkSession) as scratch:
-            fillers = self._fillers(count)
-            degrees = self._links.groupBy("source").agg(F.count("*").alias("degree"))
-            viewed = self._histories.withColumnRenamed("product_id", "source")
-            sources = scratch.save(lookup(viewed, degrees, "source", how="inner"))
-            candidates = scratch.save(self._candidates(sources, self._best_unseen(fillers, count)))
-            sources = lookup(sources, candidates.groupBy("device_id").count(), "device_id")
-            followed = lookup(sources.where("degree <= count"), self._links, "source", how="inner")
-            probed = (
-                sources.where("degree > count")
-                .join(candidates, "device_id")
-                .join(self._links, ["source", "product_id"])
+            usual = self._usual(count)
+            sources = scratch.save(self._sources(usual))
+            strong, strong_count = self._strong_pulls(scratch, sources)
+            candidates, candidate_count = scratch.save_measured(
+                self._unseen(
+                    strong.union(usual.select(strong.columns)),
+                    strong_count + count * self._device_count,
+                ),
+                F.count("*"),
             )
-            pull = (F.col("chance") / F.col("size")).cast(_EXACT).alias("pull")
-            pulls = followed.unionByName(probed).select(*_PAIR, "share", pull)
-            return materialize(self._best_unseen(fillers.unionByName(pulls), count))
+            weak, weak_count = self._weak_pulls(scratch, sources, candidates)
+            scored = self._unseen(candidates.unionByName(weak), candidate_count + weak_count)
+            best = _best(scored, count)
+            return materialize(best.select("device_id", "position", "product_id", "score"))
 
     def hit_rates(self, recommended: DataFrame, count: int = 10) -> HitRates:
         """Judge recommendations, and the most viewed products, by the views from the cutoff on."""
         judged = self._views.where(F.isnull("seen_at"))
         for name in _PAIR:
             judged = lookup(judged, self._seen.select(name).distinct(), name, how="left_semi")
-        offers = {"model": recommended, "usual": self._best_unseen(self._fillers(count), count)}
+        offers = {"model": recommended, "usual": self._usual(count)}
         for name, offered in offers.items():
-            judged = judged.join(offered.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")
+            pairs = spread(offered.select(_PAIR), count * self._device_count, *_PAIR)
+            judged = judged.join(pairs.withColumn(name, F.lit(1)).hint("merge"), _PAIR, "left")
         devices = judged.fillna(0).groupBy("device_id").agg(*[F.max(n).alias(n) for n in offers])
         rates = HitRates(*devices.agg(F.count("*"), *map(F.avg, offers)).first())
         log.info("recommendations: %s", rates)
         return rates
 
-    def _candidates(self, sources: DataFrame, usual: DataFrame) -> DataFrame:
-        """The `usual` products of each device, and all that could outscore the last of them.
+    def _usual(self, count: int) -> DataFrame:
+        """For each device, the `count` most viewed products that it has not seen."""
+        if count not in self._usual_lists:
+            depths = self._sizes.withColumn("depth", F.col("size") + count)
+            ranks = repeat_rows(depths, times="depth", index="rank").drop("depth")
+            with Scratch(ranks.sparkSession) as scratch:
+                fillers, filler_count = tiled_join(scratch, ranks, self._popular, "rank")
+                unseen = self._unseen(_pulls(fillers.withColumn("chance", F.lit(0))), filler_count)
+                self._usual_lists[count] = materialize(_best(unseen, count))
+        return self._usual_lists[count]
+
+    def _sources(self, usual: DataFrame) -> DataFrame:
+        """Each viewed product as a `source`, with an outline of its links and the `floor`."""
+        outlines = self._links.groupBy("source").agg(
+            F.count("*").alias("degree"),
+            F.min(_term()).alias("weakest"),
+            F.max(_term()).alias("strongest"),
+        )
+        floors = usual.groupBy("device_id").agg(F.min("score").alias("floor"))
+        viewed = self._histories.select("device_id", "size", F.col("product_id").alias("source"))
+        linked = lookup(viewed, outlines, "source", how="inner")
+        return lookup(linked, floors, "device_id", how="inner")
+
+    def _strong_pulls(self, scratch: Scratch, sources: DataFrame) -> tuple[DataFrame, int]:
+        """The pulls of the links that reach a device's floor, and at most how many they are.
 
-        A mean reaches that floor only if one of its terms does. Links are keyed by the magnitude of
-        their term, so the weaker ones are not even read.
+        Links are keyed by the magnitude of their term, so the weaker ones are not even read.
         """
+        first, last = _magnitude(F.col("strongest")), _magnitude(F.greatest("weakest", "floor"))
+        asked = sources.where("strongest >= floor").select(
+            *_SOURCE, F.explode(F.sequence(first, last)).alias("magnitude")
+        )
+        links = self._links.withColumn("magnitude", _magnitude(_term()))
+        reached, reached_count = tiled_join(scratch, asked, links, "source", "magnitude")
+        return _pulls(reached.where(_term() >= F.col("floor"))), reached_count
 
-        def magnitude(value: Column) -> Column:
-            return F.greatest(F.floor(-F.log2(value)), F.lit(0))
+    def _weak_pulls(
+        self, scratch: Scratch, sources: DataFrame, candidates: DataFrame
+    ) -> tuple[DataFrame, int]:
+        """The pulls of the other links to all `candidates`, and at most how many they are.
 
-        term = F.col("chance") + F.col("share")
-        floors = usual.groupBy("device_id").agg(F.min("score").alias("floor"))
-        asked = lookup(sources, floors, "device_id", how="inner").withColumn(
-            "magnitude", F.explode(F.sequence(F.lit(0), magnitude(F.col("floor"))))
+        A best seller has both many viewers and many links. So a viewed product's links are followed
+        only if they are fewer than the device's candidates, and else looked up for each candidate.
+        """
+        counts = candidates.groupBy("device_id").count()
+        sources = scratch.save(lookup(sources.where("weakest < floor"), counts, "device_id"))
+        narrow = sources.where("degree <= count").select(_SOURCE)
+        wide = sources.where("degree > count").select(_SOURCE)
+        followed, followed_count = tiled_join(scratch, narrow, self._links, "source")
+        probes, _ = tiled_join(scratch, wide, candidates.select(*_PAIR, "share"), "device_id")
+        probes = scratch.save(probes.where("share < floor").drop("share"))
+        probed, probed_count = tiled_join(scratch, probes, self._links, "source", "product_id")
+        weak = followed.unionByName(probed).where(_term() < F.col("floor"))
+        return _pulls(weak), followed_count + probed_count
+
+    def _unseen(self, pulls: DataFrame, pull_count: int) -> DataFrame:
+        """The total `pull` on each device towards each product that it has not seen.
+
+        A device's rows stay together, so that all but its best can be dropped without a shuffle.
+        Only those of a long history are dealt out, in slices.
+        """
+        seen = self._histories.select(*_PAIR, "size", F.lit(True).alias("seen"))
+        slices = F.ceil(F.col("size") / _VIEWS_PER_SLICE)
+        rows = pulls.unionByName(seen, allowMissingColumns=True).withColumn(
+            "slice", F.pmod(F.xxhash64("product_id"), slices)
         )
-        links = self._links.withColumn("magnitude", magnitude(term))
-        reached = lookup(asked, links, "source", "magnitude", how="inner")
-        strong = reached.where(term >= F.col("floor")).select(_PAIR)
-        return strong.union(usual.select(_PAIR)).distinct()
-
-    def _fillers(self, count: int) -> DataFrame:
-        """For each device, enough of the most viewed products that `count` of them are unseen."""
-        depths = self._sizes.withColumn("depth", F.col("size") + count)
-        ranks = repeat_rows(depths, times="depth", index="rank")
-        fillers = lookup(ranks, self._popular, "rank", how="inner")
-        return fillers.select(*_PAIR, "share", F.lit(0).cast(_EXACT).alias("pull"))
-
-    def _best_unseen(self, candidates: DataFrame, count: int) -> DataFrame:
-        scored = candidates.groupBy(_PAIR).agg((F.sum("pull") + F.max("share")).alias("score"))
-        ranking = Window.partitionBy("device_id").orderBy(F.desc("score"), "product_id")
         return (
-            scored.join(self._seen, _PAIR, "left_anti")
-            .withColumn("position", F.row_number().over(ranking))
-            .where(F.col("position") <= count)
-            .select("device_id", "position", "product_id", "score")
+            spread(rows, pull_count + self._seen_count, "device_id", "slice")
+            .groupBy(*_PAIR, "size", "slice")
+            .agg(*[F.max(n).alias(n) for n in ("share", "seen")], F.sum("pull").alias("pull"))
+            .where(F.isnull("seen"))
+            .select(*_PAIR, "size", "share", F.col("pull").cast(_EXACT))
         )
 
 
+def _term() -> Column:
+    """The score that a link gives its product if the device has viewed nothing but its source."""
+    return F.col("chance") + F.col("share")
+
+
+def _magnitude(value: Column) -> Column:
+    return F.greatest(F.floor(-F.log2(value)), F.lit(0))
+
+
+def _pulls(links: DataFrame) -> DataFrame:
+    """What each link of a device adds to the mean chance of its product, as `pull`."""
+    pull = (F.col("chance") / F.col("size")).cast(_EXACT).alias("pull")
+    return links.select(*_PAIR, "size", "share", pull)
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    ranking = Window.partitionBy("device_id").orderBy(F.desc("score"), "product_id")
+    return (
+        candidates.withColumn("score", F.col("pull") + F.col("share"))
+        .withColumn("position", F.row_number().over(ranking))
+        .where(F.col("position") <= count)
+    )
+
+
 def _moves(histories: DataFrame) -> DataFrame:
     """Each viewed `product_id` with the `previous` one of its device.
 

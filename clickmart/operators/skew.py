@@ -4,13 +4,17 @@ Guests, robots and best sellers each hold a large share of a clickstream. Aggreg
 keys, as Spark combines them before the shuffle. Joins and ordered scans need the help here.
 """
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.columns import ColumnOrName
-from clickmart.sources.scratch import materialize
+from clickmart.sources.scratch import Scratch, materialize
+
+# As many narrow rows as a task can group or sort in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
@@ -32,6 +36,52 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Partition about `row_count` rows by key. More rows mean more tasks, not larger ones."""
+    partitions = max(math.ceil(row_count / ROWS_PER_TASK), shuffle_partitions(rows))
+    return rows.repartition(partitions, *key)
+
+
+def tiled_join(
+    scratch: Scratch, left: DataFrame, right: DataFrame, *key: str
+) -> tuple[DataFrame, int]:
+    """An inner join that may multiply rows, and its row count. It is valid as long as `scratch`.
+
+    Spark sizes a join's tasks by what they read, however much they produce. Here each key's rows
+    are counted first, and the result's size decides on the number of tasks. A key with many pairs
+    is cut into tiles, each of which pairs a piece of its left rows with a piece of its right rows.
+    """
+    tile_size = ROWS_PER_TASK / 10
+
+    def pieces(own: str, other: str) -> Column:
+        partners = F.least(F.greatest(other, F.lit(1)), F.lit(math.sqrt(tile_size)))
+        return F.greatest(F.ceil(F.col(own) * partners / tile_size), F.lit(1))
+
+    left, right = left.dropna(subset=key), right.dropna(subset=key)
+    sides = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    counts, pair_count, input_count = scratch.save_measured(
+        sides.groupBy(*key).agg(lefts.alias("lefts"), rights.alias("rights")),
+        F.coalesce(F.sum(F.col("lefts") * F.col("rights")), F.lit(0)),
+        F.coalesce(F.sum(F.col("lefts") + F.col("rights")), F.lit(0)),
+    )
+    grid = F.array(pieces("lefts", "rights"), pieces("rights", "lefts"))
+    grids = scratch.save(counts.select(*key, grid.alias("grid")).where(F.array_max("grid") > 1))
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("grid")[axis], F.lit(1)) for axis in (side, 1 - side))
+        placed = (
+            lookup(rows, grids, *key)
+            .withColumn(f"piece_{side}", F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(f"piece_{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
+        )
+        return spread(placed.drop("grid"), max(pair_count, input_count), *tile)
+
+    tile = [*key, "piece_0", "piece_1"]
+    pairs = tiled(left, 0).join(tiled(right, 1).hint("merge"), tile)
+    return pairs.drop("piece_0", "piece_1"), pair_count
+
+
 def not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a saved increment whose key a much larger table lacks.
 

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -142,6 +143,29 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """A list that afterwards holds the metrics of the block's tasks, logged to an empty folder."""
+    jvm, context, metrics = spark._jvm, spark._jsc.sc(), []
+    plain_text = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        plain_text.set(f"spark.eventLog.{name}", "false")
+    place, storage = jvm.java.net.URI(folder.as_uri()), context.hadoopConfiguration()
+    event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), place, plain_text, storage
+    )
+    event_log.start()
+    context.addSparkListener(event_log)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(event_log)
+        event_log.stop()
+    with open(folder / "events") as lines:
+        metrics.extend(filter(None, (json.loads(line).get("Task Metrics") for line in lines)))
+
+
 class PowerCut(Exception):
     """Stands for the death of a job."""
 

@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 from clickmart import kinds
 from clickmart.learning import product_types, propensity
 from clickmart.learning.recommendations import Recommender
+from clickmart.operators import skew
 from clickmart.queries import predictions
 from clickmart.queries.common import read_events, read_unique_products
 from clickmart.queries.common_sql import DEVICE_EVENTS, EVENTS
 from clickmart.queries.predictions import CUTOFF
-from tests.support import assert_same_rows, dicts, raw_event, settings, sql_rows, staged
+from tests.support import (
+    assert_same_rows,
+    dicts,
+    raw_event,
+    settings,
+    sql_rows,
+    staged,
+    task_metrics,
+)
 
 NOW = int(CUTOFF.timestamp())
 
@@ -175,6 +184,33 @@ def test_recommendations_are_the_best_of_all_products_however_histories_are_cut(
     assert_same_rows(recommender.recommend().drop("product_id"), expected)
 
 
+def test_many_candidates_are_scored_in_many_small_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5000)
+    dice, catalog = random.Random(0), [f"p{number}" for number in range(600)]
+    histories = {f"d{number}": dice.sample(catalog, 20) for number in range(300)}
+    views = [
+        raw_event(device + product, kinds.PRODUCT_VIEW, at, device_id=device, product_id=product)
+        for device, history in histories.items()
+        for at, product in enumerate(history)
+    ]
+    one_partition = {"spark.sql.shuffle.partitions": "1"}
+    with settings(spark, one_partition), task_metrics(spark, tmp_path) as tasks:
+        recommended = Recommender(staged(spark, views), CUTOFF).recommend()
+    checked_lists(recommended, {device: set(history) for device, history in histories.items()})
+    read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    written = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    assert max(read + written) < 3 * len(views)
+
+
+@pytest.mark.parametrize("second", [NOW - 1, NOW])
+def test_a_single_view_leaves_nothing_to_recommend(spark, second):
+    view = raw_event("e", kinds.PRODUCT_VIEW, second, device_id="d", product_id="p")
+    recommender = Recommender(staged(spark, [view]), CUTOFF)
+    recommended = recommender.recommend()
+    assert_same_rows(recommended, [])
+    assert recommender.hit_rates(recommended).judged_devices == 0
+
+
 def test_a_small_catalog_gives_all_its_candidates(spark, awkward_dir):
     seen, _ = viewed_products(awkward_dir)
     offered = checked_lists(predictions.recommend_products(spark, awkward_dir), seen)

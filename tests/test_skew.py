@@ -7,13 +7,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickmart.operators import sales, staging
+from clickmart.operators import sales, skew, staging
 from clickmart.operators.geolocation import locate
 from clickmart.operators.skew import lookup, repeat_rows, with_latest, with_running_total
 from clickmart.plans import star
 from clickmart.queries import behaviour, documents, enrichment, models, models_sql, sales_sql
 from clickmart.queries.common import read_events
 from clickmart.sources.inputs import read_input
+from clickmart.sources.scratch import Scratch
 from tests.support import (
     assert_same_rows,
     executed_plan,
@@ -136,3 +137,20 @@ def test_journeys_scan_once_and_never_gather_in_one_task(spark, awkward_dir, que
     plan = executed_plan(query(spark, awkward_dir))
     assert plan.count("FileScan") == 1
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("lefts, rights", [(150, 150), (10_000, 2), (1, 20_000)])
+def test_a_tiled_join_deals_out_the_pairs_of_a_hot_key(spark, monkeypatch, lefts, rights):
+    def side(name, hot_rows):
+        key = f"if(id < {hot_rows}, -1, nullif(id % 7, 0)) AS key"
+        return spark.range(hot_rows + 20).selectExpr(key, f"id div 2 AS {name}")
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    left, right = side("one", lefts), side("other", rights)
+    expected = left.join(right, "key")
+    with Scratch(spark) as scratch:
+        pairs, pair_count = skew.tiled_join(scratch, left, right, "key")
+        assert_same_rows(pairs, expected)
+        assert pair_count == expected.count()
+        tasks = pairs.groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.max("count")).first()[0] < 1500
