Shuffle only events that may have a copy

Symptom: deduplicate_raw_events shuffled 290 MB to repair a table of 0.05 GB.
Evidence: One distinct over all 32 columns wrote 254 MB of that, although it removed only 10,008 of 913,278 rows; counting and joining the copies wrote the rest.
Fix: Count the rows of each id once and reuse the result. Only rows in a hash bucket that holds a repeated id go through the distinct. The number of buckets is fixed, so their broadcast list is bounded; if over half of the rows would be shuffled anyway, all are, as before.
Effect: at 1 GB of input CPU 462 -> 390 s, shuffle 3.26 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.16 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 671 -> 101 MB; at 6 GB of input CPU 2200 -> 1380 s, shuffle 16.68 -> 7.01 GB, spill 11.07 -> 0.00 GB, read 4.62 -> 7.13 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 462 -> 380 s, shuffle 3.22 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.15 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 101 MB.

@@ -1,25 +1,75 @@
 """Repairing a raw event table into which files were loaded more than once."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickmart import schemas
+from clickmart.functions.columns import sum_or_zero
+from clickmart.sources.scratch import materialize
 from clickmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Ids are hashed into this many buckets, so a list of buckets stays small for a table of any size.
+_BUCKETS = 1 << 20
 
-def deduplicate_events(raw_events: DataFrame, target: Table) -> int:
-    """Write each event once to `target`, leaving the source as it is. Returns the rows removed."""
-    kept = target.replace(raw_events.select(schemas.RAW_EVENTS.names).distinct())
-    removed = raw_events.count() - kept
+
+@dataclass(frozen=True)
+class Repeats:
+    """Each `_id` that a table has more than once, with its `copies`, and the table's totals."""
+
+    ids: DataFrame
+    repeated_ids: int
+    repeated_rows: int
+    all_rows: int
+
+
+def find_repeats(raw_events: DataFrame) -> Repeats:
+    """Count the rows of each id. No other column is read or shuffled."""
+    totals, is_repeated = Observation(), F.col("copies") > 1
+    counts = raw_events.groupBy("_id").agg(F.count("*").alias("copies"))
+    counts = counts.observe(
+        totals,
+        F.count_if(is_repeated).alias("repeated_ids"),
+        sum_or_zero(F.when(is_repeated, F.col("copies"))).alias("repeated_rows"),
+        sum_or_zero("copies").alias("all_rows"),
+    )
+    ids = materialize(counts.where(is_repeated))
+    return Repeats(ids, **totals.get)
+
+
+def deduplicate_events(raw_events: DataFrame, target: Table, repeats: Repeats | None = None) -> int:
+    """Write each event once to `target`, leaving the source as it is. Returns the rows removed.
+
+    A caller that has the result of `find_repeats` for these events can pass it in.
+    """
+    repeats = repeats or find_repeats(raw_events)
+    kept = target.replace(_distinct(raw_events.select(schemas.RAW_EVENTS.names), repeats))
+    removed = repeats.all_rows - kept
     log.info("%s: %d repeated rows removed", target.name, removed)
     return removed
 
 
-def with_copies(repaired: DataFrame, raw_events: DataFrame) -> DataFrame:
+def _distinct(events: DataFrame, repeats: Repeats) -> DataFrame:
+    """The distinct rows. Those in a bucket without a repeated id have no copy and skip the shuffle.
+
+    Setting them apart takes a second scan, which pays only if they are most of the table.
+    """
+    if not repeats.repeated_ids:
+        return events
+    shuffled_share = repeats.repeated_rows / repeats.all_rows + repeats.repeated_ids / _BUCKETS
+    if shuffled_share > 0.5:
+        return events.distinct()
+    bucket = F.pmod(F.hash("_id"), F.lit(_BUCKETS))
+    affected = F.broadcast(repeats.ids.select(bucket.alias("bucket")).distinct())
+    single = events.join(affected, bucket == F.col("bucket"), "left_anti")
+    suspect = events.join(affected, bucket == F.col("bucket"), "left_semi")
+    return single.union(suspect.distinct())
+
+
+def with_copies(repaired: DataFrame, repeats: Repeats) -> DataFrame:
     """Add to each repaired event how many `copies` of it the raw table has."""
-    copies = raw_events.groupBy("_id").agg(F.count("*").alias("copies"))
-    return repaired.join(copies.where(F.col("copies") > 1), "_id", "left").fillna(1, "copies")
+    return repaired.join(repeats.ids, "_id", "left").fillna(1, "copies")

@@ -30,8 +30,9 @@ def deduplicate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw events with each event once, and show how many copies each had."""
     raw_events = read_input(spark, data_dir, "raw_events")
     repaired = Table(Warehouse.scratch(spark).raw, "events_repaired")
-    repair.deduplicate_events(raw_events, repaired)
-    counted = repair.with_copies(staging.with_array_lengths(repaired.read()), raw_events)
+    repeats = repair.find_repeats(raw_events)
+    repair.deduplicate_events(raw_events, repaired, repeats)
+    counted = repair.with_copies(staging.with_array_lengths(repaired.read()), repeats)
     return counted.select("_id", "collection", "time_stamp", "cart_line_count", "copies")
 
 

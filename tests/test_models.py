@@ -9,7 +9,7 @@ from clickmart.operators import dimensions, pricing, staging
 from clickmart.plans import repair, star
 from clickmart.sources.inputs import read_input
 from clickmart.sources.tables import Table
-from tests.support import assert_same_rows, frame, raw_event, staged, table_rows
+from tests.support import assert_same_rows, frame, raw_event, staged, table_rows, task_metrics
 
 
 def line(product="7", price="10.00", currency="USD", option=()):
@@ -73,3 +73,43 @@ def test_repair_keeps_all_columns_and_reports_the_rows_removed(spark, warehouse,
     assert removed == len(rows) - len(unique) > 0
     assert target.read().schema == schemas.RAW_EVENTS
     assert_same_rows(target.read(), unique)
+
+
+def searches(count):
+    return [raw_event(f"event-{number}", kinds.SEARCH, number) for number in range(count)]
+
+
+def test_repair_shuffles_only_the_ids_of_events_without_a_copy(spark, warehouse, tmp_path):
+    events = frame(spark, "raw_events", searches(1000) + searches(10))
+    with task_metrics(spark, tmp_path) as tasks:
+        assert repair.deduplicate_events(events, Table(warehouse.raw, "repaired")) == 10
+    (tmp_path / "whole").mkdir()
+    with task_metrics(spark, tmp_path / "whole") as whole:
+        events.distinct().collect()
+
+    def shuffled(metrics):
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in metrics)
+
+    assert shuffled(tasks) < 0.75 * shuffled(whole)
+
+
+@pytest.mark.parametrize("singles, buckets", [(0, 1 << 20), (100, 1 << 20), (100, 16), (100, 1)])
+def test_repair_removes_only_whole_copies(spark, warehouse, monkeypatch, singles, buckets):
+    monkeypatch.setattr(repair, "_BUCKETS", buckets)
+    odd = [(None, 1), (None, 1), (None, 2), ("", None), ("", None), ("a", 1), ("a", 1), ("a", 2)]
+    rows = searches(singles) + [raw_event(name, None, second) for name, second in odd]
+    events, target = frame(spark, "raw_events", rows), Table(warehouse.raw, "repaired")
+    repeats = repair.find_repeats(events)
+    assert repair.deduplicate_events(events, target, repeats) == 3
+
+    expected = [(None, "1", 1), (None, "2", 1), ("", None, 2), ("a", "1", 3), ("a", "2", 3)]
+    expected += [(row["_id"], row["time_stamp"], 1) for row in searches(singles)]
+    counted = repair.with_copies(target.read(), repeats)
+    assert_same_rows(counted.select("_id", "time_stamp", "copies"), expected)
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_repair_copies_a_table_without_repeats(spark, warehouse, count):
+    events, target = frame(spark, "raw_events", searches(count)), Table(warehouse.raw, "repaired")
+    assert repair.deduplicate_events(events, target) == 0
+    assert_same_rows(target.read(), events)
