@@ -7,6 +7,7 @@ keys are shuffled for that. An instalment that is done is skipped, and one that
 written straight from its scan.
 """
 
+import json
 import logging
 import math
 from dataclasses import dataclass
@@ -14,13 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.columns import bind
+from clickmart.functions.columns import bind, sum_or_zero
 from clickmart.functions.documents import document_id, document_members
 from clickmart.operators.documents import parse_lines
 from clickmart.operators.normalize import event_record, normalize_lookup
 from clickmart.operators.skew import lookup, repeat_rows
 from clickmart.sources.files import Folder
-from clickmart.sources.jsonl import PartFolder, read_lines
+from clickmart.sources.jsonl import UNFINISHED, PartFolder, read_lines
 from clickmart.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -103,8 +104,10 @@ def export_events(
 ) -> ExportReport:
     """Export the documents among rows of `line_no` and `doc` in the raw event schema."""
     rows = lines.select(F.col("line_no").alias("position"), "doc")
-    source = _Source(parse_lines(rows), _even_cuts(rows, options), document_record(), document_id())
-    return _export(source, PartFolder(lines.sparkSession, folder), options)
+    parts = PartFolder(lines.sparkSession, folder)
+    cuts = _even_cuts(rows, parts, options)
+    source = _Source(parse_lines(rows), cuts, document_record(), document_id())
+    return _export(source, parts, options)
 
 
 def export_dump(
@@ -127,8 +130,9 @@ def export_records(
 ) -> ExportReport:
     """Like `export_events`, for rows of `line_no` and a `record` made by `document_record`."""
     rows = records.select(F.col("line_no").alias("position"), "record")
-    source = _Source(rows, _even_cuts(rows, options), F.col("record"), F.col("record._id"))
-    return _export(source, PartFolder(records.sparkSession, folder), options)
+    parts = PartFolder(records.sparkSession, folder)
+    source = _Source(rows, _even_cuts(rows, parts, options), F.col("record"), F.col("record._id"))
+    return _export(source, parts, options)
 
 
 def export_lookup(
@@ -140,17 +144,29 @@ def export_lookup(
     """
     records = normalize_lookup(rows).select(F.struct("*").alias("record"))
     records = records.withColumn("position", F.hash("record"))
-    source = _Source(records, _even_cuts(records, options), F.col("record"))
-    return _export(source, PartFolder(rows.sparkSession, folder, stem), options)
+    parts = PartFolder(rows.sparkSession, folder, stem)
+    source = _Source(records, _even_cuts(records, parts, options), F.col("record"))
+    return _export(source, parts, options)
+
 
+def _even_cuts(rows: DataFrame, folder: PartFolder, options: ExportOptions) -> list[int]:
+    """Where to cut the rows. A resumed export keeps the cuts that it began with.
 
-def _even_cuts(rows: DataFrame, options: ExportOptions) -> list[int]:
+    They are estimates. New ones would take another scan and could shift, which makes a finished
+    instalment look partly done. Any cuts give the same records, also if the source has changed.
+    """
     most_rows = options.rows_per_file * rows.sparkSession.sparkContext.defaultParallelism
     count = options.instalments or math.ceil(rows.count() / most_rows)
     if count <= 1:
         return []
+    cuts_file = f"{UNFINISHED}/cuts-{count}.json"
+    if folder.has_file(cuts_file):
+        return json.loads(folder.read_text(cuts_file))
     fractions = [number / count for number in range(1, count)]
-    return rows.agg(F.percentile_approx("position", fractions)).first()[0] or []
+    cuts = rows.agg(F.percentile_approx("position", fractions)).first()[0] or []
+    if cuts:
+        folder.write_text(cuts_file, json.dumps(cuts))
+    return cuts
 
 
 def _export(source: _Source, folder: PartFolder, options: ExportOptions) -> ExportReport:
@@ -158,11 +174,16 @@ def _export(source: _Source, folder: PartFolder, options: ExportOptions) -> Expo
     with Scratch(source.rows.sparkSession) as scratch:
         due = dict.fromkeys(range(len(source.cuts) + 1), False)
         if folder.last_number():
-            tallies = scratch.save(_tallies(source, folder))
-            totals = tallies.groupBy("instalment").sum("found", "due", "skipped").collect()
-            due = {number: had > 0 for number, had, rest, _ in sorted(totals) if rest}
-            found = sum(had for _, had, _, _ in totals)
-            skipped = sum(count for number, *_, count in totals if due.get(number, True))
+            tallies, found, begun, unfinished, skips = scratch.save_measured(
+                _tallies(source, folder),
+                sum_or_zero("found"),
+                F.collect_set(F.when(F.col("found") > 0, F.col("instalment"))),
+                F.collect_set(F.when(F.col("due") > 0, F.col("instalment"))),
+                # Skipped rows have no key, so each instalment has at most one tally of them.
+                F.collect_list(F.when(F.col("skipped") > 0, F.array("instalment", "skipped"))),
+            )
+            due = {number: number in begun for number in sorted(unfinished)}
+            skipped = sum(count for number, count in skips if due.get(number, True))
         for number, is_begun in list(due.items())[: options.stop_after]:
             if is_begun:
                 records = _remainder(source, number, tallies, scratch)

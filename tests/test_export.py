@@ -23,7 +23,15 @@ from clickmart.sources.jsonl import PartFolder
 from clickmart.sources.landing import LandingFolder
 from clickmart.sources.tables import BatchTable
 from tests.plain import documents as plain
-from tests.support import assert_same_rows, counting_reads, data_files, frame, table_rows
+from tests.support import (
+    assert_same_rows,
+    counting_reads,
+    data_files,
+    frame,
+    table_rows,
+    task_metrics,
+    write_tables,
+)
 
 
 def expected_events(data_dir):
@@ -101,6 +109,38 @@ def test_instalments_together_read_the_source_once(spark, awkward_dir, tmp_path)
     assert reads.value == lines.count()
 
 
+def test_resume_reads_only_to_compare_and_to_write(spark, tmp_path):
+    places = [{"ip": f"10.0.0.{number}"} for number in range(100)]
+    rows = read_input(spark, write_tables(tmp_path, ip_locations=places), "ip_locations")
+    folder = str(tmp_path / "parts")
+    first = export_lookup(rows, folder, ExportOptions(instalments=2, stop_after=1))
+    with task_metrics(spark, tmp_path) as tasks:
+        second = export_lookup(rows, folder, ExportOptions(instalments=2))
+    assert second == ExportReport(first.rows_written, len(places) - first.rows_written, 1, 0)
+    rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    assert rows_read == 2 * len(places) + first.rows_written
+
+
+def test_resume_counts_odd_lines_and_follows_a_changed_source(spark, tmp_path):
+    # Made up for the test: null and broken lines, and copies that span the instalments.
+    texts = ['{"_id": "a"}', None, "{}", "junk", '{"_id": null}', ""] * 4
+    rows = [{"line_no": n or None, "doc": doc} for n, doc in enumerate(texts)]
+
+    def export(count, stop_after=None):
+        options = ExportOptions(instalments=3, stop_after=stop_after)
+        report = export_events(frame(spark, "event_docs", rows[:count]), str(tmp_path), options)
+        return report.rows_found, report.rows_written, report.lines_skipped
+
+    assert export(0) == (0, 0, 0)
+    assert export(18, stop_after=1) == (0, 3, None)
+    assert export(18) == (3, 6, 9)
+    assert export(24) == (9, 3, 12)
+    assert export(24) == (12, 0, 12)
+    assert export(0) == (0, 0, 0)
+    documents = [{"_id": "a"}, {}, {"_id": None}] * 4
+    assert_folder_holds(tmp_path, list(map(plain.raw_event, documents)))
+
+
 def test_resume_tells_documents_without_an_id_apart(spark, tmp_path):
     texts = ['{"ip": "a"}', '{"ip": "b"}', "junk", '{"ip": "a"}', '{"_id": "null"}', '{"ip": "c"}']
     lines = frame(spark, "event_docs", [{"line_no": n, "doc": doc} for n, doc in enumerate(texts)])
