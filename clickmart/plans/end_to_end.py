@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart import schemas
+from clickmart.functions.columns import sum_or_zero
 from clickmart.functions.documents import field_columns
 from clickmart.operators.crawl import MENTION_FIELDS
 from clickmart.operators.documents import parse_documents, parse_lines
@@ -56,18 +57,19 @@ def run(warehouse: Warehouse, sources: Sources, options: ExportOptions = ExportO
     spark = warehouse.spark
     with Scratch(spark) as scratch:
         screen = partial(_screen, warehouse, sources.event_docs, scratch)
-        documents, _ = run_together(spark, [screen, partial(_read_crawl, warehouse, sources)])
+        read_crawl = partial(_read_crawl, warehouse, sources)
+        (documents, document_count), _ = run_together(spark, [screen, read_crawl])
+        event_options = options.sized_for(spark, document_count)
         exports = [
-            partial(export_records, documents, _folder(warehouse, EVENTS_TABLE), options),
+            partial(export_records, documents, _folder(warehouse, EVENTS_TABLE), event_options),
             partial(_export_locations, warehouse, documents, sources, options, keep_others=False),
             partial(_export_products, warehouse, documents, options),
         ]
-        reports = run_together(spark, exports)
+        event_report, *lookup_reports = run_together(spark, exports)
         _load(warehouse)
         raw = publish_sources(warehouse)
-        _verify(spark, dataclasses.astuple(raw), reports)
-        if odd_kind := kind_count_differences(documents, spark.table(raw.events)).first():
-            raise LoadMismatchError(f"event kind counts differ after the load: {odd_kind}")
+        _verify_events(documents, document_count, raw.events, event_report)
+        _verify(spark, [raw.ip_locations, raw.product_details], lookup_reports)
     build_star(warehouse, raw, sources.exchange_rates)
 
 
@@ -118,17 +120,19 @@ def _folder(warehouse: Warehouse, table: str) -> str:
     return Routing().folder(warehouse.landing, table)
 
 
-def _screen(warehouse: Warehouse, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Quarantine the lines that are no documents, and return the others as all stages need them.
+def _screen(warehouse: Warehouse, lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Quarantine the lines that are no documents, and return the others and their number.
 
     This is the one scan of the dump. The export, both enrichments and the check read its result.
     """
     rejected = F.when(F.isnull("parsed"), F.struct("line_no", "doc")).alias("rejected")
     needed = [*field_columns("ip", *MENTION_FIELDS), document_record().alias("record")]
-    fields = scratch.save(parse_lines(lines).select("line_no", rejected, *needed))
+    fields, document_count = scratch.save_measured(
+        parse_lines(lines).select("line_no", rejected, *needed), F.count_if(F.isnull("rejected"))
+    )
     quarantined = fields.where(F.isnotnull("rejected")).select("rejected.*")
     Table(warehouse.ingest, "rejected_lines").replace(quarantined)
-    return fields.where(F.isnull("rejected"))
+    return fields.where(F.isnull("rejected")), document_count
 
 
 def _export_locations(
@@ -181,5 +185,22 @@ def _load_lookups(warehouse: Warehouse, reports: list[ExportReport]) -> list[str
 def _verify(spark: SparkSession, views: Sequence[str], reports: list[ExportReport]) -> None:
     counts = run_together(spark, [spark.table(view).count for view in views])
     for view, loaded, report in zip(views, counts, reports, strict=True):
-        if loaded != (exported := report.rows_found + report.rows_written):
-            raise LoadMismatchError(f"{view}: {exported} rows exported, {loaded} loaded")
+        _verify_count(view, loaded, report)
+
+
+def _verify_events(
+    documents: DataFrame, document_count: int, view: str, report: ExportReport
+) -> None:
+    """The differences by kind add up to the difference in rows, so one scan checks both."""
+    differences = kind_count_differences(documents, documents.sparkSession.table(view))
+    surplus, odd_kind = differences.agg(
+        sum_or_zero(F.col("after") - F.col("before")), F.min(F.struct("*"))
+    ).first()
+    _verify_count(view, document_count + surplus, report)
+    if odd_kind:
+        raise LoadMismatchError(f"event kind counts differ after the load: {odd_kind}")
+
+
+def _verify_count(view: str, loaded: int, report: ExportReport) -> None:
+    if loaded != (exported := report.rows_found + report.rows_written):
+        raise LoadMismatchError(f"{view}: {exported} rows exported, {loaded} loaded")

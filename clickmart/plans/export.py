@@ -10,7 +10,8 @@ written straight from its scan.
 import json
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,12 @@ class ExportOptions:
         if self.rows_per_file < 1 or (self.instalments is not None and self.instalments < 1):
             raise ValueError("rows_per_file and instalments must be at least 1")
 
+    def sized_for(self, spark: SparkSession, row_count: int) -> Self:
+        """These options with `instalments` settled, so that the export need not count its rows."""
+        most_rows = self.rows_per_file * spark.sparkContext.defaultParallelism
+        needed = max(math.ceil(row_count / most_rows), 1)
+        return replace(self, instalments=self.instalments or needed)
+
 
 @dataclass(frozen=True)
 class ExportReport:
@@ -155,8 +162,7 @@ def _even_cuts(rows: DataFrame, folder: PartFolder, options: ExportOptions) -> l
     They are estimates. New ones would take another scan and could shift, which makes a finished
     instalment look partly done. Any cuts give the same records, also if the source has changed.
     """
-    most_rows = options.rows_per_file * rows.sparkSession.sparkContext.defaultParallelism
-    count = options.instalments or math.ceil(rows.count() / most_rows)
+    count = options.instalments or options.sized_for(rows.sparkSession, rows.count()).instalments
     if count <= 1:
         return []
     cuts_file = f"{UNFINISHED}/cuts-{count}.json"

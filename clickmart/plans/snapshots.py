@@ -23,11 +23,12 @@ def export_snapshot(
 ) -> ExportReport:
     """Export a lookup as a new snapshot below `folder`, or finish the newest if it is the same."""
     root = Folder(rows.sparkSession, folder)
-    content = "{}-{}".format(*content_digest(normalize_lookup(rows)))
+    row_count, checksum = content_digest(normalize_lookup(rows))
+    content = f"{row_count}-{checksum}"
     _, number, newest = max(root.find("snapshot-*"), default="snapshot-0-").split("-", 2)
     path = f"{root.path}/snapshot-{int(number) + (content != newest):06d}-{content}"
     table = root.path.rpartition("/")[2]
-    report = export_lookup(rows, path, options, stem=table)
+    report = export_lookup(rows, path, options.sized_for(rows.sparkSession, row_count), stem=table)
     parts = PartFolder(rows.sparkSession, path, table)
     if not parts.last_number():
         parts.add_empty()

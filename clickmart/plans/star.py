@@ -4,9 +4,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from clickmart.functions.times import DAY, time_slot
 from clickmart.operators import dimensions, facts, monitoring, staging
 from clickmart.session import run_together
 from clickmart.sources.tables import Table
@@ -67,10 +69,12 @@ def build_star(warehouse: Warehouse, raw: RawTables, rates: DataFrame) -> None:
     Staged events are stored once for all marts; the other staging models are views.
     """
     events = Table(warehouse.staging, "stg_events")
-    events.replace(staging.stage_events(warehouse.spark.table(raw.events)))
+    days = _store_events(events, staging.stage_events(warehouse.spark.table(raw.events)))
     _stage_view(warehouse, "stg_events__options", staging.EVENT_OPTIONS_VIEW, events.name)
     _stage_view(warehouse, "stg_events__cart_products", staging.CART_LINES_VIEW, events.name)
-    _build_marts(warehouse, raw.ip_locations, raw.product_details, rates, DIMENSION_KEYS)
+    Table(warehouse.marts, "dim_date").replace(dimensions.dim_date(days))
+    others = [name for name in DIMENSION_KEYS if name != "dim_date"]
+    _build_marts(warehouse, raw.ip_locations, raw.product_details, rates, others)
 
 
 def rebuild_lookup_models(
@@ -80,6 +84,18 @@ def rebuild_lookup_models(
     _build_marts(warehouse, ip_locations, product_details, rates, ["dim_locations", "dim_products"])
 
 
+def _store_events(table: Table, events: DataFrame) -> DataFrame:
+    """Replace the table, and return as `event_at` the start of each UTC day that has an event.
+
+    The days are noted while writing. The calendar bounds their number, however many events come.
+    """
+    seen = Observation()
+    table.replace(events.observe(seen, F.collect_set(time_slot("event_at", DAY)).alias("days")))
+    days = pa.table({"day": pa.array(seen.get["days"], pa.int64())})
+    start = F.timestamp_seconds(F.col("day") * DAY)
+    return events.sparkSession.createDataFrame(days).select(start.alias("event_at"))
+
+
 def _stage_view(warehouse: Warehouse, name: str, query: str, source: str) -> DataFrame:
     return warehouse.staging.publish_view(name, query.format(source=source))
 

@@ -1,5 +1,6 @@
 """From the dump to the sales fact, with stops on the way."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -8,6 +9,7 @@ from clickmart import schemas
 from clickmart.plans import end_to_end, star
 from clickmart.queries import models
 from clickmart.queries.models_sql import (
+    DIM_DATE,
     DIM_LOCATIONS,
     DIM_PRODUCTS,
     FACT_SALES_ORDER,
@@ -27,6 +29,7 @@ from tests.support import (
     local,
     sql_rows,
     table_rows,
+    task_metrics,
     write_tables,
 )
 
@@ -135,3 +138,52 @@ def test_nothing_is_published_when_the_load_differs_from_the_export(spark, wareh
     with pytest.raises(end_to_end.LoadMismatchError, match="summary"):
         end_to_end.run(warehouse, end_to_end.Sources.read(spark, awkward_dir))
     assert not spark.catalog.databaseExists(warehouse.marts.name)
+
+
+def dump_folder(folder, texts):
+    lines = [{"line_no": number, "doc": text} for number, text in enumerate(texts)]
+    return write_tables(folder, event_docs=lines)
+
+
+def test_no_scan_of_the_events_only_counts_rows_or_lists_days(spark, warehouse, tmp_path):
+    texts = [json.dumps({"_id": str(number), "time_stamp": number}) for number in range(1000)]
+    sources = end_to_end.Sources.read(spark, dump_folder(tmp_path, texts))
+    with task_metrics(spark, tmp_path) as tasks:
+        end_to_end.run(warehouse, sources)
+    scans = {"screen": 2, "enrich": 2, "export": 1, "load": 3, "verify": 2, "model": 5}
+    rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    assert rows_read // len(texts) <= sum(scans.values())
+
+
+# Made up for the test: null and broken lines, repeated ids, and odd times and ends of days.
+ODD_TIMES = [None, "", "soon", -1, 0, 86_399, 86_400, 9_999_999_999, 10_000_000_000]
+ODD_LINES = [None, "", "junk", "{}", '{"_id": null, "collection": null}'] + [
+    json.dumps({"_id": "a", "time_stamp": second}) for second in ODD_TIMES
+]
+
+
+@pytest.mark.parametrize("texts", [[], ODD_LINES * 2], ids=["empty", "odd"])
+def test_empty_and_odd_dumps_are_counted_and_dated(spark, warehouse, tmp_path, texts):
+    end_to_end.run(warehouse, end_to_end.Sources.read(spark, dump_folder(tmp_path, texts)))
+    documents = [json.loads(text) for text in texts if text and text.startswith("{")]
+    raw = write_tables(tmp_path, raw_events=map(plain_documents.raw_event, documents))
+    assert_same_rows(Table(warehouse.marts, "dim_date").read(), sql_rows(raw, DIM_DATE))
+    assert_same_rows(star.published_models(warehouse), sql_rows(raw, PUBLISHED_MODELS))
+
+
+@pytest.mark.parametrize(
+    "part, complaint",
+    [
+        ('{"_id": "a", "collection": "other"}', "event kind counts differ"),
+        ('{"_id": "a", "option": 1}', "1 rows exported, 0 loaded"),
+        ('{"_id": "a"}\n{"_id": "a"}', "1 rows exported, 2 loaded"),
+    ],
+)
+def test_lost_extra_and_changed_events_are_told_apart(spark, warehouse, tmp_path, part, complaint):
+    # Made up for the test: a finished part that does not match the dump.
+    file = local(warehouse.landing) / "processed/summary/summary_part_0001.jsonl"
+    file.parent.mkdir(parents=True)
+    file.write_text(part)
+    sources = end_to_end.Sources.read(spark, dump_folder(tmp_path, ['{"_id": "a"}']))
+    with pytest.raises(end_to_end.LoadMismatchError, match=complaint):
+        end_to_end.run(warehouse, sources)
